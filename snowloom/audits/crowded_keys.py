@@ -1,0 +1,89 @@
+"""Compare stored with source values where a key has too many rows on both sides to pair them all.
+
+Both sides hold their values as arrays of equal length: ``stored_values`` and ``source_values``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from snowloom.operators.joins import lookup
+from snowloom.sources.scratch import materialize
+
+
+def count_failing_pairs(stored: DataFrame, source: DataFrame, key: str, member_widths: Sequence[int]) -> DataFrame:
+    """Per key and ``source_values``, its ``mismatched`` and ``unresolved`` pairs, if it has any.
+
+    The mismatched pairs are all pairs less the agreeing ones, which are equal in the positions that both
+    sides have filled. There are only a few patterns of filled positions, and for any two of them
+    agreement is an equi-join of counts, so the work is linear. The arrays list members one after
+    another, with ``member_widths`` values each.
+    """
+    stored, source = _versions(stored, key, "stored"), _versions(source, key, "source")
+    meeting = [key, "stored_filled", "source_filled", "comparable"]
+    agreeing = (
+        lookup(stored, source.select(key, "source_filled").distinct(), [key], how="inner")
+        .withColumn("comparable", _only_where("stored_values", "source_filled"))
+        .groupBy(*meeting)
+        .agg(F.sum("stored_rows").alias("agreeing"))
+    )
+    partners = stored.groupBy(key, "stored_filled").agg(F.sum("stored_rows").alias("partners"))
+    mismatched = F.col("partners") - F.zeroifnull("agreeing")
+    unresolved = F.when(_lacks_member(member_widths), F.col("partners")).otherwise(0)
+    return (
+        lookup(source, partners, [key], how="inner")
+        .withColumn("comparable", _only_where("source_values", "stored_filled"))
+        .transform(lookup, agreeing, meeting)
+        .groupBy(key, "source_values")
+        .agg(
+            F.sum(F.col("source_rows") * mismatched).alias("mismatched"),
+            F.sum(F.col("source_rows") * unresolved).alias("unresolved"),
+        )
+        .where("mismatched > 0 OR unresolved > 0")
+    )
+
+
+def list_differing_versions(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each distinct stored row of a key beside each distinct source row that contradicts it.
+
+    Complete source values agree with one member at most, so the join forms little more than its
+    result. A key's members are dealt out to shares, so that many tasks write that result.
+    """
+    shares = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored = stored.where("exists(stored_values, value -> value IS NOT NULL)").distinct()
+    stored = materialize(stored.withColumn("share", F.pmod(F.xxhash64("stored_values"), 4 * shares)))
+    source = materialize(source.where("exists(source_values, value -> value IS NOT NULL)").distinct())
+    return (
+        lookup(source, stored.select(*key, "share").distinct(), key, how="inner")
+        .repartition(shares, *key, "share")
+        .join(stored, [*key, "share"])
+        .where("array_contains(zip_with(stored_values, source_values, (a, b) -> a <> b), true)")
+        .drop("share")
+    )
+
+
+def _versions(rows: DataFrame, key: str, side: str) -> DataFrame:
+    filled = F.transform(f"{side}_values", lambda value: value.isNotNull())
+    counted = rows.groupBy(key, f"{side}_values").agg(F.count("*").alias(f"{side}_rows"))
+    return materialize(counted.withColumn(f"{side}_filled", filled))
+
+
+def _only_where(values: str, filled: str) -> Column:
+    return F.zip_with(values, filled, lambda value, is_filled: F.when(is_filled, value))
+
+
+def _lacks_member(widths: Sequence[int]) -> Column:
+    """True if some member is complete in the source and absent from the stored side."""
+    return reduce(
+        or_,
+        (
+            F.array_min(F.slice("source_filled", start, width)) & ~F.array_max(F.slice("stored_filled", start, width))
+            for start, width in zip(accumulate(widths, initial=1), widths)
+        ),
+    )

@@ -1,0 +1,126 @@
+"""Parquet tables that loads and streams change in steps.
+
+Plain Parquet can't be changed safely in place: a job that stops while it overwrites its own input
+has lost it. Here every change is written to a new subfolder and counts once that is finished, so a
+change is seen whole or not at all. Nothing is deleted. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from snowloom.sources.store import TableStore, UnfinishedTableError
+
+
+class VersionedTable:
+    """A table that can be appended to, replaced, or replaced partition by partition."""
+
+    def __init__(self, store: TableStore, name: str) -> None:
+        self._steps = store.substore(name)
+        self._receipts: dict[str, dict[str, Any]] = {}
+        self._scans: dict[str, DataFrame] = {}
+
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return bool(self.live_steps())
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream has already written this batch."""
+        written = (self._receipts[step].get("batch_id") for step in self.live_steps())
+        return any(other is not None and other >= batch_id for other in written)
+
+    def start_with(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Give the table its first content, unless it has one."""
+        if not self.exists():
+            self.replace(rows, partition_by)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add rows and return a scan of them."""
+        return self._write(rows, batch_id=batch_id)
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, batch_id: int | None = None) -> DataFrame:
+        """Replace the whole content, which may be derived from the present one, and return a scan of it."""
+        return self._write(rows, partition_by, replaces_all=True, batch_id=batch_id)
+
+    def replace_partitions(self, rows: DataFrame, column: str, values: Iterable[Any]) -> None:
+        """Make ``rows`` the content of the partitions ``values``; those without a row become empty."""
+        values = [None if value is None else str(value) for value in values]
+        self._write(rows, column, replaces={"column": column, "values": values})
+
+    def read(self) -> DataFrame:
+        """The present content. It stays the same when the table is changed later."""
+        steps = self.live_steps()
+        if not steps:
+            raise UnfinishedTableError(f"Nothing has been written to {self._steps.folder.path}")
+        self._scans = {step: self._scans[step] if step in self._scans else self._steps.read(step) for step in steps}
+        content, replaced = [], []
+        for step in reversed(steps):
+            # These filters are on the partition column, so replaced files are not even opened.
+            content.append(reduce(DataFrame.where, (~partitions for partitions in replaced), self._scans[step]))
+            if "replaces" in self._receipts[step]:
+                replaced.append(in_partitions(**self._receipts[step]["replaces"]))
+        return reduce(DataFrame.unionByName, content)
+
+    def live_steps(self) -> list[str]:
+        """The subfolders that make up the table, oldest first. Older ones are only history."""
+        live = []
+        for step in reversed(self._steps.folder.names()):
+            receipt = self._receipts.get(step) or self._steps.receipt(step)
+            if receipt:
+                self._receipts[step] = receipt
+                live.append(step)
+                if receipt.get("replaces_all"):
+                    break
+        return live[::-1]
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
+        last = max((int(name.removeprefix("step_")) for name in self._steps.folder.names()), default=0)
+        step = f"step_{last + 1:010d}"
+        if partition_by:
+            # Few files per partition; adaptive execution splits a large partition among tasks.
+            rows = rows.hint("rebalance", partition_by)
+        self._scans[step] = self._steps.write(step, rows, [partition_by] if partition_by else [], **notes)
+        return self._scans[step]
+
+
+def in_partitions(column: str, values: Sequence[Any]) -> Column:
+    """True where the partition column has one of the values, which may include None; never null."""
+    named = F.col(column).cast("string").isin([str(value) for value in values if value is not None])
+    return F.when(F.col(column).isNull(), None in values).otherwise(named)
+
+
+class BatchTable:
+    """A table that takes each batch of a stream exactly once, at a cost that depends on the batch alone.
+
+    ``merge`` reduces the rows of several batches to the current ones, such as the newest per key,
+    which makes adding a batch an upsert. It is applied when the table is read, and for good after
+    every ``compact_after`` batches.
+    """
+
+    def __init__(
+        self,
+        store: TableStore,
+        name: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compact_after: int = 64,
+    ) -> None:
+        self.unmerged = VersionedTable(store, name)
+        self._merge = merge
+        self._compact_after = compact_after
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch, unless an attempt before a restart already has."""
+        if self.unmerged.has_batch(batch_id):
+            return
+        self.unmerged.append(rows, batch_id)
+        if len(self.unmerged.live_steps()) > self._compact_after:
+            self.unmerged.replace(self.read(), batch_id=batch_id)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merge(self.unmerged.read())
