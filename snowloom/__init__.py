@@ -1,6 +1,7 @@
 """Split a wide, flat table into a snowflake of dimensions and a fact on Spark, verify it, and keep it current."""
 
-from snowloom.plans.layout import Fact, GeneratedDimension, KeyCheck, Layout, NaturalDimension, StatusRule
+from snowloom.plans.layout import Fact, GeneratedDimension, KeyCheck, Layout, NaturalDimension, ParsedTime, StatusRule
+from snowloom.plans.layout_file import read_layout
 from snowloom.plans.visits import VISITS
 from snowloom.sources.store import TableStore
 from snowloom.warehouse.migration import normalize_export
@@ -13,8 +14,10 @@ __all__ = [
     "KeyCheck",
     "Layout",
     "NaturalDimension",
+    "ParsedTime",
     "Snowflake",
     "StatusRule",
     "TableStore",
     "normalize_export",
+    "read_layout",
 ]

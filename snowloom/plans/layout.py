@@ -9,6 +9,14 @@ ACTIVE = "Active"
 INACTIVE = "Inactive"
 
 
+@dataclass(frozen=True)
+class ParsedTime:
+    """Derives the timestamp ``column`` from the text column ``source`` of a delivered file."""
+
+    column: str
+    source: str
+
+
 @dataclass(frozen=True)
 class StatusRule:
     """Derives ``column``: a member is inactive if its latest ``time`` is at or before ``cutoff``.
@@ -119,6 +127,7 @@ class Layout:
     dimensions: tuple[Dimension, ...]
     fact: Fact
     checks: tuple[KeyCheck, ...] = ()
+    times: tuple[ParsedTime, ...] = ()
 
     def __post_init__(self) -> None:
         for field in ("table", "key"):
@@ -152,6 +161,18 @@ class Layout:
         generated_keys = {dimension.key for dimension in self.generated}
         return tuple(name for name in dict.fromkeys([*names, *self.fact.survivor_order]) if name not in generated_keys)
 
+    @property
+    def fact_source_columns(self) -> tuple[str, ...]:
+        """The flat columns that a fact row is made from."""
+        members = {dimension.key: dimension.attributes for dimension in self.generated}
+        return tuple(dict.fromkeys(source for name in self.fact.columns for source in members.get(name, (name,))))
+
+    @property
+    def delivered_columns(self) -> tuple[str, ...]:
+        """The columns that a delivered file must have: the flat ones, with the text in place of each time."""
+        sources = {time.column: time.source for time in self.times}
+        return tuple(dict.fromkeys(sources.get(name, name) for name in self.flat_columns))
+
     @property
     def key_checks(self) -> tuple[KeyCheck, ...]:
         """The checks that verify the generated keys."""
@@ -171,4 +192,4 @@ class Layout:
             return replace(dimension, content_keys=True) if dimension in self.generated else dimension
 
         checks = tuple(KeyCheck(check.name, tuple(map(by_content, check.dimensions))) for check in self.checks)
-        return Layout(tuple(map(by_content, self.dimensions)), self.fact, checks)
+        return replace(self, dimensions=tuple(map(by_content, self.dimensions)), checks=checks)

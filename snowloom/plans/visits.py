@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, datetime
 
-from snowloom.plans.layout import Fact, GeneratedDimension, KeyCheck, Layout, NaturalDimension, StatusRule
+from snowloom.plans.layout import Fact, GeneratedDimension, KeyCheck, Layout, NaturalDimension, ParsedTime, StatusRule
 
 # The columns of the export by subject, in the order in which it has them.
 VISIT_COLUMNS = ("visit_id", "visit_datetime", "visit_type")
@@ -132,6 +132,7 @@ VISITS = Layout(
     ),
     fact=VISIT,
     checks=(PROVIDER_CHECK, DIAGNOSIS_CHECK, LOCATION_CHECK, TREATMENT_CHECK),
+    times=(ParsedTime("visit_date", source="visit_datetime"),),
 )
 
 # For extracts: the fact stems from each visit's least whole row and keeps its time as it was written.

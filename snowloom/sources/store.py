@@ -80,6 +80,10 @@ class TableStore:
         """Whether the table was completely written in the current run."""
         return self.receipt(name) is not None
 
+    def finished_tables(self) -> list[str]:
+        """The names of the finished tables, sorted."""
+        return [name for name in self.folder.names() if name.isidentifier() and self.is_finished(name)]
+
     def receipt(self, name: str) -> dict[str, Any] | None:
         """The receipt of a finished table, else None."""
         try:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from snowloom.functions.times import read_timestamp
+from snowloom.functions.times import iso_timestamp
 from snowloom.plans.layout import GeneratedDimension
 from snowloom.plans.visits import (
     FLAT_COLUMNS,
@@ -52,9 +52,9 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | No
     return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", schema)
 
 
-def with_visit_date(flat: DataFrame, pattern: str | None = None, strict: bool = False) -> DataFrame:
+def with_visit_date(flat: DataFrame) -> DataFrame:
     """Add ``visit_date``, the timestamp that the text ``visit_datetime`` stands for."""
-    return flat.withColumn("visit_date", read_timestamp("visit_datetime", pattern, strict))
+    return flat.withColumn("visit_date", iso_timestamp("visit_datetime"))
 
 
 def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:

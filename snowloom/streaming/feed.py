@@ -15,8 +15,10 @@ from snowloom.sources.store import TableStore
 from snowloom.sources.tables import FEED_SCHEMA, with_visit_date
 from snowloom.sources.versioned import BatchTable
 
+FILES_PER_BATCH = 1000
 
-def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+
+def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in a folder or its subfolders, oldest first, with ``visit_date``."""
     reader = spark.readStream.schema(FEED_SCHEMA).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return with_visit_date(reader.parquet(folder))

@@ -1,16 +1,18 @@
-"""The whole migration: from the flat CSV export of visits to eleven verified tables."""
+"""The whole migration: from a flat CSV export to the verified tables of a layout."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snowloom.plans.visits import FLAT_COLUMNS, VISITS
+from snowloom.functions.times import read_timestamp
+from snowloom.plans.layout import Layout, ParsedTime
+from snowloom.plans.visits import VISITS
 from snowloom.sources.csv import read_flat_csv
 from snowloom.sources.scratch import materialize, scratch_scope
 from snowloom.sources.store import TableStore
-from snowloom.sources.tables import with_visit_date
 from snowloom.warehouse.handover import publish_tables
 from snowloom.warehouse.snowflake import Snowflake, Verification
 
@@ -22,42 +24,46 @@ def normalize_export(
     input_path: str,
     output_dir: str,
     *,
+    layout: Layout = VISITS,
     file_format: str = "csv",
     resume: bool = False,
     single_files: bool = False,
     multi_line: bool = True,
     time_pattern: str | None = None,
     strict_times: bool = False,
+    spot_checks: int = 0,
 ) -> DataFrame:
-    """Split a CSV export into ten dimensions and the visit fact, verify them, and return their sizes.
+    """Split a CSV export into dimensions and a fact, verify them, and return their sizes.
 
     Each table becomes a folder in ``output_dir`` and, with ``single_files``, also one named CSV file.
     The findings of the checks are logged and written to ``reports``; they don't fail the job. See
-    ``Snowflake.normalize`` for ``resume``, ``read_flat_csv`` for ``multi_line``, and ``read_timestamp``
-    for the reading of visit times.
+    ``Snowflake`` for ``resume`` and ``spot_checks``, ``read_flat_csv`` for ``multi_line``, and
+    ``read_timestamp`` for the reading of times.
     """
-    snowflake = Snowflake(VISITS, TableStore(spark, output_dir, file_format))
-    export = read_flat_csv(spark, input_path, FLAT_COLUMNS, multi_line)
+    snowflake = Snowflake(layout, TableStore(spark, output_dir, file_format))
+    export = read_flat_csv(spark, input_path, layout.delivered_columns, multi_line)
+    times = {time.column: read_timestamp(time.source, time_pattern, strict_times) for time in layout.times}
     with scratch_scope(spark):
         # The text is parsed once. Every table then reads only its own columns of this copy.
-        flat = materialize(with_visit_date(export, time_pattern, strict_times))
-        _log_unreadable_times(flat)
+        flat = materialize(export.withColumns(times))
+        for time in layout.times:
+            _log_unreadable(flat, time)
         snowflake.normalize(flat, resume)
-        _log_findings(snowflake.verify(flat))
+        _log_findings(snowflake.verify(flat, spot_checks), layout.fact.key)
     if single_files:
-        publish_tables({table: snowflake.store.read(table.table) for table in VISITS.tables}, output_dir)
+        publish_tables({table: snowflake.store.read(table.table) for table in layout.tables}, output_dir)
     return snowflake.row_counts()
 
 
-def _log_unreadable_times(flat: DataFrame) -> None:
-    unreadable = flat.where("visit_date IS NULL AND visit_datetime <> ''").count()
-    log.log(logging.WARNING if unreadable else logging.INFO, "visit times: %d unreadable", unreadable)
+def _log_unreadable(flat: DataFrame, time: ParsedTime) -> None:
+    unreadable = flat.where(F.col(time.column).isNull() & (F.col(time.source) != "")).count()
+    log.log(logging.WARNING if unreadable else logging.INFO, "%s: %d unreadable", time.source, unreadable)
 
 
-def _log_findings(verification: Verification) -> None:
-    for check in verification.key_checks.collect():
+def _log_findings(verification: Verification, key: str) -> None:
+    for check in verification.key_checks.collect() if verification.key_checks else []:
         level = logging.WARNING if check.mismatched or check.unresolved else logging.INFO
         log.log(level, "%s keys: %d rows checked, %d mismatched, %d unresolved", *check)
-    visits = verification.completeness.first()
-    level = logging.INFO if visits.complete else logging.WARNING
-    log.log(level, "visits: %d in the export, %d in the fact, %d missing, %d extra", *visits[:4])
+    keys = verification.completeness.first()
+    level = logging.INFO if keys.complete else logging.WARNING
+    log.log(level, "%s: %d in the export, %d in the fact, %d missing, %d extra", key, *keys[:4])

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from snowloom.audits.completeness import completeness, missing_keys, rows_per_key
 from snowloom.audits.foreign_keys import ForeignKey, foreign_key_report
-from snowloom.audits.key_values import KeyAudit
+from snowloom.audits.key_values import KeyAudit, sample_pairs
 from snowloom.operators.dimensions import build_dimension
 from snowloom.operators.facts import build_fact, denormalize
 from snowloom.operators.frames import one_row_per_label, stack
 from snowloom.parallel import map_together, run_together
-from snowloom.plans.layout import Dimension, Layout
+from snowloom.plans.layout import Dimension, GeneratedDimension, Layout
 from snowloom.sources.scratch import materialize, scratch_scope
 from snowloom.sources.store import TableStore
 
@@ -110,29 +110,37 @@ class Snowflake:
             ]
         )
 
-    def verify(self, flat: DataFrame) -> Verification:
+    def verify(self, flat: DataFrame, spot_checks: int = 0) -> Verification:
         """Compare the written tables with ``flat`` and write the findings to the subfolder ``reports``.
 
         Findings never raise. A mismatch is expected wherever the rows of one fact key contradict each
-        other, because only one of them can survive.
+        other, because only one of them can survive. For each generated dimension, ``spot_checks`` rows
+        with the stored and the original values side by side go to ``<table>SpotCheck``.
         """
         fact, key, reports = self.fact(), self.layout.fact.key, self.store.substore("reports")
+        tables = self.dimensions(self.layout.generated)
+        reports.begin_run()
 
         def check_keys(key_rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
             checks = self.layout.key_checks
             if not checks:
                 return None, None
-            audit = KeyAudit(fact, flat, self.dimensions(self.layout.generated), key, key_rows)
+            audit = KeyAudit(fact, flat, tables, key, key_rows)
             # As JSON, because CSV has no arrays.
             lists = {name: F.to_json(name) for name in ("member_ids", "stored_values", "source_values")}
             findings = reports.write("KeyFindings", audit.findings(checks).withColumns(lists))
             return reports.write("KeyChecks", audit.summary(findings, checks)), findings
 
+        def spot_check(dimension: GeneratedDimension) -> None:
+            pairs = sample_pairs(fact, flat, tables[dimension], dimension, key, spot_checks)
+            reports.write(f"{dimension.table}SpotCheck", pairs)
+
         with scratch_scope(self.spark):
             key_rows = materialize(rows_per_key(flat, fact, key))
-            (key_checks, key_findings), others = run_together(
+            (key_checks, key_findings), others, _ = run_together(
                 self.spark,
                 lambda: check_keys(key_rows),
                 lambda: reports.write_all(Completeness=completeness(key_rows), MissingKeys=missing_keys(key_rows)),
+                lambda: map_together(self.spark, spot_check, tables if spot_checks else []),
             )
         return Verification(key_checks, key_findings, others["Completeness"], others["MissingKeys"])
