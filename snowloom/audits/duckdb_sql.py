@@ -74,3 +74,19 @@ CHECK_SNOWFLAKE_PATHS = f"""
     FROM {least_rows("visit_id", "patient_id", "insurance_id", "billing_id")} v
     LEFT JOIN bills USING (billing_id) LEFT JOIN policies USING (path_insurance_id)
     WHERE path_insurance_id <> insurance_id OR path_patient_id <> patient_id"""
+
+LIST_DIMENSION_GAPS = " UNION ALL ".join(
+    f"""SELECT '{dim.role}' AS dimension, 'missing' AS gap, NULL::BIGINT AS member_id,
+        [{listed(dim.attributes)}] AS member_values, count(*) AS source_rows
+    FROM legacy_visits ANTI JOIN {table} USING ({listed(dim.attributes)}) WHERE {filled(dim.attributes)} GROUP BY ALL
+    UNION ALL SELECT '{dim.role}', 'surplus', {dim.key}, [{listed(dim.attributes)}], 0
+    FROM {table} ANTI JOIN legacy_visits USING ({listed(dim.attributes)})"""
+    for dim, table in STORED_DIMENSION_TABLES.items()
+)
+
+LIST_MISFILED_IDS = " UNION ALL ".join(
+    f"""SELECT '{column}' AS id_column, {column} AS id_value, count(DISTINCT patient_id) AS owners,
+        min(patient_id) AS least_owner, max(patient_id) AS greatest_owner, count(patient_id) AS source_rows
+    FROM legacy_visits WHERE {column} IS NOT NULL GROUP BY {column} HAVING owners > 1"""
+    for column in ("visit_id", "billing_id", "prescription_id", "lab_order_id")
+)

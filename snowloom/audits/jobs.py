@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from snowloom.audits.completeness import completeness, missing_keys, rows_per_key
 from snowloom.audits.foreign_keys import ForeignKey, contradicting_paths, foreign_key_report
 from snowloom.audits.key_values import KeyAudit, sample_pairs
+from snowloom.audits.members import ids_with_several_owners, member_gaps
+from snowloom.operators.frames import stack
 from snowloom.plans.layout import KeyCheck
 from snowloom.plans.visits import DIAGNOSIS_CHECK, LOCATION_CHECK, PROVIDER, PROVIDER_CHECK, TREATMENT_CHECK, VISIT
 from snowloom.sources.store import output_store
@@ -79,3 +81,15 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_snowflake_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the visits for which the way from bill to policy to patient ends elsewhere than their own ids."""
     return contradicting_paths(read_visits(spark, data_dir))
+
+
+def list_dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the members that visits name but the stored dimensions lack, and those that no visit names."""
+    visits, tables = read_visits(spark, data_dir), read_stored_dimensions(spark, data_dir)
+    return stack(member_gaps(visits, table, dimension) for dimension, table in tables.items())
+
+
+def list_misfiled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the visits, bills, prescriptions and lab orders that are filed under more than one patient."""
+    personal_ids = ["visit_id", "billing_id", "prescription_id", "lab_order_id"]
+    return ids_with_several_owners(read_visits(spark, data_dir), personal_ids, owner="patient_id")

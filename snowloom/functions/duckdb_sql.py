@@ -56,6 +56,12 @@ def least_rows(key: str, *columns: str, keep_null: bool = False, table: str = "l
         QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"""
 
 
+def key_lookup(table: str, key: str, attributes: Iterable[str]) -> str:
+    """The join that adds a dimension's key. A member that is listed twice has its lowest one."""
+    columns = listed(attributes)
+    return f"LEFT JOIN (SELECT {columns}, min({key}) AS {key} FROM {table} GROUP BY ALL) USING ({columns})"
+
+
 VISIT_TIME = time_of("visit_datetime")
 
 NEWEST_RECORDS = """(

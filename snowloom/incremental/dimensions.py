@@ -7,9 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.operators.dimensions import distinct_members
+from snowloom.operators.dimensions import new_members
 from snowloom.operators.facts import DimensionTables
-from snowloom.operators.ranges import number_rows
 from snowloom.operators.status import status_of
 from snowloom.operators.survivors import fields_of, least_row, newest_per_key
 from snowloom.parallel import map_together
@@ -31,24 +30,26 @@ def adopt_dimensions(store: TableStore, tables: DimensionTables) -> None:
     map_together(store.spark, adopt, tables)
 
 
-def extend_dimensions(store: TableStore, dimensions: Iterable[GeneratedDimension], records: DataFrame) -> DimensionTables:
+def extend_dimensions(
+    store: TableStore, dimensions: Iterable[GeneratedDimension], records: DataFrame
+) -> DimensionTables:
     """Append to each dimension the members that the records name and it lacks, and return it whole.
 
     New keys follow the highest issued one without gaps, and no issued key ever changes.
     """
-    with scratch_scope(store.spark):
-        return map_together(store.spark, lambda dim: _extend(VersionedTable(store, dim.table), dim, records), dimensions)
 
+    def extend(dimension: GeneratedDimension) -> DataFrame:
+        table = VersionedTable(store, dimension.table)
+        if not table.exists():
+            return table.append(new_members(records, dimension))
+        added = new_members(records, dimension, table.read())
+        if not added.isEmpty():
+            table.append(added)
+            table.compact_if_fragmented()
+        return table.read()
 
-def _extend(table: VersionedTable, dimension: GeneratedDimension, records: DataFrame) -> DataFrame:
-    members = distinct_members(records, dimension)
-    if not table.exists():
-        return table.append(number_rows(members, dimension.numbering_order, dimension.key))
-    present = table.read()
-    highest = present.agg(F.zeroifnull(F.max(dimension.key))).first()[0]
-    unknown = members.join(present, list(dimension.attributes), "left_anti")
-    added = number_rows(unknown, dimension.numbering_order, dimension.key, start=highest + 1)
-    return present if added.isEmpty() else present.unionByName(table.append(added))
+    with scratch_scope(store.spark):
+        return map_together(store.spark, extend, dimensions)
 
 
 def newest_members(records: DataFrame, dimension: NaturalDimension) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from snowloom.functions.duckdb_sql import NEWEST_RECORDS, VISIT_TIME, filled, least_rows, listed, status_at
+from snowloom.functions.duckdb_sql import NEWEST_RECORDS, VISIT_TIME, filled, key_lookup, least_rows, listed, status_at
 from snowloom.plans.layout import GeneratedDimension
 from snowloom.plans.visits import GENERATED_KEYS, PATIENT, PATIENT_COLUMNS
 from snowloom.sources.tables import STORED_DIMENSION_TABLES
 
 
-def _extended(dim: GeneratedDimension) -> str:
+def _extended(dim: GeneratedDimension, source: str = "visit_feed") -> str:
     stored, attributes = STORED_DIMENSION_TABLES[dim], listed(dim.attributes)
     return f"""(
     SELECT *, false AS is_new FROM {stored} UNION ALL
     SELECT (SELECT coalesce(max({dim.key}), 0) FROM {stored})
         + row_number() OVER (ORDER BY {listed(dim.numbering_order)}), *, true
-    FROM (SELECT {attributes} FROM visit_feed WHERE {filled(dim.attributes)} EXCEPT SELECT {attributes} FROM {stored}))"""
+    FROM (SELECT {attributes} FROM {source} WHERE {filled(dim.attributes)} EXCEPT SELECT {attributes} FROM {stored}))"""
+
+
+def _key_lookups(source: str) -> str:
+    return " ".join(key_lookup(_extended(dim, source), dim.key, dim.attributes) for dim in STORED_DIMENSION_TABLES)
 
 
 EXTEND_STORED_DIMENSIONS = " UNION ALL ".join(
@@ -26,10 +30,17 @@ EXTEND_STORED_DIMENSIONS = " UNION ALL ".join(
 UPSERT_STORED_FACT = f"""
     SELECT visit_id, {listed(GENERATED_KEYS)}, record_id,
         CASE WHEN visit_id IN (SELECT visit_id FROM stored_fact) THEN 'replaced' ELSE 'inserted' END AS outcome
-    FROM {NEWEST_RECORDS}
-    {" ".join(f"LEFT JOIN {_extended(dim)} USING ({listed(dim.attributes)})" for dim in STORED_DIMENSION_TABLES)}
+    FROM {NEWEST_RECORDS} {_key_lookups("visit_feed")}
     UNION ALL SELECT *, NULL, 'kept' FROM stored_fact ANTI JOIN visit_feed USING (visit_id)"""
 
+REPAIR_STORED_FACT = f"""
+    WITH versions AS (
+        SELECT visit_id, {listed(GENERATED_KEYS)} FROM legacy_visits {_key_lookups("legacy_visits")}),
+    sound AS (FROM versions INTERSECT FROM stored_fact)
+    SELECT *, 'kept' AS outcome FROM {least_rows("visit_id", *GENERATED_KEYS, table="sound")}
+    UNION ALL SELECT *, CASE WHEN visit_id IN (SELECT visit_id FROM stored_fact) THEN 'corrected' ELSE 'inserted' END
+    FROM {least_rows("visit_id", *GENERATED_KEYS, table="versions")} ANTI JOIN sound USING (visit_id)"""
+
 UPSERT_DIM_PATIENT = f"""
     WITH loaded AS {least_rows(*PATIENT_COLUMNS)},
     sent AS (

@@ -11,11 +11,11 @@ from snowloom.functions.times import utc_month
 from snowloom.incremental.dimensions import VERSION, extend_dimensions
 from snowloom.operators.dimensions import one_key_per_member
 from snowloom.operators.facts import DimensionTables, with_generated_keys
-from snowloom.operators.joins import split_by_keys
+from snowloom.operators.joins import needed_by, split_by_keys
 from snowloom.operators.survivors import newest_per_key
 from snowloom.parallel import run_together
 from snowloom.plans.layout import Layout
-from snowloom.sources.scratch import materialize, scratch_scope
+from snowloom.sources.scratch import materialize, reusable, scratch_scope
 from snowloom.sources.store import TableStore
 from snowloom.sources.versioned import VersionedTable, in_partitions
 
@@ -23,7 +23,8 @@ from snowloom.sources.versioned import VersionedTable, in_partitions
 def newest_fact_rows(records: DataFrame, layout: Layout, tables: DimensionTables) -> DataFrame:
     """The fact row of the newest record of each non-null key, with its version."""
     fact = layout.fact
-    keyed = with_generated_keys(records.where(F.col(fact.key).isNotNull()), layout, tables)
+    rows = records.where(F.col(fact.key).isNotNull()).select(*layout.fact_source_columns, VERSION)
+    keyed = with_generated_keys(rows, layout, tables)
     return newest_per_key(keyed.select(*fact.columns, VERSION), [fact.key], VERSION)
 
 
@@ -34,7 +35,8 @@ def without_copies(records: DataFrame) -> DataFrame:
 
 def _newer_than_present(changes: DataFrame, present: DataFrame, key: str) -> DataFrame:
     """The changes that the fact doesn't have yet, with the ``outcome`` of applying them."""
-    stored = present.groupBy(key).agg(F.struct(F.max(VERSION).alias("version")).alias("_stored"))
+    changes, stored_version = reusable(changes), F.struct(F.max(VERSION).alias("version"))
+    stored = needed_by(present, changes, [key]).groupBy(key).agg(stored_version.alias("_stored"))
     return materialize(
         changes.join(stored, key, "left")
         .where(f"_stored.version IS NULL OR _stored.version < {VERSION}")
@@ -95,5 +97,9 @@ class MonthlyFact:
                 self.table.replace_partitions(kept.unionByName(changes), self._month, months)
         return months
 
+    def compact(self) -> None:
+        """Write all months anew if many refreshes have made reading slow. Run this now and then."""
+        self.table.compact_if_fragmented(partition_by=self._month)
+
     def _with_month(self, fact: DataFrame) -> DataFrame:
         return fact.withColumn(self._month, utc_month(self._time))

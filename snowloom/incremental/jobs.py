@@ -20,6 +20,7 @@ from snowloom.incremental.dimensions import (
     upsert_members,
 )
 from snowloom.incremental.facts import MonthlyFact, newest_fact_rows, upsert_fact
+from snowloom.incremental.repair import repair_fact
 from snowloom.operators.facts import build_fact
 from snowloom.operators.frames import stack
 from snowloom.parallel import run_together
@@ -59,6 +60,13 @@ def upsert_stored_fact(spark: SparkSession, data_dir: str, output_dir: str | Non
     return upsert_fact(store, VISITS, read_feed(spark, data_dir))
 
 
+def repair_stored_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``RepairedFact``: the stored fact with wrong keys put right and missing visits added, under its old ids."""
+    store = output_store(spark, output_dir)
+    adopt_dimensions(store, read_stored_dimensions(spark, data_dir))
+    return repair_fact(store, VISITS, read_stored_fact(spark, data_dir), read_visits(spark, data_dir))
+
+
 def upsert_dim_patient(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``DimPatient`` from the export, merge the feed into it, and tell what became of each patient."""
     store = output_store(spark, output_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowloom.functions.columns import all_filled, quoted
+from snowloom.operators.joins import needed_by
 from snowloom.operators.keys import content_key, require_distinct_keys
 from snowloom.operators.ranges import number_rows
 from snowloom.operators.status import status_of
@@ -18,17 +19,24 @@ def build_dimension(flat: DataFrame, dimension: Dimension) -> DataFrame:
     """The dimension's table. Row order, repeats and partitioning of ``flat`` change nothing in it."""
     if isinstance(dimension, NaturalDimension):
         return _natural_dimension(flat, dimension)
-    members = distinct_members(flat, dimension)
-    if not dimension.content_keys:
-        return number_rows(members, dimension.numbering_order, dimension.key)
-    keyed = reusable(members.select(content_key(dimension.attributes).alias(dimension.key), "*"))
-    require_distinct_keys(keyed, dimension.key, dimension.attributes)
-    return keyed
-
-
-def distinct_members(flat: DataFrame, dimension: GeneratedDimension) -> DataFrame:
-    """The null-free combinations of the dimension's attributes, each once."""
-    return flat.where(all_filled(dimension.attributes)).select(*dimension.attributes).distinct()
+    return new_members(flat, dimension)
+
+
+def new_members(flat: DataFrame, dimension: GeneratedDimension, present: DataFrame | None = None) -> DataFrame:
+    """The null-free combinations of the attributes that the table ``present`` lacks, under keys of their own.
+
+    Numbers continue after the highest one in ``present``. Content keys are checked against all others.
+    """
+    key, attributes = dimension.key, list(dimension.attributes)
+    members = flat.where(all_filled(attributes)).select(*attributes).distinct()
+    if present is not None:
+        members = members.join(needed_by(present, flat, attributes), attributes, "left_anti")
+    if dimension.content_keys:
+        keyed = reusable(members.select(content_key(attributes).alias(key), *attributes))
+        require_distinct_keys(keyed if present is None else keyed.unionByName(present), key, attributes)
+        return keyed
+    highest = 0 if present is None else present.agg(F.zeroifnull(F.max(key))).first()[0]
+    return number_rows(members, dimension.numbering_order, key, start=highest + 1)
 
 
 def member_rows(flat: DataFrame, dimension: NaturalDimension) -> DataFrame:

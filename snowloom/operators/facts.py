@@ -6,9 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from snowloom.operators.joins import lookup_all
+from snowloom.functions.columns import quoted
+from snowloom.operators.joins import lookup_all, split_by_size
 from snowloom.operators.keys import content_key
-from snowloom.operators.survivors import least_per_key
+from snowloom.operators.survivors import first_per_key
 from snowloom.plans.layout import Dimension, GeneratedDimension, Layout
 
 DimensionTables = Mapping[GeneratedDimension, DataFrame]
@@ -22,17 +23,27 @@ def with_generated_keys(
     ``tables`` holds the numbered dimensions; content keys need none. ``like`` is as in ``lookup_all``.
     """
     computed = {dim.key: content_key(dim.attributes) for dim in layout.generated if dim.content_keys}
-    lookups = [(tables[dim], dim.attributes) for dim in layout.generated if not dim.content_keys]
-    return lookup_all(rows, lookups, like).withColumns(computed)
+    small, large = split_by_size([(tables[dim], dim.attributes) for dim in layout.generated if not dim.content_keys])
+    # Here the small tables go first: the shuffles for the large ones then carry keys in place of texts.
+    return lookup_all(lookup_all(rows.withColumns(computed), small), large, rows if like is None else like)
 
 
 def build_fact(flat: DataFrame, layout: Layout, tables: DimensionTables) -> DataFrame:
     """One row per key of the fact, null being one key, with all values from a single flat row."""
-    fact = layout.fact
-    # Keys are resolved first, so that the shuffle by the fact's key moves numbers instead of texts.
-    keyed = with_generated_keys(flat, layout, tables)
+    return surviving_rows(flat, layout, tables).select(*layout.fact.columns)
+
+
+def surviving_rows(flat: DataFrame, layout: Layout, tables: DimensionTables) -> DataFrame:
+    """The fact's rows together with the values of the flat row that each of them is made from."""
+    fact, sources = layout.fact, layout.fact_source_columns
+    rows = flat.selectExpr(*map(quoted, dict.fromkeys((*sources, *fact.survivor_order))))
     order = list(dict.fromkeys((*fact.survivor_order, *fact.attributes)))
-    return least_per_key(keyed, [fact.key], order).select(*fact.columns)
+    if all(set(dimension.attributes) <= set(fact.survivor_order) for dimension in layout.generated):
+        # No generated key can break a tie, so the wide rows are shuffled once and only survivors are looked up.
+        survivors = first_per_key(rows, [fact.key], [name for name in order if name in rows.columns])
+        return with_generated_keys(survivors.selectExpr(*map(quoted, sources)), layout, tables, like=flat)
+    # Keys are resolved first, so that the shuffle by the fact's key moves numbers instead of texts.
+    return first_per_key(with_generated_keys(rows, layout, tables), [fact.key], order)
 
 
 def denormalize(fact: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -34,18 +34,38 @@ def lookup_all(
 ) -> DataFrame:
     """Join ``rows`` to several tables, each on columns of ``rows``. Null matches nothing.
 
-    No broadcast is forced: Spark broadcasts the tables that it finds to be within its limit. For the
-    larger ones, hot keys (null among them) are found in one sample and spread over many tasks by a
-    salt. Where ``rows`` is costly to compute, pass as ``like`` a plain scan with the same hot keys.
+    No broadcast is forced: Spark broadcasts the tables that it finds to be within its limit. They are
+    joined last, so that no shuffle carries their columns. For the larger ones, hot keys (null among
+    them) are found in one sample and spread over many tasks by a salt, which reads every column of
+    ``rows``. Where ``rows`` is costly to compute, pass as ``like`` a plain scan with the same hot keys.
     """
-    shuffled = [] if is_small(rows) else [tuple(on) for table, on in lookups if not is_small(table)]
-    salts = _salts_of_hot_keys(rows if like is None else like, shuffled) if shuffled else {}
-    for table, on in lookups:
-        hot = salts.get(tuple(on))
-        rows = _salted_join(rows, table, on, hot, how) if hot else rows.join(table, list(on), how)
+    small, large = split_by_size(lookups)
+    if large:
+        rows = _join_large_tables(rows, large, rows if like is None else like, how)
+    for table, on in small:
+        rows = rows.join(table, list(on), how)
     return rows
 
 
+def split_by_size(lookups: Sequence[Lookup]) -> tuple[list[Lookup], list[Lookup]]:
+    """The lookups whose tables are within Spark's broadcast limit, and the others."""
+    small, large = [], []
+    for table, on in lookups:
+        (small if is_small(table) else large).append((table, on))
+    return small, large
+
+
+def needed_by(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Cut a large table down to the keys of ``rows``, if those are few, ahead of a join between the two.
+
+    Spark can't broadcast the left side of an outer or anti join, so without this each small batch
+    would have the whole table shuffled.
+    """
+    if is_small(table) or not is_small(rows):
+        return table
+    return table.join(rows.select(*on), list(on), "left_semi")
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that have one of the distinct ``keys``, and all others: a semi and an anti join."""
     marked = lookup(rows, keys.withColumn("_listed", F.lit(True)), keys.columns)
@@ -59,6 +79,18 @@ def with_group_aggregates(rows: DataFrame, key: Sequence[str], *aggregates: Colu
     return lookup(rows, rows.groupBy(*key).agg(*aggregates), key)
 
 
+def _join_large_tables(rows: DataFrame, lookups: Sequence[Lookup], like: DataFrame, how: JoinType) -> DataFrame:
+    salts = {} if is_small(rows) else _salts_of_hot_keys(like, [tuple(on) for _, on in lookups])
+    # The partition number spreads exact copies too, and unlike a random number it is the same on a retry.
+    joined = rows.selectExpr("*", "hash(spark_partition_id(), *) AS _spread") if salts else rows
+    for table, on in lookups:
+        if tuple(on) in salts:
+            joined = _salted_join(joined, table, on, salts[tuple(on)], how)
+        else:
+            joined = joined.join(needed_by(table, rows, on), list(on), how)
+    return joined.drop("_spread")
+
+
 def _key_hash(on: Sequence[str]) -> str:
     # As text, so that an int key and the bigint that it joins with have the same hash.
     return f"xxhash64(string(struct({quoted_list(on)})))"
@@ -87,7 +119,6 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: dict
     hashes = ", ".join(f"{key_hash}L" for key_hash in hot)
     salts_by_hash = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
     salts = f"if({_key_hash(on)} IN ({hashes}), map({salts_by_hash})[{_key_hash(on)}], 1)"
-    # The partition number spreads exact copies too, and unlike a random number it is the same on a retry.
-    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {salts}) AS _salt")
+    salted = rows.selectExpr("*", f"pmod(_spread, {salts}) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

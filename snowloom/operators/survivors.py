@@ -28,10 +28,14 @@ def ascending(columns: Sequence[str]) -> str:
     return ", ".join(f"{quoted(name)} NULLS LAST" for name in columns)
 
 
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One whole row per key: the least in the columns ``order``. Null is a key too."""
+    return top_per_key(rows, key, ascending(order or key), 1, "_place").drop("_place")
+
+
 def least_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The key and the least combination of ``columns`` that occurs with it. Null is a key too."""
-    narrow = rows.selectExpr(*map(quoted, (*key, *columns)))
-    return top_per_key(narrow, key, ascending(columns), 1, "_place").drop("_place")
+    return first_per_key(rows.selectExpr(*map(quoted, (*key, *columns))), key, columns)
 
 
 def once_per_id(rows: DataFrame, id_column: str, *columns: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from snowloom.functions.duckdb_sql import VISIT_TIME, filled, label_of, listed, time_of
-from snowloom.patients.history import ADDRESS_COLUMNS
+from snowloom.plans.visits import ADDRESS_COLUMNS
 
 _VISITS = f"""
     WITH visits AS (
@@ -91,6 +93,26 @@ LINK_DUPLICATE_PATIENTS = f"""
         SELECT patient_id, patient_id FROM known UNION SELECT patient_id, other FROM reached JOIN links ON id = one)
     SELECT patient_id, min(id) AS person_id, count(*) AS person_size FROM reached GROUP BY patient_id"""
 
+
+def _latest(column: str, known: str, order: Sequence[str] = ()) -> str:
+    newest_first = listed(f"{name} DESC NULLS LAST" for name in ("seen", *order, column))
+    return f"first({column} ORDER BY {newest_first}) FILTER ({known}) AS {column}"
+
+
+_HAS_ADDRESS = f"coalesce({listed(ADDRESS_COLUMNS)}) IS NOT NULL"
+
+MASTER_PATIENT_RECORDS = f"""
+    SELECT person_id, person_size, max(seen) AS last_visit,
+        {_latest("patient_first_name", "trim(patient_first_name, ' ') <> ''")},
+        {_latest("patient_last_name", "trim(patient_last_name, ' ') <> ''")},
+        {_latest("patient_date_of_birth", "patient_date_of_birth NOT IN ('', '1900-01-01')")},
+        {_latest("patient_gender", "trim(patient_gender, ' ') <> ''")},
+        {listed(_latest(name, _HAS_ADDRESS, ADDRESS_COLUMNS) for name in ADDRESS_COLUMNS)},
+        {_latest("patient_phone", "regexp_matches(patient_phone, '[1-9]')")},
+        {_latest("patient_email", label_of("patient_email") + " NOT IN ('', 'none@desk.invalid')")}
+    FROM (SELECT *, {VISIT_TIME} AS seen FROM legacy_visits) JOIN ({LINK_DUPLICATE_PATIENTS}) USING (patient_id)
+    GROUP BY person_id, person_size"""
+
 # DuckDB measures edit distance in bytes, so each pair is first spelt with one ASCII letter per code point.
 SIMILAR_PATIENT_NAMES = """
     WITH names AS (

@@ -16,10 +16,9 @@ from snowloom.functions.numbers import whole_days
 from snowloom.functions.times import first_day_of_month, iso_timestamp, month_number, utc_date
 from snowloom.operators.joins import lookup
 from snowloom.operators.timelines import latest_before, sessions, version_history, with_overlap_counts
+from snowloom.plans.visits import ADDRESS_COLUMNS
 from snowloom.sources.scratch import reusable
 
-ADDRESS_COLUMNS = ("patient_address_line1", "patient_address_line2", "patient_city", "patient_state", "patient_zip")
-
 
 def timed_visits(flat: DataFrame, *aggregates: Column) -> DataFrame:
     """Each non-null pair of ``patient_id`` and ``visit_id`` at its earliest ``visit_date``, if it has one."""

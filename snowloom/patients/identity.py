@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.functions.columns import all_filled
+from snowloom.functions.columns import all_filled, any_filled
 from snowloom.functions.text import digits_only, plain_label
 from snowloom.operators.components import least_connected
 from snowloom.operators.joins import with_group_aggregates
 from snowloom.operators.similarity import similar_pairs
+from snowloom.plans.visits import ADDRESS_COLUMNS, PATIENT
 from snowloom.sources.scratch import materialize
 
 # What the front desk enters when it doesn't know. A phone number of only zeros is one too.
@@ -22,18 +23,22 @@ def _with_birth_date(flat: DataFrame) -> DataFrame:
     return flat.where(known).withColumnRenamed("patient_date_of_birth", "born")
 
 
+def _usable_contacts() -> tuple[Column, Column]:
+    """Phone and e-mail in the form in which they are compared; null if they are empty or placeholders."""
+    phone, email = digits_only("patient_phone"), plain_label("patient_email")
+    return F.when(phone.rlike("[1-9]"), phone), F.when(~email.isin("", PLACEHOLDER_EMAIL), email)
+
+
 def persons(flat: DataFrame) -> DataFrame:
     """Each patient id with the least id and the number of ids of its person.
 
     Ids are linked by the same birth date together with the same phone or e-mail, through chains of any
     length. Each id is tied only to the least id of a contact, which connects the same ids as all pairs.
     """
-    phone, email = digits_only("patient_phone"), plain_label("patient_email")
-    usable = F.array(F.when(phone.rlike("[1-9]"), phone), F.when(~email.isin("", PLACEHOLDER_EMAIL), email))
     contacts = (
         _with_birth_date(flat)
         .where("born <> ''")
-        .select("patient_id", "born", F.posexplode(usable).alias("channel", "contact"))
+        .select("patient_id", "born", F.posexplode(F.array(*_usable_contacts())).alias("channel", "contact"))
         .where("contact IS NOT NULL")
         .distinct()
     )
@@ -50,6 +55,38 @@ def persons(flat: DataFrame) -> DataFrame:
     return sized.select("patient_id", "person_id", "person_size")
 
 
+def master_records(flat: DataFrame) -> DataFrame:
+    """One record per person, with the number of their ids, their last visit and their latest known details.
+
+    Each detail comes from the latest row, under any of the ids, in which it is neither empty nor a
+    placeholder; an address is taken whole. Untimed rows count as oldest, and ties go to the greatest value.
+    """
+    phone, email = _usable_contacts()
+    known_if = {
+        "patient_first_name": F.trim("patient_first_name") != "",
+        "patient_last_name": F.trim("patient_last_name") != "",
+        "patient_date_of_birth": ~F.col("patient_date_of_birth").isin("", PLACEHOLDER_BIRTH_DATE),
+        "patient_gender": F.trim("patient_gender") != "",
+        "address": any_filled(ADDRESS_COLUMNS),
+        "patient_phone": phone.isNotNull(),
+        "patient_email": email.isNotNull(),
+    }
+    latest = (F.max(F.when(known, F.struct("visit_date", name))).alias(name) for name, known in known_if.items())
+    # One row per id before the join, however many visits an id has.
+    patients = (
+        flat.withColumn("address", F.struct(*ADDRESS_COLUMNS))
+        .groupBy("patient_id")
+        .agg(F.max("visit_date").alias("last_visit"), *latest)
+    )
+    return (
+        patients.join(persons(flat), "patient_id")
+        .groupBy("person_id", "person_size")
+        .agg(F.max("last_visit").alias("last_visit"), *(F.max(name)[name].alias(name) for name in known_if))
+        .select("*", "address.*")
+        .select("person_id", "person_size", "last_visit", *PATIENT.attributes)
+    )
+
+
 def similar_names(flat: DataFrame, max_distance: int) -> DataFrame:
     """Every pair of ids with the same birth date and names at most ``max_distance`` edits apart.
 

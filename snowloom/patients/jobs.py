@@ -49,6 +49,11 @@ def link_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.persons(read_visits(spark, data_dir))
 
 
+def master_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the ids of each person into one record with their latest known name, address and contacts."""
+    return identity.master_records(read_visits(spark, data_dir))
+
+
 def similar_patient_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List likely double registrations: the same birth date, and names at most two edits apart."""
     return identity.similar_names(read_visits(spark, data_dir), max_distance=2)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snowloom.functions.columns import all_filled, name_array, quoted, text_array
 from snowloom.functions.sketches import distinct_sketch
-from snowloom.operators.frames import one_row_per_label
+from snowloom.operators.frames import one_row_per_label, stack
 from snowloom.plans.layout import Dimension, Fact, GeneratedDimension, Layout, NaturalDimension
 
 
@@ -38,6 +38,42 @@ def column_profiles(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
     return one_row_per_label(profiles, "column_name", columns, counts)
 
 
+def column_drift(earlier: DataFrame, later: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: how the later rows depart from the earlier ones. Shares of no rows are null.
+
+    ``new_values`` counts the values that only later rows have, and ``new_share`` is the share of those
+    rows. ``distance`` is the total variation distance, null being a value: 0 if all values have the same
+    shares on both sides, 1 if the sides have none in common.
+    """
+    sides = (
+        rows.select(F.posexplode(text_array(columns)).alias("position", "value"), F.lit(is_later).alias("is_later"))
+        for rows, is_later in ((earlier, False), (later, True))
+    )
+
+    def share(condition: Column, rows: DataFrame) -> Column:
+        return F.try_divide(F.count_if(condition), rows.agg(F.count("*")).scalar())
+
+    is_later, is_new = F.col("is_later"), "value IS NOT NULL AND is_later_only"
+    drift = (
+        stack(sides)
+        .groupBy("position", "value")
+        .agg(
+            share(~is_later, earlier).alias("earlier"),
+            share(is_later, later).alias("later"),
+            F.every(is_later).alias("is_later_only"),
+        )
+        .groupBy(name_array(columns)[F.col("position")].alias("column_name"))
+        .agg(
+            F.expr("sum(earlier * int(value IS NULL)) AS earlier_null_share"),
+            F.expr("sum(later * int(value IS NULL)) AS later_null_share"),
+            F.expr(f"count_if({is_new}) AS new_values"),
+            F.expr(f"sum(later * int({is_new})) AS new_share"),
+            F.expr("sum(abs(later - earlier)) / 2 AS distance"),
+        )
+    )
+    return one_row_per_label(drift, "column_name", columns, ["new_values"])
+
+
 def estimated_table_sizes(flat: DataFrame, layout: Layout) -> DataFrame:
     """Per table of the layout: the flat rows that feed it and an estimate of its own rows, from one scan."""
 

@@ -17,6 +17,30 @@ PROFILE_COLUMNS = " UNION ALL ".join(
 )
 
 
+def _shares(column: str, table: str) -> str:
+    return f"(SELECT {column} AS value, count(*) / sum(count(*)) OVER () AS share FROM {table} GROUP BY {column})"
+
+
+def _share_where(share: str, condition: str, *tables: str) -> str:
+    has_rows = " AND ".join(f"EXISTS (FROM {table})" for table in tables)
+    return f"CASE WHEN {has_rows} THEN coalesce(sum({share}) FILTER ({condition}), 0) END"
+
+
+_IS_NEW = "l.value IS NOT NULL AND e.share IS NULL"
+_HALF_THE_GAP = "abs(coalesce(l.share, 0) - coalesce(e.share, 0)) / 2"
+
+FEED_COLUMN_DRIFT = " UNION ALL ".join(
+    f"""SELECT '{column}' AS column_name,
+        {_share_where("e.share", "e.value IS NULL", "legacy_visits")} AS earlier_null_share,
+        {_share_where("l.share", "l.value IS NULL", "visit_feed")} AS later_null_share,
+        count(*) FILTER ({_IS_NEW}) AS new_values, {_share_where("l.share", _IS_NEW, "visit_feed")} AS new_share,
+        {_share_where(_HALF_THE_GAP, "true", "legacy_visits", "visit_feed")} AS distance
+    FROM {_shares(column, "legacy_visits")} e
+    FULL JOIN {_shares(column, "visit_feed")} l ON e.value IS NOT DISTINCT FROM l.value"""
+    for column in FLAT_COLUMNS
+)
+
+
 def _dependencies_on(determinant: str) -> str:
     others = [column for column in FLAT_COLUMNS if column != determinant]
     return f"""

@@ -18,7 +18,7 @@ from snowloom.plans.visits import (
 )
 from snowloom.profiling import columns, dependencies, members, suggestion, versions
 from snowloom.sources.store import output_store
-from snowloom.sources.tables import read_visits
+from snowloom.sources.tables import read_feed, read_visits
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.column_profiles(read_visits(spark, data_dir), FLAT_COLUMNS)
 
 
+def feed_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each column of the feed with the export, to notice a changed sender before its rows are merged."""
+    return columns.column_drift(read_visits(spark, data_dir), read_feed(spark, data_dir), FLAT_COLUMNS)
+
+
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate in one scan how many rows each of the eleven tables will have."""
     return columns.estimated_table_sizes(read_visits(spark, data_dir), VISITS)

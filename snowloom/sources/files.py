@@ -24,9 +24,9 @@ class Folder:
         """The path of an entry."""
         return f"{self.path}/{name}"
 
-    def names(self) -> list[str]:
-        """The names of the entries, sorted."""
-        folder = self._hadoop_path(self.path)
+    def names(self, subfolder: str = "") -> list[str]:
+        """The names of the entries, or of a subfolder's entries, sorted."""
+        folder = self._entry(subfolder)
         if not self._fs.exists(folder):
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(folder))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
@@ -19,6 +20,8 @@ FORMATS = ("parquet", "csv")
 
 _RECEIPT = "_FINISHED"
 _CURRENT_RUN = "_RUN"
+# What a write leaves in a table's folder: data files, markers, checksums and partitions.
+_TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
 
 
 class UnfinishedTableError(LookupError):
@@ -46,10 +49,11 @@ class TableStore:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Write a table in place of an earlier one and return a scan of it. ``notes`` go into its receipt."""
         path = self._path(name)
+        if partition_by and self.file_format != "parquet":
+            raise ValueError("Only Parquet tables can be partitioned")
+        self._withdraw(name)
         if self.file_format == "parquet":
             rows.write.options(partitionOverwriteMode="static").parquet(path, "overwrite", list(partition_by))
-        elif partition_by:
-            raise ValueError("Only Parquet tables can be partitioned")
         else:
             write_csv(rows, path, mode="overwrite")
         receipt = {
@@ -96,6 +100,13 @@ class TableStore:
         """A store of the same format in a subfolder."""
         return TableStore(self.spark, self._path(name), self.file_format)
 
+    def _withdraw(self, name: str) -> None:
+        """Mark a table as unfinished before it is replaced. A folder with other content is never replaced."""
+        if self.folder.first_line(f"{name}/{_RECEIPT}") is not None:
+            self.folder.write_line(f"{name}/{_RECEIPT}", "")
+        elif not all(map(_TABLE_ENTRY.match, self.folder.names(name))):
+            raise FileExistsError(f"{self._path(name)} holds something other than a table")
+
     def _path(self, name: str) -> str:
         if not name.isidentifier():
             raise ValueError(f"A table name consists of letters, digits and underscores, unlike {name!r}")

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 
 from snowloom.sources.store import TableStore, UnfinishedTableError
 
+Merge = Callable[[DataFrame], DataFrame]
+
+# Reading takes one scan per step, so a table of more steps than this is written again as one.
+MAX_LIVE_STEPS = 64
+
 
 class VersionedTable:
     """A table that can be appended to, replaced, or replaced partition by partition."""
@@ -52,6 +57,13 @@ class VersionedTable:
         values = [None if value is None else str(value) for value in values]
         self._write(rows, column, replaces={"column": column, "values": values})
 
+    def compact_if_fragmented(
+        self, merge: Merge = lambda rows: rows, partition_by: str | None = None, batch_id: int | None = None
+    ) -> None:
+        """Replace the content by its ``merge`` once it is spread over too many steps."""
+        if len(self.live_steps()) > MAX_LIVE_STEPS:
+            self.replace(merge(self.read()), partition_by, batch_id)
+
     def read(self) -> DataFrame:
         """The present content. It stays the same when the table is changed later."""
         steps = self.live_steps()
@@ -98,28 +110,20 @@ class BatchTable:
     """A table that takes each batch of a stream exactly once, at a cost that depends on the batch alone.
 
     ``merge`` reduces the rows of several batches to the current ones, such as the newest per key,
-    which makes adding a batch an upsert. It is applied when the table is read, and for good after
-    every ``compact_after`` batches.
+    which makes adding a batch an upsert. It is applied when the table is read, and for good when the
+    table is compacted.
     """
 
-    def __init__(
-        self,
-        store: TableStore,
-        name: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        compact_after: int = 64,
-    ) -> None:
+    def __init__(self, store: TableStore, name: str, merge: Merge = lambda rows: rows) -> None:
         self.unmerged = VersionedTable(store, name)
         self._merge = merge
-        self._compact_after = compact_after
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless an attempt before a restart already has."""
         if self.unmerged.has_batch(batch_id):
             return
         self.unmerged.append(rows, batch_id)
-        if len(self.unmerged.live_steps()) > self._compact_after:
-            self.unmerged.replace(self.read(), batch_id=batch_id)
+        self.unmerged.compact_if_fragmented(self._merge, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""

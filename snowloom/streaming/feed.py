@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,20 @@ def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = FI
     return with_visit_date(reader.parquet(folder))
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each record of the stream once, however late its copies come. The state is one number per record.
+
+    A stream's ``dropDuplicates`` shuffles every row, which would send a flood of copies to one task. So
+    each task first drops the copies that it sees close together; only the ids pass through Python.
+    """
+
+    @F.pandas_udf("boolean")
+    def repeats_a_neighbour(ids: pd.Series) -> pd.Series:
+        return ids.duplicated()
+
+    return feed.where(~repeats_a_neighbour.asNondeterministic()("record_id")).dropDuplicates(["record_id"])
+
+
 class FeedConsumer(ABC):
     """A stream that maintains tables in a store of its own."""
 

@@ -14,7 +14,7 @@ from snowloom.sources.scratch import materialize
 from snowloom.sources.store import TableStore
 from snowloom.sources.tables import FEED_SCHEMA
 from snowloom.sources.versioned import BatchTable
-from snowloom.streaming.feed import FeedConsumer
+from snowloom.streaming.feed import FeedConsumer, first_deliveries
 
 
 class KeyResolver(FeedConsumer):
@@ -27,8 +27,8 @@ class KeyResolver(FeedConsumer):
         self._to_retry = BatchTable(store, "RecordsToRetry")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """Drop redeliveries, however late. The state is one number per record."""
-        return feed.dropDuplicates(["record_id"])
+        """Drop redeliveries."""
+        return first_deliveries(feed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Look up the keys and append to both tables."""

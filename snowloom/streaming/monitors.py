@@ -41,43 +41,40 @@ class PatientStatusTracker(FeedConsumer):
 
 
 class FeedQualityMonitor(FeedConsumer):
-    """Counts per day of export the records, redeliveries, missing ids, unusable times and late visits."""
+    """Counts per day of export the records, redeliveries, missing ids, unusable times and late visits.
+
+    Each count is kept as a bit per record, in blocks of 64 consecutive ids. A copy only sets a bit that
+    is set already, so the counts are exact, and the rows are combined before they are shuffled.
+    """
 
     output_mode = "update"
 
     def __init__(self, store: TableStore, late_after_hours: int = 7 * 24) -> None:
         super().__init__(store)
-        self._late_after_hours = late_after_hours
-        self._days = LatestRows(store, "FeedQuality", ["export_day"])
+        self._counted_if = {
+            "records": F.lit(True),
+            "missing_ids": F.expr("visit_id IS NULL OR patient_id IS NULL"),
+            "untimed_records": F.expr("visit_date IS NULL"),
+            "late_records": micros_between("visit_date", as_utc("exported_at")) > late_after_hours * MICROS_PER_HOUR,
+        }
+        self._blocks = LatestRows(store, "FeedQuality", ["export_day", "block"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """Count every row as a delivery, and the first row of each record as that record too."""
-        export_day = F.col("exported_at").cast("date").alias("export_day")
-        delay = micros_between("visit_date", as_utc("exported_at"))
-        records = feed.select(
-            "record_id",
-            export_day,
-            F.expr("visit_id IS NULL OR patient_id IS NULL AS lacks_id"),
-            F.expr("visit_date IS NULL AS is_untimed"),
-            (delay > self._late_after_hours * MICROS_PER_HOUR).alias("is_late"),
-        ).dropDuplicates(["record_id"])
-        deliveries = feed.select(export_day)
-        return (
-            records.unionByName(deliveries, allowMissingColumns=True)
-            .groupBy("export_day")
-            .agg(
-                F.count("record_id").alias("records"),
-                F.expr("count_if(record_id IS NULL) - count(record_id) AS redeliveries"),
-                F.count_if("lacks_id").alias("missing_ids"),
-                F.count_if("is_untimed").alias("untimed_records"),
-                F.count_if("is_late").alias("late_records"),
-            )
+        """Count the deliveries and the records of each block of ids."""
+        bit = F.expr("shiftleft(1L, int(record_id & 63))")
+        counts = (
+            F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0))).alias(name)
+            for name, condition in self._counted_if.items()
         )
+        day_and_block = F.expr("date(exported_at) AS export_day"), F.expr("shiftright(record_id, 6) AS block")
+        return feed.groupBy(*day_and_block).agg(F.count("*").alias("deliveries"), *counts)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the days that the batch changed."""
-        self._days.update(batch, batch_id)
+        """Write the blocks that the batch changed."""
+        self._blocks.update(batch, batch_id)
 
     def result(self) -> DataFrame:
-        """The counts of each day."""
-        return self._days.read()
+        """The counts of each day. A filter on ``export_day`` reaches the files."""
+        records, *faults = (F.sum(name).alias(name) for name in self._counted_if)
+        redeliveries = F.expr("sum(deliveries - records) AS redeliveries")
+        return self._blocks.read().groupBy("export_day").agg(records, redeliveries, *faults)

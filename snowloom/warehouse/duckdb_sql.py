@@ -5,7 +5,7 @@ from __future__ import annotations
 from snowloom.audits.duckdb_sql import foreign_key_counts
 from snowloom.functions.duckdb_sql import VISIT_TIME, filled, least_rows, listed, status_at
 from snowloom.plans import visits
-from snowloom.plans.layout import GeneratedDimension, NaturalDimension
+from snowloom.plans.layout import Dimension, Fact, GeneratedDimension, NaturalDimension
 from snowloom.plans.visits import FLAT_COLUMNS, GENERATED_KEYS, VISIT, VISITS
 from snowloom.sources.tables import STORED_DIMENSION_TABLES
 
@@ -102,6 +102,41 @@ CHECK_SNOWFLAKE_LINKS = " UNION ALL ".join(
     for holder, target in VISITS.links
 )
 
+VERIFY_WRITTEN_KEYS = " UNION ALL ".join(
+    f"""SELECT '{check.name}' AS "check", count(*) AS checked, 0::BIGINT AS mismatched, 0::BIGINT AS unresolved
+    FROM (SELECT DISTINCT visit_id FROM legacy_visits)"""
+    for check in VISITS.checks
+)
+
+
+def _losses(table: Dimension | Fact) -> str:
+    columns = [name for name in table.attributes if name not in GENERATED_KEYS]
+    identity = table.attributes if isinstance(table, GeneratedDimension) else [table.key]
+    return f"""
+    SELECT '{table.table}' AS table_name, unnest({columns}) AS column_name,
+        unnest([{listed(f"count(v.{name})" for name in columns)}]) AS filled_rows,
+        unnest([{listed(f"count(v.{name}) - count(*) FILTER (v.{name} = t.{name})" for name in columns)}]) AS lost_rows
+    FROM ({CSV_ROUND_TRIP}) v
+    LEFT JOIN ({_TABLES[table]}) t ON {" AND ".join(f"v.{name} = t.{name}" for name in identity)}"""
+
+
+NORMALIZATION_LOSSES = " UNION ALL ".join(map(_losses, VISITS.tables))
+
+DIM_DATE = f"""
+    WITH seen AS (SELECT {VISIT_TIME}::DATE AS day FROM legacy_visits),
+    days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS d FROM seen)
+    SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS calendar_date, year(d)::INT AS year, quarter(d)::INT AS quarter,
+        month(d)::INT AS month, week(d)::INT AS iso_week, isodow(d)::INT AS iso_weekday, isodow(d) > 5 AS is_weekend,
+        count(day) AS source_rows
+    FROM days LEFT JOIN seen ON day = d GROUP BY d"""
+
+POLICY_PATIENT_BRIDGE = f"""
+    SELECT *, visits / sum(visits) OVER policy AS weight, patient_id = min(patient_id) OVER policy AS is_holder
+    FROM (SELECT insurance_id, patient_id, min({VISIT_TIME}) AS first_visit, max({VISIT_TIME}) AS last_visit,
+            greatest(count(DISTINCT visit_id), 1) AS visits
+        FROM legacy_visits WHERE insurance_id IS NOT NULL AND patient_id IS NOT NULL GROUP BY ALL)
+    WINDOW policy AS (PARTITION BY insurance_id)"""
+
 NORMALIZE_ORDER_LINES = f"""
     WITH flat AS (
         SELECT * FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey

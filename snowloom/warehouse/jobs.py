@@ -14,10 +14,11 @@ from snowloom.operators.ranges import number_rows
 from snowloom.operators.status import activity
 from snowloom.parallel import map_together
 from snowloom.plans import order_lines, visits
-from snowloom.plans.layout import Dimension
+from snowloom.plans.layout import Dimension, Layout
 from snowloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from snowloom.sources.store import output_store
 from snowloom.sources.tables import read_feed, read_sales_tables, read_stored_dimensions, read_stored_fact, read_visits
+from snowloom.warehouse.companions import calendar, policy_patients
 from snowloom.warehouse.handover import publish_tables, published_files
 from snowloom.warehouse.rekeying import keys_by_content, renumber, shared_diagnoses
 from snowloom.warehouse.snowflake import Snowflake
@@ -28,6 +29,19 @@ def _write_dimension(spark: SparkSession, data_dir: str, output_dir: str | None,
     return snowflake.write_dimensions(read_visits(spark, data_dir), [dimension])[dimension]
 
 
+def _write_keyed_fact(flat: DataFrame, layout: Layout, output_dir: str | None) -> Snowflake:
+    snowflake = Snowflake(layout, output_store(flat.sparkSession, output_dir))
+    snowflake.write_dimensions(flat, layout.generated)
+    snowflake.write_fact(flat)
+    return snowflake
+
+
+def _write_all_tables(flat: DataFrame, layout: Layout, output_dir: str | None) -> Snowflake:
+    snowflake = Snowflake(layout, output_store(flat.sparkSession, output_dir))
+    snowflake.normalize(flat)
+    return snowflake
+
+
 def patient_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each patient the time of their last visit, and the status Active or Inactive that follows."""
     return activity(read_visits(spark, data_dir), visits.PATIENT.key, visits.PATIENT_STATUS, "last_visit")
@@ -85,9 +99,30 @@ def dim_lab_order(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def fact_visit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the five numbered dimensions, then ``FactVisit``: each visit once, with keys to all ten."""
-    flat, snowflake = read_visits(spark, data_dir), Snowflake(visits.VISITS, output_store(spark, output_dir))
-    snowflake.write_dimensions(flat, visits.VISITS.generated)
-    return snowflake.write_fact(flat)
+    return _write_keyed_fact(read_visits(spark, data_dir), visits.VISITS, output_dir).fact()
+
+
+def content_keyed_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``FactVisit`` and five dimensions with hashes for keys, which takes one shuffle and no join."""
+    return _write_keyed_fact(read_visits(spark, data_dir), visits.VISITS.with_content_keys(), output_dir).fact()
+
+
+def verify_written_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the fact and compare its keys with the rows that it was made from, where any finding is a fault."""
+    flat = read_visits(spark, data_dir)
+    return _write_keyed_fact(flat, visits.VISITS, output_dir).verify(flat, survivors_only=True).key_checks
+
+
+def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``DimDate``: every day from the first visit to the last, with its week, month and quarter."""
+    return output_store(spark, output_dir).write("DimDate", calendar(read_visits(spark, data_dir), "visit_date"))
+
+
+def policy_patient_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``BridgePolicyPatient``: all patients of each policy with a weight, since families share one."""
+    store = output_store(spark, output_dir)
+    with scratch_scope(spark):
+        return store.write("BridgePolicyPatient", policy_patients(read_visits(spark, data_dir)))
 
 
 def publish_single_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,16 +165,19 @@ def shared_diagnosis_dimension(spark: SparkSession, data_dir: str, output_dir: s
 
 def rebuild_flat_from_snowflake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all eleven tables and join them back into one wide row per visit, for dashboards."""
-    snowflake = Snowflake(visits.VISITS_WITH_SOURCE_TEXT, output_store(spark, output_dir))
-    snowflake.normalize(read_visits(spark, data_dir))
+    snowflake = _write_all_tables(read_visits(spark, data_dir), visits.VISITS_WITH_SOURCE_TEXT, output_dir)
     return snowflake.wide_table().where("visit_id IS NOT NULL").selectExpr(*visits.FLAT_COLUMNS)
 
 
 def check_snowflake_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all eleven tables and follow their twelve foreign keys, those between dimensions included."""
-    snowflake = Snowflake(visits.VISITS, output_store(spark, output_dir))
-    snowflake.normalize(read_visits(spark, data_dir))
-    return snowflake.link_report()
+    return _write_all_tables(read_visits(spark, data_dir), visits.VISITS, output_dir).link_report()
+
+
+def normalization_losses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all eleven tables and count, column by column, the exported values that they can't give back."""
+    flat = read_visits(spark, data_dir)
+    return _write_all_tables(flat, visits.VISITS, output_dir).loss_report(flat)
 
 
 def normalize_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -154,7 +192,8 @@ def normalize_order_lines(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _flat_order_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame, parts: DataFrame) -> DataFrame:
     """Each line with its order, customer and part; lines that lack one of them drop out."""
-    orders = lookup(orders.withColumnRenamed("o_custkey", "c_custkey"), customers, ["c_custkey"], how="inner")
-    lines = lines.withColumnsRenamed({"l_orderkey": "o_orderkey", "l_partkey": "p_partkey"})
+    orders = orders.selectExpr("o_orderkey", "o_custkey AS c_custkey", "o_orderdate")
+    orders = lookup(orders, customers, ["c_custkey"], how="inner")
+    lines = lines.selectExpr("l_orderkey AS o_orderkey", "l_partkey AS p_partkey", *order_lines.LINE_STATE.attributes)
     flat = lookup_all(lines, [(parts, ["p_partkey"]), (orders, ["o_orderkey"])], how="inner")
     return flat.select(*order_lines.ORDER_LINES.flat_columns)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from snowloom.audits.completeness import completeness, missing_keys, rows_per_key
 from snowloom.audits.foreign_keys import ForeignKey, foreign_key_report
 from snowloom.audits.key_values import KeyAudit, sample_pairs
+from snowloom.audits.losses import lost_values
 from snowloom.operators.dimensions import build_dimension
-from snowloom.operators.facts import build_fact, denormalize
+from snowloom.operators.facts import build_fact, denormalize, surviving_rows
 from snowloom.operators.frames import one_row_per_label, stack
 from snowloom.parallel import map_together, run_together
-from snowloom.plans.layout import Dimension, GeneratedDimension, Layout
+from snowloom.plans.layout import Dimension, Fact, GeneratedDimension, Layout
 from snowloom.sources.scratch import materialize, scratch_scope
 from snowloom.sources.store import TableStore
 
@@ -45,14 +46,15 @@ class Snowflake:
         """Write all tables in place of earlier ones, and return the names of those that were kept.
 
         With ``resume``, the tables that a stopped run over the same input had finished are kept, along
-        with the keys that it issued. The fact is only kept if all the dimensions it was keyed from are.
+        with the keys that it issued, unless the layout now declares them differently. The fact is only kept
+        if all the dimensions it was keyed from are.
         """
         absent = sorted(set(self.layout.flat_columns) - set(flat.columns))
         if absent:
             raise ValueError(f"The flat table lacks the columns {', '.join(absent)}")
         if not resume:
             self.store.begin_run()
-        kept = {table.table for table in self.layout.tables if resume and self.store.is_finished(table.table)}
+        kept = {table.table for table in self.layout.tables if resume and self._is_finished(table)}
         if any(dimension.table not in kept for dimension in self.layout.generated):
             kept.discard(self.layout.fact.table)
         if kept:
@@ -72,14 +74,11 @@ class Snowflake:
     def write_dimensions(self, flat: DataFrame, dimensions: Iterable[Dimension]) -> dict[Dimension, DataFrame]:
         """Write some of the dimensions side by side and return scans of them."""
         with scratch_scope(self.spark):
-            return map_together(
-                self.spark, lambda dim: self.store.write(dim.table, build_dimension(flat, dim)), dimensions
-            )
+            return map_together(self.spark, lambda dim: self._write(dim, build_dimension(flat, dim)), dimensions)
 
     def write_fact(self, flat: DataFrame) -> DataFrame:
         """Write the fact and return a scan of it. Its keys are read from the written dimensions."""
-        fact = build_fact(flat, self.layout, self.dimensions(self.layout.generated))
-        return self.store.write(self.layout.fact.table, fact)
+        return self._write(self.layout.fact, build_fact(flat, self.layout, self.dimensions(self.layout.generated)))
 
     def fact(self) -> DataFrame:
         """The written fact."""
@@ -110,37 +109,48 @@ class Snowflake:
             ]
         )
 
-    def verify(self, flat: DataFrame, spot_checks: int = 0) -> Verification:
+    def loss_report(self, flat: DataFrame) -> DataFrame:
+        """The ``lost_values`` of every table: what ``flat`` has and the written tables can't give back."""
+        return stack(lost_values(flat, table, self.store.read(table.table)) for table in self.layout.tables)
+
+    def verify(self, flat: DataFrame, spot_checks: int = 0, survivors_only: bool = False) -> Verification:
         """Compare the written tables with ``flat`` and write the findings to the subfolder ``reports``.
 
         Findings never raise. A mismatch is expected wherever the rows of one fact key contradict each
-        other, because only one of them can survive. For each generated dimension, ``spot_checks`` rows
-        with the stored and the original values side by side go to ``<table>SpotCheck``.
+        other, because only one of them can survive; with ``survivors_only`` the others are left out, and
+        any finding is a fault. For each generated dimension, ``spot_checks`` rows with the stored and the
+        original values side by side go to ``<table>SpotCheck``.
         """
         fact, key, reports = self.fact(), self.layout.fact.key, self.store.substore("reports")
         tables = self.dimensions(self.layout.generated)
         reports.begin_run()
 
-        def check_keys(key_rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-            checks = self.layout.key_checks
-            if not checks:
-                return None, None
-            audit = KeyAudit(fact, flat, tables, key, key_rows)
-            # As JSON, because CSV has no arrays.
-            lists = {name: F.to_json(name) for name in ("member_ids", "stored_values", "source_values")}
-            findings = reports.write("KeyFindings", audit.findings(checks).withColumns(lists))
-            return reports.write("KeyChecks", audit.summary(findings, checks)), findings
-
         def spot_check(dimension: GeneratedDimension) -> None:
             pairs = sample_pairs(fact, flat, tables[dimension], dimension, key, spot_checks)
             reports.write(f"{dimension.table}SpotCheck", pairs)
 
         with scratch_scope(self.spark):
-            key_rows = materialize(rows_per_key(flat, fact, key))
+            source = materialize(surviving_rows(flat, self.layout, tables)) if survivors_only else flat
+            key_rows = materialize(rows_per_key(source, fact, key))
             (key_checks, key_findings), others, _ = run_together(
                 self.spark,
-                lambda: check_keys(key_rows),
+                lambda: self._check_keys(KeyAudit(fact, source, tables, key, key_rows), reports),
                 lambda: reports.write_all(Completeness=completeness(key_rows), MissingKeys=missing_keys(key_rows)),
                 lambda: map_together(self.spark, spot_check, tables if spot_checks else []),
             )
         return Verification(key_checks, key_findings, others["Completeness"], others["MissingKeys"])
+
+    def _check_keys(self, audit: KeyAudit, reports: TableStore) -> tuple[DataFrame | None, DataFrame | None]:
+        checks = self.layout.key_checks
+        if not checks:
+            return None, None
+        # As JSON, because CSV has no arrays.
+        lists = {name: F.to_json(name) for name in ("member_ids", "stored_values", "source_values")}
+        findings = reports.write("KeyFindings", audit.findings(checks).withColumns(lists))
+        return reports.write("KeyChecks", audit.summary(findings, checks)), findings
+
+    def _write(self, table: Dimension | Fact, rows: DataFrame) -> DataFrame:
+        return self.store.write(table.table, rows, declared_as=repr(table))
+
+    def _is_finished(self, table: Dimension | Fact) -> bool:
+        return (self.store.receipt(table.table) or {}).get("declared_as") == repr(table)
