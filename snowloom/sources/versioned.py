@@ -121,6 +121,8 @@ class BatchTable:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless an attempt before a restart already has."""
         if self.unmerged.has_batch(batch_id):
+            # Spark saves a stream's state while it computes a batch, so a repeated one is computed all the same.
+            rows.write.format("noop").mode("append").save()
             return
         self.unmerged.append(rows, batch_id)
         self.unmerged.compact_if_fragmented(self._merge, batch_id=batch_id)
