@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 from typing import Any
@@ -19,12 +18,25 @@ from pyspark.sql.types import StructType
 
 from snowloom.sources import tables
 
+_TEXT, _ID = pa.string(), pa.int64()
+
 SCHEMAS = {
-    "legacy_visits": tables.FLAT_SCHEMA,
-    "visit_feed": tables.FEED_SCHEMA,
-    "export_lines": tables.EXPORT_LINES_SCHEMA,
-    "stored_fact": tables.STORED_FACT_SCHEMA,
-    **{name: tables.dimension_schema(dimension) for dimension, name in tables.STORED_DIMENSION_TABLES.items()},
+    "legacy_visits": to_arrow_schema(tables.FLAT_SCHEMA),
+    "visit_feed": to_arrow_schema(tables.FEED_SCHEMA),
+    "export_lines": to_arrow_schema(tables.EXPORT_LINES_SCHEMA),
+    "stored_fact": to_arrow_schema(tables.STORED_FACT_SCHEMA),
+    **{name: to_arrow_schema(tables.dimension_schema(dim)) for dim, name in tables.STORED_DIMENSION_TABLES.items()},
+    "lineitem": pa.schema({"l_orderkey": _ID, "l_partkey": _ID, "l_returnflag": _TEXT, "l_linestatus": _TEXT}),
+    "orders": pa.schema({"o_orderkey": _ID, "o_custkey": _ID, "o_orderdate": pa.timestamp("us")}),
+    "customer": pa.schema({"c_custkey": _ID, "c_name": _TEXT, "c_nationkey": pa.int32(), "c_mktsegment": _TEXT}),
+    "part": pa.schema({"p_partkey": _ID, "p_brand": _TEXT, "p_type": _TEXT, "p_size": pa.int32()}),
+}
+
+LOCAL_SESSION = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 # With these settings a few rows are handled like a large table: nothing is broadcast or coalesced.
@@ -40,17 +52,12 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def new_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A further session with settings of its own."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -60,10 +67,16 @@ def frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def input_frame(spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """Rows with the schema of the input table ``name``, and ``visit_date`` where it applies."""
+    made = spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[name]))
+    return tables.with_visit_date(made) if "visit_datetime" in made.columns else made
+
+
 def write_table(path: Path, name: str, rows: Iterable[Mapping[str, Any]]) -> None:
     """Write rows with the schema of the input table ``name``; columns that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name])), path)
+    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[name]), path)
 
 
 def write_tables(folder: Path, **contents: Iterable[Mapping[str, Any]]) -> str:
