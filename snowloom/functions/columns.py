@@ -47,6 +47,6 @@ def name_array(names: Iterable[str]) -> Column:
     return F.expr("array(" + ", ".join(f"'{name}'" for name in escaped) + ")")
 
 
-def fingerprint(name: str) -> Column:
-    """A 64-bit hash of the column's value; null for null."""
-    return F.expr(f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)")
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn``. Spark would otherwise compute it again in each filter that names it."""
+    return F.explode(F.array(value))

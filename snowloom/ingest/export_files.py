@@ -6,10 +6,12 @@ and joined to the lines, so a large file is never the work of one task.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.functions.columns import name_array
+from snowloom.functions.columns import computed_once, name_array
 from snowloom.functions.csv_fields import ends_inside_quotes, field_value, raw_fields
 from snowloom.functions.times import iso_timestamp
 from snowloom.operators.joins import lookup
@@ -38,14 +40,17 @@ def load_lines(lines: DataFrame) -> DataFrame:
 
 def split_off_damaged(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Strict load: the flat rows of the sound lines, and the other lines with the first ``reason`` against them."""
-    visit_time = _value_of("visit_datetime")
     reason = (
         F.when(~F.col("accepted"), "bad_header")
         .when(ends_inside_quotes("fields") | (F.size("fields") != F.col("header_width")), "malformed")
         .when(_value_of("visit_id").isNull(), "no_visit_id")
-        .when(visit_time.isNotNull() & iso_timestamp(visit_time).isNull(), "bad_visit_datetime")
+        .when(F.col("visit_time").isNotNull() & iso_timestamp("visit_time").isNull(), "bad_visit_datetime")
+    )
+    judged = (
+        _data_lines(lines)
+        .withColumn("visit_time", computed_once(_value_of("visit_datetime")))
+        .withColumn("reason", computed_once(reason))
     )
-    judged = _data_lines(lines).withColumn("reason", reason)
     damaged = judged.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
     return _flat_rows(judged.where("reason IS NULL")), damaged
 
@@ -69,9 +74,9 @@ def _headers(lines: DataFrame) -> DataFrame:
         F.min_by("line_text", "line_no").alias("header"),
         F.count_if(F.col("line_text") != "").alias("filled_lines"),
     )
-    header = F.lower(F.regexp_replace("header", _LEADING_BYTE_ORDER_MARK, ""))
+    header = F.translate(F.regexp_replace("header", _LEADING_BYTE_ORDER_MARK, ""), ascii_uppercase, ascii_lowercase)
     names, expected = F.col("names"), name_array(FLAT_COLUMNS)
-    mentions = F.transform(expected, lambda column: F.size(F.filter(names, lambda name: name == column)))
+    mentions = F.transform(expected, lambda column: F.size(names) - F.size(F.array_remove(names, column)))
     return (
         files.withColumn("names", F.transform(raw_fields(header), field_value))
         .withColumn("mentions", mentions)
@@ -95,8 +100,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return (
         lookup(lines.where("line_text <> ''"), headers, ["file_name"], how="inner")
         .where("line_no > header_line")
-        # As the output of a generator the fields are split once, not again by each filter on them.
-        .select("*", F.explode(F.array(raw_fields("line_text"))).alias("fields"))
+        .withColumn("fields", computed_once(raw_fields("line_text")))
     )
 
 
@@ -105,7 +109,7 @@ def _value_of(column: str) -> Column:
 
 
 def _flat_rows(data_lines: DataFrame, *kept: str) -> DataFrame:
-    values = data_lines.withColumn("values", F.transform("fields", field_value))
-    return values.selectExpr(
-        *kept, *(f"get(values, positions[{index}]) AS {column}" for index, column in enumerate(FLAT_COLUMNS))
+    values = F.transform("positions", lambda position: field_value(F.get("fields", position)))
+    return data_lines.withColumn("values", values).selectExpr(
+        *kept, *(f"get(values, {index}) AS {column}" for index, column in enumerate(FLAT_COLUMNS))
     )

@@ -1,80 +1,90 @@
 """Measure how far the value of one column (the determinant) fixes that of another (the dependent).
 
-All pairs of columns come from one scan and one aggregation per determinant value. Dependent values
-travel as 64-bit fingerprints: two different ones under one key pass for equal once in 2**64 cases.
+All pairs of columns come from one scan and one aggregation per determinant value, which yields its
+*verdicts*: per dependent, whether its values differ, or null if there are none. Few patterns of
+verdicts occur, so they are counted as a whole before they are taken apart into pairs of columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.functions.columns import fingerprint, name_array, text_array
+from snowloom.functions.columns import name_array, quoted, text_array
 from snowloom.operators.frames import stack
 
 
 def violations(flat: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> DataFrame:
-    """Per pair of different columns: the determinant values, and those seen with several dependent values.
+    """Per pair of different columns: the ``key_values``, and the ``violating_values`` that have several dependents.
 
-    Only rows with both columns filled count. The dependency ``holds`` if no value violates it.
+    Only rows with both columns filled count. The dependency ``holds`` if no value violates it. Dependent
+    values travel as 64-bit fingerprints: two different ones under one key pass for equal once in 2**64 cases.
     """
-    varies = (f"min({column}) <> max({column})" for column in _fingerprint_columns(dependents))
-    counted = _per_key_value(flat, determinants, dependents, varies)
-    every_pair = (
-        flat.sparkSession.range(1, numPartitions=1)
-        .selectExpr(f"explode(sequence(0, {len(determinants) - 1})) AS determinant")
-        .selectExpr("*", f"explode(sequence(0, {len(dependents) - 1})) AS dependent")
+    prints = {f"print_{index}": _if_filled(name, "xxhash64({})") for index, name in enumerate(dependents)}
+    rows = flat.select(text_array(determinants).alias("keys"), *(F.expr(f"{sql} {name}") for name, sql in prints.items()))
+    verdicts = _differ(_array(f"min({name})" for name in prints), _array(f"max({name})" for name in prints))
+    judged = _per_determinant(rows).groupBy("key", "determinant").agg(F.expr(verdicts))
+    return _count_verdicts(judged, determinants, dependents).withColumn("holds", F.col("violating_values") == 0)
+
+
+def pair_violations(flat: DataFrame, determinants: Sequence[str], dependents: Sequence[str], grain: str) -> DataFrame:
+    """Like ``violations``, but each determinant value is judged by two of its rows, drawn by lot among all.
+
+    One typing error makes a large group a violation, while it hardly changes the chance that two rows
+    differ, which this estimates. The two never have the same ``grain``: copies and versions of one
+    fact row agree in nearly everything, and would make any column a key.
+    """
+    prints = _array(_if_filled(name, "smallint(shiftright(hash({}), 16))") for name in dependents)
+    rows = flat.where(F.col(grain).isNotNull()).selectExpr(
+        f"{_array(_if_filled(name, 'xxhash64({})') for name in determinants)} AS keys",
+        f"struct(xxhash64({quoted(grain)}) AS lot, {prints} AS prints) AS entry",
+    )
+    judged = (
+        _per_determinant(rows)
+        .groupBy("key", "determinant")
+        .agg(F.min("entry").alias("one"), F.max("entry").alias("other"))
+        .where("one.lot <> other.lot")
+        .selectExpr("determinant", _differ("one.prints", "other.prints"))
     )
-    totals = F.count("figure").alias("key_values"), F.count_if("figure").alias("violating_values")
-    pairs = _per_pair(stack([counted, every_pair]), determinants, dependents, *totals)
-    return pairs.withColumn("holds", F.col("violating_values") == 0)
+    return _count_verdicts(judged, determinants, dependents)
 
 
-def agreement(flat: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> DataFrame:
-    """Per pair of different columns: the estimated chance that two rows of one determinant value agree.
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
 
-    One typing error makes a large group a violation, but hardly lowers its ``agreement``. ``support``
-    counts the determinant values that have two rows to compare, each of which weighs the same.
 
-    Under each key, every dependent value gets a pseudo-random sign. Two rows' signs multiply to 1 if they
-    agree and to 0 on average if not, and the mean over all pairs follows from the plain sum of the signs
-    (Alon, Matias and Szegedy, 1996).
-    """
+def _if_filled(column: str, function: str) -> str:
+    return f"nvl2({quoted(column)}, {function.format(quoted(column))}, NULL)"
 
-    def mean_product_of_signs(column: str) -> str:
-        signs, rows = f"sum(1 - 2 * (bit_count({column} & key_hash) & 1))", f"double(count({column}))"
-        return f"try_divide(pow({signs}, 2) - {rows}, {rows} * ({rows} - 1))"
 
-    figures = _per_key_value(flat, determinants, dependents, map(mean_product_of_signs, _fingerprint_columns(dependents)))
-    return _per_pair(figures, determinants, dependents, F.avg("figure").alias("agreement"), F.count("*").alias("support"))
+def _differ(ones: str, others: str) -> str:
+    # The lambda also keeps Spark from fusing a wide aggregate into one method, which runs three times slower.
+    return f"zip_with({ones}, {others}, (one, other) -> one <> other) AS verdicts"
 
 
-def _fingerprint_columns(dependents: Sequence[str]) -> list[str]:
-    return [f"fingerprint_{position}" for position in range(len(dependents))]
+def _per_determinant(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("posexplode(keys) AS (determinant, key)", "* EXCEPT (keys)").where("key IS NOT NULL")
 
 
-def _per_key_value(
-    flat: DataFrame, determinants: Sequence[str], dependents: Sequence[str], figures: Iterable[str]
-) -> DataFrame:
-    """The non-null ``figure`` of each dependent for each determinant value; columns are named by position."""
-    fingerprints = (fingerprint(name).alias(alias) for name, alias in zip(dependents, _fingerprint_columns(dependents)))
+def _count_verdicts(judged: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> DataFrame:
+    counted = (
+        judged.groupBy("determinant", "verdicts")
+        .agg(F.count("*").alias("keys"))
+        .selectExpr("determinant", "keys", "posexplode(verdicts) AS (dependent, differs)")
+    )
+    every_pair = judged.sparkSession.range(len(determinants), numPartitions=1).selectExpr(
+        "int(id) AS determinant", f"explode(sequence(0, {len(dependents) - 1})) AS dependent"
+    )
     return (
-        flat.select(text_array(determinants).alias("keys"), *fingerprints)
-        .selectExpr("posexplode(keys) AS (determinant, key)", "* EXCEPT (keys)")
-        .where("key IS NOT NULL")
-        .withColumn("key_hash", F.xxhash64("key"))
-        .groupBy("determinant", "key")
-        .agg(F.expr(f"array({', '.join(figures)}) AS figures"))
-        .selectExpr("determinant", "posexplode(figures) AS (dependent, figure)")
-        .where("figure IS NOT NULL")
+        stack([counted, every_pair])
+        .groupBy("determinant", "dependent")
+        .agg(
+            F.expr("sum(if(differs IS NULL, 0, keys)) AS key_values"),
+            F.expr("sum(if(differs, keys, 0)) AS violating_values"),
+        )
+        .withColumn("determinant", name_array(determinants)[F.col("determinant")])
+        .withColumn("dependent", name_array(dependents)[F.col("dependent")])
+        .where("determinant <> dependent")
     )
-
-
-def _per_pair(figures: DataFrame, determinants: Sequence[str], dependents: Sequence[str], *totals: Column) -> DataFrame:
-    names = {
-        "determinant": name_array(determinants)[F.col("determinant")],
-        "dependent": name_array(dependents)[F.col("dependent")],
-    }
-    return figures.groupBy("determinant", "dependent").agg(*totals).withColumns(names).where("determinant <> dependent")

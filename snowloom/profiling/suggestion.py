@@ -6,23 +6,26 @@ whose number depends on the width of the table and not on its length.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.functions.columns import fingerprint, quoted
-from snowloom.operators.survivors import top_per_key
-from snowloom.profiling.dependencies import agreement
+from snowloom.profiling.dependencies import pair_violations
 
 # Columns with these endings may be keys. A name only serves as one where no id or code determines it.
 KEY_ENDINGS = ("_id", "_code", "_key")
 NAME_ENDING = "_name"
 
 _SCHEMA = "table_name string, column_name string, role string, links_to string, strength double, support bigint"
+
+# Rows are also dealt into arbitrary groups, to see how often any two of them agree. A dependency has to
+# beat that by several standard deviations, or keys with few values would determine columns by luck.
 _CHANCE = "_chance"
 _CHANCE_GROUPS = 1000
+_DEVIATIONS = 4
 
 
 class Dependency(NamedTuple):
@@ -57,17 +60,17 @@ def suggest_layout(flat: DataFrame, grain: str, min_strength: float = 0.7, min_s
 
 
 def _measure(flat: DataFrame, grain: str, determinants: Sequence[str], columns: Sequence[str]) -> Dependencies:
-    # Copies and versions of one fact row agree in nearly everything, and would make any column a key.
-    hashed = flat.where(F.col(grain).isNotNull()).select(*(fingerprint(name).alias(name) for name in flat.columns))
-    rows = top_per_key(hashed.selectExpr("*", "xxhash64(*) AS _row"), [grain], "_row", 1, "_place")
-    rows = rows.selectExpr("*", f"pmod({quoted(grain)}, {_CHANCE_GROUPS}) AS {_CHANCE}")
-    measured = agreement(rows, [*determinants, _CHANCE], columns).collect()
-    chance = {pair.dependent: max(pair.agreement, 0) for pair in measured if pair.determinant == _CHANCE}
-    return {
-        (pair.determinant, pair.dependent): Dependency(1 - (1 - pair.agreement) / room, pair.support)
-        for pair in measured
-        if (room := 1 - chance.get(pair.dependent, 0)) > 0
-    }
+    rows = flat.withColumn(_CHANCE, F.pmod(F.hash(grain), _CHANCE_GROUPS))
+    # One row per pair of columns.
+    measured = pair_violations(rows, [*determinants, _CHANCE], columns, grain).where("key_values > 0").collect()
+    agreement = {(key, column): 1 - differing / support for key, column, support, differing in measured}
+    found = {}
+    for key, column, support, _ in measured:
+        chance = agreement.get((_CHANCE, column), 0)
+        gain = agreement[key, column] - chance
+        if gain > _DEVIATIONS * math.sqrt(chance * (1 - chance) / support):
+            found[key, column] = Dependency(gain / (1 - chance), support)
+    return found
 
 
 def _owner(column: str, keys: Sequence[str], found: Dependencies) -> str | None:

@@ -59,16 +59,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows, or else all files they stem from, are within Spark's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = rows._jdf.queryExecution().analyzed()
-    if plan.stats().sizeInBytes() <= limit:
-        return True
-    # Spark estimates a join as the product of its sides, which says nothing about a lookup.
-    scans = plan.collectLeaves()
-    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size())) <= limit
+    """Whether all files that the rows stem from, or else the rows as Spark estimates them, can be broadcast."""
+    limit = _broadcast_limit(rows.sparkSession)
+    return _input_bytes(rows) <= limit or rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare derived rows for being read several times: written once, unless recomputing is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
+    """Prepare derived rows for being read several times: written once, unless their input is small."""
+    return rows if _input_bytes(rows) <= _broadcast_limit(rows.sparkSession) else materialize(rows)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
