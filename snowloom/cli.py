@@ -56,7 +56,7 @@ def _parser() -> ArgumentParser:
     normalize.add_argument("--resume", action="store_true", help="keep the tables that a stopped run had finished")
     normalize.add_argument("--content-keys", action="store_true", help="hash members instead of numbering them")
     normalize.add_argument(
-        "--no-line-breaks", action="store_true", help="no value holds a line break, so large files can be split"
+        "--no-line-breaks", action="store_true", help="no value holds a line break: reads large files faster"
     )
     normalize.add_argument("--time-pattern", metavar="PATTERN", help="such as 'MM/dd/yyyy HH:mm' (default: ISO)")
     normalize.add_argument("--strict-times", action="store_true", help="fail on a time that can't be read")

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snowloom.functions.columns import quoted
+from snowloom.sources.csv_records import read_records
 from snowloom.sources.files import Folder
+from snowloom.sources.scratch import is_small
 
 # RFC 4180 quoting, nothing trimmed, and times in UTC with their microseconds.
 _DIALECT = {
@@ -24,8 +27,10 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# A file whose values may hold line breaks is read by one task, so written files are kept moderate.
+# Spark reads a file whose values may hold line breaks in one task. So written files are kept moderate,
+# and delivered ones beyond this size are cut into records first.
 ROWS_PER_FILE = 500_000
+MAX_BYTES_PER_TASK = 512 * 2**20
 
 
 def read_flat_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
@@ -33,11 +38,10 @@ def read_flat_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_
 
     Columns are found by header name, in any order and case. No type is inferred, since an id such as
     ``00417e21`` would turn into a number. A header that lacks or repeats a column raises
-    ``ValueError``, and a file whose header differs from the others fails the read. Turn off
-    ``multi_line`` if no value holds a line break: Spark can then split large files among tasks.
+    ``ValueError``, and a file whose header differs from the others fails the read. Large files are
+    read in parallel. That is cheaper with ``multi_line`` off, which is right if no value holds a line break.
     """
-    options = {**_DIALECT, "multiLine": multi_line, "enforceSchema": False}
-    delivered = spark.read.options(**options).csv(path)
+    delivered = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     if not delivered.columns:
         return spark.range(0).selectExpr(*(f"string(NULL) AS {quoted(name)}" for name in columns))
     # Spark appends a position to repeated names, so that they show up as absent too.
@@ -45,10 +49,24 @@ def read_flat_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_
     unusable = [name for name in columns if named[name.lower()] != 1]
     if unusable:
         raise ValueError(f"The header of {path} must name these columns exactly once: {', '.join(unusable)}")
+    if multi_line and not is_small(delivered) and _largest_file(spark, path) > MAX_BYTES_PER_TASK:
+        delivered = _read_by_record(spark, path, delivered.columns)
     as_delivered = {name.lower(): name for name in delivered.columns}
     return delivered.selectExpr(*(f"{quoted(as_delivered[name.lower()])} AS {quoted(name)}" for name in columns))
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+
+
+def _read_by_record(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    headers, records = read_records(spark, path)
+    if headers.select(F.lower("text")).distinct().count() > 1:
+        raise ValueError(f"The files of {path} differ in their headers")
+    schema = ", ".join(f"{quoted(name)} string" for name in header)
+    return records.select(F.from_csv("text", schema, _DIALECT).alias("record")).select("record.*")
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "error", rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a folder of CSV files with headers. Null is an empty field, and the empty string is ``""``."""
     rows.write.mode(mode).options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path)

@@ -1,0 +1,62 @@
+"""Cut very large CSV files into records in parallel, although their values may hold line breaks.
+
+Spark reads such a file in one task, because a task that starts in the middle can't know whether it is
+inside quotes. But a line break is inside quotes exactly if an odd number of quotes precede it in the
+file, and that is a running sum. The files must quote as RFC 4180 has it: no quote in an unquoted field.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snowloom.functions.csv_fields import is_strictly_quoted
+from snowloom.operators.joins import lookup
+from snowloom.operators.ranges import sum_before, with_running
+from snowloom.sources.scratch import materialize
+
+# After a stray quote, the rest of a file looks like one record. That is refused before it is gathered.
+MAX_LINES_PER_RECORD = 100_000
+
+
+def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The ``text`` of each file's first line, and that of all non-empty records after it, without line ends."""
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line_id",
+            "value AS text",
+            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
+        )
+    )
+    marked = lookup(lines, _irregular_lines(lines.drop("text")), ["line_id"])
+    rejoined = (
+        marked.where("NOT is_header")
+        .groupBy("file", "record")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_id", "text")))["text"], "\n").alias("text"))
+    )
+    stray_quote = F.raise_error(F.concat(F.lit("Stray quote in "), "file"))
+    checked = F.when(is_strictly_quoted("text"), F.col("text")).otherwise(stray_quote)
+    one_liners = _without_line_end(marked.where("record IS NULL")).where("text <> ''").select("text")
+    return _without_line_end(marked.where("is_header")), one_liners.union(_without_line_end(rejoined).select(checked))
+
+
+def _irregular_lines(lines: DataFrame) -> DataFrame:
+    """The headers, and the lines that are only part of a ``record``, which is numbered within its file."""
+    order = ["block", "line_id"]
+    counted = with_running(
+        lines.withColumn("one", F.lit(1)), ["file"], order, earlier=sum_before("one"), quotes=sum_before("odd_quotes")
+    )
+    irregular = counted.where("earlier = 0 OR odd_quotes = 1 OR quotes % 2 = 1").selectExpr(
+        "file", *order, "earlier = 0 AS is_header", "1 - (quotes + odd_quotes) % 2 AS ends_record"
+    )
+    numbered = materialize(with_running(materialize(irregular), ["file"], order, record=sum_before("ends_record")))
+    endless = numbered.groupBy("file", "record").count().where(F.col("count") > MAX_LINES_PER_RECORD).first()
+    if endless:
+        raise ValueError(f"Stray quote in {endless.file}")
+    return numbered.select("line_id", "is_header", "record")
+
+
+def _without_line_end(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"))

@@ -12,13 +12,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from snowloom.operators.survivors import newest_per_key
-from snowloom.sources import versioned
+from snowloom.sources import csv as csv_source
+from snowloom.sources import csv_records, versioned
 from snowloom.sources.csv import publish_csv_file, read_flat_csv
 from snowloom.sources.scratch import materialize, scratch_scope, shared_folder
 from snowloom.sources.store import TableStore, UnfinishedTableError
 from snowloom.sources.versioned import BatchTable, VersionedTable
 from tests.dirty_tables import AWKWARD_TEXTS
-from tests.support import frame, in_order, new_session, rows_of
+from tests.support import AS_IF_LARGE, frame, in_order, new_session, rows_of
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -59,6 +60,42 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_flat_csv(spark, str(tmp_path), ["id", "note"]).collect()
 
 
+@pytest.fixture
+def splitting(spark, monkeypatch):
+    """A session that takes every delivered file for too large for one task."""
+    monkeypatch.setattr(csv_source, "MAX_BYTES_PER_TASK", 0)
+    return new_session(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "20000"})
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_large_files_are_read_in_parallel_with_their_line_breaks(splitting, tmp_path, line_end):
+    looks_like_records = 'id,note\n1,"x"\n\n' * 4000
+    rows = [(str(number), text) for number, text in enumerate([*AWKWARD_TEXTS, looks_like_records, "\n"] * 2)]
+    for name, part in (("a.csv", rows[:25]), ("b.csv", rows[25:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("id", "note"), *part, ()])
+    delivered = read_flat_csv(splitting, str(tmp_path), ["id", "note"])
+    assert rows_of(delivered) == in_order((number, text or None) for number, text in rows)
+    assert delivered.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
+@pytest.mark.parametrize(
+    ("other_file", "complaint"),
+    [
+        ('id,note\n1,5" nail\n2,6" nail\n', "Stray quote"),
+        ('id,note\n1,"never closed\n' + "2,x\n" * 10, "Stray quote"),
+        ("note,id\ny,2\n", "differ in their headers"),
+    ],
+    ids=["in a field", "unclosed", "header"],
+)
+def test_large_files_that_would_be_misread_are_refused(splitting, tmp_path, monkeypatch, other_file, complaint):
+    monkeypatch.setattr(csv_records, "MAX_LINES_PER_RECORD", 5)
+    (tmp_path / "a.csv").write_text("id,note\n1,x\n")
+    (tmp_path / "b.csv").write_text(other_file)
+    with pytest.raises((ValueError, *JOB_FAILURE), match=complaint):
+        read_flat_csv(splitting, str(tmp_path), ["id", "note"]).collect()
+
+
 def test_a_published_file_replaces_the_earlier_one_and_leaves_nothing_else(spark, tmp_path):
     folder = tmp_path / "new" / "folder"
     for rows in ([(9, "earlier")], [(2, "two\nlines"), (1, 'a,"b"')]):
