@@ -48,6 +48,7 @@ class Folder:
     def move_in(self, source: str, name: str) -> None:
         """Rename a file of the same file system to ``name``, taking the place of an older file."""
         source_file, target = self._hadoop_path(source), self._entry(name)
+        self._fs.mkdirs(target.getParent())
         if self._fs.getUri().getScheme() == "file":
             # The raw file system replaces in one step and leaves Hadoop's checksum file behind.
             if not self._fs.getRawFileSystem().rename(source_file, target):

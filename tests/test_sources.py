@@ -33,7 +33,7 @@ def failing(spark):
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):
-    texts = [*AWKWARD_TEXTS, None, "\r", "\n", '""', "\t", "\ufeffmark"]
+    texts = [*AWKWARD_TEXTS, None, "\r", "\n", '""', "\t", "\0", "\0a\0", "\ufeffmark"]
     rows = [(one, other, datetime(2022, 3, 14, 1, 2, 3, 456789)) for one in texts for other in texts]
     rows += [(None, None, None)] * 2
     written = TableStore(spark, tmp_path, "csv").write("Texts", frame(spark, rows, "a string, b string, at timestamp"))
