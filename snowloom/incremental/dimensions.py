@@ -40,12 +40,10 @@ def extend_dimensions(
 
     def extend(dimension: GeneratedDimension) -> DataFrame:
         table = VersionedTable(store, dimension.table)
-        if not table.exists():
-            return table.append(new_members(records, dimension))
-        added = new_members(records, dimension, table.read())
-        if not added.isEmpty():
+        present = table.read() if table.exists() else None
+        added = new_members(records, dimension, present)
+        if present is None or not added.isEmpty():
             table.append(added)
-            table.compact_if_fragmented()
         return table.read()
 
     with scratch_scope(store.spark):

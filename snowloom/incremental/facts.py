@@ -97,9 +97,5 @@ class MonthlyFact:
                 self.table.replace_partitions(kept.unionByName(changes), self._month, months)
         return months
 
-    def compact(self) -> None:
-        """Write all months anew if many refreshes have made reading slow. Run this now and then."""
-        self.table.compact_if_fragmented(partition_by=self._month)
-
     def _with_month(self, fact: DataFrame) -> DataFrame:
         return fact.withColumn(self._month, utc_month(self._time))

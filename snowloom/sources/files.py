@@ -7,7 +7,12 @@ from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of each file that Spark would read there."""
+    return spark.read.format("binaryFile").load(path).drop("content")
 
 
 class Folder:
@@ -24,6 +29,10 @@ class Folder:
         """The path of an entry."""
         return f"{self.path}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._fs.exists(self._entry(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The names of the entries, or of a subfolder's entries, sorted."""
         folder = self._entry(subfolder)

@@ -1,14 +1,16 @@
 """Parquet tables that loads and streams change in steps.
 
 Plain Parquet can't be changed safely in place: a job that stops while it overwrites its own input
-has lost it. Here every change is written to a new subfolder and counts once that is finished, so a
-change is seen whole or not at all. Nothing is deleted. A table has one writer at a time.
+has lost it. Here every change is written to a new, numbered subfolder and counts once that is finished,
+so a change is seen whole or not at all. Nothing is deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,115 +20,151 @@ from snowloom.sources.store import TableStore, UnfinishedTableError
 
 Merge = Callable[[DataFrame], DataFrame]
 
-# Reading takes one scan per step, so a table of more steps than this is written again as one.
-MAX_LIVE_STEPS = 64
+# So many appended steps of one level are compacted into one of the next. A row is thus rewritten once
+# per level, five times in a million batches, and reading never takes more than a few dozen scans.
+STEPS_PER_LEVEL = 16
+
+
+@dataclass(frozen=True)
+class _Step:
+    """One change. It supersedes the steps from number ``since`` on, and some ``partitions`` of all others."""
+
+    number: int
+    since: int
+    level: int | None = None
+    batch_id: int | None = None
+    partition_by: str | None = None
+    partitions: list[str | None] | None = None
 
 
 class VersionedTable:
-    """A table that can be appended to, replaced, or replaced partition by partition."""
+    """A table that can be appended to, replaced, or replaced partition by partition.
 
-    def __init__(self, store: TableStore, name: str) -> None:
-        self._steps = store.substore(name)
-        self._receipts: dict[str, dict[str, Any]] = {}
-        self._scans: dict[str, DataFrame] = {}
+    When appended steps are compacted, ``merge`` may reduce their rows to those that still count.
+    """
+
+    def __init__(self, store: TableStore, name: str, merge: Merge = lambda rows: rows) -> None:
+        self.merge = merge
+        self._store = store.substore(name)
+        self._finished: dict[int, _Step] = {}
+        self._scans: dict[int, DataFrame] = {}
+        self._last_number = max((int(name.removeprefix("step_")) for name in self._store.folder.names()), default=0)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self.live_steps())
+        return bool(self._live())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has already written this batch."""
-        written = (self._receipts[step].get("batch_id") for step in self.live_steps())
-        return any(other is not None and other >= batch_id for other in written)
+        return any(step.batch_id is not None and step.batch_id >= batch_id for step in self._live())
+
+    def live_steps(self) -> list[str]:
+        """The subfolders that make up the table, oldest first. The others are only history."""
+        return [_folder_of(step.number) for step in self._live()]
+
+    def read(self) -> DataFrame:
+        """The present content. It stays the same when the table is changed later."""
+        steps = self._live()
+        if not steps:
+            raise UnfinishedTableError(f"Nothing has been written to {self._store.folder.path}")
+        return self._content_of(steps)
 
     def start_with(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Give the table its first content, unless it has one."""
         if not self.exists():
             self.replace(rows, partition_by)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add rows and return a scan of them."""
-        return self._write(rows, batch_id=batch_id)
-
-    def replace(self, rows: DataFrame, partition_by: str | None = None, batch_id: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the whole content, which may be derived from the present one, and return a scan of it."""
-        return self._write(rows, partition_by, replaces_all=True, batch_id=batch_id)
+        return self._write(rows, since=1, partition_by=partition_by)
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable[Any]) -> None:
         """Make ``rows`` the content of the partitions ``values``; those without a row become empty."""
-        values = [None if value is None else str(value) for value in values]
-        self._write(rows, column, replaces={"column": column, "values": values})
-
-    def compact_if_fragmented(
-        self, merge: Merge = lambda rows: rows, partition_by: str | None = None, batch_id: int | None = None
-    ) -> None:
-        """Replace the content by its ``merge`` once it is spread over too many steps."""
-        if len(self.live_steps()) > MAX_LIVE_STEPS:
-            self.replace(merge(self.read()), partition_by, batch_id)
-
-    def read(self) -> DataFrame:
-        """The present content. It stays the same when the table is changed later."""
-        steps = self.live_steps()
-        if not steps:
-            raise UnfinishedTableError(f"Nothing has been written to {self._steps.folder.path}")
-        self._scans = {step: self._scans[step] if step in self._scans else self._steps.read(step) for step in steps}
-        content, replaced = [], []
+        self._write(rows, partition_by=column, partitions=[None if value is None else str(value) for value in values])
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, and compact the newest steps if they have become many."""
+        level = 0
+        self._write(rows, level=level, batch_id=batch_id)
+        while len(newest := self._newest_up_to(level)) >= STEPS_PER_LEVEL:
+            level += 1
+            self._write(self.merge(self._content_of(newest)), since=newest[0].since, level=level, batch_id=batch_id)
+
+    def _newest_up_to(self, level: int) -> list[_Step]:
+        return list(takewhile(lambda step: step.level is not None and step.level <= level, self._live()[::-1]))[::-1]
+
+    def _live(self) -> list[_Step]:
+        live, number = [], self._highest_number()
+        while number > 0:
+            if number not in self._finished and (receipt := self._store.receipt(_folder_of(number))):
+                self._finished[number] = _Step(**receipt["step"])
+            if number in self._finished:
+                live.insert(0, self._finished[number])
+                number = self._finished[number].since
+            number -= 1
+        self._finished = {step.number: step for step in live}
+        self._scans = {number: scan for number, scan in self._scans.items() if number in self._finished}
+        return live
+
+    def _highest_number(self) -> int:
+        while self._store.folder.has(_folder_of(self._last_number + 1)):
+            self._last_number += 1
+        return self._last_number
+
+    def _content_of(self, steps: Sequence[_Step]) -> DataFrame:
+        content, column, replaced = [], None, set()
         for step in reversed(steps):
-            # These filters are on the partition column, so replaced files are not even opened.
-            content.append(reduce(DataFrame.where, (~partitions for partitions in replaced), self._scans[step]))
-            if "replaces" in self._receipts[step]:
-                replaced.append(in_partitions(**self._receipts[step]["replaces"]))
+            if step.partitions and replaced.issuperset(step.partitions):
+                continue
+            if step.number not in self._scans:
+                self._scans[step.number] = self._store.read(_folder_of(step.number))
+            # The filter is on the partition column, so replaced files are not even opened.
+            scan = self._scans[step.number]
+            content.append(scan.where(~in_partitions(column, replaced)) if replaced else scan)
+            if step.partitions:
+                column, replaced = step.partition_by, replaced.union(step.partitions)
         return reduce(DataFrame.unionByName, content)
 
-    def live_steps(self) -> list[str]:
-        """The subfolders that make up the table, oldest first. Older ones are only history."""
-        live = []
-        for step in reversed(self._steps.folder.names()):
-            receipt = self._receipts.get(step) or self._steps.receipt(step)
-            if receipt:
-                self._receipts[step] = receipt
-                live.append(step)
-                if receipt.get("replaces_all"):
-                    break
-        return live[::-1]
-
-    def _write(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
-        last = max((int(name.removeprefix("step_")) for name in self._steps.folder.names()), default=0)
-        step = f"step_{last + 1:010d}"
+    def _write(self, rows: DataFrame, since: int | None = None, **fields: Any) -> DataFrame:
+        number = self._highest_number() + 1
+        step = _Step(number, since or number, **fields)
+        partition_by = [step.partition_by] if step.partition_by else []
         if partition_by:
             # Few files per partition; adaptive execution splits a large partition among tasks.
-            rows = rows.hint("rebalance", partition_by)
-        self._scans[step] = self._steps.write(step, rows, [partition_by] if partition_by else [], **notes)
-        return self._scans[step]
+            rows = rows.hint("rebalance", *partition_by)
+        self._scans[number] = self._store.write(_folder_of(number), rows, partition_by, step=asdict(step))
+        self._finished[number] = step
+        return self._scans[number]
+
+
+def _folder_of(number: int) -> str:
+    return f"step_{number:010d}"
 
 
-def in_partitions(column: str, values: Sequence[Any]) -> Column:
+def in_partitions(column: str, values: Collection[Any]) -> Column:
     """True where the partition column has one of the values, which may include None; never null."""
     named = F.col(column).cast("string").isin([str(value) for value in values if value is not None])
     return F.when(F.col(column).isNull(), None in values).otherwise(named)
 
 
 class BatchTable:
-    """A table that takes each batch of a stream exactly once, at a cost that depends on the batch alone.
+    """A table that takes each batch of a stream exactly once, without rewriting what it already holds.
 
     ``merge`` reduces the rows of several batches to the current ones, such as the newest per key,
-    which makes adding a batch an upsert. It is applied when the table is read, and for good when the
-    table is compacted.
+    which makes adding a batch an upsert. It is applied when the table is read or compacted.
     """
 
     def __init__(self, store: TableStore, name: str, merge: Merge = lambda rows: rows) -> None:
-        self.unmerged = VersionedTable(store, name)
-        self._merge = merge
+        self.unmerged = VersionedTable(store, name, merge)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless an attempt before a restart already has."""
         if self.unmerged.has_batch(batch_id):
             # Spark saves a stream's state while it computes a batch, so a repeated one is computed all the same.
             rows.write.format("noop").mode("append").save()
-            return
-        self.unmerged.append(rows, batch_id)
-        self.unmerged.compact_if_fragmented(self._merge, batch_id=batch_id)
+        else:
+            self.unmerged.append(rows, batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merge(self.unmerged.read())
+        return self.unmerged.merge(self.unmerged.read())

@@ -153,19 +153,28 @@ def test_replaced_partitions_may_become_empty_and_may_be_null(spark, tmp_path):
     table.start_with(frame(spark, [(1, 1), (2, 2), (3, 3), (4, None)], schema), partition_by="part")
     table.replace_partitions(frame(spark, [(5, 1)], schema), "part", [1, 2, None])
     assert rows_of(table.read()) == [(3, 3), (5, 1)]
-
-
-def test_batches_are_taken_once_also_across_a_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_LIVE_STEPS", 2)
-    store = TableStore(spark, tmp_path)
-    appended = BatchTable(store, "Appended")
-    upserted = BatchTable(store, "Upserted", lambda rows: newest_per_key(rows, ["key"], "n"))
-    for batch_id in (0, 1, 1, 2, 2, 3):
-        for table in (appended, upserted):
-            table.add(frame(spark, [(batch_id % 2, batch_id)], "key int, n long"), batch_id)
-    assert rows_of(appended.read()) == [(0, 0), (0, 2), (1, 1), (1, 3)]
-    assert rows_of(upserted.read()) == [(0, 2), (1, 3)]
-    assert len(upserted.unmerged.live_steps()) == 2
+    for number in (6, 7):
+        table.replace_partitions(frame(spark, [(number, 2)], schema), "part", [2])
+    assert rows_of(table.read()) == [(3, 3), (5, 1), (7, 2)]
+
+
+def test_batches_are_taken_once_and_compacted_level_by_level(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "STEPS_PER_LEVEL", 2)
+    reader = BatchTable(TableStore(spark, tmp_path), "Numbers")
+    for batch_id, live_steps in [(0, 1), (1, 1), (1, 1), (2, 2), (3, 1), (3, 1), (4, 2), (5, 2)]:
+        BatchTable(TableStore(spark, tmp_path), "Numbers").add(numbers(spark, batch_id), batch_id)
+        assert len(reader.unmerged.live_steps()) == live_steps
+    assert rows_of(reader.read()) == list(zip(range(6)))
+
+
+def test_compaction_keeps_the_current_rows_and_leaves_the_first_load_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "STEPS_PER_LEVEL", 2)
+    table = BatchTable(TableStore(spark, tmp_path), "Upserted", lambda rows: newest_per_key(rows, ["key"], "n"))
+    table.unmerged.start_with(frame(spark, [("a", -1), ("b", -1)], "key string, n long"))
+    for batch_id in range(2):
+        table.add(frame(spark, [("a", batch_id)], "key string, n long"), batch_id)
+    assert rows_of(table.unmerged.read()) == [("a", -1), ("a", 1), ("b", -1)]
+    assert rows_of(table.read()) == [("a", 1), ("b", -1)]
 
 
 def test_scratch_data_goes_to_the_shared_folder_and_only_it_is_removed(spark, tmp_path: Path):
