@@ -11,6 +11,7 @@ from snowloom.catalog import AREAS, all_jobs, jobs_of, run_job
 from snowloom.plans.layout_file import read_layout
 from snowloom.plans.visits import VISITS
 from snowloom.session import build_session
+from snowloom.sources.export import Export
 from snowloom.sources.store import FORMATS, TableStore
 from snowloom.sources.tables import read_stored_dimensions, read_visits
 from snowloom.streaming.clinic_days import ClinicDayCounter
@@ -51,6 +52,7 @@ def _parser() -> ArgumentParser:
     normalize.add_argument("export", help="a CSV file with a header, or a folder of such files")
     normalize.add_argument("output_dir", help="gets one subfolder per table, and the findings in reports/")
     normalize.add_argument("--layout", metavar="FILE", help="a TOML layout, in place of the built-in one for visits")
+    normalize.add_argument("--export-format", choices=FORMATS, default="csv", help="of the export (default: csv)")
     normalize.add_argument("--format", choices=FORMATS, default="csv", help="of the written tables (default: csv)")
     normalize.add_argument("--single-files", action="store_true", help="also write each table as one named CSV file")
     normalize.add_argument("--resume", action="store_true", help="keep the tables that a stopped run had finished")
@@ -74,27 +76,31 @@ def _parser() -> ArgumentParser:
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("feed_dir", help="the folder in which Parquet files of feed records arrive")
     stream.add_argument("output_dir", help="gets the stream's tables and its checkpoint")
-    stream.add_argument("--data-dir", default=".", help="holds the tables that patient_status and key_lookup start from")
+    stream.add_argument("--data-dir", default=".", help="holds the tables that some streams start from")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: stop when all is read)")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
     return parser
 
 
 def _normalize(options: Namespace) -> None:
-    """Split a flat CSV export into its dimensions and fact, write them and verify them."""
+    """Split a flat export into its dimensions and fact, write them and verify them."""
     spark = build_session()
     layout = read_layout(options.layout) if options.layout else VISITS
+    export = Export(
+        options.export,
+        options.export_format,
+        multi_line=not options.no_line_breaks,
+        time_pattern=options.time_pattern,
+        strict_times=options.strict_times,
+    )
     sizes = normalize_export(
         spark,
-        options.export,
+        export,
         options.output_dir,
         layout=layout.with_content_keys() if options.content_keys else layout,
         file_format=options.format,
         resume=options.resume,
         single_files=options.single_files,
-        multi_line=not options.no_line_breaks,
-        time_pattern=options.time_pattern,
-        strict_times=options.strict_times,
         spot_checks=options.show,
     )
     if options.show:

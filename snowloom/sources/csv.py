@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from snowloom.functions.columns import quoted
 from snowloom.sources.csv_records import read_records
-from snowloom.sources.files import Folder
+from snowloom.sources.files import Folder, data_files
 from snowloom.sources.scratch import is_small
 
 # RFC 4180 quoting, nothing trimmed, and times in UTC with their microseconds.
@@ -56,7 +56,7 @@ def read_flat_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_
 
 
 def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    return data_files(spark, path).agg(F.max("length")).first()[0]
 
 
 def _read_by_record(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:

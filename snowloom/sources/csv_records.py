@@ -31,11 +31,8 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         )
     )
     marked = lookup(lines, _irregular_lines(lines.drop("text")), ["line_id"])
-    rejoined = (
-        marked.where("NOT is_header")
-        .groupBy("file", "record")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_id", "text")))["text"], "\n").alias("text"))
-    )
+    parts = F.sort_array(F.collect_list(F.struct("block", "line_id", "text")))["text"]
+    rejoined = marked.where("NOT is_header").groupBy("file", "record").agg(F.array_join(parts, "\n").alias("text"))
     stray_quote = F.raise_error(F.concat(F.lit("Stray quote in "), "file"))
     checked = F.when(is_strictly_quoted("text"), F.col("text")).otherwise(stray_quote)
     one_liners = _without_line_end(marked.where("record IS NULL")).where("text <> ''").select("text")

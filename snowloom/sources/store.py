@@ -32,7 +32,7 @@ class TableStore:
     """Writes each table to the subfolder of its name, and reads it back with its types.
 
     A table is finished once its receipt is there: a small file, written after the data, that holds the
-    format, the schema and the run. Tables may be written concurrently, each by one writer.
+    format, the schema and ids of the write and the run. Tables may be written concurrently, each by one writer.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
@@ -58,6 +58,7 @@ class TableStore:
             write_csv(rows, path, mode="overwrite")
         receipt = {
             **notes,
+            "write": uuid4().hex,
             "run": self.folder.first_line(_CURRENT_RUN),
             "format": self.file_format,
             "schema": rows.schema.jsonValue(),

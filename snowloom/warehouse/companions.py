@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from snowloom.functions.columns import all_filled
 from snowloom.functions.times import utc_date
 from snowloom.operators.joins import with_group_aggregates
+from snowloom.sources.scratch import reusable
 
 
 def calendar(flat: DataFrame, time: str) -> DataFrame:
     """One row per UTC day from the first to the last ``time``, so that trends also show the quiet days."""
     # At most one row per calendar day.
-    days = flat.where(F.col(time).isNotNull()).groupBy(utc_date(time).alias("day")).count()
+    days = reusable(flat.groupBy(utc_date(time).alias("day")).count()).where("day IS NOT NULL")
     every_day = days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days"), F.lit(0))
     return (
         days.union(every_day)

@@ -1,4 +1,4 @@
-"""The whole migration: from a flat CSV export to the verified tables of a layout."""
+"""The whole migration: from a flat export to the verified tables of a layout."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowloom.functions.times import read_timestamp
-from snowloom.plans.layout import Layout, ParsedTime
+from snowloom.parallel import run_together
+from snowloom.plans.layout import Layout
 from snowloom.plans.visits import VISITS
-from snowloom.sources.csv import read_flat_csv
+from snowloom.sources.export import Export
 from snowloom.sources.scratch import materialize, scratch_scope
 from snowloom.sources.store import TableStore
 from snowloom.warehouse.handover import publish_tables
@@ -21,43 +21,38 @@ log = logging.getLogger(__name__)
 
 def normalize_export(
     spark: SparkSession,
-    input_path: str,
+    export: Export,
     output_dir: str,
     *,
     layout: Layout = VISITS,
     file_format: str = "csv",
     resume: bool = False,
     single_files: bool = False,
-    multi_line: bool = True,
-    time_pattern: str | None = None,
-    strict_times: bool = False,
     spot_checks: int = 0,
 ) -> DataFrame:
-    """Split a CSV export into dimensions and a fact, verify them, and return their sizes.
+    """Split an export into dimensions and a fact, verify them, and return their sizes.
 
     Each table becomes a folder in ``output_dir`` and, with ``single_files``, also one named CSV file.
     The findings of the checks are logged and written to ``reports``; they don't fail the job. See
-    ``Snowflake`` for ``resume`` and ``spot_checks``, ``read_flat_csv`` for ``multi_line``, and
-    ``read_timestamp`` for the reading of times.
+    ``Snowflake`` for ``resume`` and ``spot_checks``.
     """
-    snowflake = Snowflake(layout, TableStore(spark, output_dir, file_format))
-    export = read_flat_csv(spark, input_path, layout.delivered_columns, multi_line)
-    times = {time.column: read_timestamp(time.source, time_pattern, strict_times) for time in layout.times}
+    snowflake = Snowflake(layout, TableStore(spark, output_dir, file_format), export.version(spark))
     with scratch_scope(spark):
-        # The text is parsed once. Every table then reads only its own columns of this copy.
-        flat = materialize(export.withColumns(times))
-        for time in layout.times:
-            _log_unreadable(flat, time)
-        snowflake.normalize(flat, resume)
+        flat = export.read(spark, layout)
+        if export.file_format == "csv":
+            # The text is parsed once. Every table then reads only its own columns of this copy.
+            flat = materialize(flat)
+        run_together(spark, lambda: snowflake.normalize(flat, resume), lambda: _log_unreadable_times(flat, layout))
         _log_findings(snowflake.verify(flat, spot_checks), layout.fact.key)
     if single_files:
         publish_tables({table: snowflake.store.read(table.table) for table in layout.tables}, output_dir)
     return snowflake.row_counts()
 
 
-def _log_unreadable(flat: DataFrame, time: ParsedTime) -> None:
-    unreadable = flat.where(F.col(time.column).isNull() & (F.col(time.source) != "")).count()
-    log.log(logging.WARNING if unreadable else logging.INFO, "%s: %d unreadable", time.source, unreadable)
+def _log_unreadable_times(flat: DataFrame, layout: Layout) -> None:
+    for time in layout.times:
+        unreadable = flat.where(F.col(time.column).isNull() & (F.col(time.source) != "")).count()
+        log.log(logging.WARNING if unreadable else logging.INFO, "%s: %d unreadable", time.source, unreadable)
 
 
 def _log_findings(verification: Verification, key: str) -> None:

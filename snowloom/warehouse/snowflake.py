@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,19 +36,20 @@ class Verification:
 
 
 class Snowflake:
-    """The tables of ``layout`` in ``store``."""
+    """The tables of ``layout`` in ``store``. ``source_version`` tells the inputs of different runs apart."""
 
-    def __init__(self, layout: Layout, store: TableStore) -> None:
+    def __init__(self, layout: Layout, store: TableStore, source_version: str | None = None) -> None:
         self.layout = layout
         self.store = store
+        self.source_version = source_version
         self.spark = store.spark
 
     def normalize(self, flat: DataFrame, resume: bool = False) -> set[str]:
         """Write all tables in place of earlier ones, and return the names of those that were kept.
 
-        With ``resume``, the tables that a stopped run over the same input had finished are kept, along
-        with the keys that it issued, unless the layout now declares them differently. The fact is only kept
-        if all the dimensions it was keyed from are.
+        With ``resume``, the tables that a stopped run had finished are kept, along with the keys that it
+        issued, if their declaration and the ``source_version`` are still the same. The fact is only kept
+        together with the very dimensions that it was keyed from.
         """
         absent = sorted(set(self.layout.flat_columns) - set(flat.columns))
         if absent:
@@ -150,7 +152,14 @@ class Snowflake:
         return reports.write("KeyChecks", audit.summary(findings, checks)), findings
 
     def _write(self, table: Dimension | Fact, rows: DataFrame) -> DataFrame:
-        return self.store.write(table.table, rows, declared_as=repr(table))
+        return self.store.write(table.table, rows, made_from=self._ingredients(table))
 
     def _is_finished(self, table: Dimension | Fact) -> bool:
-        return (self.store.receipt(table.table) or {}).get("declared_as") == repr(table)
+        return self._receipt(table).get("made_from") == self._ingredients(table)
+
+    def _ingredients(self, table: Dimension | Fact) -> list[str | None]:
+        keyed_from = self.layout.generated if table == self.layout.fact else ()
+        return [repr(table), self.source_version, *(self._receipt(dimension).get("write") for dimension in keyed_from)]
+
+    def _receipt(self, table: Dimension | Fact) -> dict[str, Any]:
+        return self.store.receipt(table.table) or {}

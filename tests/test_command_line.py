@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import csv
+import io
 import logging
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -78,6 +80,20 @@ def test_a_layout_file_normalizes_another_table_and_a_rerun_replaces_the_output(
     assert "DimProductSpotCheck" in capsys.readouterr().out
 
 
+def test_a_parquet_export_keeps_its_types_and_is_only_resumed_while_it_is_unchanged(spark, tmp_path):
+    export, store = tmp_path / "orders.parquet", TableStore(spark, tmp_path / "out")
+    command = ["normalize", str(export), store.folder.path, "--layout", ORDER_LAYOUT, "--export-format", "parquet"]
+    lines = pd.read_csv(io.StringIO(ORDER_LINES))
+    lines[:1].to_parquet(export)
+    main(command)
+    first_write = store.receipt("FactOrder")
+    main([*command, "--resume"])
+    assert store.receipt("FactOrder") == first_write
+    lines.to_parquet(export)
+    main([*command, "--resume"])
+    assert rows_of(store.read("FactOrder").drop("ordered_at")) == [(1, 7, 1, 1), (2, 8, 2, None)]
+
+
 def test_strict_times_stop_the_run_before_a_table_is_written(spark, tmp_path):
     export, output = tmp_path / "orders.csv", tmp_path / "out"
     export.write_text(ORDER_LINES)

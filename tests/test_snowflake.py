@@ -98,6 +98,14 @@ def test_resuming_rewrites_a_redeclared_dimension_and_the_fact_keyed_from_it(spa
     assert rows_of(restarted.fact()) == [(1, "g1", 3), (2, "g1", 1), (3, None, None)]
 
 
+def test_a_fact_is_not_kept_beside_a_dimension_that_was_written_after_it(spark, tmp_path):
+    snowflake = Snowflake(STAYS, TableStore(spark, tmp_path))
+    snowflake.normalize(stays(spark))
+    assert "FactStay" in snowflake.normalize(stays(spark), resume=True)
+    snowflake.write_dimensions(stays(spark), [ROOM])
+    assert "FactStay" not in snowflake.normalize(stays(spark), resume=True)
+
+
 def test_absent_columns_are_named_before_anything_is_written(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks the columns hotel"):
         Snowflake(STAYS, TableStore(spark, tmp_path)).normalize(stays(spark).drop("hotel"))
