@@ -11,7 +11,10 @@ from snowloom.sources.tables import STORED_DIMENSION_TABLES
 
 
 def _members(dimensions: Iterable[GeneratedDimension]) -> str:
-    return " ".join(f"LEFT JOIN {STORED_DIMENSION_TABLES[d]} {d.table} ON {d.table}.{d.key} = f.{d.key}" for d in dimensions)
+    return " ".join(
+        f"LEFT JOIN {STORED_DIMENSION_TABLES[dim]} {dim.table} ON {dim.table}.{dim.key} = f.{dim.key}"
+        for dim in dimensions
+    )
 
 
 def _differs(dimensions: Iterable[GeneratedDimension]) -> str:
@@ -44,7 +47,8 @@ VERIFY_LOCATION_KEYS = _verified(visits.LOCATION_CHECK)
 VERIFY_TREATMENT_KEYS = _verified(visits.TREATMENT_CHECK)
 
 VERIFY_COMPLETENESS = """
-    WITH exported AS (SELECT DISTINCT visit_id FROM legacy_visits), loaded AS (SELECT DISTINCT visit_id FROM stored_fact)
+    WITH exported AS (SELECT DISTINCT visit_id FROM legacy_visits),
+    loaded AS (SELECT DISTINCT visit_id FROM stored_fact)
     SELECT *, missing_visits = 0 AND extra_visits = 0 AS complete FROM (SELECT
         (SELECT count(*) FROM exported) AS source_visits,
         (SELECT count(*) FROM loaded) AS fact_visits,

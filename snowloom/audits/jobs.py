@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snowloom.audits.completeness import completeness, missing_keys, rows_per_key
 from snowloom.audits.foreign_keys import ForeignKey, contradicting_paths, foreign_key_report
 from snowloom.audits.key_values import KeyAudit, sample_pairs
 from snowloom.audits.members import ids_with_several_owners, member_gaps
+from snowloom.functions.columns import text_array
 from snowloom.operators.frames import stack
-from snowloom.plans.layout import KeyCheck
+from snowloom.parallel import map_together
+from snowloom.plans.layout import GeneratedDimension, KeyCheck
 from snowloom.plans.visits import DIAGNOSIS_CHECK, LOCATION_CHECK, PROVIDER, PROVIDER_CHECK, TREATMENT_CHECK, VISIT
 from snowloom.sources.store import output_store
 from snowloom.sources.tables import read_stored_dimensions, read_stored_fact, read_visits
@@ -72,6 +75,23 @@ def spot_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_pairs(fact, visits, providers, PROVIDER, VISIT.key, SPOT_CHECK_ROWS)
 
 
+def spot_check_all_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each of the five generated keys ten visits with the stored and the exported values."""
+    tables = read_stored_dimensions(spark, data_dir)
+    fact, visits = read_stored_fact(spark, data_dir), read_visits(spark, data_dir)
+
+    def sample(dimension: GeneratedDimension) -> DataFrame:
+        return sample_pairs(fact, visits, tables[dimension], dimension, VISIT.key, SPOT_CHECK_ROWS).select(
+            F.lit(dimension.role).alias("dimension"),
+            VISIT.key,
+            F.col(dimension.key).alias("member_id"),
+            text_array(f"dim_{name}" for name in dimension.attributes).alias("stored_values"),
+            text_array(dimension.attributes).alias("source_values"),
+        )
+
+    return stack(map_together(spark, sample, tables).values())
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null and dangling keys of the stored fact, and the members that it never uses."""
     fact, tables = read_stored_fact(spark, data_dir), read_stored_dimensions(spark, data_dir)

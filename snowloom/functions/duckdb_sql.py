@@ -23,7 +23,8 @@ def time_of(text: str) -> str:
     """A real ISO date or date-time, else null."""
     shape = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?"
     bare = f"trim({text}, ' ')"
-    return f"(CASE WHEN regexp_full_match({bare}, '{shape}') AND {bare} >= '0001' THEN try_cast({bare} AS TIMESTAMP) END)"
+    well_formed = f"regexp_full_match({bare}, '{shape}') AND {bare} >= '0001'"
+    return f"(CASE WHEN {well_formed} THEN try_cast({bare} AS TIMESTAMP) END)"
 
 
 def date_of(text: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from snowloom.functions.duckdb_sql import NEWEST_RECORDS, VISIT_TIME, filled, key_lookup, least_rows, listed, status_at
 from snowloom.plans.layout import GeneratedDimension
-from snowloom.plans.visits import GENERATED_KEYS, PATIENT, PATIENT_COLUMNS
+from snowloom.plans.visits import GENERATED_KEYS, PATIENT_COLUMNS
 from snowloom.sources.tables import STORED_DIMENSION_TABLES
 
 
@@ -55,7 +55,8 @@ UPSERT_DIM_PATIENT = f"""
         GROUP BY patient_id)
     SELECT merged.*, patient_status, previous_status, CASE
         WHEN previous_status IS NULL THEN 'inserted'
-        WHEN patient_status = previous_status AND patient_id IN (SELECT patient_id FROM (FROM merged INTERSECT FROM loaded))
+        WHEN patient_status = previous_status
+            AND patient_id IN (SELECT patient_id FROM (FROM merged INTERSECT FROM loaded))
         THEN 'unchanged' ELSE 'updated' END AS outcome
     FROM merged JOIN statuses USING (patient_id)"""
 

@@ -57,7 +57,9 @@ def version_history(events: DataFrame, key: str, time: str, attributes: Sequence
         .where("NOT state.values <=> previous.values")
         .select(key, F.col(time).alias("valid_from"), "state.values.*", F.lit(1).alias("_one"))
     )
-    versions = with_running(changes, [key], ["valid_from"], _earlier=sum_before("_one"), valid_to=min_after("valid_from"))
+    versions = with_running(
+        changes, [key], ["valid_from"], _earlier=sum_before("_one"), valid_to=min_after("valid_from")
+    )
     version_no = (F.col("_earlier") + 1).cast("int").alias("version_no")
     return versions.select(key, version_no, *attributes, "valid_from", "valid_to")
 

@@ -26,7 +26,8 @@ CARE_EPISODES = f"""{_VISITS},
             IS NOT FALSE AS begins
         FROM visits)
     SELECT patient_id, episode_no, min(visit_date) AS first_visit, max(visit_date) AS last_visit, count(*) AS visits
-    FROM (SELECT *, (sum(begins::INT) OVER (PARTITION BY patient_id ORDER BY visit_date))::INT AS episode_no FROM marked)
+    FROM (SELECT *, (sum(begins::INT) OVER (PARTITION BY patient_id ORDER BY visit_date))::INT AS episode_no
+        FROM marked)
     GROUP BY ALL"""
 
 COHORT_RETENTION = f"""{_VISITS},

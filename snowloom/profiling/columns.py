@@ -14,15 +14,16 @@ from snowloom.operators.frames import one_row_per_label, stack
 from snowloom.plans.layout import Dimension, Fact, GeneratedDimension, Layout, NaturalDimension
 
 
-def column_profiles(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: its nulls, empty strings, distinct values, greatest length and most frequent value.
+def value_counts(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` of each ``value`` of the column at each ``position``: one scan, counted before the shuffle."""
+    values = flat.select(F.posexplode(text_array(columns)).alias("position", "value"))
+    return values.groupBy("position", "value").agg(F.count("*").alias("rows"))
 
-    All figures are exact and come from one scan, in which equal values are counted before the shuffle.
-    """
+
+def column_profiles(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, exactly: its nulls, empty strings, distinct values, greatest length and most frequent value."""
     profiles = (
-        flat.select(F.posexplode(text_array(columns)).alias("position", "value"))
-        .groupBy("position", "value")
-        .agg(F.count("*").alias("rows"))
+        value_counts(flat, columns)
         .groupBy("position")
         .agg(
             F.expr("sum(rows) FILTER (WHERE value IS NULL) AS null_rows"),

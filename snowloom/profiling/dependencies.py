@@ -22,8 +22,9 @@ def violations(flat: DataFrame, determinants: Sequence[str], dependents: Sequenc
     Only rows with both columns filled count. The dependency ``holds`` if no value violates it. Dependent
     values travel as 64-bit fingerprints: two different ones under one key pass for equal once in 2**64 cases.
     """
-    prints = {f"print_{index}": _if_filled(name, "xxhash64({})") for index, name in enumerate(dependents)}
-    rows = flat.select(text_array(determinants).alias("keys"), *(F.expr(f"{sql} {name}") for name, sql in prints.items()))
+    prints = [f"print_{index}" for index in range(len(dependents))]
+    fingerprints = (F.expr(_if_filled(name, "xxhash64({})")) for name in dependents)
+    rows = flat.select(text_array(determinants), *fingerprints).toDF("keys", *prints)
     verdicts = _differ(_array(f"min({name})" for name in prints), _array(f"max({name})" for name in prints))
     judged = _per_determinant(rows).groupBy("key", "determinant").agg(F.expr(verdicts))
     return _count_verdicts(judged, determinants, dependents).withColumn("holds", F.col("violating_values") == 0)

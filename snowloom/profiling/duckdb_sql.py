@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from snowloom.functions.duckdb_sql import filled, least_rows, listed
+from snowloom.functions.duckdb_sql import date_of, filled, least_rows, listed, time_of
 from snowloom.plans.visits import FLAT_COLUMNS, ID_AND_CODE_COLUMNS, PROVIDER_COLUMNS, VISITS
 
 PROFILE_COLUMNS = " UNION ALL ".join(
@@ -16,6 +16,26 @@ PROFILE_COLUMNS = " UNION ALL ".join(
     for column in FLAT_COLUMNS
 )
 
+SUGGEST_COLUMN_TYPES = rf"""
+    WITH counts AS (
+        SELECT column_name, value, count(*) AS n FROM legacy_visits UNPIVOT (value FOR column_name IN (COLUMNS(*)))
+        WHERE value <> '' GROUP BY ALL),
+    tried AS (
+        SELECT *, unnest([1, 2, 3, 4]) AS width, unnest(['bigint', 'decimal', 'date', 'timestamp']) AS type, unnest([
+            regexp_full_match(value, '-?(0|[1-9]\d{{0,17}})'),
+            regexp_full_match(value, '-?(0|[1-9]\d{{0,17}})(\.\d{{1,18}})?'),
+            {date_of("value")} NOTNULL, {time_of("value")} NOTNULL]) AS fits
+        FROM counts),
+    best AS (
+        SELECT column_name, type, sum(if(fits, 0, n)) AS misfits,
+            first(value ORDER BY n DESC, value) FILTER (NOT fits) AS commonest_misfit
+        FROM tried GROUP BY column_name, type, width HAVING 10 * misfits <= sum(n)
+        QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY misfits, width) = 1)
+    SELECT column_name, coalesce(type, 'string') AS suggested_type, coalesce(filled, 0)::BIGINT AS filled_rows,
+        coalesce(misfits, 0)::BIGINT AS misfit_rows, commonest_misfit
+    FROM (SELECT unnest({list(FLAT_COLUMNS)}) AS column_name) LEFT JOIN best USING (column_name)
+    LEFT JOIN (SELECT column_name, sum(n) AS filled FROM counts GROUP BY ALL) USING (column_name)"""
+
 
 def _shares(column: str, table: str) -> str:
     return f"(SELECT {column} AS value, count(*) / sum(count(*)) OVER () AS share FROM {table} GROUP BY {column})"
@@ -47,7 +67,8 @@ def _dependencies_on(determinant: str) -> str:
     SELECT '{determinant}' AS determinant, dependent, count(n) AS key_values,
         count(*) FILTER (n > 1) AS violating_values, violating_values = 0 AS holds
     FROM (SELECT unnest({others}) AS dependent) LEFT JOIN (
-        SELECT dependent, count(DISTINCT value) AS n FROM legacy_visits UNPIVOT (value FOR dependent IN ({listed(others)}))
+        SELECT dependent, count(DISTINCT value) AS n
+        FROM legacy_visits UNPIVOT (value FOR dependent IN ({listed(others)}))
         WHERE {determinant} IS NOT NULL GROUP BY dependent, {determinant}) USING (dependent)
     GROUP BY dependent"""
 
@@ -96,7 +117,8 @@ _SPELLING_KEYS = listed(
 )
 
 UNIFY_PROVIDER_SPELLINGS = f"""
-    SELECT *, first_value(doctor_name) OVER same AS standard_name, first_value(doctor_title) OVER same AS standard_title,
+    SELECT *, first_value(doctor_name) OVER same AS standard_name,
+        first_value(doctor_title) OVER same AS standard_title,
         first_value(doctor_department) OVER same AS standard_department
     FROM (SELECT {listed(PROVIDER_COLUMNS)}, count(*) AS source_rows FROM legacy_visits
         WHERE {filled(PROVIDER_COLUMNS)} GROUP BY ALL)

@@ -16,7 +16,7 @@ from snowloom.plans.visits import (
     VISIT,
     VISITS,
 )
-from snowloom.profiling import columns, dependencies, members, suggestion, versions
+from snowloom.profiling import columns, dependencies, members, suggestion, types, versions
 from snowloom.sources.store import output_store
 from snowloom.sources.tables import read_feed, read_visits
 
@@ -26,6 +26,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.column_profiles(read_visits(spark, data_dir), FLAT_COLUMNS)
 
 
+def suggest_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which text columns can become numbers, dates or times in a warehouse, and what a cast would lose."""
+    return types.suggested_types(read_visits(spark, data_dir), FLAT_COLUMNS)
+
+
 def feed_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each column of the feed with the export, to notice a changed sender before its rows are merged."""
     return columns.column_drift(read_visits(spark, data_dir), read_feed(spark, data_dir), FLAT_COLUMNS)

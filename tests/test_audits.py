@@ -7,7 +7,9 @@ from collections import Counter
 from snowloom import TableStore
 from snowloom.audits import jobs
 from snowloom.audits.key_values import KeyAudit
+from snowloom.functions.duckdb_sql import listed
 from snowloom.plans.visits import LOCATION, LOCATION_CHECK
+from snowloom.sources.tables import STORED_DIMENSION_TABLES
 from tests.support import rows_of, run_sql, write_tables
 
 
@@ -27,7 +29,8 @@ def test_wrong_and_unresolved_keys_are_counted_apart_and_written(any_size, tmp_p
     assert rows_of(jobs.verify_location_keys(any_size, folder, str(tmp_path))) == [(8, 1, 2)]
     findings = TableStore(any_size, tmp_path).read("KeyFindings").select("visit_id", "mismatched", "unresolved")
     assert rows_of(findings) == [("dangling", 0, 1), ("no id", 0, 1), ("wrong", 1, 0)]
-    assert rows_of(jobs.list_key_mismatches(any_size, folder)) == [("wrong", "location", 5, ("North", "1"), ("North", "2"))]
+    mismatches = jobs.list_key_mismatches(any_size, folder)
+    assert rows_of(mismatches) == [("wrong", "location", 5, ("North", "1"), ("North", "2"))]
 
 
 def test_ten_billion_pairs_of_one_visit_are_counted_without_being_formed(spark):
@@ -54,12 +57,24 @@ def test_the_spot_check_shows_ten_real_pairs(any_size, dirty_dir):
     all_pairs = """
         SELECT f.visit_id, provider_id, p.doctor_name, v.doctor_name, p.doctor_title, v.doctor_title,
             p.doctor_department, v.doctor_department
-        FROM stored_fact f LEFT JOIN stored_providers p USING (provider_id) LEFT JOIN legacy_visits v USING (visit_id)"""
+        FROM stored_fact f LEFT JOIN stored_providers p USING (provider_id)
+        LEFT JOIN legacy_visits v USING (visit_id)"""
     shown = rows_of(jobs.spot_check_sample(any_size, dirty_dir))
     assert len(shown) == 10
     assert Counter(shown) <= Counter(rows_of(run_sql(all_pairs, dirty_dir)))
 
 
+def test_every_generated_key_gets_a_spot_check_of_real_pairs(spark, dirty_dir):
+    shown = rows_of(jobs.spot_check_all_keys(spark, dirty_dir))
+    for dimension, table in STORED_DIMENSION_TABLES.items():
+        stored, source = (listed(dimension.attributes, side) for side in ("d.", "v."))
+        all_pairs = f"""
+            SELECT f.visit_id, {dimension.key}, [{stored}], [{source}] FROM stored_fact f
+            LEFT JOIN {table} d USING ({dimension.key}) LEFT JOIN legacy_visits v USING (visit_id)"""
+        pairs = Counter(row[1:] for row in shown if row[0] == dimension.role)
+        assert pairs.total() == 10 and pairs <= Counter(rows_of(run_sql(all_pairs, dirty_dir)))
+
+
 def test_the_spot_check_shows_all_pairs_if_they_are_fewer(spark, tmp_path):
     folder = write_tables(tmp_path, legacy_visits=[visit("a")] * 3, stored_fact=[{"visit_id": "a"}] * 2 + [{}])
     assert [row[0] for row in rows_of(jobs.spot_check_sample(spark, folder))] == ["a"] * 6 + [None]

@@ -47,7 +47,8 @@ def test_patients_count_once_in_every_wider_group(spark, folder):
     exact = f"""
         SELECT clinic_name, visit_year, count(*), count(DISTINCT patient_id)
         FROM (SELECT *, year({VISIT_TIME}) AS visit_year FROM legacy_visits)
-        WHERE clinic_name NOTNULL AND visit_year NOTNULL AND patient_id NOTNULL GROUP BY CUBE (clinic_name, visit_year)"""
+        WHERE clinic_name NOTNULL AND visit_year NOTNULL AND patient_id NOTNULL
+        GROUP BY CUBE (clinic_name, visit_year)"""
     estimates = rows_of(reports.approx_patients_per_clinic(spark, folder).drop("grain"))
     assert estimates == [(*group, about(patients)) for *group, patients in rows_of(run_sql(exact, folder))]
 

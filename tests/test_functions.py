@@ -34,10 +34,10 @@ def test_iso_times_are_read_as_utc_in_any_session(spark, zone):
 
 
 def test_other_texts_are_no_times(spark):
-    wrong_days = ["2022-02-30", "2023-02-29", "2022-13-01", "0000-01-01", "03/14/2022", "2022-3-4", "2022", "+022-03-14"]
-    wrong_clocks = ["24:00:00", "10:60:00", "10:00:60", "10:00", "1:2:3", "1:00:00Z", "10:00:00.", "10:00:00.1234567"]
-    texts = [None, "", "unknown", "now", "20:00", "2022-03-14\n", "\t2022-03-14", "2022-03-14T", *wrong_days]
-    texts += [f"2022-03-14 {clock}" for clock in (*wrong_clocks, "10:00:00.12345Z", "10:00:00.123+01")]
+    bad_days = ["2022-02-30", "2023-02-29", "2022-13-01", "0000-01-01", "03/14/2022", "2022-3-4", "2022", "+022-03-14"]
+    bad_clocks = ["24:00:00", "10:60:00", "10:00:60", "10:00", "1:2:3", "1:00:00Z", "10:00:00.", "10:00:00.1234567"]
+    texts = [None, "", "unknown", "now", "20:00", "2022-03-14\n", "\t2022-03-14", "2022-03-14T", *bad_days]
+    texts += [f"2022-03-14 {clock}" for clock in (*bad_clocks, "10:00:00.12345Z", "10:00:00.123+01")]
     assert results(spark, times.iso_timestamp, texts) == dict.fromkeys(texts)
 
 

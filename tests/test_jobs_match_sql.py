@@ -20,6 +20,7 @@ JOBS_WITHOUT_SQL = {
     "approx_patients_per_clinic",
     "content_based_provider_keys",
     "content_keyed_fact",
+    "spot_check_all_keys",
     "spot_check_sample",
     "suggest_snowflake_layout",
     *jobs_of("models"),

@@ -49,7 +49,8 @@ def test_the_least_row_is_whole_and_has_nulls_last(any_size):
 
 
 def test_the_newest_row_wins_even_if_its_values_are_null(spark):
-    table = frame(spark, [("k", 1, "old"), ("k", 3, None), ("k", 3, None), ("k", 2, "x")], "key string, v long, x string")
+    rows = [("k", 1, "old"), ("k", 3, None), ("k", 3, None), ("k", 2, "x")]
+    table = frame(spark, rows, "key string, v long, x string")
     assert rows_of(newest_per_key(table, ["key"], "v")) == [("k", 3, None)]
 
 
@@ -158,7 +159,8 @@ def test_each_event_gets_the_latest_reading_from_strictly_before_it(any_size):
     random = Random(6)
 
     def moments(count):
-        return [(key, START + timedelta(days=random.randrange(60)), n) for n, key in enumerate(skewed_keys(random, count))]
+        keys = skewed_keys(random, count)
+        return [(key, START + timedelta(days=random.randrange(60)), number) for number, key in enumerate(keys)]
 
     events, readings = moments(200), moments(100)
 
@@ -187,7 +189,8 @@ def test_overlaps_include_both_end_days(any_size):
 
 def test_subtotals_are_told_from_nulls_in_the_data(spark):
     rows = frame(spark, [("x",), (None,), (None,)], "clinic string")
-    assert rows_of(subtotals(rows, {"clinic": "by"}, n=F.count("*"))) == [("by", "x", 1), ("by", None, 2), ("total", None, 3)]
+    counted = subtotals(rows, {"clinic": "by"}, n=F.count("*"))
+    assert rows_of(counted) == [("by", "x", 1), ("by", None, 2), ("total", None, 3)]
     assert rows_of(subtotals(rows.limit(0), {"clinic": "by"}, n=F.count("*"))) == [("total", None, 0)]
 
 
