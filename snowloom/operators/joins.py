@@ -15,10 +15,13 @@ from snowloom.sources.scratch import is_small, reusable
 Lookup = tuple[DataFrame, Sequence[str]]
 JoinType = Literal["left", "inner"]
 
-# A key with more rows than ROWS_PER_SALT is hot. The sample and the limit only steer where rows are
-# joined, never which: other keys take the plain join, where adaptive execution evens out the rest.
-ROWS_PER_SALT = 20_000
+# A key is hot if it would fill half a shuffle partition, and is then cut into pieces of an eighth of one.
+# The sample and the limits only steer where rows are joined, never which: other keys take the plain
+# join, where adaptive execution evens out the rest.
+HOT_PARTITIONS = 0.5
+SALTS_PER_PARTITION = 8
 SAMPLE_FRACTION = 0.01
+MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 1000
 
 
@@ -98,19 +101,22 @@ def _key_hash(on: Sequence[str]) -> str:
 
 def _salts_of_hot_keys(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple[str, ...], dict[int, int]]:
     """For each join key: the hashes of its hot values, and the number of salts that each deserves."""
-    hot = (
+    # The constant in the last place counts the whole sample, and so comes first among the counts.
+    heaviest = (
         rows.sample(SAMPLE_FRACTION, seed=0)
-        .selectExpr(f"posexplode(array({', '.join(map(_key_hash, keys))})) AS (key_index, key_hash)")
+        .selectExpr(f"posexplode(array({', '.join(map(_key_hash, keys))}, 0L)) AS (key_index, key_hash)")
         .groupBy("key_index", "key_hash")
-        .agg((F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT)).alias("salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"))
-        .take(MAX_HOT_KEYS)
+        .agg(F.count("*").alias("sampled"))
+        .where(F.col("sampled") >= MIN_SAMPLED_ROWS)
+        .orderBy(F.desc("sampled"), F.desc("key_index"))
+        .take(MAX_HOT_KEYS + 1)
     )
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts: dict[tuple[str, ...], dict[int, int]] = {}
-    for row in hot:
-        salts.setdefault(keys[row.key_index], {})[row.key_hash] = min(math.ceil(row.salts), most_salts)
+    for key_index, key_hash, sampled in heaviest[1:]:
+        partitions = all_partitions * sampled / heaviest[0].sampled
+        if partitions > HOT_PARTITIONS:
+            salts.setdefault(keys[key_index], {})[key_hash] = math.ceil(partitions * SALTS_PER_PARTITION)
     return salts
 
 

@@ -27,9 +27,8 @@ MONTHLY_VISIT_VOLUME = f"""
         AND earlier.visit_month = m.visit_month - INTERVAL 1 YEAR"""
 
 CLINIC_DEPARTMENT_TOTALS = f"""
-    SELECT ['clinic_department', 'clinic', 'department', 'total'][grouping(clinic_name,
-    doctor_department) + 1] AS grain,
-        clinic_name, doctor_department, count(*) AS visits, count(DISTINCT patient_id) AS patients
+    SELECT ['clinic_department', 'clinic', 'department', 'total'][grouping(clinic_name, doctor_department) + 1]
+        AS grain, clinic_name, doctor_department, count(*) AS visits, count(DISTINCT patient_id) AS patients
     FROM {least_rows("visit_id", "patient_id", "doctor_department", "clinic_name")}
     GROUP BY CUBE (clinic_name, doctor_department)"""
 
@@ -128,7 +127,7 @@ PATIENT_RECEIVABLES_AGING = f"""
         sum(if(days > 90, balance, 0))::DECIMAL(24, 2) AS due_over_90,
         sum(if(days IS NULL, balance, 0))::DECIMAL(24, 2) AS due_undated
     FROM (SELECT insurance_id, total_charge - amount_paid AS balance, DATE '2024-12-31' - billed_on AS days
-    FROM {_BILLS})
+        FROM {_BILLS})
     LEFT JOIN (SELECT insurance_id, min(patient_id) AS patient_id FROM legacy_visits GROUP BY ALL) USING (insurance_id)
     WHERE balance > 0 GROUP BY patient_id"""
 
