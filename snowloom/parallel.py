@@ -23,15 +23,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The actions inherit the caller's job group and scratch scope. If one fails, the others are left
     to finish before the error is raised, so that no write is still going on afterwards.
     """
-    inherit = inheritable_thread_target(spark)
+    # One wrapper per action: each holds a copy of Spark's thread properties, which a running query changes.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
 
 
-def map_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def map_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Apply one action to all items concurrently and return the result of each item."""
     items = list(items)
     return dict(zip(items, run_together(spark, *(partial(action, item) for item in items))))
