@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 # 2**14 registers: at most 16 KB per sketch and a standard error of 0.8%, so that 5% is six of them.
 LOG2_REGISTERS = 14
 
+MERGE_GROUPS = 1000
+
+
+def merge_group() -> Column:
+    """What to group by for a first stage of merging, so that no task gets a sketch from every task of a scan."""
+    return F.spark_partition_id() % MERGE_GROUPS
+
 
 def distinct_sketch(columns: Sequence[str], where: Column | None = None) -> Column:
     """Aggregate: a HyperLogLog sketch of the distinct combinations of ``columns`` in the rows ``where``.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowloom.functions.columns import all_filled, name_array, quoted, text_array
-from snowloom.functions.sketches import distinct_sketch
+from snowloom.functions.sketches import distinct_sketch, merge_group
 from snowloom.operators.frames import one_row_per_label, stack
 from snowloom.plans.layout import Dimension, Fact, GeneratedDimension, Layout, NaturalDimension
 
@@ -78,17 +78,25 @@ def column_drift(earlier: DataFrame, later: DataFrame, columns: Sequence[str]) -
 def estimated_table_sizes(flat: DataFrame, layout: Layout) -> DataFrame:
     """Per table of the layout: the flat rows that feed it and an estimate of its own rows, from one scan."""
 
-    def size(table: Dimension | Fact) -> Column:
+    def summary(table: Dimension | Fact) -> Column:
         identity = table.attributes if isinstance(table, GeneratedDimension) else (table.key,)
         keeps_nulls = isinstance(table, Fact) or (isinstance(table, NaturalDimension) and not table.drop_null_key)
         feeds = F.lit(True) if keeps_nulls else all_filled(identity)
         return F.struct(
             F.lit(table.table).alias("table_name"),
-            F.count_if(feeds).alias("source_rows"),
-            F.hll_sketch_estimate(distinct_sketch(identity, where=feeds)).alias("estimated_rows"),
+            F.count_if(feeds).alias("rows"),
+            distinct_sketch(identity, where=feeds).alias("members"),
         )
 
-    return flat.agg(F.array(*map(size, layout.tables)).alias("sizes")).select(F.inline("sizes"))
+    sizes = (
+        flat.withColumn("_group", merge_group())
+        .groupBy("_group")
+        .agg(F.array(*map(summary, layout.tables)).alias("summaries"))
+        .select(F.inline("summaries"))
+        .groupBy("table_name")
+        .agg(F.expr("sum(rows) AS source_rows"), F.expr("hll_sketch_estimate(hll_union_agg(members)) estimated_rows"))
+    )
+    return one_row_per_label(sizes, "table_name", [table.table for table in layout.tables], sizes.columns[1:])
 
 
 def heavy_values(flat: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -98,10 +106,15 @@ def heavy_values(flat: DataFrame, columns: Sequence[str], share: float) -> DataF
     them, whatever their order, so the size chosen here leaves a wide margin on both sides.
     """
     counters, most_listed = math.ceil(40 / share), math.ceil(2 / share) + 1
-    sketches = ", ".join(f"approx_top_k(string({quoted(name)}), {most_listed}, {counters})" for name in columns)
+    sketches = ", ".join(f"approx_top_k_accumulate(string({quoted(name)}), {counters})" for name in columns)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_listed}) AS top"
     return (
-        flat.selectExpr("count(*) AS all_rows", f"array({sketches}) AS tops")
-        .selectExpr("all_rows", "posexplode(tops) AS (position, top)")
+        flat.withColumn("_group", merge_group())
+        .groupBy("_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"array({sketches}) AS sketches"))
+        .selectExpr("rows", "posexplode(sketches) AS (position, sketch)")
+        .groupBy("position")
+        .agg(F.sum("rows").alias("all_rows"), F.expr(top))
         .selectExpr("all_rows", "position", "inline(top) AS (key_value, estimated_rows)")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") > 0.75 * share * F.col("all_rows")))
         .select(name_array(columns)[F.col("position")].alias("column_name"), "key_value", "estimated_rows")
