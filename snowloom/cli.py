@@ -1,4 +1,4 @@
-"""The command line: normalize an export, run a single job, or keep tables current from the feed."""
+"""The command line: load files, normalize an export, run a single job, or keep tables current from the feed."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from snowloom.catalog import AREAS, all_jobs, jobs_of, run_job
+from snowloom.ingest.export_files import check_headers, write_lenient_load, write_strict_load
 from snowloom.plans.layout_file import read_layout
 from snowloom.plans.visits import VISITS
 from snowloom.session import build_session
 from snowloom.sources.export import Export
+from snowloom.sources.lines import read_lines
 from snowloom.sources.store import FORMATS, TableStore
 from snowloom.sources.tables import read_stored_dimensions, read_visits
 from snowloom.streaming.clinic_days import ClinicDayCounter
@@ -48,8 +50,13 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
+    load = add_command("load", _load)
+    load.add_argument("files", help="a folder of CSV files with one visit per line")
+    load.add_argument("output_dir", help="gets HeaderChecks, AcceptedVisits and Quarantine")
+    load.add_argument("--lenient", action="store_true", help="keep damaged lines too, and write all to LoadedVisits")
+
     normalize = add_command("normalize", _normalize)
-    normalize.add_argument("export", help="a CSV file with a header, or a folder of such files")
+    normalize.add_argument("export", help="the flat table: a file, or a folder of files with the same columns")
     normalize.add_argument("output_dir", help="gets one subfolder per table, and the findings in reports/")
     normalize.add_argument("--layout", metavar="FILE", help="a TOML layout, in place of the built-in one for visits")
     normalize.add_argument("--export-format", choices=FORMATS, default="csv", help="of the export (default: csv)")
@@ -82,6 +89,17 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _load(options: Namespace) -> None:
+    """Turn CSV files of visits, with differing headers and damaged lines, into one flat Parquet table."""
+    spark = build_session()
+    lines, store = read_lines(spark, options.files), TableStore(spark, options.output_dir)
+    store.write("HeaderChecks", check_headers(lines)).groupBy("accepted").count().show()
+    if options.lenient:
+        write_lenient_load(lines, store)
+    else:
+        write_strict_load(lines, store)["Quarantine"].groupBy("reason").count().show()
+
+
 def _normalize(options: Namespace) -> None:
     """Split a flat export into its dimensions and fact, write them and verify them."""
     spark = build_session()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snowloom.functions.columns import quoted
-from snowloom.sources.csv_records import read_records
 from snowloom.sources.files import Folder, data_files
+from snowloom.sources.lines import read_csv_records
 from snowloom.sources.scratch import is_small
 
 # RFC 4180 quoting, nothing trimmed, and times in UTC with their microseconds.
@@ -60,11 +60,11 @@ def _largest_file(spark: SparkSession, path: str) -> int:
 
 
 def _read_by_record(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    headers, records = read_records(spark, path)
-    if headers.select(F.lower("text")).distinct().count() > 1:
+    records = read_csv_records(spark, path)
+    if records.where("line_no = 1").select(F.lower("line_text")).distinct().count() > 1:
         raise ValueError(f"The files of {path} differ in their headers")
-    schema = ", ".join(f"{quoted(name)} string" for name in header)
-    return records.select(F.from_csv("text", schema, _DIALECT).alias("record")).select("record.*")
+    fields = F.from_csv("line_text", ", ".join(f"{quoted(name)} string" for name in header), _DIALECT)
+    return records.where("line_no > 1 AND line_text <> ''").select(fields.alias("fields")).select("fields.*")
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error", rows_per_file: int = ROWS_PER_FILE) -> None:

@@ -18,7 +18,7 @@ from snowloom.cli import main
 from snowloom.plans.visits import FLAT_COLUMNS
 from snowloom.streaming.monitors import FeedQualityMonitor
 from snowloom.warehouse import duckdb_sql
-from tests.dirty_tables import dirty_feed, dirty_visits
+from tests.dirty_tables import csv_line, dirty_feed, dirty_visits
 from tests.support import assert_matches_sql, rows_of, write_table, write_tables
 
 ORDER_LAYOUT = str(Path(__file__).parents[1] / "examples" / "order_lines.toml")
@@ -42,6 +42,20 @@ def records_of(file: Path) -> list[list[str]]:
         return list(csv.reader(text))
 
 
+def test_load_finds_columns_by_name_and_sets_damaged_lines_aside(spark, tmp_path):
+    files, store = tmp_path / "files", TableStore(spark, tmp_path / "out")
+    files.mkdir()
+    rest = "," * (len(FLAT_COLUMNS) - 1)
+    (files / "north.csv").write_text(f"{csv_line(FLAT_COLUMNS)}\nv1{rest}\nv2,cut off\n")
+    (files / "south.csv").write_text(f"{csv_line(reversed(FLAT_COLUMNS))}\n{rest}v3\n")
+    (files / "west.csv").write_text("visit_id\nv4\n")
+    main(["load", str(files), store.folder.path])
+    assert rows_of(store.read("AcceptedVisits").select("visit_id")) == [("v1",), ("v3",)]
+    assert rows_of(store.read("Quarantine").select("line_no", "reason")) == [(2, "bad_header"), (3, "malformed")]
+    main(["load", str(files), store.folder.path, "--lenient"])
+    assert rows_of(store.read("LoadedVisits").select("visit_id")) == [("v1",), ("v2",), ("v3",)]
+
+
 def test_normalize_writes_and_verifies_eleven_tables(spark, tmp_path, caplog):
     rows, output = dirty_visits(150, seed=5), tmp_path / "out"
     with caplog.at_level(logging.INFO, "snowloom"):

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 
 from snowloom.operators.survivors import newest_per_key
 from snowloom.sources import csv as csv_source
-from snowloom.sources import csv_records, versioned
+from snowloom.sources import lines, versioned
 from snowloom.sources.csv import publish_csv_file, read_flat_csv
 from snowloom.sources.scratch import materialize, scratch_scope, shared_folder
 from snowloom.sources.store import TableStore, UnfinishedTableError
@@ -67,6 +67,15 @@ def splitting(spark, monkeypatch):
     return new_session(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "20000"})
 
 
+def test_lines_are_numbered_across_the_blocks_of_each_file(splitting, tmp_path):
+    lengths = {"long": 9000, "short": 3, "tiny": 1}
+    for name, length in lengths.items():
+        (tmp_path / name).write_text("".join(f"{name} {number}\r\n" for number in range(1, length + 1)), newline="")
+    numbered = rows_of(lines.read_lines(splitting, str(tmp_path)))
+    assert len(numbered) == sum(lengths.values())
+    assert all(text == f"{Path(file).name} {number}" for file, number, text in numbered)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
 def test_large_files_are_read_in_parallel_with_their_line_breaks(splitting, tmp_path, line_end):
     looks_like_records = 'id,note\n1,"x"\n\n' * 4000
@@ -82,14 +91,15 @@ def test_large_files_are_read_in_parallel_with_their_line_breaks(splitting, tmp_
 @pytest.mark.parametrize(
     ("other_file", "complaint"),
     [
-        ('id,note\n1,5" nail\n2,6" nail\n', "Stray quote"),
-        ('id,note\n1,"never closed\n' + "2,x\n" * 10, "Stray quote"),
+        ('id,note\n1,5" nail\n2,6" nail\n', "Stray quote in .*b.csv, line 2"),
+        ('id,note\n1,x\n2,"never closed\n3,x\n', "Stray quote in .*b.csv, line 3"),
+        ('id,note\n1,"' + "\n" * 10 + 'too many lines"\n', "Stray quote in .*b.csv, line 2"),
         ("note,id\ny,2\n", "differ in their headers"),
     ],
-    ids=["in a field", "unclosed", "header"],
+    ids=["in a field", "unclosed", "endless", "header"],
 )
 def test_large_files_that_would_be_misread_are_refused(splitting, tmp_path, monkeypatch, other_file, complaint):
-    monkeypatch.setattr(csv_records, "MAX_LINES_PER_RECORD", 5)
+    monkeypatch.setattr(lines, "MAX_LINES_PER_RECORD", 5)
     (tmp_path / "a.csv").write_text("id,note\n1,x\n")
     (tmp_path / "b.csv").write_text(other_file)
     with pytest.raises((ValueError, *JOB_FAILURE), match=complaint):
