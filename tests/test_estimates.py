@@ -30,6 +30,12 @@ def test_table_sizes_are_estimated_within_five_percent(spark, folder):
     assert estimates == {table: about(count) for table, count in rows_of(run_sql(TABLE_ROW_COUNTS, folder))}
 
 
+def test_the_rows_that_feed_a_table_are_counted_exactly(spark, tmp_path):
+    rows = [{"clinic_name": "", "room_number": "1", "lab_order_id": ""}] * 3 + [{"clinic_name": "North"}, {}]
+    sizes = rows_of(profiling.approx_dimension_sizes(spark, write_tables(tmp_path, legacy_visits=rows)))
+    assert set(sizes) >= {("DimLocation", 3, 1), ("DimLabOrder", 3, 1), ("DimProvider", 0, 0), ("FactVisit", 5, 1)}
+
+
 def test_all_heavy_keys_are_found_and_no_light_ones(spark, folder):
     exact = f"""
         SELECT name, value, count(*), (SELECT count(*) FROM legacy_visits)

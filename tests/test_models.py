@@ -1,15 +1,19 @@
-"""The models on a year that they haven't seen, and on made-up rows that give them little to learn from."""
+"""The models on a year that they haven't seen: of sample tables, and of made-up rows with planted rules."""
 
 from __future__ import annotations
 
+from random import Random
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from snowloom.functions.duckdb_sql import VISIT_TIME, amount_of, label_of
 from snowloom.models import billing, jobs, patients
 from snowloom.sources.tables import read_visits
-from tests.support import data_dir, rows_of, write_tables
+from tests.dirty_tables import dirty_visits
+from tests.support import assert_matches_sql, data_dir, rows_of, write_tables
 
 PREDICTIONS = [jobs.predict_patient_lapse, jobs.predict_bill_denial, jobs.estimate_visit_charge]
 
@@ -23,6 +27,79 @@ def predictions_by_id(result) -> dict[str, float]:
     return {row[0]: row[-1] for row in rows_of(result)}
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory) -> str:
+    """Regulars come every year and others once. One payer denies most bills. Surgery costs twenty check-ups."""
+    random, visits = Random(1), dirty_visits(40, seed=2)
+    for patient in range(400):
+        kind, years = ("regular", [*range(2020, 2025)] * 2) if patient % 2 else ("once", [random.randrange(2020, 2024)])
+        for year in years:
+            payer, denial_rate = random.choice([("strict", 0.8), ("lenient", 0.1)])
+            treatment, price = random.choice([("surgery", 2000), ("check-up", 100)])
+            visits.append(
+                {
+                    "patient_id": f"{kind}:{patient}",
+                    "visit_id": f"{treatment}:{len(visits)}",
+                    "billing_id": f"{payer}:{len(visits)}",
+                    "visit_datetime": f"{year}-{random.randint(1, 12):02}-15",
+                    "insurance_payer_name": random.choice([payer, f" {payer.upper()}"]),
+                    "billing_payment_status": "Denied" if random.random() < denial_rate else "Paid",
+                    "treatment_code": treatment,
+                    "billing_total_charge": random.choice([f"{price * random.uniform(0.9, 1.1):.2f}"] * 9 + ["N/A"]),
+                }
+            )
+    return write_tables(tmp_path_factory.mktemp("planted"), legacy_visits=visits)
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (jobs.predict_patient_lapse, {"regular": 0.0, "once": 1.0}),
+        (jobs.predict_bill_denial, {"strict": 0.8, "lenient": 0.1}),
+        (jobs.estimate_visit_charge, {"surgery": 2000, "check-up": 100}),
+    ],
+)
+def test_planted_rules_are_learned_among_dirty_rows(spark, planted_dir, job, expected):
+    predictions = pd.Series(predictions_by_id(job(spark, planted_dir)))
+    by_kind = predictions.groupby(lambda case: case.partition(":")[0]).mean()
+    assert by_kind[list(expected)].to_dict() == pytest.approx(expected, rel=0.1, abs=0.1)
+
+
+@pytest.mark.parametrize(
+    ("job", "cases"),
+    [
+        (
+            jobs.predict_patient_lapse,
+            "SELECT patient_id, NOT bool_or(year = 2024) AS lapsed FROM dated GROUP BY ALL HAVING min(year) < 2024",
+        ),
+        (
+            jobs.predict_bill_denial,
+            f"""SELECT billing_id, count(*) FILTER ({label_of("billing_payment_status")} = 'denied') > 0 AS denied
+            FROM dated GROUP BY ALL HAVING min(year) >= 2024""",
+        ),
+        (
+            jobs.estimate_visit_charge,
+            """SELECT visit_id, (max(charge) FILTER (charge > 0))::DOUBLE AS actual_charge
+            FROM dated GROUP BY ALL HAVING min(year) >= 2024""",
+        ),
+        (
+            jobs.segment_patients,
+            """SELECT patient_id, count(DISTINCT visit_id) visits, count(DISTINCT primary_diagnosis_code) diagnoses,
+                count(DISTINCT prescription_id) prescriptions, count(DISTINCT lab_order_id) lab_orders
+            FROM dated GROUP BY ALL""",
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_exactly_the_right_dirty_cases_get_a_result(large, dirty_dir, job, cases):
+    result = job(large, dirty_dir)
+    case_id, *_, predicted = result.columns
+    dated = f"SELECT *, year({VISIT_TIME}) AS year, {amount_of('billing_total_charge')} AS charge FROM legacy_visits"
+    assert_matches_sql(result.drop(predicted), f"WITH dated AS ({dated} WHERE {case_id} NOTNULL) {cases}", dirty_dir)
+    predictions = predictions_by_id(result)
+    assert predictions and all(0 < prediction < np.inf for prediction in predictions.values())
+
+
 @pytest.mark.parametrize(
     ("job", "least_area", "greatest_bias"),
     [(jobs.predict_patient_lapse, 0.75, 0.08), (jobs.predict_bill_denial, 0.68, 0.05)],
@@ -69,9 +146,7 @@ def test_every_case_gets_a_prediction_with_next_to_nothing_to_learn_from(spark,
 
 
 @pytest.mark.parametrize("job", [*PREDICTIONS, jobs.segment_patients])
-def test_dirty_rows_get_a_result_and_no_rows_get_none(spark, dirty_dir, tmp_path, job):
-    predictions = predictions_by_id(job(spark, dirty_dir))
-    assert predictions and all(0 < prediction < np.inf for prediction in predictions.values())
+def test_no_rows_give_no_results(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).isEmpty()
 
 
