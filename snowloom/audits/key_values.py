@@ -21,6 +21,7 @@ from snowloom.operators.facts import DimensionTables
 from snowloom.operators.frames import one_row_per_label, stack
 from snowloom.operators.joins import lookup_all, split_by_keys
 from snowloom.operators.survivors import ascending, top_per_key
+from snowloom.parallel import map_together
 from snowloom.plans.layout import GeneratedDimension, KeyCheck
 from snowloom.sources.scratch import materialize
 
@@ -51,7 +52,7 @@ class KeyAudit:
         """
         findings = [self._unpack(self._pairs(), map(_finding_of_pair, checks)).where("check IS NOT NULL")]
         if self._totals.crowded_keys:
-            findings += map(self._findings_of_crowded, checks)
+            findings += map_together(self._fact.sparkSession, self._findings_of_crowded, checks).values()
         return stack(findings)
 
     def summary(self, findings: DataFrame, checks: Sequence[KeyCheck]) -> DataFrame:

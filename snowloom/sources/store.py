@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
@@ -20,8 +19,6 @@ FORMATS = ("parquet", "csv")
 
 _RECEIPT = "_FINISHED"
 _CURRENT_RUN = "_RUN"
-# What a write leaves in a table's folder: data files, markers, checksums and partitions.
-_TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
 
 
 class UnfinishedTableError(LookupError):
@@ -33,6 +30,7 @@ class TableStore:
 
     A table is finished once its receipt is there: a small file, written after the data, that holds the
     format, the schema and ids of the write and the run. Tables may be written concurrently, each by one writer.
+    A write only ever takes the place of the store's own table of that name, never of someone else's files.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
@@ -46,12 +44,22 @@ class TableStore:
         """Declare all present tables outdated, so that tables of two runs are never read together."""
         self.folder.write_line(_CURRENT_RUN, uuid4().hex)
 
+    def begin_table(self, name: str) -> None:
+        """Claim a table's folder, and mark the table as unfinished until it has been written."""
+        path, claim = self._path(name), f"_{name}.claim"
+        if not self.folder.has(claim):
+            if self.folder.has(name):
+                raise FileExistsError(f"{path} was not written by this library and won't be replaced")
+            self.folder.write_line(claim, "")
+        elif self.folder.has(f"{name}/{_RECEIPT}"):
+            self.folder.write_line(f"{name}/{_RECEIPT}", "")
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Write a table in place of an earlier one and return a scan of it. ``notes`` go into its receipt."""
         path = self._path(name)
         if partition_by and self.file_format != "parquet":
             raise ValueError("Only Parquet tables can be partitioned")
-        self._withdraw(name)
+        self.begin_table(name)
         if self.file_format == "parquet":
             rows.write.options(partitionOverwriteMode="static").parquet(path, "overwrite", list(partition_by))
         else:
@@ -101,13 +109,6 @@ class TableStore:
         """A store of the same format in a subfolder."""
         return TableStore(self.spark, self._path(name), self.file_format)
 
-    def _withdraw(self, name: str) -> None:
-        """Mark a table as unfinished before it is replaced. A folder with other content is never replaced."""
-        if self.folder.first_line(f"{name}/{_RECEIPT}") is not None:
-            self.folder.write_line(f"{name}/{_RECEIPT}", "")
-        elif not all(map(_TABLE_ENTRY.match, self.folder.names(name))):
-            raise FileExistsError(f"{self._path(name)} holds something other than a table")
-
     def _path(self, name: str) -> str:
         if not name.isidentifier():
             raise ValueError(f"A table name consists of letters, digits and underscores, unlike {name!r}")

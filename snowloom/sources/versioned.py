@@ -48,7 +48,8 @@ class VersionedTable:
         self._store = store.substore(name)
         self._finished: dict[int, _Step] = {}
         self._scans: dict[int, DataFrame] = {}
-        self._last_number = max((int(name.removeprefix("step_")) for name in self._store.folder.names()), default=0)
+        steps = (entry.removeprefix("step_") for entry in self._store.folder.names() if entry.startswith("step_"))
+        self._last_number = max(map(int, steps), default=0)
 
     def exists(self) -> bool:
         """Whether anything has been written."""

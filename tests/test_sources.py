@@ -134,15 +134,13 @@ def test_tables_of_an_earlier_run_are_not_finished(spark, tmp_path):
     assert TableStore(spark, tmp_path).finished_tables() == ["New"]
 
 
-def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
-    letter = tmp_path / "Documents" / "letter.txt"
-    letter.parent.mkdir()
-    letter.write_text("keep me")
+def test_someone_elses_table_is_never_replaced(spark, tmp_path):
+    numbers(spark, 1).write.parquet(str(tmp_path / "Theirs"))
     with pytest.raises(FileExistsError):
-        TableStore(spark, tmp_path).write("Documents", numbers(spark, 1))
+        TableStore(spark, tmp_path).write("Theirs", numbers(spark, 2))
     with pytest.raises(ValueError, match="table name"):
-        TableStore(spark, letter.parent).write("..", numbers(spark, 1))
-    assert letter.read_text() == "keep me"
+        TableStore(spark, tmp_path / "Theirs" / "inner").write("..", numbers(spark, 2))
+    assert rows_of(spark.read.parquet(str(tmp_path / "Theirs"))) == [(1,)]
 
 
 def test_a_change_is_seen_whole_or_not_at_all(spark, tmp_path):
