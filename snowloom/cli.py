@@ -86,6 +86,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--data-dir", default=".", help="holds the tables that some streams start from")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: stop when all is read)")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
+    stream.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the main table at the end")
     return parser
 
 
@@ -152,4 +153,7 @@ def _stream(options: Namespace) -> None:
     """Keep tables current from a folder of feed files. Run it again to continue after a stop."""
     spark = build_session()
     consumer = STREAMS[options.stream](TableStore(spark, options.output_dir), options.data_dir)
-    consumer.start(read_feed_stream(spark, options.feed_dir, options.files_per_batch), options.every).awaitTermination()
+    feed = read_feed_stream(spark, options.feed_dir, options.files_per_batch)
+    consumer.start(feed, options.every).awaitTermination()
+    if options.show:
+        consumer.result().show(options.show)

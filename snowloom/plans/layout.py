@@ -137,6 +137,12 @@ class Layout:
         unused = [dimension.key for dimension in self.generated if dimension.key not in self.fact.attributes]
         if unused:
             raise ValueError(f"{self.fact.table} must carry the generated keys {unused}")
+        for holder, target in self.links:
+            if holder != self.fact and target in self.generated:
+                raise ValueError(f"Only the fact can hold the generated key {target.key}, not {holder.table}")
+        misread = [name for table in self.tables for name in table.columns if "." in name or "`" in name]
+        if misread:
+            raise ValueError(f"Spark misreads dots and backticks in column names: {misread}")
 
     @property
     def tables(self) -> tuple[Dimension | Fact, ...]:

@@ -42,6 +42,7 @@ AWKWARD_TEXTS = (
 )
 
 _TIMES = (
+    "1969-12-31 23:59:59.5",
     "2018-06-30 23:59:59.999999",
     "2021-12-30T12:00:00",
     "2021-12-31",
@@ -147,7 +148,8 @@ def _stored_dimensions(random: Random, visits: list[Record]) -> dict[str, list[R
     stored = {}
     for dimension, name in STORED_DIMENSION_TABLES.items():
         named = dict.fromkeys(tuple(visit[column] for column in dimension.attributes) for visit in visits)
-        members = [member for member in named if None not in member][:8] + [("unused",) * len(dimension.attributes)]
+        listed_twice, *others = [member for member in named if None not in member][:8]
+        members = [listed_twice, listed_twice, *others, ("unused",) * len(dimension.attributes)]
         keys = random.sample(range(-2, 12), len(members))
         stored[name] = [dict(zip(dimension.columns, (key, *member))) for key, member in zip(keys, members)]
     return stored

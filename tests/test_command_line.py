@@ -122,6 +122,11 @@ def test_jobs_lists_every_job_with_its_purpose(capsys):
     assert list(listed) == list(all_jobs())
 
 
+def test_the_documentation_has_every_job():
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if f"| `{name}` |" not in documentation] == []
+
+
 def test_run_writes_a_jobs_tables_and_result(spark, dirty_dir, tmp_path):
     main(["run", "dim_location", dirty_dir, str(tmp_path)])
     store = TableStore(spark, tmp_path)

@@ -11,6 +11,7 @@ from snowloom import VISITS, Fact, GeneratedDimension, Layout, NaturalDimension,
 from snowloom.plans.visits import FLAT_COLUMNS
 
 ROOM = GeneratedDimension("DimRoom", "room_id", ("room",))
+BED = NaturalDimension("DimBed", "bed_id", ("room_id",))
 
 
 def test_the_visit_layout_uses_all_47_columns_in_eleven_tables():
@@ -32,6 +33,8 @@ def test_bills_lead_to_policies_and_those_to_patients():
         (lambda: GeneratedDimension("DimRoom", "room_id", ("room",), order_by=("floor",)), "its own attributes"),
         (lambda: Layout((ROOM, ROOM), Fact("FactStay", "stay_id", ("room_id",))), "may be used once"),
         (lambda: Layout((ROOM,), Fact("FactStay", "stay_id", ("nights",))), "must carry the generated keys"),
+        (lambda: Layout((ROOM, BED), Fact("FactStay", "stay_id", ("room_id", "bed_id"))), "Only the fact"),
+        (lambda: Layout((), Fact("FactStay", "stay no.", ("nights",))), "dots and backticks"),
     ],
 )
 def test_contradictory_declarations_are_refused(declare, complaint):

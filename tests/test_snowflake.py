@@ -51,6 +51,28 @@ def test_a_layout_gives_its_dimensions_and_fact(any_size, tmp_path):
     assert rows_of(wide) == [(1, "Chile", "2"), (2, "Chile", "107"), (3, None, None)]
 
 
+@pytest.mark.parametrize("copies", [1, 20], ids=["single", "crowded"])
+def test_column_names_may_hold_spaces_and_be_words_of_sql(any_size, tmp_path, copies):
+    buyer = NaturalDimension("DimBuyer", "Buyer No", ("select",))
+    pack = GeneratedDimension("DimPack", "Pack Key", ("count", "Net-Weight"))
+    layout = Layout((buyer, pack), Fact("FactOrder", "Order No", ("Buyer No", "Pack Key", "from")))
+    schema = ", ".join(f"`{name}` string" for name in layout.flat_columns)
+    flat = frame(any_size, [layout.flat_columns] * copies, schema)
+    snowflake = Snowflake(layout, TableStore(any_size, tmp_path, "csv"))
+    snowflake.normalize(flat)
+    assert rows_of(snowflake.wide_table().select(*layout.flat_columns)) == [layout.flat_columns]
+    assert rows_of(snowflake.verify(flat, spot_checks=1).key_checks) == [("Pack Key", copies, 0, 0)]
+    assert rows_of(snowflake.link_report().select("resolved_rows")) == [(1,), (1,)]
+    assert rows_of(snowflake.loss_report(flat).select("lost_rows").distinct()) == [(0,)]
+
+
+def test_a_layout_needs_no_generated_dimension(spark, tmp_path):
+    snowflake = Snowflake(Layout((GUEST,), Fact("FactStay", "stay_id", ("guest_id",))), TableStore(spark, tmp_path))
+    snowflake.normalize(stays(spark))
+    verification = snowflake.verify(stays(spark))
+    assert verification.key_checks is None and verification.completeness.first().complete
+
+
 def test_verification_reports_discarded_versions_unless_they_are_left_out(spark, tmp_path):
     snowflake = Snowflake(STAYS, TableStore(spark, tmp_path))
     snowflake.normalize(stays(spark))

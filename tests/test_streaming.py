@@ -107,7 +107,8 @@ def test_a_patients_last_visit_never_moves_back(spark, consume):
 
 def test_each_record_is_resolved_once_and_kept_for_a_retry_if_need_be(spark, dirty_dir, consume):
     tables = read_stored_dimensions(spark, dirty_dir)
-    keys = {dimension: {member[1:]: member[0] for member in rows_of(table)} for dimension, table in tables.items()}
+    # A member that is listed twice has its lowest key.
+    keys = {dim: {member[1:]: member[0] for member in reversed(rows_of(table))} for dim, table in tables.items()}
     resolver = consume(KeyResolver, tables)
 
     def resolved(record):
