@@ -86,6 +86,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--data-dir", default=".", help="holds the tables that some streams start from")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: stop when all is read)")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
+    stream.add_argument("--state-stores", type=int, metavar="N", help="about one per core; fixed at the first start")
     stream.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the main table at the end")
     return parser
 
@@ -154,6 +155,6 @@ def _stream(options: Namespace) -> None:
     spark = build_session()
     consumer = STREAMS[options.stream](TableStore(spark, options.output_dir), options.data_dir)
     feed = read_feed_stream(spark, options.feed_dir, options.files_per_batch)
-    consumer.start(feed, options.every).awaitTermination()
+    consumer.start(feed, options.every, options.state_stores).awaitTermination()
     if options.show:
         consumer.result().show(options.show)

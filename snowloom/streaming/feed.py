@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from threading import Lock
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from snowloom.sources.versioned import BatchTable
 
 FILES_PER_BATCH = 1000
 
+_CHANGING_SETTINGS = Lock()
+
 
 def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in a folder or its subfolders, oldest first, with ``visit_date``."""
@@ -39,6 +43,18 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.where(~repeats_a_neighbour.asNondeterministic()("record_id")).dropDuplicates(["record_id"])
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the setting for the moment in which a starting stream copies it."""
+    with _CHANGING_SETTINGS:
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", count)
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 class FeedConsumer(ABC):
     """A stream that maintains tables in a store of its own."""
 
@@ -60,21 +76,26 @@ class FeedConsumer(ABC):
     def result(self) -> DataFrame:
         """The main table as of the last finished batch."""
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start consuming: a batch per ``interval``, such as ``"1 minute"``, or else until nothing is left."""
+    def start(self, feed: DataFrame, interval: str | None = None, state_stores: int | None = None) -> StreamingQuery:
+        """Start consuming: a batch per ``interval``, such as ``"1 minute"``, or else until nothing is left.
+
+        Every batch commits each of the ``state_stores``, so one per core is best. Their number is fixed at
+        the first start, by default to that of the session's shuffle partitions.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.store.folder.child("checkpoint"))
             .trigger(**trigger)
             .foreachBatch(self._apply_in_scope)
-            .start()
         )
+        with _shuffle_partitions(feed.sparkSession, state_stores) if state_stores else nullcontext():
+            return writer.start()
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def catch_up(self, feed: DataFrame, state_stores: int | None = None) -> DataFrame:
         """Consume all that has arrived since the last stop, and return the ``result``."""
-        self.start(feed).awaitTermination()
+        self.start(feed, state_stores=state_stores).awaitTermination()
         return self.result()
 
     def _apply_in_scope(self, batch: DataFrame, batch_id: int) -> None:

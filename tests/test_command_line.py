@@ -136,6 +136,8 @@ def test_run_writes_a_jobs_tables_and_result(spark, dirty_dir, tmp_path):
 
 def test_stream_consumes_what_has_arrived_and_stops(spark, tmp_path):
     write_table(tmp_path / "feed" / "first.parquet", "visit_feed", dirty_feed(30, seed=6))
-    main(["stream", "feed_quality", str(tmp_path / "feed"), str(tmp_path / "out")])
+    main(["stream", "feed_quality", str(tmp_path / "feed"), str(tmp_path / "out"), "--state-stores", "2"])
     days = FeedQualityMonitor(TableStore(spark, tmp_path / "out")).result()
     assert rows_of(days.groupBy().sum("records", "redeliveries")) == [(30, 3)]
+    state = spark.read.format("state-metadata").load(str(tmp_path / "out" / "checkpoint"))
+    assert (state.first().numPartitions, spark.conf.get("spark.sql.shuffle.partitions")) == (2, "8")
