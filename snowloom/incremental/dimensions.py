@@ -7,19 +7,18 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snowloom.incremental.changes import VERSION, apply_changes, log_changes
 from snowloom.operators.dimensions import new_members
 from snowloom.operators.facts import DimensionTables
+from snowloom.operators.joins import needed_by
 from snowloom.operators.status import status_of
 from snowloom.operators.survivors import fields_of, least_row, newest_per_key
 from snowloom.parallel import map_together
 from snowloom.plans.layout import GeneratedDimension, NaturalDimension
-from snowloom.sources.scratch import scratch_scope
+from snowloom.sources.scratch import reusable, scratch_scope
 from snowloom.sources.store import TableStore
 from snowloom.sources.versioned import VersionedTable
 
-# The column that orders records, higher being newer. It is null in rows of the first, full load.
-VERSION = "record_id"
-
 
 def adopt_dimensions(store: TableStore, tables: DimensionTables) -> None:
     """Copy dimensions from elsewhere into the store, unless it has them already."""
@@ -74,11 +73,12 @@ def _with_status(rows: DataFrame, dimension: NaturalDimension, attributes: Colum
     return members.select(dimension.key, *fields_of("_member", dimension.attributes), rule.column, rule.time, VERSION)
 
 
-def merge_members(present: DataFrame, records: DataFrame, dimension: NaturalDimension) -> DataFrame:
-    """The members of a dimension with a status after the records are merged in. Keys must not be null.
+def changed_members(present: DataFrame, arrived: DataFrame, dimension: NaturalDimension) -> DataFrame:
+    """The members of a dimension with a status that ``newest_members`` add or alter. Keys must not be null.
 
     A newer record overwrites all attributes, while the latest time never moves back. Beside the columns
-    of ``present``, each row has its ``previous_status`` and the ``outcome``: inserted, updated or unchanged.
+    of ``present``, each row has its ``previous_status`` and the ``outcome``: inserted, updated, or
+    unchanged if only its latest time or version has advanced.
     """
     key, rule = dimension.key, dimension.status
 
@@ -87,13 +87,14 @@ def merge_members(present: DataFrame, records: DataFrame, dimension: NaturalDime
         return members.select(key, member.alias(name))
 
     old, new = F.col("old"), F.col("new")
-    overwrites = new.isNotNull() & F.coalesce(new[VERSION] > old[VERSION], F.lit(True))
+    overwrites = F.coalesce(new[VERSION] > old[VERSION], F.lit(True))
     values = F.when(overwrites, new["values"]).otherwise(old["values"])
     latest = F.greatest(old[rule.time], new[rule.time])
     is_same = values.eqNullSafe(old["values"]) & status_of(latest, rule).eqNullSafe(old[rule.column])
     return (
-        side(present, "old")
-        .join(side(newest_members(records, dimension), "new"), key, "full")
+        side(arrived, "new")
+        .join(side(needed_by(present, arrived, [key]), "old"), key, "left")
+        .where(overwrites | ~latest.eqNullSafe(old[rule.time]))
         .withColumn("_member", values)
         .select(
             key,
@@ -108,10 +109,14 @@ def merge_members(present: DataFrame, records: DataFrame, dimension: NaturalDime
 
 
 def upsert_members(store: TableStore, dimension: NaturalDimension, records: DataFrame) -> DataFrame:
-    """Merge records into the written dimension, and write and return ``merge_members`` as ``<table>Merge``."""
+    """Merge records into the written dimension, and return all its members in the shape of ``changed_members``.
+
+    The changes also go to the table ``<table>Changes``. Without any, the dimension isn't written again.
+    """
     table = VersionedTable(store, dimension.table)
-    present = table.read()
-    merged = merge_members(present, records.where(F.col(dimension.key).isNotNull()), dimension)
-    report = store.write(f"{dimension.table}Merge", merged)
-    table.replace(report.select(*present.columns))
-    return report
+    with scratch_scope(store.spark):
+        arrived = reusable(newest_members(records.where(F.col(dimension.key).isNotNull()), dimension))
+        changes = log_changes(store, dimension.table, changed_members(table.read(), arrived, dimension))
+    others = apply_changes(table, changes, dimension.key)
+    as_before = {"previous_status": F.col(dimension.status.column), "outcome": F.lit("unchanged")}
+    return others.withColumns(as_before).unionByName(changes)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowloom.functions.times import utc_month
-from snowloom.incremental.dimensions import VERSION, extend_dimensions
+from snowloom.incremental.changes import VERSION, apply_changes, log_changes, without_copies
+from snowloom.incremental.dimensions import extend_dimensions
 from snowloom.operators.dimensions import one_key_per_member
 from snowloom.operators.facts import DimensionTables, with_generated_keys
 from snowloom.operators.joins import needed_by, split_by_keys
@@ -28,16 +29,11 @@ def newest_fact_rows(records: DataFrame, layout: Layout, tables: DimensionTables
     return newest_per_key(keyed.select(*fact.columns, VERSION), [fact.key], VERSION)
 
 
-def without_copies(records: DataFrame) -> DataFrame:
-    """Each record once, however often it was delivered."""
-    return newest_per_key(records, [VERSION], VERSION)
-
-
 def _newer_than_present(changes: DataFrame, present: DataFrame, key: str) -> DataFrame:
     """The changes that the fact doesn't have yet, with the ``outcome`` of applying them."""
     changes, stored_version = reusable(changes), F.struct(F.max(VERSION).alias("version"))
     stored = needed_by(present, changes, [key]).groupBy(key).agg(stored_version.alias("_stored"))
-    return materialize(
+    return (
         changes.join(stored, key, "left")
         .where(f"_stored.version IS NULL OR _stored.version < {VERSION}")
         .selectExpr("* EXCEPT (_stored)", "if(_stored IS NULL, 'inserted', 'replaced') AS outcome")
@@ -49,7 +45,7 @@ def upsert_fact(store: TableStore, layout: Layout, records: DataFrame) -> DataFr
 
     The dimensions are extended first, so the fact never names a member that isn't written. The newest
     record of a key then replaces all its rows, unless the fact already has that record or a newer one.
-    Records without a key are written to ``RecordsWithoutKey``.
+    These changes also go to the table ``<table>Changes``, and records without a key to ``RecordsWithoutKey``.
     """
     key, table = layout.fact.key, VersionedTable(store, layout.fact.table)
     extended, _ = run_together(
@@ -57,12 +53,12 @@ def upsert_fact(store: TableStore, layout: Layout, records: DataFrame) -> DataFr
         lambda: extend_dimensions(store, layout.generated, records),
         lambda: store.write("RecordsWithoutKey", without_copies(records.where(F.col(key).isNull()))),
     )
-    present = table.read().drop("outcome")
+    present = table.read()
     with scratch_scope(store.spark):
         tables = {dimension: one_key_per_member(members, dimension) for dimension, members in extended.items()}
-        changes = _newer_than_present(newest_fact_rows(records, layout, tables).select(*present.columns), present, key)
-        _, kept = split_by_keys(present, changes.select(key))
-        return table.replace(kept.withColumn("outcome", F.lit("kept")).unionByName(changes))
+        arrived = newest_fact_rows(records, layout, tables).select(*present.columns)
+        changes = log_changes(store, layout.fact.table, _newer_than_present(arrived, present, key))
+    return apply_changes(table, changes, key).withColumn("outcome", F.lit("kept")).unionByName(changes)
 
 
 class MonthlyFact:
@@ -87,7 +83,7 @@ class MonthlyFact:
         """
         present = self.table.read()
         with scratch_scope(present.sparkSession):
-            changes = self._with_month(_newer_than_present(changes, present, self._key).drop("outcome"))
+            changes = self._with_month(materialize(_newer_than_present(changes, present, self._key).drop("outcome")))
             outdated, _ = split_by_keys(present.select(self._key, self._month), changes.select(self._key))
             # One row per calendar month.
             touched = outdated.select(self._month).union(changes.select(self._month)).distinct().collect()

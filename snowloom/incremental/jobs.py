@@ -12,13 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowloom.functions.columns import text_array
-from snowloom.incremental.dimensions import (
-    VERSION,
-    adopt_dimensions,
-    extend_dimensions,
-    initial_members,
-    upsert_members,
-)
+from snowloom.incremental.changes import VERSION
+from snowloom.incremental.dimensions import adopt_dimensions, extend_dimensions, initial_members, upsert_members
 from snowloom.incremental.facts import MonthlyFact, newest_fact_rows, upsert_fact
 from snowloom.incremental.repair import repair_fact
 from snowloom.operators.facts import build_fact

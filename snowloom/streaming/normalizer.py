@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.incremental.dimensions import VERSION, extend_dimensions, newest_members
-from snowloom.incremental.facts import newest_fact_rows, without_copies
+from snowloom.incremental.changes import VERSION, without_copies
+from snowloom.incremental.dimensions import extend_dimensions, newest_members
+from snowloom.incremental.facts import newest_fact_rows
 from snowloom.operators.dimensions import member_rows
 from snowloom.operators.survivors import newest_per_key
 from snowloom.parallel import map_together, run_together

@@ -8,6 +8,7 @@ import pytest
 
 from snowloom import VISITS, TableStore
 from snowloom.incremental import duckdb_sql, facts, jobs
+from snowloom.plans.visits import PATIENT
 from snowloom.sources.versioned import VersionedTable
 from tests.support import assert_matches_sql, rows_of, run_sql, write_tables
 
@@ -35,13 +36,24 @@ def test_a_fact_merge_can_be_stopped_and_repeated(spark, dirty_dir, tmp_path, mo
     merged = jobs.upsert_stored_fact(spark, dirty_dir, str(tmp_path))
     assert_matches_sql(merged, duckdb_sql.UPSERT_STORED_FACT, dirty_dir)
 
+    steps = table(spark, tmp_path, "FactVisit").live_steps()
     repeated = jobs.upsert_stored_fact(spark, dirty_dir, str(tmp_path))
+    assert table(spark, tmp_path, "FactVisit").live_steps() == steps
     assert rows_of(repeated.drop("outcome")) == rows_of(merged.drop("outcome"))
     assert rows_of(repeated.select("outcome").distinct()) == [("kept",)]
     set_aside = TableStore(spark, tmp_path).read("RecordsWithoutKey").select("record_id")
     assert_matches_sql(set_aside, "SELECT DISTINCT record_id FROM visit_feed WHERE visit_id IS NULL", dirty_dir)
 
 
+def test_repeating_a_patient_merge_leaves_the_table_as_it_is(spark, dirty_dir, tmp_path):
+    merged = rows_of(jobs.upsert_dim_patient(spark, dirty_dir, str(tmp_path)).select(*PATIENT.columns))
+    patients = table(spark, tmp_path, "DimPatient")
+    steps = patients.live_steps()
+    jobs.upsert_dim_patient(spark, dirty_dir, str(tmp_path))
+    assert patients.live_steps() == steps
+    assert rows_of(patients.read().select(*PATIENT.columns)) == merged
+
+
 def test_a_late_record_moves_the_last_visit_but_overwrites_nothing(spark, tmp_path):
     def merge(name, **record):
         patient = {"patient_id": "p", "patient_city": "Old Town", "visit_datetime": "2020-01-01"}
