@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.functions.columns import name_array, quoted, quoted_list
-from snowloom.operators.joins import lookup, split_by_keys
+from snowloom.functions.columns import name_array, quoted
+from snowloom.operators.joins import split_by_keys
 from snowloom.operators.survivors import fields_of, least_row
 from snowloom.sources.scratch import materialize, reusable
 
@@ -55,21 +55,15 @@ def survivors_and_discarded(flat: DataFrame, key: str, attributes: Sequence[str]
     has_key = F.col(key).isNotNull()
     single = others.where(has_key).selectExpr("*", "1L AS source_rows", "1L AS versions")
 
-    # Inside a struct, the null key joins like any other.
-    versions = materialize(
-        repeated.union(rows.where(~has_key)).groupBy(*columns).agg(F.count("*").alias("source_rows"))
-    ).withColumn("_key", F.struct(key))
+    counted = repeated.union(rows.where(~has_key)).groupBy(*columns).agg(F.count("*").alias("source_rows"))
+    versions = materialize(counted.withColumn("_id", F.monotonically_increasing_id()))
     least = reusable(
-        versions.groupBy("_key").agg(
-            least_row(attributes).alias("_least"),
+        versions.groupBy(key).agg(
+            least_row([*attributes, "_id"]).alias("_least"),
             F.sum("source_rows").alias("_rows"),
             F.count("*").alias("_versions"),
         )
     )
-    survivor = fields_of("_least", attributes)
-    discarded = (
-        lookup(versions, least, ["_key"])
-        .where(f"NOT struct({quoted_list(attributes)}) <=> struct({', '.join(survivor)})")
-        .selectExpr(*columns, "source_rows")
-    )
-    return single.union(least.selectExpr("_key.*", *survivor, "_rows", "_versions")), discarded
+    discarded = versions.join(least.select("_least._id"), "_id", "left_anti").drop("_id")
+    chosen = least.selectExpr(quoted(key), *fields_of("_least", attributes), "_rows", "_versions")
+    return single.union(chosen), discarded
