@@ -11,9 +11,9 @@ from snowloom.sources.tables import read_visits
 PREDICTED_FROM = LAST_EXPORT_DAY.replace(month=1, day=1)
 
 
-def predict_patient_lapse(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_patient_lapse(spark: SparkSession, data_dir: str, training_years: int = 2) -> DataFrame:
     """Give each known patient the probability of staying away for the year, from their earlier visits."""
-    return patients.lapse_risks(read_visits(spark, data_dir), PREDICTED_FROM.year)
+    return patients.lapse_risks(read_visits(spark, data_dir), PREDICTED_FROM.year, training_years)
 
 
 def predict_bill_denial(spark: SparkSession, data_dir: str) -> DataFrame:

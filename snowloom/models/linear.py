@@ -1,7 +1,9 @@
 """Generalized linear models over text and numeric features.
 
 Examples with equal features are averaged into one weighted row first. With coarse numeric features,
-the few passes of the fit run over a table that stops growing long before the data does.
+the few passes of the fit run over a table that stops growing long before the data does. The numbers
+get coefficients. Each text value then gets an effect, by backfitting; effects stay in tables that are
+joined back, so a feature may have any number of values.
 """
 
 from __future__ import annotations
@@ -9,18 +11,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snowloom.operators.joins import lookup_all
 from snowloom.sources.scratch import materialize
 
-# The most common text values get a coefficient each. Rarer and unseen ones add nothing to a prediction.
-MAX_TEXT_VALUES = 2000
+Family = Literal["binomial", "gaussian"]
 
-_WITHOUT_EXAMPLES = {"binomial": 0.5, "gaussian": 0.0}
+BACKFITTING_PASSES = 2
+# A value's effect is drawn towards none, as if so many more of its examples had turned out just as expected.
+# A yes or no tells far less than a measured number.
+PRIOR_EXAMPLES = {"binomial": 10, "gaussian": 0.5}
+
+_LEAST_PROBABILITY = 1e-9
 
 
 def coarse(value: Column, step: float = 0.25) -> Column:
@@ -32,31 +38,58 @@ def with_prediction(
     examples: DataFrame,
     cases: DataFrame,
     target: str,
-    family: Literal["binomial", "gaussian"],
+    family: Family,
     texts: Sequence[str] = (),
     numbers: Sequence[str] = (),
 ) -> DataFrame:
     """Add to the cases a ``prediction`` of ``target``, learned from the examples that have one.
 
     The binomial family predicts the probability of a boolean, the gaussian one a mean. A null text is a
-    value of its own, and a null number counts as 0.
+    value of its own, an unseen one has no effect, and a null number counts as 0.
     """
+    # Inside a struct, a null value joins like any other.
+    features = {f"_{name}": F.struct(name) for name in texts}
     cells = materialize(
         examples.where(F.col(target).isNotNull())
-        .groupBy(*texts, *numbers)
+        .withColumns(features)
+        .groupBy(*features, *numbers)
         .agg(F.avg(F.col(target).cast("double")).alias("label"), F.count("*").alias("weight"))
     )
-    example_count = cells.agg(F.sum("weight")).first()[0]
-    if not example_count:
-        return cases.withColumn("prediction", F.lit(_WITHOUT_EXAMPLES[family]))
-
-    def prepared(rows: DataFrame) -> DataFrame:
-        terms = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in texts))
-        return rows.withColumns({"_terms": terms, **{f"_{name}": F.zeroifnull(name) for name in numbers}})
-
-    one_hot = [CountVectorizer(inputCol="_terms", outputCol="_one_hot", vocabSize=MAX_TEXT_VALUES)] if texts else []
-    inputs = [*(stage.getOutputCol() for stage in one_hot), *(f"_{name}" for name in numbers)]
-    # The ridge penalty steadies the coefficients of rare values, and fades as the examples grow.
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1 / example_count, tol=1e-3)
-    pipeline = Pipeline(stages=[*one_hot, VectorAssembler(inputCols=inputs, outputCol="features"), regression])
-    return pipeline.fit(prepared(cells)).transform(prepared(cases)).select(*cases.columns, "prediction")
+    base = _fit_numbers(cells, family, numbers)
+    effects: dict[str, DataFrame] = {}
+
+    def predict(rows: DataFrame) -> DataFrame:
+        joined = lookup_all(rows, [(table, [feature]) for feature, table in effects.items()])
+        score = sum((F.zeroifnull(f"{feature}_effect") for feature in effects), base)
+        return joined.withColumn("prediction", 1 / (1 + F.exp(-score)) if family == "binomial" else score)
+
+    for feature in list(features) * BACKFITTING_PASSES:
+        effects.pop(feature, None)
+        effects[feature] = materialize(predict(cells).groupBy(feature).agg(_effect(family).alias(f"{feature}_effect")))
+    return predict(cases.withColumns(features)).select(*cases.columns, "prediction")
+
+
+def _fit_numbers(cells: DataFrame, family: Family, numbers: Sequence[str]) -> Column:
+    """The score that the intercept and the numeric features give; 0 if there are no examples."""
+    count, intercept = cells.agg(F.sum("weight"), _score(_weighted_mean("label"), family)).first()
+    if not count or not numbers:
+        return F.lit(intercept if count else 0.0)
+    values = [F.zeroifnull(name).cast("double") for name in numbers]
+    # The ridge penalty keeps the fit finite, and fades as the examples grow.
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1 / count, tol=1e-3)
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*values))))
+    return sum((value * float(weight) for value, weight in zip(values, model.coefficients)), F.lit(model.intercept))
+
+
+def _effect(family: Family) -> Column:
+    """What takes the score of a group of cells from their mean prediction to their smoothed mean outcome."""
+    predicted, trust = _weighted_mean("prediction"), F.sum("weight") / (F.sum("weight") + PRIOR_EXAMPLES[family])
+    return _score(predicted + trust * (_weighted_mean("label") - predicted), family) - _score(predicted, family)
+
+
+def _weighted_mean(column: str) -> Column:
+    return F.sum(F.col(column) * F.col("weight")) / F.sum("weight")
+
+
+def _score(mean: Column, family: Family) -> Column:
+    return F.log((mean + _LEAST_PROBABILITY) / (1 - mean + _LEAST_PROBABILITY)) if family == "binomial" else mean

@@ -11,8 +11,6 @@ from snowloom.functions.times import utc_date
 from snowloom.models.linear import coarse, with_prediction
 from snowloom.sources.scratch import materialize
 
-TRAINING_YEARS = 2
-
 # The measures of a patient's use of care, and the column whose distinct values each one counts.
 CARE_MEASURES = {
     "visits": "visit_id",
@@ -22,11 +20,12 @@ CARE_MEASURES = {
 }
 
 
-def lapse_risks(flat: DataFrame, year: int) -> DataFrame:
+def lapse_risks(flat: DataFrame, year: int, training_years: int = 2) -> DataFrame:
     """The patients seen before ``year``: whether they stayed away during it, and the predicted probability.
 
     Each patient is described as of several New Year's Days, by the visits before that day alone. The
-    model learns from how the years before ``year`` turned out, and is applied to the start of ``year``.
+    model learns from how the last ``training_years`` before ``year`` turned out, and is applied to the
+    start of ``year``. More years give more examples, but from times when histories were shorter.
     """
     new_year = F.make_date("year", F.lit(1), F.lit(1))
     days_ago = F.when(F.col("day") < new_year, F.datediff(new_year, "day"))
@@ -40,7 +39,7 @@ def lapse_risks(flat: DataFrame, year: int) -> DataFrame:
         flat.where("patient_id IS NOT NULL")
         .select("patient_id", utc_date("visit_date").alias("day"))
         .distinct()
-        .withColumn("year", F.explode(F.sequence(F.lit(year - TRAINING_YEARS), F.lit(year))))
+        .withColumn("year", F.explode(F.sequence(F.lit(year - training_years), F.lit(year))))
         .groupBy("patient_id", "year")
         .agg(
             (F.count_if(F.year("day") == F.col("year")) == 0).alias("lapsed"),

@@ -13,7 +13,7 @@ from snowloom.functions.duckdb_sql import VISIT_TIME, amount_of, label_of
 from snowloom.models import billing, jobs, patients
 from snowloom.sources.tables import read_visits
 from tests.dirty_tables import dirty_visits
-from tests.support import assert_matches_sql, data_dir, rows_of, write_tables
+from tests.support import assert_matches_sql, data_dir, input_frame, rows_of, write_tables
 
 PREDICTIONS = [jobs.predict_patient_lapse, jobs.predict_bill_denial, jobs.estimate_visit_charge]
 
@@ -118,6 +118,18 @@ def test_estimated_charges_are_far_better_than_one_guess_for_all(spark):
     assert (actual - estimated).abs().mean() <= 0.6 * (actual - actual.median()).abs().mean()
 
 
+def test_common_treatments_keep_their_prices_among_thousands_of_rare_ones(any_size):
+    prices = [("cheap", 10), ("dear", 5000)] * 3000 + [(f"rare {code}", 100 + code) for code in range(2100)]
+    rows = [
+        {"visit_id": f"{year} {code} {number}", "visit_datetime": f"{year}-06-01"}
+        | {"treatment_code": code, "billing_total_charge": str(price)}
+        for year, priced in ((2023, prices), (2024, prices[:2]))
+        for number, (code, price) in enumerate(priced)
+    ]
+    estimates = billing.charge_estimates(input_frame(any_size, "legacy_visits", rows), jobs.PREDICTED_FROM)
+    assert predictions_by_id(estimates) == pytest.approx({"2024 cheap 0": 10, "2024 dear 1": 5000}, rel=0.1)
+
+
 def test_the_predicted_year_does_not_leak_into_lapse_risks(spark):
     flat = read_visits(spark, data_dir("sf0.001"))
     without_that_year = patients.lapse_risks(flat.where("visit_date < '2024-01-01'"), 2024)
