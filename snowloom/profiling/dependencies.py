@@ -1,91 +1,102 @@
 """Measure how far the value of one column (the determinant) fixes that of another (the dependent).
 
-All pairs of columns come from one scan and one aggregation per determinant value, which yields its
-*verdicts*: per dependent, whether its values differ, or null if there are none. Few patterns of
-verdicts occur, so they are counted as a whole before they are taken apart into pairs of columns.
+Values are compared as exact text, and all rows count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.functions.columns import name_array, quoted, text_array
+from snowloom.functions.columns import name_array, text_array
 from snowloom.operators.frames import stack
+from snowloom.operators.joins import lookup, with_group_aggregates
+from snowloom.sources.scratch import materialize
 
 
 def violations(flat: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> DataFrame:
     """Per pair of different columns: the ``key_values``, and the ``violating_values`` that have several dependents.
 
-    Only rows with both columns filled count. The dependency ``holds`` if no value violates it. Dependent
-    values travel as 64-bit fingerprints: two different ones under one key pass for equal once in 2**64 cases.
+    Only rows with both columns filled count. The dependency ``holds`` if no value violates it. One
+    aggregation gives each determinant value its *verdicts*: per dependent, whether its least and greatest
+    values differ. Few patterns of verdicts occur, so they are counted before they are taken apart.
     """
-    prints = [f"print_{index}" for index in range(len(dependents))]
-    fingerprints = (F.expr(_if_filled(name, "xxhash64({})")) for name in dependents)
-    rows = flat.select(text_array(determinants), *fingerprints).toDF("keys", *prints)
-    verdicts = _differ(_array(f"min({name})" for name in prints), _array(f"max({name})" for name in prints))
-    judged = _per_determinant(rows).groupBy("key", "determinant").agg(F.expr(verdicts))
-    return _count_verdicts(judged, determinants, dependents).withColumn("holds", F.col("violating_values") == 0)
-
-
-def pair_violations(flat: DataFrame, determinants: Sequence[str], dependents: Sequence[str], grain: str) -> DataFrame:
-    """Like ``violations``, but each determinant value is judged by two of its rows, drawn by lot among all.
-
-    One typing error makes a large group a violation, while it hardly changes the chance that two rows
-    differ, which this estimates. The two never have the same ``grain``: copies and versions of one
-    fact row agree in nearly everything, and would make any column a key.
-    """
-    prints = _array(_if_filled(name, "smallint(shiftright(hash({}), 16))") for name in dependents)
-    rows = flat.where(F.col(grain).isNotNull()).selectExpr(
-        f"{_array(_if_filled(name, 'xxhash64({})') for name in determinants)} AS keys",
-        f"struct(xxhash64({quoted(grain)}) AS lot, {prints} AS prints) AS entry",
-    )
-    judged = (
+    values = [f"value_{index}" for index in range(len(dependents))]
+    rows = flat.select(text_array(determinants), *dependents).toDF("keys", *values)
+    least, greatest = (F.array(*(bound(name).cast("string") for name in values)) for bound in (F.min, F.max))
+    # The lambda also keeps Spark from fusing a wide aggregate into one method, which runs three times slower.
+    verdicts = F.zip_with(least, greatest, lambda one, other: one != other).alias("verdicts")
+    counted = (
         _per_determinant(rows)
         .groupBy("key", "determinant")
-        .agg(F.min("entry").alias("one"), F.max("entry").alias("other"))
-        .where("one.lot <> other.lot")
-        .selectExpr("determinant", _differ("one.prints", "other.prints"))
+        .agg(verdicts)
+        .groupBy("determinant", "verdicts")
+        .agg(F.count("*").alias("keys"))
+        .selectExpr("determinant", "keys", "posexplode(verdicts) AS (dependent, differs)")
+    )
+    every_pair = flat.sparkSession.range(len(determinants), numPartitions=1).selectExpr(
+        "int(id) AS determinant", f"explode(sequence(0, {len(dependents) - 1})) AS dependent"
+    )
+    return (
+        stack([counted, every_pair])
+        .groupBy("determinant", "dependent")
+        .agg(
+            F.expr("sum(if(differs IS NULL, 0, keys)) AS key_values"),
+            F.expr("sum(if(differs, keys, 0)) AS violating_values"),
+        )
+        .transform(_with_names, determinants, dependents)
+        .withColumn("holds", F.col("violating_values") == 0)
     )
-    return _count_verdicts(judged, determinants, dependents)
-
 
-def _array(elements: Iterable[str]) -> str:
-    return f"array({', '.join(elements)})"
 
+def agreements(flat: DataFrame, determinants: Sequence[str], dependents: Sequence[str], grain: str) -> DataFrame:
+    """Per pair of different columns: the chance that two rows of one determinant value agree in the dependent.
 
-def _if_filled(column: str, function: str) -> str:
-    return f"nvl2({quoted(column)}, {function.format(quoted(column))}, NULL)"
+    One typing error makes a large group a violation, while it hardly changes this ``agreement``. It is the
+    mean over the ``key_values`` that have such rows, and comes from the counts of their values, without
+    forming pairs. Two rows of the same ``grain`` are no pair: versions of one fact row agree in nearly
+    everything, and would make any column a key.
+    """
+    rows = flat.select(grain, text_array(determinants), text_array(dependents)).toDF("grain", "keys", "values")
+    rows = materialize(rows.where("grain IS NOT NULL").distinct())
+    rows = _per_determinant(with_group_aggregates(rows, ["grain"], (F.count("*") > 1).alias("has_versions")))
+    # A determinant value with a single grain has no pair, and needn't be taken apart by dependent.
+    grains = rows.groupBy("determinant", "key").agg((F.min("grain") != F.max("grain")).alias("has_pairs"))
+    rows = lookup(rows, materialize(grains.where("has_pairs")), ["determinant", "key"], how="inner")
+    return (
+        stack([_count_pairs(rows, sign=1), _count_pairs(rows.where("has_versions"), "grain", sign=-1)])
+        .groupBy("determinant", "key", "dependent")
+        .agg(F.sum("pairs").alias("pairs"), F.sum("agreeing").alias("agreeing"))
+        .where("pairs > 0")
+        .groupBy("determinant", "dependent")
+        .agg(F.count("*").alias("key_values"), F.expr("avg(agreeing / pairs) AS agreement"))
+        .transform(_with_names, determinants, dependents)
+    )
 
 
-def _differ(ones: str, others: str) -> str:
-    # The lambda also keeps Spark from fusing a wide aggregate into one method, which runs three times slower.
-    return f"zip_with({ones}, {others}, (one, other) -> one <> other) AS verdicts"
+def _count_pairs(rows: DataFrame, *within: str, sign: int) -> DataFrame:
+    """The ordered ``pairs`` of rows with a filled dependent, and the ``agreeing`` ones, times a sign."""
+    group = ["determinant", "key", *within, "dependent"]
+    return (
+        rows.selectExpr("*", "posexplode(values) AS (dependent, value)")
+        .where("value IS NOT NULL")
+        .groupBy(*group, "value")
+        .agg(F.count("*").cast("double").alias("n"))
+        .groupBy(*group)
+        .agg(F.expr(f"{sign} * sum(n) * (sum(n) - 1) AS pairs"), F.expr(f"{sign} * sum(n * (n - 1)) AS agreeing"))
+        .where("pairs <> 0")
+    )
 
 
 def _per_determinant(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("posexplode(keys) AS (determinant, key)", "* EXCEPT (keys)").where("key IS NOT NULL")
 
 
-def _count_verdicts(judged: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> DataFrame:
-    counted = (
-        judged.groupBy("determinant", "verdicts")
-        .agg(F.count("*").alias("keys"))
-        .selectExpr("determinant", "keys", "posexplode(verdicts) AS (dependent, differs)")
-    )
-    every_pair = judged.sparkSession.range(len(determinants), numPartitions=1).selectExpr(
-        "int(id) AS determinant", f"explode(sequence(0, {len(dependents) - 1})) AS dependent"
-    )
+def _with_names(pairs: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> DataFrame:
     return (
-        stack([counted, every_pair])
-        .groupBy("determinant", "dependent")
-        .agg(
-            F.expr("sum(if(differs IS NULL, 0, keys)) AS key_values"),
-            F.expr("sum(if(differs, keys, 0)) AS violating_values"),
-        )
-        .withColumn("determinant", name_array(determinants)[F.col("determinant")])
+        pairs.withColumn("determinant", name_array(determinants)[F.col("determinant")])
         .withColumn("dependent", name_array(dependents)[F.col("dependent")])
         .where("determinant <> dependent")
     )

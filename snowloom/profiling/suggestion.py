@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.profiling.dependencies import pair_violations
+from snowloom.profiling.dependencies import agreements
 
 # Columns with these endings may be keys. A name only serves as one where no id or code determines it.
 KEY_ENDINGS = ("_id", "_code", "_key")
@@ -62,8 +62,8 @@ def suggest_layout(flat: DataFrame, grain: str, min_strength: float = 0.7, min_s
 def _measure(flat: DataFrame, grain: str, determinants: Sequence[str], columns: Sequence[str]) -> Dependencies:
     rows = flat.withColumn(_CHANCE, F.pmod(F.hash(grain), _CHANCE_GROUPS))
     # One row per pair of columns.
-    measured = pair_violations(rows, [*determinants, _CHANCE], columns, grain).where("key_values > 0").collect()
-    agreement = {(key, column): 1 - differing / support for key, column, support, differing in measured}
+    measured = agreements(rows, [*determinants, _CHANCE], columns, grain).collect()
+    agreement = {(key, column): share for key, column, _, share in measured}
     found = {}
     for key, column, support, _ in measured:
         chance = agreement.get((_CHANCE, column), 0)

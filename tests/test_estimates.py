@@ -10,6 +10,7 @@ import pytest
 from snowloom.functions.duckdb_sql import VISIT_TIME, amount_of
 from snowloom.plans.visits import ID_AND_CODE_COLUMNS, VISITS
 from snowloom.profiling import jobs as profiling
+from snowloom.profiling.dependencies import agreements
 from snowloom.profiling.suggestion import suggest_layout
 from snowloom.reports import jobs as reports
 from snowloom.warehouse.duckdb_sql import TABLE_ROW_COUNTS
@@ -75,6 +76,13 @@ def test_estimated_quantiles_are_charges_near_the_right_rank(spark, folder):
     assert not charges_of
 
 
+def test_agreement_counts_every_pair_of_rows_but_those_of_one_grain(any_size):
+    rows = [(1, "a", "x"), (1, "a", "x"), (1, "a", "y"), (2, "a", "x"), (3, "a", "x"), (4, "a", None)]
+    rows += [(5, "b", "x"), (6, "b", "x"), (7, "alone", "x"), (7, "alone", "y"), (8, None, "x"), (None, "b", "y")]
+    measured = agreements(frame(any_size, rows, "sale int, shop string, street string"), ["shop"], ["street"], "sale")
+    assert rows_of(measured) == [("shop", "street", 2, pytest.approx((3 / 5 + 1) / 2))]
+
+
 def test_a_planted_snowflake_is_found_despite_typing_errors(spark):
     random = Random(1)
 
