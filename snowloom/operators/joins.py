@@ -9,8 +9,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.functions.columns import quoted_list
-from snowloom.sources.scratch import is_small, reusable
+from snowloom.functions.columns import quoted, quoted_list
+from snowloom.sources.scratch import is_small, materialize, reusable
 
 Lookup = tuple[DataFrame, Sequence[str]]
 JoinType = Literal["left", "inner"]
@@ -24,6 +24,9 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 1000
 
+# Where a key has more rows than this on one side of ``pair_up``, they are dealt into shares of this size.
+ROWS_PER_SHARE = 256
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], like: DataFrame | None = None, how: JoinType = "left"
@@ -82,6 +85,32 @@ def with_group_aggregates(rows: DataFrame, key: Sequence[str], *aggregates: Colu
     return lookup(rows, rows.groupBy(*key).agg(*aggregates), key)
 
 
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, and many tasks still share its pairs.
+
+    Adaptive execution can't split such a key, since it sees only the few rows that go in. So the rows of
+    a crowded key are dealt into shares, and each share of one side meets each of the other in a cell.
+    """
+    left, right, on = reusable(left), reusable(right), list(on)
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    shares = sides.groupBy(*on).agg(
+        F.expr(f"ceil(count_if(_is_left) / {ROWS_PER_SHARE}) AS _left_shares"),
+        F.expr(f"ceil(count_if(NOT _is_left) / {ROWS_PER_SHARE}) AS _right_shares"),
+    )
+    crowded = materialize(shares.where("_left_shares * _right_shares > 1"))
+    if crowded.isEmpty():
+        return left.join(right, on)
+    cell, partitions = [*on, "_left", "_right"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_share = f"pmod(xxhash64({quoted_list(rows.columns)}), nvl({own}_shares, 1)) AS {own}"
+        other_shares = f"explode(sequence(0L, nvl({other}_shares, 1) - 1)) AS {other}"
+        dealt = lookup(rows, crowded, on).selectExpr(*map(quoted, rows.columns), own_share, other_shares)
+        return dealt.repartition(partitions, *cell)
+
+    return in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), cell).drop("_left", "_right")
+
+
 def _join_large_tables(rows: DataFrame, lookups: Sequence[Lookup], like: DataFrame, how: JoinType) -> DataFrame:
     salts = {} if is_small(rows) else _salts_of_hot_keys(like, [tuple(on) for _, on in lookups])
     # The partition number spreads exact copies too, and unlike a random number it is the same on a retry.

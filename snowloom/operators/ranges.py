@@ -102,7 +102,11 @@ def with_running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **co
 
 def _carry_between_ranges(ranged: DataFrame, key: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """For each piece of a key that spans several ranges: the aggregates over its other pieces."""
-    pieces = ranged.groupBy("_range", *key).agg(
+    whole_key = F.struct(*key)
+    # One row per range.
+    outer = ranged.groupBy("_range").agg(F.array(F.min(whole_key), F.max(whole_key)).alias("_outer_keys"))
+    at_edges = ranged.join(F.broadcast(outer), "_range").where(F.array_contains("_outer_keys", whole_key))
+    pieces = at_edges.groupBy("_range", *key).agg(
         *(running.aggregate(running.column).alias(name) for name, running in columns.items())
     )
     carried = (running.over(name, key, ["_range"]).alias(name) for name, running in columns.items())

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from snowloom.functions.columns import quoted
 from snowloom.operators.frames import stack
-from snowloom.operators.joins import split_by_keys
+from snowloom.operators.joins import pair_up, split_by_keys
 from snowloom.sources.scratch import materialize
 
 # A bucket is split again if it would cause more comparisons than this per text in it.
 COMPARISONS_PER_TEXT = 50
 # Each split multiplies a bucket's entries. Buckets that outlast this many hold texts that agree in
-# nine tenths of their length, which mostly are true pairs, and are compared as they are.
+# nine tenths of their length, which mostly are true pairs. Many tasks share their comparisons.
 MAX_SPLITS = 6
 
 
@@ -96,7 +96,7 @@ def _compare_in_buckets(entries: DataFrame, edits: int) -> DataFrame:
     offering = entries.where("NOT seeks").selectExpr("bucket", "`group`", "text AS one")
     seeking = entries.where("seeks").selectExpr("bucket", "`group`", "text AS other", "surplus")
     return (
-        offering.join(seeking, ["bucket", "group"])
+        pair_up(offering, seeking, ["bucket", "group"])
         .where("surplus > 0 OR one < other")
         .select("group", "one", "other", F.levenshtein("one", "other", edits).alias("distance"))
         .where("distance >= 0")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snowloom.functions.columns import all_filled, any_filled
 from snowloom.functions.text import digits_only, plain_label
 from snowloom.operators.components import least_connected
-from snowloom.operators.joins import with_group_aggregates
+from snowloom.operators.joins import pair_up, with_group_aggregates
 from snowloom.operators.similarity import similar_pairs
 from snowloom.plans.visits import ADDRESS_COLUMNS, PATIENT
 from snowloom.sources.scratch import materialize
@@ -90,7 +90,8 @@ def master_records(flat: DataFrame) -> DataFrame:
 def similar_names(flat: DataFrame, max_distance: int) -> DataFrame:
     """Every pair of ids with the same birth date and names at most ``max_distance`` edits apart.
 
-    Distinct names are matched first. Ids are only attached to names that do match.
+    Distinct names are matched first. Ids are only attached to names that do match, and where a name
+    has many bearers, many tasks share their pairs.
     """
     name = F.upper(F.concat_ws(" ", F.trim("patient_first_name"), F.trim("patient_last_name")))
     bearers = materialize(
@@ -102,9 +103,9 @@ def similar_names(flat: DataFrame, max_distance: int) -> DataFrame:
     names = bearers.groupBy("born", "name").count()
     shared = names.where("count > 1").selectExpr("born", "name AS one", "name AS other", "0 AS distance")
     matches = similar_pairs(names.drop("count"), "born", "name", max_distance).unionByName(shared)
+    half_named = pair_up(materialize(matches), bearers.toDF("born", "one", "one_id"), ["born", "one"])
     return (
-        matches.join(bearers.toDF("born", "one", "one_id"), ["born", "one"])
-        .join(bearers.toDF("born", "other", "other_id"), ["born", "other"])
+        pair_up(half_named, bearers.toDF("born", "other", "other_id"), ["born", "other"])
         .where("one_id <> other_id")
         .groupBy(
             F.least("one_id", "other_id").alias("patient_id_a"), F.greatest("one_id", "other_id").alias("patient_id_b")

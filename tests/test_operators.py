@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from snowloom.operators import timelines
 from snowloom.operators.components import least_connected
 from snowloom.operators.frames import subtotals
-from snowloom.operators.joins import lookup, split_by_keys, with_group_aggregates
+from snowloom.operators.joins import lookup, pair_up, split_by_keys, with_group_aggregates
 from snowloom.operators.keys import KeyCollisionError, content_key, require_distinct_keys
 from snowloom.operators.quantiles import exact_quantiles
 from snowloom.operators.ranges import max_before, min_after, number_rows, sum_after, sum_before, with_running
@@ -106,6 +106,19 @@ def test_copies_of_a_hot_key_are_joined_by_several_tasks(large, hot_key):
     assert max(count for *_, count in tasks) < 500_000
 
 
+def test_the_pairs_of_a_crowded_key_are_all_formed_and_by_many_tasks(any_size):
+    sizes = {"crowded": (1500, 1500), "lopsided": (600, 2), "plain": (2, 3), "alone": (900, 0), None: (300, 300)}
+    left, right = (
+        frame(any_size, [(key, n) for key in sizes for n in range(sizes[key][side])], f"key string, {name} int")
+        for side, name in enumerate(["one", "other"])
+    )
+    pairs = pair_up(left, right, ["key"])
+    assert rows_of(pairs.distinct().groupBy("key").count()) == [("crowded", 1500**2), ("lopsided", 1200), ("plain", 6)]
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 1500**2 + 1206
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
 def test_components_follow_long_chains_and_large_stars(any_size):
     random = Random(3)
     nodes = random.sample(range(1000), 220)
