@@ -25,7 +25,7 @@ def _verify(spark: SparkSession, data_dir: str, output_dir: str | None, check: K
     tables = read_stored_dimensions(spark, data_dir, check.dimensions)
     audit = KeyAudit(read_stored_fact(spark, data_dir), read_visits(spark, data_dir), tables, VISIT.key)
     findings = output_store(spark, output_dir).write("KeyFindings", audit.findings([check]))
-    return audit.summary(findings, [check]).drop("check")
+    return audit.summary([check], findings).drop("check")
 
 
 def _rows_per_visit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ complete member but the fact's id is null or unknown, which a plain comparison w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, reduce
 from operator import or_
 
@@ -15,19 +15,22 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from snowloom.audits.completeness import rows_per_key
-from snowloom.audits.crowded_keys import count_failing_pairs, list_differing_versions
+from snowloom.audits.pair_counts import count_failing_pairs
 from snowloom.functions.columns import all_filled, any_filled, quoted, text_array
 from snowloom.operators.facts import DimensionTables
 from snowloom.operators.frames import one_row_per_label, stack
-from snowloom.operators.joins import lookup_all, split_by_keys
+from snowloom.operators.joins import lookup_all, pair_up, split_by_keys
 from snowloom.operators.survivors import ascending, top_per_key
 from snowloom.parallel import map_together
 from snowloom.plans.layout import GeneratedDimension, KeyCheck
 from snowloom.sources.scratch import materialize
 
-# A fact key with more rows than this on either side is crowded: its rows are not paired one by one.
+# A fact key with more rows than this on either side is crowded: its equal rows are merged before they are
+# paired, and many tasks share the pairs. That changes the plan, and no result.
 MAX_PAIRED_ROWS = 16
 
+Use = KeyCheck | GeneratedDimension
+
 
 class KeyAudit:
     """Compares one fact and its dimensions with the source.
@@ -46,20 +49,27 @@ class KeyAudit:
         self._key_rows = rows_per_key(source, fact, key) if key_rows is None else key_rows
 
     def findings(self, checks: Sequence[KeyCheck]) -> DataFrame:
-        """The rows that fail a check, and the number of ``mismatched`` and ``unresolved`` pairs each stands for.
+        """Each distinct combination of fact key, ``member_ids``, ``stored_values`` and ``source_values`` that fails.
 
-        A row is one pair. For a crowded key it is one version of the source, without stored values.
+        It comes with its ``check``, and the number of ``mismatched`` and ``unresolved`` pairs that it stands for.
         """
-        findings = [self._unpack(self._pairs(), map(_finding_of_pair, checks)).where("check IS NOT NULL")]
-        if self._totals.crowded_keys:
-            findings += map_together(self._fact.sparkSession, self._findings_of_crowded, checks).values()
-        return stack(findings)
+        parts = self._pairs_by_use({check: check.dimensions for check in checks})
+        return (
+            stack(self._unpack(pairs, map(_finding_of_pair, served)) for pairs, served in parts)
+            .where("check IS NOT NULL")
+            .groupBy(self._key, "check", "member_ids", "stored_values", "source_values")
+            .agg(F.sum("mismatched").alias("mismatched"), F.sum("unresolved").alias("unresolved"))
+        )
 
-    def summary(self, findings: DataFrame, checks: Sequence[KeyCheck]) -> DataFrame:
+    def summary(self, checks: Sequence[KeyCheck], findings: DataFrame | None = None) -> DataFrame:
         """Per check, the pairs ``checked``, ``mismatched`` and ``unresolved``.
 
-        A fact row without a partner in the source counts as one pair that passes.
+        They are added up from the ``findings``, if those are at hand. Otherwise they are derived from
+        grouped totals, in linear time even where the findings would be too many to list. A fact row
+        without a partner in the source counts as one pair that passes.
         """
+        if findings is None:
+            findings = stack(map_together(self._fact.sparkSession, self._failing_pairs, checks).values())
         failed = findings.groupBy("check").agg(
             F.sum("mismatched").alias("mismatched"), F.sum("unresolved").alias("unresolved")
         )
@@ -69,13 +79,9 @@ class KeyAudit:
 
     def mismatches(self) -> DataFrame:
         """Every distinct combination of fact key, dimension, member and source values that disagrees."""
-        listed = self._unpack(self._pairs(), map(_mismatch_of_pair, self._tables)).where("dimension IS NOT NULL")
-        if not self._totals.crowded_keys:
-            return listed.distinct()
-        fact, source = self._sides(crowded=True)
-        members = self._per_dimension(self._with_members(fact, self._tables), _member_of)
-        values = self._per_dimension(source, _source_values_of)
-        return stack([listed.distinct(), list_differing_versions(members, values, [self._key, "dimension"])])
+        parts = self._pairs_by_use({dimension: [dimension] for dimension in self._tables})
+        listed = stack(self._unpack(pairs, map(_mismatch_of_pair, served)) for pairs, served in parts)
+        return listed.where("dimension IS NOT NULL").distinct()
 
     @property
     def _is_crowded(self) -> Column:
@@ -98,10 +104,26 @@ class KeyAudit:
         """The fact rows and the source rows of either the crowded or the other keys."""
         return [of_crowded if crowded else of_others for of_crowded, of_others in self._split_sides]
 
-    def _pairs(self) -> DataFrame:
-        """The pairs of the keys that aren't crowded, with the values of their members."""
+    def _pairs_by_use(self, uses: Mapping[Use, Sequence[GeneratedDimension]]) -> list[tuple[DataFrame, list[Use]]]:
+        """All pairs, in parts that each serve some of the uses. A row stands for ``_pairs`` equal pairs.
+
+        The pairs of ordinary keys serve all uses at once. Those of crowded keys are formed for each use
+        from only the columns of its dimensions, in which the most rows are equal.
+        """
         fact, source = self._sides(crowded=False) if self._totals.crowded_keys else (self._fact, self._source)
-        return self._with_members(fact.join(source, self._key), self._tables)
+        ordinary = self._with_members(fact.join(source, self._key), self._tables).withColumn("_pairs", F.lit(1))
+        if not self._totals.crowded_keys:
+            return [(ordinary, list(uses))]
+        crowded = map_together(self._fact.sparkSession, lambda use: self._pairs_of_crowded(uses[use]), uses)
+        return [(ordinary, list(uses)), *((pairs, [use]) for use, pairs in crowded.items())]
+
+    def _pairs_of_crowded(self, dimensions: Sequence[GeneratedDimension]) -> DataFrame:
+        fact, source = self._sides(crowded=True)
+        stored = fact.groupBy(self._key, *(dim.key for dim in dimensions)).agg(F.count("*").alias("_fact_rows"))
+        compared = dict.fromkeys([self._key, *_source_columns(dimensions)])
+        named = source.groupBy(*compared).agg(F.count("*").alias("_source_rows"))
+        pairs = pair_up(self._with_members(stored, dimensions), named, [self._key])
+        return pairs.withColumn("_pairs", F.col("_fact_rows") * F.col("_source_rows"))
 
     def _with_members(self, rows: DataFrame, dimensions: Iterable[GeneratedDimension]) -> DataFrame:
         lookups = [
@@ -110,20 +132,16 @@ class KeyAudit:
         ]
         return lookup_all(rows, lookups, like=self._fact)
 
-    def _findings_of_crowded(self, check: KeyCheck) -> DataFrame:
-        fact, source = self._sides(crowded=True)
+    def _failing_pairs(self, check: KeyCheck) -> DataFrame:
         stored_values = text_array(_stored_columns(check.dimensions)).alias("stored_values")
         source_values = text_array(_source_columns(check.dimensions)).alias("source_values")
         return count_failing_pairs(
-            self._with_members(fact, check.dimensions).select(self._key, stored_values),
-            source.select(self._key, source_values),
+            self._with_members(self._fact, check.dimensions).select(self._key, stored_values),
+            self._source.select(self._key, source_values),
             self._key,
             member_widths=[len(dimension.attributes) for dimension in check.dimensions],
         ).withColumn("check", F.lit(check.name))
 
-    def _per_dimension(self, rows: DataFrame, fields: Callable[[GeneratedDimension], list[Column]]) -> DataFrame:
-        return self._unpack(rows, (F.struct(_role_of(dim), *fields(dim)) for dim in self._tables))
-
     def _unpack(self, rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
         return rows.select(self._key, F.inline(F.array(*structs)))
 
@@ -160,18 +178,6 @@ def _stored_columns(dimensions: Iterable[GeneratedDimension]) -> list[str]:
     return [f"_{dimension.role}_{name}" for dimension in dimensions for name in dimension.attributes]
 
 
-def _role_of(dimension: GeneratedDimension) -> Column:
-    return F.lit(dimension.role).alias("dimension")
-
-
-def _member_of(dimension: GeneratedDimension) -> list[Column]:
-    return [F.col(dimension.key).alias("member_id"), text_array(_stored_columns([dimension])).alias("stored_values")]
-
-
-def _source_values_of(dimension: GeneratedDimension) -> list[Column]:
-    return [text_array(dimension.attributes).alias("source_values")]
-
-
 def _differs(dimensions: Sequence[GeneratedDimension]) -> Column:
     compared = zip(_stored_columns(dimensions), _source_columns(dimensions))
     return F.expr("(" + " OR ".join(f"{quoted(a)} <> {quoted(b)}" for a, b in compared) + ") IS TRUE")
@@ -182,7 +188,12 @@ def _lacks_member(dimensions: Sequence[GeneratedDimension]) -> Column:
 
 
 def _mismatch_of_pair(dimension: GeneratedDimension) -> Column:
-    mismatch = F.struct(_role_of(dimension), *_member_of(dimension), *_source_values_of(dimension))
+    mismatch = F.struct(
+        F.lit(dimension.role).alias("dimension"),
+        F.col(dimension.key).alias("member_id"),
+        text_array(_stored_columns([dimension])).alias("stored_values"),
+        text_array(dimension.attributes).alias("source_values"),
+    )
     return F.when(_differs([dimension]), mismatch)
 
 
@@ -193,7 +204,7 @@ def _finding_of_pair(check: KeyCheck) -> Column:
         F.array(*(dimension.key for dimension in check.dimensions)).alias("member_ids"),
         text_array(_stored_columns(check.dimensions)).alias("stored_values"),
         text_array(_source_columns(check.dimensions)).alias("source_values"),
-        mismatched.cast("bigint").alias("mismatched"),
-        unresolved.cast("bigint").alias("unresolved"),
+        (mismatched.cast("bigint") * F.col("_pairs")).alias("mismatched"),
+        (unresolved.cast("bigint") * F.col("_pairs")).alias("unresolved"),
     )
     return F.when(mismatched | unresolved, finding)

@@ -1,4 +1,4 @@
-"""Compare stored with source values where a key has too many rows on both sides to pair them all.
+"""Count the pairs of stored and source rows that disagree, without forming any of them.
 
 Both sides hold their values as arrays of equal length: ``stored_values`` and ``source_values``.
 """
@@ -49,25 +49,6 @@ def count_failing_pairs(stored: DataFrame, source: DataFrame, key: str, member_w
     )
 
 
-def list_differing_versions(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each distinct stored row of a key beside each distinct source row that contradicts it.
-
-    Complete source values agree with one member at most, so the join forms little more than its
-    result. A key's members are dealt out to shares, so that many tasks write that result.
-    """
-    shares = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stored = stored.where("exists(stored_values, value -> value IS NOT NULL)").distinct()
-    stored = materialize(stored.withColumn("share", F.pmod(F.xxhash64("stored_values"), 4 * shares)))
-    source = materialize(source.where("exists(source_values, value -> value IS NOT NULL)").distinct())
-    return (
-        lookup(source, stored.select(*key, "share").distinct(), key, how="inner")
-        .repartition(shares, *key, "share")
-        .join(stored, [*key, "share"])
-        .where("array_contains(zip_with(stored_values, source_values, (a, b) -> a <> b), true)")
-        .drop("share")
-    )
-
-
 def _versions(rows: DataFrame, key: str, side: str) -> DataFrame:
     filled = F.transform(f"{side}_values", lambda value: value.isNotNull())
     counted = rows.groupBy(key, f"{side}_values").agg(F.count("*").alias(f"{side}_rows"))

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Verification:
-    """The written reports of ``Snowflake.verify``. The first two are None without generated keys."""
+    """The written reports of ``Snowflake.verify``. Those that weren't needed or wanted are None."""
 
     key_checks: DataFrame | None
     key_findings: DataFrame | None
@@ -115,13 +115,16 @@ class Snowflake:
         """The ``lost_values`` of every table: what ``flat`` has and the written tables can't give back."""
         return stack(lost_values(flat, table, self.store.read(table.table)) for table in self.layout.tables)
 
-    def verify(self, flat: DataFrame, spot_checks: int = 0, survivors_only: bool = False) -> Verification:
+    def verify(
+        self, flat: DataFrame, spot_checks: int = 0, survivors_only: bool = False, counts_only: bool = False
+    ) -> Verification:
         """Compare the written tables with ``flat`` and write the findings to the subfolder ``reports``.
 
         Findings never raise. A mismatch is expected wherever the rows of one fact key contradict each
         other, because only one of them can survive; with ``survivors_only`` the others are left out, and
         any finding is a fault. For each generated dimension, ``spot_checks`` rows with the stored and the
-        original values side by side go to ``<table>SpotCheck``.
+        original values side by side go to ``<table>SpotCheck``. With ``counts_only``, wrong keys are counted
+        but not listed.
         """
         fact, key, reports = self.fact(), self.layout.fact.key, self.store.substore("reports")
         tables = self.dimensions(self.layout.generated)
@@ -136,20 +139,22 @@ class Snowflake:
             key_rows = materialize(rows_per_key(source, fact, key))
             (key_checks, key_findings), others, _ = run_together(
                 self.spark,
-                lambda: self._check_keys(KeyAudit(fact, source, tables, key, key_rows), reports),
+                lambda: self._check_keys(KeyAudit(fact, source, tables, key, key_rows), reports, counts_only),
                 lambda: reports.write_all(Completeness=completeness(key_rows), MissingKeys=missing_keys(key_rows)),
                 lambda: map_together(self.spark, spot_check, tables if spot_checks else []),
             )
         return Verification(key_checks, key_findings, others["Completeness"], others["MissingKeys"])
 
-    def _check_keys(self, audit: KeyAudit, reports: TableStore) -> tuple[DataFrame | None, DataFrame | None]:
+    def _check_keys(self, audit: KeyAudit, reports: TableStore, counts_only: bool) -> tuple[DataFrame | None, ...]:
         checks = self.layout.key_checks
         if not checks:
             return None, None
+        if counts_only:
+            return reports.write("KeyChecks", audit.summary(checks)), None
         # As JSON, because CSV has no arrays.
         lists = {name: F.to_json(name) for name in ("member_ids", "stored_values", "source_values")}
         findings = reports.write("KeyFindings", audit.findings(checks).withColumns(lists))
-        return reports.write("KeyChecks", audit.summary(findings, checks)), findings
+        return reports.write("KeyChecks", audit.summary(checks, findings)), findings
 
     def _write(self, table: Dimension | Fact, rows: DataFrame) -> DataFrame:
         return self.store.write(table.table, rows, made_from=self._ingredients(table))

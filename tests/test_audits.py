@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections import Counter
 
-from snowloom import TableStore
+import pytest
+
+from snowloom import VISITS, TableStore
 from snowloom.audits import jobs
 from snowloom.audits.key_values import KeyAudit
 from snowloom.functions.duckdb_sql import listed
 from snowloom.plans.visits import LOCATION, LOCATION_CHECK
-from snowloom.sources.tables import STORED_DIMENSION_TABLES
-from tests.support import rows_of, run_sql, write_tables
+from snowloom.sources.tables import STORED_DIMENSION_TABLES, read_stored_dimensions, read_stored_fact, read_visits
+from tests.support import frame, rows_of, run_sql, write_tables
 
 
 def visit(visit_id, clinic="North", room="1"):
@@ -39,8 +41,21 @@ def test_ten_billion_pairs_of_one_visit_are_counted_without_being_formed(spark):
         "'hot' AS visit_id", "id AS location_id", "'North' AS clinic_name", "string(id) AS room_number"
     )
     audit = KeyAudit(everything, everything, {LOCATION: everything.where("location_id > 0")}, "visit_id")
-    summary = audit.summary(audit.findings([LOCATION_CHECK]), [LOCATION_CHECK])
-    assert rows_of(summary) == [("location", rows**2, (rows - 1) ** 2, rows)]
+    assert rows_of(audit.summary([LOCATION_CHECK])) == [("location", rows**2, (rows - 1) ** 2, rows)]
+
+
+@pytest.mark.parametrize("copies", [16, 17, 100_000])
+def test_a_finding_shows_both_sides_however_many_rows_its_visit_has(spark, copies):
+    rows = spark.range(copies).selectExpr("'v' visit_id", "5L location_id", "'North' clinic_name", "'2' room_number")
+    rooms = frame(spark, [(5, "North", "1")], "location_id long, clinic_name string, room_number string")
+    findings = KeyAudit(rows, rows, {LOCATION: rooms}, "visit_id").findings([LOCATION_CHECK])
+    assert rows_of(findings) == [("v", "location", (5,), ("North", "1"), ("North", "2"), copies**2, 0)]
+
+
+def test_counting_alone_agrees_with_the_listed_findings(spark, dirty_dir):
+    tables = read_stored_dimensions(spark, dirty_dir)
+    audit = KeyAudit(read_stored_fact(spark, dirty_dir), read_visits(spark, dirty_dir), tables, "visit_id")
+    assert rows_of(audit.summary(VISITS.checks)) == rows_of(audit.summary(VISITS.checks, audit.findings(VISITS.checks)))
 
 
 def test_equal_totals_do_not_pass_for_completeness(spark, tmp_path):
