@@ -20,11 +20,17 @@ def filled(columns: Iterable[str], prefix: str = "") -> str:
 
 
 def time_of(text: str) -> str:
-    """A real ISO date or date-time, else null."""
-    shape = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?"
+    """A real ISO date or date-time, in UTC, else null."""
+    shape = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-](0\d|1[0-7])(:?[0-5]\d)?)?)?"
     bare = f"trim({text}, ' ')"
     well_formed = f"regexp_full_match({bare}, '{shape}') AND {bare} >= '0001'"
-    return f"(CASE WHEN {well_formed} THEN try_cast({bare} AS TIMESTAMP) END)"
+    with_seconds = rf"regexp_replace({bare}, '^(.{{16}})($|[Z+-])', '\1:00\2')"
+    return f"(CASE WHEN {well_formed} THEN {_in_utc(with_seconds)} END)"
+
+
+def _in_utc(time: str) -> str:
+    zoned = f"try_cast({time} AS TIMESTAMPTZ)"
+    return f"if(regexp_matches({time}[11:], '[Z+-]'), make_timestamp(epoch_us({zoned})), try_cast({time} AS TIMESTAMP))"
 
 
 def date_of(text: str) -> str:

@@ -15,7 +15,10 @@ SECONDS_PER_HOUR = 3600
 MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_OF_DAY = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_MINUTE = r"[ T][0-9]{2}:[0-9]{2}"
+_SECOND = r":[0-9]{2}(?:\.[0-9]{1,9})?"
+_ZONE = r"Z|[+-][0-9]{2}(?::?[0-9]{2})?"
+_MINUTE_END = len("yyyy-MM-dd HH:mm")
 
 
 def iso_date(text: Column | str) -> Column:
@@ -25,10 +28,20 @@ def iso_date(text: Column | str) -> Column:
 
 
 def iso_timestamp(text: Column | str) -> Column:
-    """A real ISO date or date-time (space or ``T`` between, outer spaces ignored), else null."""
+    """A real ISO date or date-time (space or ``T`` between, outer spaces ignored), else null.
+
+    Seconds are optional, and digits beyond microseconds are cut off. A time may end in ``Z`` or an offset.
+    """
     text = F.trim(text)
-    zone = F.when(F.octet_length(text) == len("yyyy-MM-dd"), "T00:00:00Z").otherwise("Z")
-    return F.when(text.rlike(rf"\A{_DATE}(?:{_TIME_OF_DAY})?\z"), F.concat(text, zone).try_cast("timestamp"))
+    # Spark's cast reads a zone only after seconds, and without one it would use the session's.
+    complete = (
+        F.when(text.rlike(rf"\A{_DATE}{_MINUTE}{_SECOND}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(rf"\A{_DATE}{_MINUTE}{_SECOND}(?:{_ZONE})\z"), text)
+        .when(text.rlike(rf"\A{_DATE}{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"\A{_DATE}{_MINUTE}(?:{_ZONE})\z"), F.overlay(text, F.lit(":00"), _MINUTE_END + 1, 0))
+    )
+    return complete.try_cast("timestamp")
 
 
 def read_timestamp(text: Column | str, pattern: str | None = None, strict: bool = False) -> Column:

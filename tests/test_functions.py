@@ -28,6 +28,12 @@ def test_iso_times_are_read_as_utc_in_any_session(spark, zone):
         "2022-03-13 02:30:00": datetime(2022, 3, 13, 2, 30),
         "2022-03-14T01:02:03.000004": datetime(2022, 3, 14, 1, 2, 3, 4),
         "  2024-02-29 23:59:59.5 ": datetime(2024, 2, 29, 23, 59, 59, 500000),
+        "2022-03-14 10:30": datetime(2022, 3, 14, 10, 30),
+        "2022-03-14T10:30Z": datetime(2022, 3, 14, 10, 30),
+        "2022-03-14T00:30+01:00": datetime(2022, 3, 13, 23, 30),
+        "2022-03-14T10:30:00Z": datetime(2022, 3, 14, 10, 30),
+        "2022-03-14 10:30:00.123+01": datetime(2022, 3, 14, 9, 30, 0, 123000),
+        "2022-03-14 10:30:00.1234567-0530": datetime(2022, 3, 14, 16, 0, 0, 123456),
     }
     session = new_session(spark, {"spark.sql.session.timeZone": zone})
     assert results(session, times.iso_timestamp, expected) == expected
@@ -35,9 +41,9 @@ def test_iso_times_are_read_as_utc_in_any_session(spark, zone):
 
 def test_other_texts_are_no_times(spark):
     bad_days = ["2022-02-30", "2023-02-29", "2022-13-01", "0000-01-01", "03/14/2022", "2022-3-4", "2022", "+022-03-14"]
-    bad_clocks = ["24:00:00", "10:60:00", "10:00:60", "10:00", "1:2:3", "1:00:00Z", "10:00:00.", "10:00:00.1234567"]
+    bad_clocks = ["24:00:00", "10:60:00", "10:00:60", "10", "1:2:3", "1:00:00Z", "10:00:00.", "10:00.5"]
     texts = [None, "", "unknown", "now", "20:00", "2022-03-14\n", "\t2022-03-14", "2022-03-14T", *bad_days]
-    texts += [f"2022-03-14 {clock}" for clock in (*bad_clocks, "10:00:00.12345Z", "10:00:00.123+01")]
+    texts += [f"2022-03-14 {clock}" for clock in (*bad_clocks, "10:00:00+25:00", "10:00:00+1", "10:00:00 CET")]
     assert results(spark, times.iso_timestamp, texts) == dict.fromkeys(texts)
 
 
