@@ -26,6 +26,7 @@ def calendar(flat: DataFrame, time: str) -> DataFrame:
             "year(day) AS year",
             "quarter(day) AS quarter",
             "month(day) AS month",
+            "extract(YEAROFWEEK FROM day) AS iso_year",
             "weekofyear(day) AS iso_week",
             "weekday(day) + 1 AS iso_weekday",
             "weekday(day) >= 5 AS is_weekend",

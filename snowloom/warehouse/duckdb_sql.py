@@ -126,8 +126,8 @@ DIM_DATE = f"""
     WITH seen AS (SELECT {VISIT_TIME}::DATE AS day FROM legacy_visits),
     days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS d FROM seen)
     SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS calendar_date, year(d)::INT AS year, quarter(d)::INT AS quarter,
-        month(d)::INT AS month, week(d)::INT AS iso_week, isodow(d)::INT AS iso_weekday, isodow(d) > 5 AS is_weekend,
-        count(day) AS source_rows
+        month(d)::INT AS month, isoyear(d)::INT AS iso_year, week(d)::INT AS iso_week, isodow(d)::INT AS iso_weekday,
+        isodow(d) > 5 AS is_weekend, count(day) AS source_rows
     FROM days LEFT JOIN seen ON day = d GROUP BY d"""
 
 POLICY_PATIENT_BRIDGE = f"""
