@@ -23,6 +23,8 @@ from snowloom.streaming.monitors import FeedQualityMonitor, PatientStatusTracker
 from snowloom.streaming.normalizer import FeedNormalizer
 from snowloom.warehouse.migration import normalize_export
 
+LINE_ENDS = {"LF": "\n", "CRLF": "\r\n", "CR": "\r"}
+
 # Each stream is made from its store and the data folder.
 STREAMS: dict[str, Callable[[TableStore, str], FeedConsumer]] = {
     "normalize_feed": lambda store, _: FeedNormalizer(store),
@@ -61,14 +63,22 @@ def _parser() -> ArgumentParser:
     normalize.add_argument("--layout", metavar="FILE", help="a TOML layout, in place of the built-in one for visits")
     normalize.add_argument("--export-format", choices=FORMATS, default="csv", help="of the export (default: csv)")
     normalize.add_argument("--format", choices=FORMATS, default="csv", help="of the written tables (default: csv)")
-    normalize.add_argument("--single-files", action="store_true", help="also write each table as one named CSV file")
+    normalize.add_argument(
+        "--single-files",
+        nargs="*",
+        metavar="TABLE",
+        help="also write these tables (default: the generated dimensions) as one named CSV file each",
+    )
     normalize.add_argument("--resume", action="store_true", help="keep the tables that a stopped run had finished")
     normalize.add_argument("--content-keys", action="store_true", help="hash members instead of numbering them")
     normalize.add_argument(
-        "--no-line-breaks", action="store_true", help="no value holds a line break: reads large files faster"
+        "--no-line-breaks", action="store_true", help="no value holds a line break: many tasks can share one file"
     )
+    normalize.add_argument("--escape", default='"', metavar="CHAR", help='precedes a quote inside quotes (default: ")')
+    normalize.add_argument("--line-end", choices=LINE_ENDS, help="of all files (default: as each file's header ends)")
     normalize.add_argument("--time-pattern", metavar="PATTERN", help="such as 'MM/dd/yyyy HH:mm' (default: ISO)")
     normalize.add_argument("--strict-times", action="store_true", help="fail on a time that can't be read")
+    normalize.add_argument("--counts-only", action="store_true", help="count wrong keys without listing them")
     normalize.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of every table and report")
 
     add_command("jobs", _list_jobs)
@@ -112,7 +122,10 @@ def _normalize(options: Namespace) -> None:
         multi_line=not options.no_line_breaks,
         time_pattern=options.time_pattern,
         strict_times=options.strict_times,
+        escape=options.escape,
+        line_end=LINE_ENDS.get(options.line_end),
     )
+    generated = [dimension.table for dimension in layout.generated]
     sizes = normalize_export(
         spark,
         export,
@@ -120,8 +133,9 @@ def _normalize(options: Namespace) -> None:
         layout=layout.with_content_keys() if options.content_keys else layout,
         file_format=options.format,
         resume=options.resume,
-        single_files=options.single_files,
+        single_files=() if options.single_files is None else options.single_files or generated,
         spot_checks=options.show,
+        counts_only=options.counts_only,
     )
     if options.show:
         store = TableStore(spark, options.output_dir)

@@ -33,9 +33,3 @@ def field_value(raw_field: Column) -> Column:
 def ends_inside_quotes(fields: Column | str) -> Column:
     """True if the last of the raw fields opens a quote and never closes it."""
     return F.element_at(fields, -1).rlike(f'\\A"{_INSIDE_QUOTES}\\z')
-
-
-def is_strictly_quoted(record: Column | str) -> Column:
-    """True if every quote of the record encloses a whole field or is doubled inside one."""
-    field = f'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
-    return F.regexp_like(record, F.lit(f"\\A{field}(?:,{field})*+\\z"))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from snowloom.functions.columns import quoted
-from snowloom.sources.files import Folder, data_files
-from snowloom.sources.lines import read_csv_records
-from snowloom.sources.scratch import is_small
+from snowloom.sources.files import Folder, first_bytes
 
 # RFC 4180 quoting, nothing trimmed, and times in UTC with their microseconds.
 _DIALECT = {
@@ -27,53 +26,66 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Spark reads a file whose values may hold line breaks in one task. So written files are kept moderate,
-# and delivered ones beyond this size are cut into records first.
+# Spark reads a file whose values may hold line breaks in one task, so written files are kept moderate.
 ROWS_PER_FILE = 500_000
-MAX_BYTES_PER_TASK = 512 * 2**20
+MAX_HEADER_BYTES = 1 << 16
 
 
-def read_flat_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
+def read_flat_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    multi_line: bool = True,
+    escape: str = '"',
+    line_end: str | None = None,
+) -> DataFrame:
     """Read the named columns of a delivered CSV file or folder as text; empty fields are null.
 
     Columns are found by header name, in any order and case. No type is inferred, since an id such as
     ``00417e21`` would turn into a number. A header that lacks or repeats a column raises
-    ``ValueError``, and a file whose header differs from the others fails the read. Large files are
-    read in parallel. That is cheaper with ``multi_line`` off, which is right if no value holds a line break.
+    ``ValueError``, and a file whose header differs from the others fails the read. Inside quotes,
+    ``escape`` precedes a quote or itself, and all else stays as it is.
+
+    Only these options decide how a file is read, never its size. With ``multi_line``, values may hold
+    line breaks, and each file is one task. Its lines end as its header does; stating the ``line_end``
+    saves looking into every file first. Without ``multi_line``, files of any size are split among tasks.
     """
-    delivered = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    options = _DIALECT | {"escape": escape, "charToEscapeQuoteEscaping": escape, "enforceSchema": False}
+    if not multi_line:
+        return _by_name(spark.read.options(**options).csv(path), columns, path)
+    # Left to find the line end itself, Spark would turn it into a line feed inside values too.
+    groups = {line_end: [path]} if line_end else _files_by_line_end(spark, path)
+    parts = (spark.read.options(**options, multiLine=True, lineSep=end).csv(files) for end, files in groups.items())
+    return reduce(DataFrame.union, (_by_name(part, columns, path) for part in parts))
+
+
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    files = defaultdict(list)
+    for file, start in first_bytes(spark, path, MAX_HEADER_BYTES):
+        found = re.search(rb"\r\n?|\n", start)
+        files[found[0].decode() if found else "\n"].append(file)
+    return files if len(files) > 1 else {next(iter(files), "\n"): [path]}
+
+
+def _by_name(delivered: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
     if not delivered.columns:
-        return spark.range(0).selectExpr(*(f"string(NULL) AS {quoted(name)}" for name in columns))
+        return delivered.sparkSession.range(0).selectExpr(*(f"string(NULL) AS {quoted(name)}" for name in columns))
     # Spark appends a position to repeated names, so that they show up as absent too.
     named = Counter(name.lower() for name in delivered.columns)
     unusable = [name for name in columns if named[name.lower()] != 1]
     if unusable:
         raise ValueError(f"The header of {path} must name these columns exactly once: {', '.join(unusable)}")
-    if multi_line and not is_small(delivered) and _largest_file(spark, path) > MAX_BYTES_PER_TASK:
-        delivered = _read_by_record(spark, path, delivered.columns)
     as_delivered = {name.lower(): name for name in delivered.columns}
     return delivered.selectExpr(*(f"{quoted(as_delivered[name.lower()])} AS {quoted(name)}" for name in columns))
 
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return data_files(spark, path).agg(F.max("length")).first()[0]
-
-
-def _read_by_record(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    records = read_csv_records(spark, path)
-    if records.where("line_no = 1").select(F.lower("line_text")).distinct().count() > 1:
-        raise ValueError(f"The files of {path} differ in their headers")
-    fields = F.from_csv("line_text", ", ".join(f"{quoted(name)} string" for name in header), _DIALECT)
-    return records.where("line_no > 1 AND line_text <> ''").select(fields.alias("fields")).select("fields.*")
-
-
-def write_csv(rows: DataFrame, path: str, mode: str = "error", rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write a folder of CSV files with headers. Null is an empty field, and the empty string is ``""``."""
-    rows.write.mode(mode).options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path)
+def csv_writer(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrameWriter:
+    """A writer of CSV files with headers. Null is an empty field, and the empty string is ``""``."""
+    return rows.write.format("csv").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote, with every value as it was."""
+    """Read what a ``csv_writer`` wrote, with every value as it was."""
     # Spark reads unquoted empty fields as ``nullValue`` and then turns all text equal to it into null.
     # A value that occurs nowhere keeps "", \N and NULL as the text they are.
     options = {**_DIALECT, "lineSep": "\n", "multiLine": True, "enforceSchema": False, "nullValue": uuid4().hex}
@@ -89,6 +101,6 @@ def publish_csv_file(rows: DataFrame, folder: str, file_name: str, order_by: Seq
     target = Folder(rows.sparkSession, folder)
     with target.temporary_subfolder("_publishing") as staging:
         written = Folder(rows.sparkSession, f"{staging}/rows")
-        write_csv(rows.repartition(1).sortWithinPartitions(*order_by), written.path, rows_per_file=0)
+        csv_writer(rows.repartition(1).sortWithinPartitions(*order_by), rows_per_file=0).save(written.path)
         (part,) = (name for name in written.names() if name.startswith("part-"))
         target.move_in(written.child(part), file_name)

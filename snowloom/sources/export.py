@@ -19,8 +19,8 @@ from snowloom.sources.store import FORMATS
 class Export:
     """A file or folder that holds a flat table, as CSV with headers or as Parquet, and how to read it.
 
-    ``multi_line`` allows line breaks in quoted CSV values. Times are ISO text unless a ``time_pattern``
-    is given. An unreadable time is null, or fails the job if ``strict_times`` is set.
+    ``multi_line``, ``escape`` and ``line_end`` describe the CSV, as in ``read_flat_csv``. Times are ISO text
+    unless a ``time_pattern`` is given. An unreadable time is null, or fails the job if ``strict_times`` is set.
     """
 
     path: str
@@ -28,6 +28,8 @@ class Export:
     multi_line: bool = True
     time_pattern: str | None = None
     strict_times: bool = False
+    escape: str = '"'
+    line_end: str | None = None
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
@@ -35,10 +37,11 @@ class Export:
 
     def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
         """The columns that the layout needs, and the timestamps that it derives from text."""
+        columns = layout.delivered_columns
         if self.file_format == "csv":
-            delivered = read_flat_csv(spark, self.path, layout.delivered_columns, self.multi_line)
+            delivered = read_flat_csv(spark, self.path, columns, self.multi_line, self.escape, self.line_end)
         else:
-            delivered = spark.read.parquet(self.path).selectExpr(*map(quoted, layout.delivered_columns))
+            delivered = spark.read.parquet(self.path).selectExpr(*map(quoted, columns))
         return delivered.withColumns(
             {time.column: read_timestamp(time.source, self.time_pattern, self.strict_times) for time in layout.times}
         )

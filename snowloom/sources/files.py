@@ -15,6 +15,18 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).drop("content")
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> Iterator[tuple[str, bytes]]:
+    """Each file that Spark would read there, and up to ``count`` bytes from its start, decompressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    as_path, as_uri = hadoop.fs.Path, spark._jvm.java.net.URI
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+    for uri in spark.read.text(path).inputFiles():
+        file = as_path(as_uri(uri))
+        codec, stored = codecs.getCodec(file), file.getFileSystem(settings).open(file)
+        with closing(codec.createInputStream(stored) if codec else stored) as stream:
+            yield file.toString(), bytes(stream.readNBytes(count))
+
+
 class Folder:
     """A folder that may not exist yet. The only things it ever deletes are subfolders it made itself."""
 

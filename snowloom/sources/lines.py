@@ -5,22 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snowloom.functions.csv_fields import is_strictly_quoted
 from snowloom.operators.joins import lookup
-from snowloom.operators.ranges import min_after, sum_before, with_running
 from snowloom.sources.scratch import materialize
 
-# Between two stray quotes, much of a file may look like one record. That is refused before it is gathered.
-MAX_LINES_PER_RECORD = 100_000
 
-
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Every line of a file or folder. Unless a ``line_end`` is given, LF, CRLF and CR all end a line.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a file or folder. LF, CRLF and CR all end a line.
 
     Each task numbers the lines of its own blocks, and the sizes of a file's earlier blocks are added.
     """
     lines = materialize(
-        spark.read.text(path, lineSep=line_end).selectExpr(
+        spark.read.text(path).selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS id",
@@ -30,43 +25,3 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
     offsets = materialize(lines.groupBy("file_name", "block").agg((last_line_no - F.max("id")).alias("offset")))
     return lookup(lines, offsets, ["file_name", "block"]).selectExpr("file_name", "id + offset AS line_no", "line_text")
-
-
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_lines``, but a CSV record with line breaks in its values is one row, at its first line.
-
-    Spark reads such a file in one task, because a task that starts in the middle can't know whether it is
-    inside quotes. But lines with an odd number of quotes open and close these records by turns. That
-    takes quoting as in RFC 4180, so a quote in an unquoted field that would join lines fails the read.
-    """
-    lines = read_lines(spark, path, line_end="\n")
-    marked = lookup(lines, _lines_of_long_records(lines), ["file_name", "line_no"])
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    rejoined = (
-        marked.where("first_line IS NOT NULL")
-        .groupBy("file_name", "first_line")
-        .agg(F.array_join(in_order, "\n").alias("line_text"))
-        .transform(_without_final_carriage_return)
-    )
-    stray_quote = F.raise_error(F.format_string("Stray quote in %s, line %d", "file_name", "first_line"))
-    checked = F.when(is_strictly_quoted("line_text"), F.col("line_text")).otherwise(stray_quote)
-    one_liners = _without_final_carriage_return(marked.where("first_line IS NULL").drop("first_line"))
-    return one_liners.union(rejoined.withColumn("line_text", checked))
-
-
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """Each line that is only a part of a record, with the ``first_line`` of that record."""
-    odd = lines.where("""(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1""")
-    odd = materialize(odd.selectExpr("file_name", "line_no AS first_line", "1 AS one"))
-    turns = with_running(odd, ["file_name"], ["first_line"], turn=sum_before("one"), last_line=min_after("first_line"))
-    records = turns.where("turn % 2 = 0")
-    endless = records.where(f"last_line IS NULL OR last_line - first_line >= {MAX_LINES_PER_RECORD}").first()
-    if endless:
-        raise ValueError(f"Stray quote in {endless.file_name}, line {endless.first_line} or earlier")
-    parts = records.selectExpr("file_name", "explode(sequence(first_line, last_line)) AS line_no", "first_line")
-    return materialize(parts)
-
-
-def _without_final_carriage_return(lines: DataFrame) -> DataFrame:
-    bare = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    return lines.withColumn("line_text", F.expr(bare))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from snowloom.parallel import map_together
-from snowloom.sources.csv import read_csv, write_csv
+from snowloom.sources.csv import csv_writer, read_csv
 from snowloom.sources.files import Folder
 from snowloom.sources.scratch import scratch_folder
 
@@ -19,6 +20,9 @@ FORMATS = ("parquet", "csv")
 
 _RECEIPT = "_FINISHED"
 _CURRENT_RUN = "_RUN"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+Partition = int | date | None
 
 
 class UnfinishedTableError(LookupError):
@@ -40,6 +44,11 @@ class TableStore:
         self.folder = Folder(spark, root)
         self.file_format = file_format
 
+    @property
+    def run(self) -> str | None:
+        """The id of the current run; None if none has been begun."""
+        return self.folder.first_line(_CURRENT_RUN)
+
     def begin_run(self) -> None:
         """Declare all present tables outdated, so that tables of two runs are never read together."""
         self.folder.write_line(_CURRENT_RUN, uuid4().hex)
@@ -57,17 +66,13 @@ class TableStore:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Write a table in place of an earlier one and return a scan of it. ``notes`` go into its receipt."""
         path = self._path(name)
-        if partition_by and self.file_format != "parquet":
-            raise ValueError("Only Parquet tables can be partitioned")
         self.begin_table(name)
-        if self.file_format == "parquet":
-            rows.write.options(partitionOverwriteMode="static").parquet(path, "overwrite", list(partition_by))
-        else:
-            write_csv(rows, path, mode="overwrite")
+        writer = _writer(rows, self.file_format).option("partitionOverwriteMode", "static")
+        writer.save(path, mode="overwrite", partitionBy=list(partition_by))
         receipt = {
             **notes,
             "write": uuid4().hex,
-            "run": self.folder.first_line(_CURRENT_RUN),
+            "run": self.run,
             "format": self.file_format,
             "schema": rows.schema.jsonValue(),
         }
@@ -78,12 +83,24 @@ class TableStore:
         """Write several tables side by side and return a scan of each."""
         return map_together(self.spark, lambda name: self.write(name, tables[name]), tables)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a finished table, in files of their own."""
+        _writer(rows, self._required_receipt(name)["format"]).save(self._path(name), mode="append")
+
+    def write_partitions(self, name: str, rows: DataFrame, column: str, emptied: Iterable[Partition] = ()) -> None:
+        """In a finished table, replace the partitions in which ``rows`` lie, and leave the ``emptied`` without rows."""
+        path, file_format = self._path(name), self._required_receipt(name)["format"]
+        writer = _writer(rows, file_format).option("partitionOverwriteMode", "dynamic")
+        writer.save(path, mode="overwrite", partitionBy=column)
+        for value in emptied:
+            if not isinstance(value, Partition):
+                raise TypeError(f"Only numbers and dates can name a partition, not {value!r}")
+            folder = f"{path}/{column}={_NULL_PARTITION if value is None else value}"
+            _writer(rows.drop(column).limit(0), file_format).save(folder, mode="overwrite")
+
     def read(self, name: str) -> DataFrame:
-        """Scan a finished table."""
-        receipt = self.receipt(name)
-        if receipt is None:
-            raise UnfinishedTableError(f"{self._path(name)} is not a finished table")
-        return self._scan(name, receipt)
+        """Scan a finished table, as it is now. The scan is void once the table is written again."""
+        return self._scan(name, self._required_receipt(name))
 
     def read_stream(self, name: str) -> DataFrame:
         """A finished Parquet table as a stream that delivers it once, in its first batch."""
@@ -103,17 +120,27 @@ class TableStore:
             receipt = json.loads(self.folder.first_line(f"{name}/{_RECEIPT}") or "")
         except json.JSONDecodeError:
             return None
-        return receipt if receipt["run"] == self.folder.first_line(_CURRENT_RUN) else None
+        return receipt if receipt["run"] == self.run else None
 
     def substore(self, name: str) -> TableStore:
         """A store of the same format in a subfolder."""
         return TableStore(self.spark, self._path(name), self.file_format)
 
+    def working_store(self) -> TableStore:
+        """The Parquet store for what merges need to know, and readers of the tables don't."""
+        return TableStore(self.spark, self._path("working"))
+
     def _path(self, name: str) -> str:
         if not name.isidentifier():
             raise ValueError(f"A table name consists of letters, digits and underscores, unlike {name!r}")
         return self.folder.child(name)
 
+    def _required_receipt(self, name: str) -> dict[str, Any]:
+        receipt = self.receipt(name)
+        if receipt is None:
+            raise UnfinishedTableError(f"{self._path(name)} is not a finished table")
+        return receipt
+
     def _scan(self, name: str, receipt: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(receipt["schema"])
         if receipt["format"] == "csv":
@@ -121,6 +148,10 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
 
+def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    return csv_writer(rows) if file_format == "csv" else rows.write.format("parquet")
+
+
 def output_store(spark: SparkSession, output_dir: str | None, file_format: str = "parquet") -> TableStore:
     """The store for the tables that a job writes: in ``output_dir``, or else in new scratch space."""
     return TableStore(spark, output_dir or scratch_folder(spark, "output"), file_format)

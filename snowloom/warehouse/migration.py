@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from snowloom.parallel import run_together
 from snowloom.plans.layout import Layout
 from snowloom.plans.visits import VISITS
 from snowloom.sources.export import Export
@@ -27,32 +27,46 @@ def normalize_export(
     layout: Layout = VISITS,
     file_format: str = "csv",
     resume: bool = False,
-    single_files: bool = False,
+    single_files: Collection[str] = (),
     spot_checks: int = 0,
+    counts_only: bool = False,
 ) -> DataFrame:
     """Split an export into dimensions and a fact, verify them, and return their sizes.
 
-    Each table becomes a folder in ``output_dir`` and, with ``single_files``, also one named CSV file.
-    The findings of the checks are logged and written to ``reports``; they don't fail the job. See
-    ``Snowflake`` for ``resume`` and ``spot_checks``.
+    Each table becomes a folder in ``output_dir``. Those named in ``single_files`` also become one CSV
+    file each, which takes a single writer and so suits small dimensions. The findings of the checks are
+    logged and written to ``reports``; they don't fail the job. See ``Snowflake`` for the other options.
     """
+    tables = {table.table: table for table in layout.tables}
+    if unknown := sorted(set(single_files) - set(tables)):
+        raise ValueError(f"The layout has no tables named {', '.join(unknown)}")
     snowflake = Snowflake(layout, TableStore(spark, output_dir, file_format), export.version(spark))
     with scratch_scope(spark):
-        flat = export.read(spark, layout)
-        if export.file_format == "csv":
-            # The text is parsed once. Every table then reads only its own columns of this copy.
-            flat = materialize(flat)
-        run_together(spark, lambda: snowflake.normalize(flat, resume), lambda: _log_unreadable_times(flat, layout))
-        _log_findings(snowflake.verify(flat, spot_checks), layout.fact.key)
+        flat = _load(spark, export, layout)
+        snowflake.normalize(flat, resume)
+        _log_findings(snowflake.verify(flat, spot_checks, counts_only=counts_only), layout.fact.key)
     if single_files:
-        publish_tables({table: snowflake.store.read(table.table) for table in layout.tables}, output_dir)
+        publish_tables({tables[name]: snowflake.store.read(name) for name in single_files}, output_dir)
     return snowflake.row_counts()
 
 
-def _log_unreadable_times(flat: DataFrame, layout: Layout) -> None:
-    for time in layout.times:
-        unreadable = flat.where(F.col(time.column).isNull() & (F.col(time.source) != "")).count()
-        log.log(logging.WARNING if unreadable else logging.INFO, "%s: %d unreadable", time.source, unreadable)
+def _load(spark: SparkSession, export: Export, layout: Layout) -> DataFrame:
+    """The flat table in a form that can be read column by column. Its unreadable times are logged."""
+    flat, counts = export.read(spark, layout), _unreadable_times(layout)
+    if export.file_format == "csv":
+        # The text is parsed once, and the times are counted on the way.
+        observed = Observation()
+        flat = materialize(flat.observe(observed, *counts) if counts else flat)
+        unreadable = observed.get if counts else {}
+    else:
+        unreadable = flat.agg(*counts).first().asDict() if counts else {}
+    for source, count in unreadable.items():
+        log.log(logging.WARNING if count else logging.INFO, "%s: %d unreadable", source, count)
+    return flat
+
+
+def _unreadable_times(layout: Layout) -> list[Column]:
+    return [F.count_if(F.isnull(time.column) & (F.col(time.source) != "")).alias(time.source) for time in layout.times]
 
 
 def _log_findings(verification: Verification, key: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import logging
+from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
@@ -67,7 +68,8 @@ def test_normalize_writes_and_verifies_eleven_tables(spark, tmp_path, caplog):
     assert_matches_sql(store.read("DimPatient"), duckdb_sql.DIM_PATIENT, source)
     assert_matches_sql(store.read("DimTreatment"), duckdb_sql.DIM_TREATMENT, source)
     assert_matches_sql(Snowflake(VISITS, store).row_counts(), duckdb_sql.TABLE_ROW_COUNTS, source)
-    for table in VISITS.tables:
+    assert {file.stem for file in output.glob("*.csv")} == {dimension.table for dimension in VISITS.generated}
+    for table in VISITS.generated:
         header, *records = records_of(output / f"{table.table}.csv")
         assert (tuple(header), len(records)) == (table.columns, store.read(table.table).count())
     assert store.substore("reports").finished_tables() == ["Completeness", "KeyChecks", "KeyFindings", "MissingKeys"]
@@ -75,6 +77,31 @@ def test_normalize_writes_and_verifies_eleven_tables(spark, tmp_path, caplog):
     assert "0 missing, 0 extra" in caplog.text
 
 
+def test_normalize_reads_backslash_escapes_and_zoned_times(spark, tmp_path, caplog):
+    def record(**fields: str) -> str:
+        return ",".join(fields.get(name, "") for name in FLAT_COLUMNS)
+
+    export, output = tmp_path / "export.csv", tmp_path / "out"
+    records = [
+        record(visit_id="1", patient_id="a", visit_datetime="2020-03-14T10:30:00Z", patient_city=r'"say \"hi\", \\"'),
+        record(visit_id="2", patient_id="b", visit_datetime="2021-12-31 00:30+01:00"),
+        record(visit_id="3", patient_id="c", visit_datetime="2021-12-30T23:30:00-05:30"),
+        record(visit_id="4", visit_datetime="unknown"),
+    ]
+    export.write_text("\n".join([",".join(FLAT_COLUMNS), *records]))
+    with caplog.at_level(logging.INFO, "snowloom"):
+        main(["normalize", str(export), str(output), "--escape", "\\", "--counts-only", "--single-files", "FactVisit"])
+
+    store = TableStore(spark, output)
+    times = [datetime(2020, 3, 14, 10, 30), datetime(2021, 12, 30, 23, 30), datetime(2021, 12, 31, 5), None]
+    assert rows_of(store.read("FactVisit").select("visit_id", "visit_date")) == list(zip("1234", times))
+    patients = rows_of(store.read("DimPatient").select("patient_id", "patient_city", "patient_status"))
+    assert patients[:3] == [("a", 'say "hi", \\', "Inactive"), ("b", None, "Inactive"), ("c", None, "Active")]
+    assert [file.name for file in output.glob("*.csv")] == ["FactVisit.csv"]
+    assert store.substore("reports").finished_tables() == ["Completeness", "KeyChecks", "MissingKeys"]
+    assert "visit_datetime: 1 unreadable" in caplog.text
+
+
 def test_an_export_without_rows_gives_empty_tables_with_headers(spark, tmp_path):
     main(["normalize", write_export(tmp_path / "export.csv", []), str(tmp_path / "out"), "--single-files"])
     counts = Snowflake(VISITS, TableStore(spark, tmp_path / "out")).row_counts()

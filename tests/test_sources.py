@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +14,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from snowloom.operators.survivors import newest_per_key
-from snowloom.sources import csv as csv_source
 from snowloom.sources import lines, versioned
 from snowloom.sources.csv import publish_csv_file, read_flat_csv
 from snowloom.sources.scratch import materialize, scratch_scope, shared_folder
@@ -22,6 +23,14 @@ from tests.dirty_tables import AWKWARD_TEXTS
 from tests.support import AS_IF_LARGE, frame, in_order, new_session, rows_of
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
+LINE_ENDS = {"LF": "\n", "CRLF": "\r\n", "CR": "\r"}
+RECORDS = {
+    '1,"a\r\nb"': ("1", "a\r\nb"),
+    '2,5" nail': ("2", '5" nail'),
+    '"3","c\rd\ne\r"': ("3", "c\rd\ne\r"),
+    '4,"id,note\n5,""x""\n"': ("4", 'id,note\n5,"x"\n'),
+    "6,": ("6", None),
+}
 
 
 def numbers(spark, *values):
@@ -61,9 +70,8 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 
 @pytest.fixture
-def splitting(spark, monkeypatch):
-    """A session that takes every delivered file for too large for one task."""
-    monkeypatch.setattr(csv_source, "MAX_BYTES_PER_TASK", 0)
+def splitting(spark):
+    """A session in which a few kilobytes are a large file."""
     return new_session(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "20000"})
 
 
@@ -76,34 +84,34 @@ def test_lines_are_numbered_across_the_blocks_of_each_file(splitting, tmp_path):
     assert all(text == f"{Path(file).name} {number}" for file, number, text in numbered)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
-def test_large_files_are_read_in_parallel_with_their_line_breaks(splitting, tmp_path, line_end):
-    looks_like_records = 'id,note\n1,"x"\n\n' * 4000
-    rows = [(str(number), text) for number, text in enumerate([*AWKWARD_TEXTS, looks_like_records, "\n"] * 2)]
-    for name, part in (("a.csv", rows[:25]), ("b.csv", rows[25:])):
-        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
-            csv.writer(file, lineterminator=line_end).writerows([("id", "note"), *part, ()])
-    delivered = read_flat_csv(splitting, str(tmp_path), ["id", "note"])
-    assert rows_of(delivered) == in_order((number, text or None) for number, text in rows)
+@pytest.mark.parametrize("copies", [1, 3000], ids=["small", "large"])
+@pytest.mark.parametrize("line_end", LINE_ENDS.values(), ids=LINE_ENDS)
+def test_the_same_records_load_as_the_same_rows_at_any_size(splitting, tmp_path, line_end, copies):
+    (tmp_path / "export.csv").write_text(line_end.join(["", "id,note", *list(RECORDS) * copies, ""]), newline="")
+    for stated in (None, line_end):
+        delivered = read_flat_csv(splitting, str(tmp_path), ["id", "note"], line_end=stated)
+        assert rows_of(delivered) == in_order(list(RECORDS.values()) * copies)
+
+
+def test_files_may_differ_in_their_line_ends_and_be_compressed(spark, tmp_path):
+    for name, line_end in LINE_ENDS.items():
+        (tmp_path / f"with {name}.csv.gz").write_bytes(gzip.compress(line_end.join(["id,note", *RECORDS]).encode()))
+    (tmp_path / "empty.csv").touch()
+    assert rows_of(read_flat_csv(spark, str(tmp_path), ["id", "note"])) == in_order(list(RECORDS.values()) * 3)
+
+
+def test_without_line_breaks_in_values_many_tasks_share_a_file(splitting, tmp_path):
+    (tmp_path / "export.csv").write_text("id,note\r" + '1,5" nail\r' * 9000, newline="")
+    delivered = read_flat_csv(splitting, str(tmp_path), ["id", "note"], multi_line=False)
+    assert rows_of(delivered) == [("1", '5" nail')] * 9000
     assert delivered.selectExpr("spark_partition_id()").distinct().count() > 2
 
 
-@pytest.mark.parametrize(
-    ("other_file", "complaint"),
-    [
-        ('id,note\n1,5" nail\n2,6" nail\n', "Stray quote in .*b.csv, line 2"),
-        ('id,note\n1,x\n2,"never closed\n3,x\n', "Stray quote in .*b.csv, line 3"),
-        ('id,note\n1,"' + "\n" * 10 + 'too many lines"\n', "Stray quote in .*b.csv, line 2"),
-        ("note,id\ny,2\n", "differ in their headers"),
-    ],
-    ids=["in a field", "unclosed", "endless", "header"],
-)
-def test_large_files_that_would_be_misread_are_refused(splitting, tmp_path, monkeypatch, other_file, complaint):
-    monkeypatch.setattr(lines, "MAX_LINES_PER_RECORD", 5)
-    (tmp_path / "a.csv").write_text("id,note\n1,x\n")
-    (tmp_path / "b.csv").write_text(other_file)
-    with pytest.raises((ValueError, *JOB_FAILURE), match=complaint):
-        read_flat_csv(splitting, str(tmp_path), ["id", "note"]).collect()
+def test_quotes_and_backslashes_may_be_escaped_by_a_backslash(spark, tmp_path):
+    texts = ["".join(letters) for length in range(1, 5) for letters in product('a,"\\\n', repeat=length)]
+    fields = ['"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"' for text in texts]
+    (tmp_path / "export.csv").write_text("a,b\n" + "".join(f"{field},{field}\n" for field in fields))
+    assert rows_of(read_flat_csv(spark, str(tmp_path), ["a", "b"], escape="\\")) == in_order(zip(texts, texts))
 
 
 def test_a_published_file_replaces_the_earlier_one_and_leaves_nothing_else(spark, tmp_path):
