@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from snowloom.functions.duckdb_sql import filled, least_rows, listed
+from snowloom.functions.duckdb_sql import VISIT_TIME, filled, least_rows, listed, status_at
 from snowloom.plans import visits
-from snowloom.plans.layout import GeneratedDimension, KeyCheck
-from snowloom.sources.tables import STORED_DIMENSION_TABLES
+from snowloom.plans.layout import GeneratedDimension, KeyCheck, NaturalDimension
+from snowloom.sources.tables import STORED_DIMENSION_TABLES, STORED_PERSONAL_TABLES
 
 
 def _members(dimensions: Iterable[GeneratedDimension]) -> str:
@@ -94,3 +94,23 @@ LIST_MISFILED_IDS = " UNION ALL ".join(
     FROM legacy_visits WHERE {column} IS NOT NULL GROUP BY {column} HAVING owners > 1"""
     for column in ("visit_id", "billing_id", "prescription_id", "lab_order_id")
 )
+
+
+def _faulty_members(dim: NaturalDimension) -> str:
+    stored = f"FROM {STORED_PERSONAL_TABLES[dim]} WHERE {dim.key} = id_value"
+    exported = f"FROM legacy_visits WHERE {dim.key} = id_value"
+    status = f"(SELECT max(patient_status) {stored})", f"(SELECT {status_at(f'max({VISIT_TIME})')} {exported})"
+    return f"""
+    SELECT '{dim.table}' AS table_name, id_value, CASE
+        WHEN NOT EXISTS ({stored}) THEN 'missing'
+        WHEN NOT EXISTS ({exported}) THEN 'extra'
+        WHEN (SELECT count(*) {stored}) > 1 THEN 'repeated'
+        WHEN NOT EXISTS (SELECT {listed(dim.attributes)} {stored} INTERSECT SELECT {listed(dim.attributes)} {exported})
+            THEN 'altered'
+        WHEN {" IS DISTINCT FROM ".join(status) if dim.status else "false"} THEN 'wrong_status' END AS finding
+    FROM (SELECT {dim.key} AS id_value FROM legacy_visits UNION SELECT {dim.key} FROM {STORED_PERSONAL_TABLES[dim]})
+    WHERE id_value IS NOT NULL"""
+
+
+RECONCILE_NATURAL_DIMENSIONS = f"""
+    FROM ({" UNION ALL ".join(map(_faulty_members, visits.VISITS.natural))}) WHERE finding IS NOT NULL"""

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from snowloom.audits.completeness import completeness, missing_keys, rows_per_key
 from snowloom.audits.foreign_keys import ForeignKey, contradicting_paths, foreign_key_report
 from snowloom.audits.key_values import KeyAudit, sample_pairs
-from snowloom.audits.members import ids_with_several_owners, member_gaps
+from snowloom.audits.members import faulty_members, ids_with_several_owners, member_gaps
 from snowloom.functions.columns import text_array
 from snowloom.operators.frames import stack
 from snowloom.parallel import map_together
 from snowloom.plans.layout import GeneratedDimension, KeyCheck
 from snowloom.plans.visits import DIAGNOSIS_CHECK, LOCATION_CHECK, PROVIDER, PROVIDER_CHECK, TREATMENT_CHECK, VISIT
 from snowloom.sources.store import output_store
-from snowloom.sources.tables import read_stored_dimensions, read_stored_fact, read_visits
+from snowloom.sources.tables import read_stored_dimensions, read_stored_fact, read_stored_personal_tables, read_visits
 
 SPOT_CHECK_ROWS = 10
 
@@ -109,6 +109,12 @@ def list_dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(member_gaps(visits, table, dimension) for dimension, table in tables.items())
 
 
+def reconcile_natural_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored patients, policies, bills, prescriptions and lab orders that the export contradicts."""
+    visits, tables = read_visits(spark, data_dir), read_stored_personal_tables(spark, data_dir)
+    return stack(faulty_members(visits, rows, table) for table, rows in tables.items() if table != VISIT)
+
+
 def list_misfiled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the visits, bills, prescriptions and lab orders that are filed under more than one patient."""
     personal_ids = ["visit_id", "billing_id", "prescription_id", "lab_order_id"]

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowloom.functions.columns import all_filled, text_array
-from snowloom.plans.layout import GeneratedDimension
+from snowloom.operators.frames import stack
+from snowloom.operators.status import status_of
+from snowloom.plans.layout import GeneratedDimension, NaturalDimension
 
 
 def member_gaps(flat: DataFrame, table: DataFrame, dimension: GeneratedDimension) -> DataFrame:
@@ -29,6 +31,37 @@ def member_gaps(flat: DataFrame, table: DataFrame, dimension: GeneratedDimension
     )
 
 
+def faulty_members(flat: DataFrame, table: DataFrame, dimension: NaturalDimension) -> DataFrame:
+    """Each non-null id that the table has wrong, with the first ``finding`` that applies.
+
+    It is ``missing`` from the table, ``extra`` in it, ``repeated``, ``altered`` so that it equals none of its
+    versions in ``flat``, or has a ``wrong_status``. Both sides are stacked and grouped, not joined.
+    """
+    key, rule = dimension.key, dimension.status
+    source = flat.select(key, *dimension.attributes, *([rule.time] if rule else []))
+    sides = stack([source.withColumn("_stored", F.lit(False)), table.withColumn("_stored", F.lit(True))])
+    for_status = [F.max(name).alias(name) for name in (rule.time, rule.column)] if rule else []
+    members = (
+        sides.where(F.col(key).isNotNull())
+        .groupBy(key, *dimension.attributes)
+        .agg(F.count_if("_stored").alias("_copies"), F.some(~F.col("_stored")).alias("_named"), *for_status)
+        .groupBy(key)
+        .agg(
+            F.expr("sum(_copies) AS _copies"),
+            F.expr("some(_named) AS _named"),
+            F.expr("some(_named AND _copies > 0) AS _agrees"),
+            *for_status,
+        )
+    )
+    finding = F.expr("""CASE WHEN _copies = 0 THEN 'missing' WHEN NOT _named THEN 'extra'
+        WHEN _copies > 1 THEN 'repeated' WHEN NOT _agrees THEN 'altered' END""")
+    if rule:
+        is_right = F.col(rule.column).eqNullSafe(status_of(F.col(rule.time), rule))
+        finding = F.coalesce(finding, F.when(~is_right, "wrong_status"))
+    findings = members.select(F.lit(dimension.table), F.col(key).cast("string"), finding)
+    return findings.toDF("table_name", "id_value", "finding").where("finding IS NOT NULL")
+
+
 def ids_with_several_owners(flat: DataFrame, id_columns: Sequence[str], owner: str) -> DataFrame:
     """The ids that occur with more than one ``owner``: how many those are, and the least and the greatest."""
     return (

@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from snowloom.functions.times import iso_timestamp
-from snowloom.plans.layout import GeneratedDimension
+from snowloom.plans.layout import Fact, GeneratedDimension, NaturalDimension
 from snowloom.plans.visits import (
+    BILLING,
     FLAT_COLUMNS,
     GENERATED_KEYS,
+    INSURANCE,
+    LAB_ORDER,
     LOCATION,
+    PATIENT,
+    PRESCRIPTION,
     PRIMARY_DIAGNOSIS,
     PROVIDER,
     SECONDARY_DIAGNOSIS,
     TREATMENT,
+    VISIT,
     VISITS,
 )
 
@@ -41,6 +47,14 @@ STORED_DIMENSION_TABLES = {
     SECONDARY_DIAGNOSIS: "stored_secondary_diagnoses",
     TREATMENT: "stored_treatments",
 }
+STORED_PERSONAL_TABLES = {
+    VISIT: "stored_visits",
+    PATIENT: "stored_patients",
+    INSURANCE: "stored_policies",
+    BILLING: "stored_bills",
+    PRESCRIPTION: "stored_prescriptions",
+    LAB_ORDER: "stored_lab_orders",
+}
 
 
 def dimension_schema(dimension: GeneratedDimension) -> StructType:
@@ -48,6 +62,12 @@ def dimension_schema(dimension: GeneratedDimension) -> StructType:
     return StructType(_fields(LongType(), dimension.key) + _fields(StringType(), *dimension.attributes))
 
 
+def personal_schema(table: NaturalDimension | Fact) -> StructType:
+    """The schema of the stored visits or of a natural dimension: text, but for generated keys and the time."""
+    types = dict.fromkeys(GENERATED_KEYS, LongType()) | {"visit_date": TimestampNTZType()}
+    return StructType([StructField(name, types.get(name, StringType())) for name in table.columns])
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", schema)
 
@@ -87,6 +107,13 @@ def read_stored_dimensions(
     }
 
 
+def read_stored_personal_tables(spark: SparkSession, data_dir: str) -> dict[NaturalDimension | Fact, DataFrame]:
+    """That load's whole visits, and its patients, policies, bills, prescriptions and lab orders."""
+    return {
+        table: _read(spark, data_dir, name, personal_schema(table)) for table, name in STORED_PERSONAL_TABLES.items()
+    }
+
+
 def read_sales_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     """Order lines, orders, customers and parts."""
     return tuple(_read(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "part"))

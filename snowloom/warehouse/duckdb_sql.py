@@ -151,3 +151,26 @@ NORMALIZE_ORDER_LINES = f"""
         {status_at("max(o_orderdate) OVER (PARTITION BY c_custkey)", "2000-12-31")} AS customer_status
     FROM flat LEFT JOIN products USING (p_type, p_size, p_brand) LEFT JOIN states USING (l_returnflag, l_linestatus)
     QUALIFY row_number() OVER (PARTITION BY o_orderkey ORDER BY product_id NULLS LAST, line_state_id NULLS LAST) = 1"""
+
+
+def _archived(table: str, key: str, *holders: str) -> str:
+    uses = " UNION ALL ".join(f"SELECT {key}, moves FROM {holder}" for holder in holders)
+    return f"""(SELECT *, ({key} IN (SELECT {key} FROM ({uses}) GROUP BY ALL HAVING bool_and(moves))) IS TRUE AS moves
+        FROM {table})"""
+
+
+ARCHIVE_INACTIVE_PATIENTS = f"""
+    WITH FactVisit AS (
+        SELECT *, (patient_id NOTNULL AND max(visit_date) OVER (PARTITION BY patient_id) <= '2021-12-31') IS TRUE
+            AS moves
+        FROM stored_visits),
+    DimPrescription AS {_archived("stored_prescriptions", "prescription_id", "FactVisit")},
+    DimLabOrder AS {_archived("stored_lab_orders", "lab_order_id", "FactVisit")},
+    DimBilling AS {_archived("stored_bills", "billing_id", "FactVisit")},
+    DimInsurance AS {_archived("stored_policies", "insurance_id", "FactVisit", "DimBilling")},
+    DimPatient AS {_archived("stored_patients", "patient_id", "FactVisit", "DimInsurance")}
+    """ + " UNION ALL ".join(
+    f"""SELECT '{table.table}' AS table_name, {table.key} AS id_value, count(*) AS moved_rows
+    FROM {table.table} WHERE moves GROUP BY ALL"""
+    for table in (VISIT, *VISITS.natural)
+)

@@ -17,7 +17,15 @@ from snowloom.plans import order_lines, visits
 from snowloom.plans.layout import Dimension, Layout
 from snowloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from snowloom.sources.store import output_store
-from snowloom.sources.tables import read_feed, read_sales_tables, read_stored_dimensions, read_stored_fact, read_visits
+from snowloom.sources.tables import (
+    read_feed,
+    read_sales_tables,
+    read_stored_dimensions,
+    read_stored_fact,
+    read_stored_personal_tables,
+    read_visits,
+)
+from snowloom.warehouse.archive import archive_inactive
 from snowloom.warehouse.companions import calendar, policy_patients
 from snowloom.warehouse.handover import publish_tables, published_files
 from snowloom.warehouse.rekeying import keys_by_content, renumber, shared_diagnoses
@@ -156,6 +164,12 @@ def rekey_stored_fact(spark: SparkSession, data_dir: str, output_dir: str | None
     return renumber(fact, tables, output_store(spark, output_dir), visits.VISIT.table)
 
 
+def archive_inactive_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split an older load into an ``archive`` of inactive patients' rows and the ``remaining`` tables."""
+    tables = read_stored_personal_tables(spark, data_dir)
+    return archive_inactive(tables, visits.VISIT, visits.PATIENT, output_store(spark, output_dir))
+
+
 def shared_diagnosis_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``DimDiagnosis``: one dimension for the primary and the secondary role."""
     store = output_store(spark, output_dir)

@@ -14,8 +14,8 @@ from pathlib import Path
 from random import Random
 from typing import Any
 
-from snowloom.plans.visits import FLAT_COLUMNS, GENERATED_KEYS
-from snowloom.sources.tables import STORED_DIMENSION_TABLES
+from snowloom.plans.visits import FLAT_COLUMNS, GENERATED_KEYS, VISIT
+from snowloom.sources.tables import STORED_DIMENSION_TABLES, STORED_PERSONAL_TABLES
 from tests.support import write_tables
 
 Record = dict[str, Any]
@@ -52,6 +52,10 @@ _TIMES = (
     "2023-01-15 08:30:00.5",
     " 2024-02-29 10:00:00 ",
     "2025-01-01 00:00:00",
+    "2021-12-31T00:30+01:00",
+    "2021-12-30 23:00:01Z",
+    "2021-12-30 22:00:03",
+    "2021-12-31 00:30:02",
     "2022-02-30",
     "03/14/2022",
     "",
@@ -89,6 +93,7 @@ def write_dirty_tables(folder: Path, seed: int = 1) -> str:
         stored_fact=_with_copies(random, [_stored_fact_row(random) for _ in range(200)]),
         **_stored_dimensions(random, visits),
         **_sales_tables(random),
+        **_stored_personal_tables(random, visits),
     )
 
 
@@ -155,6 +160,22 @@ def _stored_dimensions(random: Random, visits: list[Record]) -> dict[str, list[R
     return stored
 
 
+def _stored_personal_tables(random: Random, visits: list[Record]) -> dict[str, list[Record]]:
+    times = [datetime(2020, 1, 1), datetime(2021, 12, 31)] * 3 + [datetime(2021, 12, 31, microsecond=1)]
+
+    def stored(columns: Sequence[str]) -> Record:
+        derived = {"visit_date": _or_null(random, times), "patient_status": _or_null(random, ["Active", "Inactive"])}
+        row = _stored_fact_row(random) | random.choice(visits) | derived
+        if random.random() < 0.3:
+            row[random.choice(columns[:3])] = _or_null(random, ["7", "unknown"])
+        return {name: row[name] for name in columns}
+
+    return {
+        name: _with_copies(random, [stored(table.columns) for _ in range(120 if table == VISIT else 80)])
+        for table, name in STORED_PERSONAL_TABLES.items()
+    }
+
+
 def _export_lines(random: Random, visits: list[Record]) -> Iterator[Record]:
     headers = {
         "plain.csv": FLAT_COLUMNS,

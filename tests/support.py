@@ -26,6 +26,7 @@ SCHEMAS = {
     "export_lines": to_arrow_schema(tables.EXPORT_LINES_SCHEMA),
     "stored_fact": to_arrow_schema(tables.STORED_FACT_SCHEMA),
     **{name: to_arrow_schema(tables.dimension_schema(dim)) for dim, name in tables.STORED_DIMENSION_TABLES.items()},
+    **{name: to_arrow_schema(tables.personal_schema(table)) for table, name in tables.STORED_PERSONAL_TABLES.items()},
     "lineitem": pa.schema({"l_orderkey": _ID, "l_partkey": _ID, "l_returnflag": _TEXT, "l_linestatus": _TEXT}),
     "orders": pa.schema({"o_orderkey": _ID, "o_custkey": _ID, "o_orderdate": pa.timestamp("us")}),
     "customer": pa.schema({"c_custkey": _ID, "c_name": _TEXT, "c_nationkey": pa.int32(), "c_mktsegment": _TEXT}),
