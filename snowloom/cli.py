@@ -8,7 +8,10 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from snowloom.catalog import AREAS, all_jobs, jobs_of, run_job
+from snowloom.incremental.changes import VERSION
+from snowloom.incremental.warehouse import merge_records
 from snowloom.ingest.export_files import check_headers, write_lenient_load, write_strict_load
+from snowloom.plans.layout import Layout
 from snowloom.plans.layout_file import read_layout
 from snowloom.plans.visits import VISITS
 from snowloom.session import build_session
@@ -25,11 +28,11 @@ from snowloom.warehouse.migration import normalize_export
 
 LINE_ENDS = {"LF": "\n", "CRLF": "\r\n", "CR": "\r"}
 
-# Each stream is made from its store and the data folder.
-STREAMS: dict[str, Callable[[TableStore, str], FeedConsumer]] = {
-    "normalize_feed": lambda store, _: FeedNormalizer(store),
-    "patient_status": lambda store, data_dir: PatientStatusTracker(store, read_visits(store.spark, data_dir)),
-    "key_lookup": lambda store, data_dir: KeyResolver(store, read_stored_dimensions(store.spark, data_dir)),
+# Each stream is made from its store and the command's options.
+STREAMS: dict[str, Callable[[TableStore, Namespace], FeedConsumer]] = {
+    "normalize_feed": lambda store, options: FeedNormalizer(store, _layout(options)),
+    "patient_status": lambda store, options: PatientStatusTracker(store, read_visits(store.spark, options.data_dir)),
+    "key_lookup": lambda store, options: KeyResolver(store, read_stored_dimensions(store.spark, options.data_dir)),
     "daily_clinic_visits": lambda store, _: ClinicDayCounter(store),
     "feed_quality": lambda store, _: FeedQualityMonitor(store),
 }
@@ -81,6 +84,12 @@ def _parser() -> ArgumentParser:
     normalize.add_argument("--counts-only", action="store_true", help="count wrong keys without listing them")
     normalize.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of every table and report")
 
+    merge = add_command("merge", _merge)
+    merge.add_argument("records", help="Parquet files of flat rows with a record_id, which is higher for newer ones")
+    merge.add_argument("output_dir", help="holds the tables of 'normalize' or of earlier merges")
+    merge.add_argument("--layout", metavar="FILE", help="as given to 'normalize'")
+    merge.add_argument("--content-keys", action="store_true", help="as given to 'normalize'")
+
     add_command("jobs", _list_jobs)
 
     run = add_command("run", _run)
@@ -94,6 +103,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("feed_dir", help="the folder in which Parquet files of feed records arrive")
     stream.add_argument("output_dir", help="gets the stream's tables and its checkpoint")
     stream.add_argument("--data-dir", default=".", help="holds the tables that some streams start from")
+    stream.add_argument("--content-keys", action="store_true", help="as given to 'normalize'")
+    stream.set_defaults(layout=None)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: stop when all is read)")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
     stream.add_argument("--state-stores", type=int, metavar="N", help="about one per core; fixed at the first start")
@@ -114,8 +125,7 @@ def _load(options: Namespace) -> None:
 
 def _normalize(options: Namespace) -> None:
     """Split a flat export into its dimensions and fact, write them and verify them."""
-    spark = build_session()
-    layout = read_layout(options.layout) if options.layout else VISITS
+    spark, layout = build_session(), _layout(options)
     export = Export(
         options.export,
         options.export_format,
@@ -130,7 +140,7 @@ def _normalize(options: Namespace) -> None:
         spark,
         export,
         options.output_dir,
-        layout=layout.with_content_keys() if options.content_keys else layout,
+        layout=layout,
         file_format=options.format,
         resume=options.resume,
         single_files=() if options.single_files is None else options.single_files or generated,
@@ -144,6 +154,18 @@ def _normalize(options: Namespace) -> None:
     sizes.show(len(layout.tables), truncate=False)
 
 
+def _layout(options: Namespace) -> Layout:
+    layout = read_layout(options.layout) if options.layout else VISITS
+    return layout.with_content_keys() if options.content_keys else layout
+
+
+def _merge(options: Namespace) -> None:
+    """Merge new and corrected records into all tables of a normalized folder."""
+    spark, layout = build_session(), _layout(options)
+    records = Export(options.records, "parquet").read(spark, layout, VERSION)
+    merge_records(TableStore(spark, options.output_dir), layout, records)
+
+
 def _show_tables(store: TableStore, rows: int) -> None:
     for name in store.finished_tables():
         table = store.read(name)
@@ -167,7 +189,7 @@ def _run(options: Namespace) -> None:
 def _stream(options: Namespace) -> None:
     """Keep tables current from a folder of feed files. Run it again to continue after a stop."""
     spark = build_session()
-    consumer = STREAMS[options.stream](TableStore(spark, options.output_dir), options.data_dir)
+    consumer = STREAMS[options.stream](TableStore(spark, options.output_dir), options)
     feed = read_feed_stream(spark, options.feed_dir, options.files_per_batch)
     consumer.start(feed, options.every, options.state_stores).awaitTermination()
     if options.show:

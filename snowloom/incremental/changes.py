@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snowloom.operators.joins import split_by_keys
 from snowloom.operators.survivors import newest_per_key
+from snowloom.parallel import map_together
+from snowloom.plans.layout import Fact, GeneratedDimension, NaturalDimension
+from snowloom.sources.merged import BucketedTable
 from snowloom.sources.store import TableStore
-from snowloom.sources.versioned import VersionedTable
+from snowloom.warehouse.snowflake import last_seen_table, require_mergeable
 
 # The column that orders records, higher being newer. It is null in rows of the first, full load.
 VERSION = "record_id"
+SET_ASIDE = "RecordsWithoutKey"
 
 
 def without_copies(records: DataFrame) -> DataFrame:
@@ -18,14 +25,49 @@ def without_copies(records: DataFrame) -> DataFrame:
     return newest_per_key(records, [VERSION], VERSION)
 
 
-def log_changes(store: TableStore, table: str, changes: DataFrame) -> DataFrame:
-    """Write a merge's changes as the newest step of ``<table>Changes`` and return a scan of them."""
-    return VersionedTable(store, f"{table}Changes").replace(changes)
+def unversioned(rows: DataFrame) -> DataFrame:
+    """Rows of a full load, which any record supersedes."""
+    return rows.withColumn(VERSION, F.lit(None).cast("bigint"))
+
+
+def open_for_merging(
+    store: TableStore, tables: Sequence[NaturalDimension | Fact], keyed_by: Sequence[GeneratedDimension] = ()
+) -> list[BucketedTable]:
+    """Open tables for a merge that also extends the dimensions ``keyed_by``; none of them need exist yet.
+
+    What ``normalize`` wrote is put into buckets and given the columns that merges need. A folder in which
+    that would reissue keys or lose rows is refused, and left as it is.
+    """
+    opened = {declared: BucketedTable(store, declared.table, declared.key) for declared in tables}
+    require_mergeable(store, [*keyed_by, *tables])
+    normalized = [declared for declared, table in opened.items() if table.exists() and not table.is_partitioned()]
+    for declared in normalized:
+        if tuple(opened[declared].read().columns) != declared.columns:
+            raise ValueError(f"{declared.table} in {store.folder.path} has other columns than declared")
+
+    def adopt(declared: NaturalDimension | Fact) -> None:
+        rows = opened[declared].read()
+        if isinstance(declared, NaturalDimension) and declared.status:
+            rows = rows.join(store.working_store().read(last_seen_table(declared)), declared.key, "left")
+        opened[declared].replace(unversioned(rows))
+
+    map_together(store.spark, adopt, normalized)
+    return list(opened.values())
+
+
+def set_aside(store: TableStore, records: DataFrame, key: str) -> None:
+    """Add the records without a key to those of earlier merges, each once."""
+    BucketedTable(store, SET_ASIDE, VERSION).merge(records.where(F.col(key).isNull()), without_copies)
+
 
+def apply_changes(table: BucketedTable, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let each change replace all rows of its key. Returns the rows that stayed, and the changes as logged.
 
-def apply_changes(table: VersionedTable, changes: DataFrame, key: str) -> DataFrame:
-    """Let each of the written ``changes`` replace all rows of its key, and return the rows that stay."""
-    _, staying = split_by_keys(table.read(), changes.select(key))
-    if not changes.isEmpty():
-        table.replace(staying.unionByName(changes.select(*staying.columns)))
-    return staying
+    The log, ``<table>Changes``, takes the place of that of the merge before.
+    """
+    changes = table.store.write(f"{table.name}Changes", changes)
+    if touched := table.partitions_of(changes):
+        _, neighbours = split_by_keys(table.read(touched), changes.select(table.key))
+        table.rewrite(neighbours.unionByName(changes.select(*neighbours.columns)))
+    _, staying = split_by_keys(table.read(), changes.select(table.key))
+    return staying, changes

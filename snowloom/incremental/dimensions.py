@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.incremental.changes import VERSION, apply_changes, log_changes
+from snowloom.incremental.changes import VERSION, apply_changes, open_for_merging
 from snowloom.operators.dimensions import new_members
 from snowloom.operators.facts import DimensionTables
 from snowloom.operators.joins import needed_by
@@ -17,14 +17,14 @@ from snowloom.parallel import map_together
 from snowloom.plans.layout import GeneratedDimension, NaturalDimension
 from snowloom.sources.scratch import reusable, scratch_scope
 from snowloom.sources.store import TableStore
-from snowloom.sources.versioned import VersionedTable
 
 
 def adopt_dimensions(store: TableStore, tables: DimensionTables) -> None:
     """Copy dimensions from elsewhere into the store, unless it has them already."""
 
     def adopt(dimension: GeneratedDimension) -> None:
-        VersionedTable(store, dimension.table).start_with(tables[dimension].select(*dimension.columns))
+        if not store.is_finished(dimension.table):
+            store.write(dimension.table, tables[dimension].select(*dimension.columns))
 
     map_together(store.spark, adopt, tables)
 
@@ -38,12 +38,12 @@ def extend_dimensions(
     """
 
     def extend(dimension: GeneratedDimension) -> DataFrame:
-        table = VersionedTable(store, dimension.table)
-        present = table.read() if table.exists() else None
-        added = new_members(records, dimension, present)
-        if present is None or not added.isEmpty():
-            table.append(added)
-        return table.read()
+        if not store.is_finished(dimension.table):
+            return store.write(dimension.table, new_members(records, dimension))
+        added = new_members(records, dimension, store.read(dimension.table))
+        if not added.isEmpty():
+            store.append(dimension.table, added)
+        return store.read(dimension.table)
 
     with scratch_scope(store.spark):
         return map_together(store.spark, extend, dimensions)
@@ -56,7 +56,9 @@ def newest_members(records: DataFrame, dimension: NaturalDimension) -> DataFrame
     """
     if dimension.status is None:
         return newest_per_key(records.select(*dimension.columns, VERSION), [dimension.key], VERSION)
-    return _with_status(records, dimension, F.max_by(F.struct(*dimension.attributes), VERSION), F.max(VERSION))
+    # In a struct, the null version of a fully loaded row counts as the oldest instead of being skipped.
+    newest = F.max_by(F.struct(*dimension.attributes), F.struct(VERSION))
+    return _with_status(records, dimension, newest, F.max(VERSION))
 
 
 def initial_members(flat: DataFrame, dimension: NaturalDimension) -> DataFrame:
@@ -67,8 +69,9 @@ def initial_members(flat: DataFrame, dimension: NaturalDimension) -> DataFrame:
 def _with_status(rows: DataFrame, dimension: NaturalDimension, attributes: Column, version: Column) -> DataFrame:
     rule = dimension.status
     latest = F.max(rule.time)
+    status = F.when(F.col(dimension.key).isNotNull(), status_of(latest, rule)).alias(rule.column)
     members = rows.groupBy(dimension.key).agg(
-        attributes.alias("_member"), status_of(latest, rule), latest.alias(rule.time), version.alias(VERSION)
+        attributes.alias("_member"), status, latest.alias(rule.time), version.alias(VERSION)
     )
     return members.select(dimension.key, *fields_of("_member", dimension.attributes), rule.column, rule.time, VERSION)
 
@@ -111,12 +114,12 @@ def changed_members(present: DataFrame, arrived: DataFrame, dimension: NaturalDi
 def upsert_members(store: TableStore, dimension: NaturalDimension, records: DataFrame) -> DataFrame:
     """Merge records into the written dimension, and return all its members in the shape of ``changed_members``.
 
-    The changes also go to the table ``<table>Changes``. Without any, the dimension isn't written again.
+    The changes also go to the table ``<table>Changes``. Only the buckets in which they lie are written again.
     """
-    table = VersionedTable(store, dimension.table)
+    (table,) = open_for_merging(store, [dimension])
     with scratch_scope(store.spark):
         arrived = reusable(newest_members(records.where(F.col(dimension.key).isNotNull()), dimension))
-        changes = log_changes(store, dimension.table, changed_members(table.read(), arrived, dimension))
-    others = apply_changes(table, changes, dimension.key)
+        present = table.read(table.partitions_of(arrived))
+        others, changes = apply_changes(table, changed_members(present, arrived, dimension))
     as_before = {"previous_status": F.col(dimension.status.column), "outcome": F.lit("unchanged")}
     return others.withColumns(as_before).unionByName(changes)

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowloom.functions.times import utc_month
-from snowloom.incremental.changes import VERSION, apply_changes, log_changes, without_copies
+from snowloom.incremental.changes import VERSION, apply_changes, open_for_merging, set_aside, unversioned
 from snowloom.incremental.dimensions import extend_dimensions
 from snowloom.operators.dimensions import one_key_per_member
 from snowloom.operators.facts import DimensionTables, with_generated_keys
 from snowloom.operators.joins import needed_by, split_by_keys
 from snowloom.operators.survivors import newest_per_key
 from snowloom.parallel import run_together
-from snowloom.plans.layout import Layout
+from snowloom.plans.layout import Fact, Layout
+from snowloom.sources.merged import MergedTable
 from snowloom.sources.scratch import materialize, reusable, scratch_scope
 from snowloom.sources.store import TableStore
-from snowloom.sources.versioned import VersionedTable, in_partitions
 
 
 def newest_fact_rows(records: DataFrame, layout: Layout, tables: DimensionTables) -> DataFrame:
@@ -45,53 +45,48 @@ def upsert_fact(store: TableStore, layout: Layout, records: DataFrame) -> DataFr
 
     The dimensions are extended first, so the fact never names a member that isn't written. The newest
     record of a key then replaces all its rows, unless the fact already has that record or a newer one.
-    These changes also go to the table ``<table>Changes``, and records without a key to ``RecordsWithoutKey``.
+    These changes also go to the table ``<table>Changes``, and only their buckets are written again.
+    Records without a key join those of earlier merges in ``RecordsWithoutKey``.
     """
-    key, table = layout.fact.key, VersionedTable(store, layout.fact.table)
+    key, (table,) = layout.fact.key, open_for_merging(store, [layout.fact], layout.generated)
     extended, _ = run_together(
-        store.spark,
-        lambda: extend_dimensions(store, layout.generated, records),
-        lambda: store.write("RecordsWithoutKey", without_copies(records.where(F.col(key).isNull()))),
+        store.spark, lambda: extend_dimensions(store, layout.generated, records), lambda: set_aside(store, records, key)
     )
-    present = table.read()
     with scratch_scope(store.spark):
+        present = table.read(table.partitions_of(records))
         tables = {dimension: one_key_per_member(members, dimension) for dimension, members in extended.items()}
         arrived = newest_fact_rows(records, layout, tables).select(*present.columns)
-        changes = log_changes(store, layout.fact.table, _newer_than_present(arrived, present, key))
-    return apply_changes(table, changes, key).withColumn("outcome", F.lit("kept")).unionByName(changes)
+        kept, changes = apply_changes(table, _newer_than_present(arrived, present, key))
+    return kept.withColumn("outcome", F.lit("kept")).unionByName(changes)
 
 
 class MonthlyFact:
-    """A fact with one row per key, stored by the UTC month of its ``time``. Untimed rows form a month too."""
+    """A fact with one row per key, stored by the UTC ``month`` of its ``time``. Untimed rows form a month too."""
 
-    def __init__(self, table: VersionedTable, key: str, time: str, month: str) -> None:
-        self.table = table
-        self._key = key
+    def __init__(self, store: TableStore, fact: Fact, time: str, month: str) -> None:
+        self._table = MergedTable(store, fact.table, month, utc_month(time))
+        self._key = fact.key
         self._time = time
-        self._month = month
+        if self._table.exists() and not self._table.is_partitioned():
+            raise ValueError(f"{fact.table} in {store.folder.path} isn't stored by month")
 
     def start_with(self, fact: DataFrame) -> None:
         """Write the full load, unless that has been done."""
-        unversioned = fact.withColumn(VERSION, F.lit(None).cast("bigint"))
-        self.table.start_with(self._with_month(unversioned), partition_by=self._month)
+        if not self._table.exists():
+            self._table.replace(unversioned(fact))
 
     def refresh(self, changes: DataFrame) -> list[date | None]:
         """Apply ``newest_fact_rows`` and return the months that had to be rewritten.
 
-        These are the months that a changed row leaves or enters. They all change in one step, so no
-        reader finds a key in two months, and the files of the other months aren't touched.
+        These are the months that a changed row leaves or enters. The files of the others aren't touched.
         """
-        present = self.table.read()
-        with scratch_scope(present.sparkSession):
-            changes = self._with_month(materialize(_newer_than_present(changes, present, self._key).drop("outcome")))
-            outdated, _ = split_by_keys(present.select(self._key, self._month), changes.select(self._key))
-            # One row per calendar month.
-            touched = outdated.select(self._month).union(changes.select(self._month)).distinct().collect()
-            months = [row[self._month] for row in touched]
+        table, placed = self._table, [self._key, self._time]
+        with scratch_scope(table.store.spark):
+            changes = materialize(_newer_than_present(changes, table.read(), self._key).drop("outcome"))
+            outdated, _ = split_by_keys(table.read().select(placed), changes.select(self._key))
+            outdated = materialize(outdated)
+            months = table.partitions_of(outdated.union(changes.select(placed)))
             if months:
-                _, kept = split_by_keys(present.where(in_partitions(self._month, months)), changes.select(self._key))
-                self.table.replace_partitions(kept.unionByName(changes), self._month, months)
+                _, kept = split_by_keys(table.read(months), changes.select(self._key))
+                table.rewrite(kept.unionByName(changes), vacated=outdated)
         return months
-
-    def _with_month(self, fact: DataFrame) -> DataFrame:
-        return fact.withColumn(self._month, utc_month(self._time))

@@ -1,7 +1,7 @@
 """Merge the feed of later visit records into the tables of an earlier load.
 
-On its first run in an ``output_dir`` each job writes the tables that it starts from. Later runs find
-them there and merge only what is new.
+A job continues the tables that it finds in ``output_dir``, from an earlier run or from ``normalize``, and
+merges only what is new. In an empty folder it first writes the tables that it starts from.
 """
 
 from __future__ import annotations
@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowloom.functions.columns import text_array
-from snowloom.incremental.changes import VERSION
+from snowloom.incremental.changes import open_for_merging, unversioned
 from snowloom.incremental.dimensions import adopt_dimensions, extend_dimensions, initial_members, upsert_members
 from snowloom.incremental.facts import MonthlyFact, newest_fact_rows, upsert_fact
 from snowloom.incremental.repair import repair_fact
 from snowloom.operators.facts import build_fact
 from snowloom.operators.frames import stack
-from snowloom.parallel import run_together
 from snowloom.plans.visits import PATIENT, VISIT, VISITS
+from snowloom.sources.merged import in_partitions
+from snowloom.sources.scratch import materialize
 from snowloom.sources.store import output_store
 from snowloom.sources.tables import read_feed, read_stored_dimensions, read_stored_fact, read_visits
-from snowloom.sources.versioned import VersionedTable, in_partitions
 
 # A visit lies in the month of its earliest time. Content keys let the refresh go without the dimensions.
 _VISITS_BY_MONTH = replace(VISITS, fact=replace(VISIT, survivor_order=("visit_date",))).with_content_keys()
@@ -46,12 +46,10 @@ def extend_stored_dimensions(spark: SparkSession, data_dir: str, output_dir: str
 def upsert_stored_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's new and corrected visits into copies of the stored fact and its dimensions."""
     store = output_store(spark, output_dir)
-    stored_fact = read_stored_fact(spark, data_dir).withColumn(VERSION, F.lit(None).cast("bigint"))
-    run_together(
-        spark,
-        lambda: adopt_dimensions(store, read_stored_dimensions(spark, data_dir)),
-        lambda: VersionedTable(store, VISIT.table).start_with(stored_fact),
-    )
+    (fact,) = open_for_merging(store, [VISIT], VISITS.generated)
+    if not fact.exists():
+        adopt_dimensions(store, read_stored_dimensions(spark, data_dir))
+        fact.replace(unversioned(read_stored_fact(spark, data_dir)))
     return upsert_fact(store, VISITS, read_feed(spark, data_dir))
 
 
@@ -65,23 +63,23 @@ def repair_stored_fact(spark: SparkSession, data_dir: str, output_dir: str | Non
 def upsert_dim_patient(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``DimPatient`` from the export, merge the feed into it, and tell what became of each patient."""
     store = output_store(spark, output_dir)
-    registered = read_visits(spark, data_dir).where("patient_id IS NOT NULL")
-    VersionedTable(store, PATIENT.table).start_with(initial_members(registered, PATIENT))
+    (patients,) = open_for_merging(store, [PATIENT])
+    if not patients.exists():
+        patients.replace(initial_members(read_visits(spark, data_dir), PATIENT))
     merged = upsert_members(store, PATIENT, read_feed(spark, data_dir))
-    return merged.select(*PATIENT.columns, "previous_status", "outcome")
+    return merged.where("patient_id IS NOT NULL").select(*PATIENT.columns, "previous_status", "outcome")
 
 
 def refresh_fact_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``FactVisit`` by month, rewrite only the months that the feed touches, and count each month."""
-    table = VersionedTable(output_store(spark, output_dir), VISIT.table)
-    fact = MonthlyFact(table, VISIT.key, time="visit_date", month="visit_month")
+    store = output_store(spark, output_dir)
+    fact = MonthlyFact(store, VISIT, time="visit_date", month="visit_month")
     fact.start_with(build_fact(read_visits(spark, data_dir).where("visit_id IS NOT NULL"), _VISITS_BY_MONTH, {}))
-    before = table.read()
+    before = materialize(store.read(VISIT.table).groupBy("visit_month").agg(F.count("*").alias("visits_before")))
     rewritten = fact.refresh(newest_fact_rows(read_feed(spark, data_dir), _VISITS_BY_MONTH, {}))
     return (
-        before.selectExpr("visit_month", "true AS is_before")
-        .union(table.read().selectExpr("visit_month", "false"))
+        stack([before, store.read(VISIT.table).selectExpr("visit_month", "1 AS visits_after")])
         .groupBy("visit_month")
-        .agg(F.expr("count_if(is_before) AS visits_before"), F.expr("count_if(NOT is_before) AS visits_after"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("visits_before", "visits_after")))
         .withColumn("rewritten", in_partitions("visit_month", rewritten))
     )

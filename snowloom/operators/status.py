@@ -7,6 +7,7 @@ from datetime import timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snowloom.operators.joins import with_group_aggregates
 from snowloom.plans.layout import ACTIVE, INACTIVE, StatusRule
 
 
@@ -24,3 +25,8 @@ def activity(rows: DataFrame, key: str, rule: StatusRule, last_seen: str) -> Dat
     """One row per key, null included, with its latest time (named ``last_seen``) and its status."""
     latest = F.max(rule.time)
     return rows.groupBy(key).agg(latest.alias(last_seen), status_of(latest, rule))
+
+
+def with_status(rows: DataFrame, key: str, rule: StatusRule) -> DataFrame:
+    """Add to every row the status of its key; null where the key is."""
+    return with_group_aggregates(rows, [key], status_of(F.max(rule.time), rule))

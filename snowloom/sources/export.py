@@ -35,9 +35,9 @@ class Export:
         if self.file_format not in FORMATS:
             raise ValueError(f"The format must be one of {FORMATS}, not {self.file_format!r}")
 
-    def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
-        """The columns that the layout needs, and the timestamps that it derives from text."""
-        columns = layout.delivered_columns
+    def read(self, spark: SparkSession, layout: Layout, *more_columns: str) -> DataFrame:
+        """The columns that the layout needs, any further ones, and the timestamps that it derives from text."""
+        columns = (*layout.delivered_columns, *more_columns)
         if self.file_format == "csv":
             delivered = read_flat_csv(spark, self.path, columns, self.multi_line, self.escape, self.line_end)
         else:

@@ -6,10 +6,13 @@ tells Spark its true size, which decides whether it is broadcast.
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="snowloom-"))
-    return context.getCheckpointDir()
+    return _folder_for_local_sessions()
+
+
+@cache
+def _folder_for_local_sessions() -> str:
+    return Path(tempfile.mkdtemp(prefix="snowloom-")).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -61,18 +68,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 def is_small(rows: DataFrame) -> bool:
     """Whether all files that the rows stem from, or else the rows as Spark estimates them, can be broadcast."""
     limit = _broadcast_limit(rows.sparkSession)
-    return _input_bytes(rows) <= limit or rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return input_bytes(rows) <= limit or rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare derived rows for being read several times: written once, unless their input is small."""
-    return rows if _input_bytes(rows) <= _broadcast_limit(rows.sparkSession) else materialize(rows)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows if input_bytes(rows) <= _broadcast_limit(rows.sparkSession) else materialize(rows)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all files, or local rows, that the rows stem from."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -61,7 +61,7 @@ class TableStore:
                 raise FileExistsError(f"{path} was not written by this library and won't be replaced")
             self.folder.write_line(claim, "")
         elif self.folder.has(f"{name}/{_RECEIPT}"):
-            self.folder.write_line(f"{name}/{_RECEIPT}", "")
+            self._write_receipt(name, "")
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Write a table in place of an earlier one and return a scan of it. ``notes`` go into its receipt."""
@@ -76,7 +76,7 @@ class TableStore:
             "format": self.file_format,
             "schema": rows.schema.jsonValue(),
         }
-        self.folder.write_line(f"{name}/{_RECEIPT}", json.dumps(receipt))
+        self._write_receipt(name, json.dumps(receipt))
         return self._scan(name, receipt)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -87,16 +87,20 @@ class TableStore:
         """Add rows to a finished table, in files of their own."""
         _writer(rows, self._required_receipt(name)["format"]).save(self._path(name), mode="append")
 
-    def write_partitions(self, name: str, rows: DataFrame, column: str, emptied: Iterable[Partition] = ()) -> None:
+    def write_partitions(
+        self, name: str, rows: DataFrame, column: str, emptied: Iterable[Partition] = (), **notes: Any
+    ) -> None:
         """In a finished table, replace the partitions in which ``rows`` lie, and leave the ``emptied`` without rows."""
-        path, file_format = self._path(name), self._required_receipt(name)["format"]
-        writer = _writer(rows, file_format).option("partitionOverwriteMode", "dynamic")
+        path, receipt = self._path(name), self._required_receipt(name)
+        writer = _writer(rows, receipt["format"]).option("partitionOverwriteMode", "dynamic")
         writer.save(path, mode="overwrite", partitionBy=column)
         for value in emptied:
             if not isinstance(value, Partition):
                 raise TypeError(f"Only numbers and dates can name a partition, not {value!r}")
             folder = f"{path}/{column}={_NULL_PARTITION if value is None else value}"
-            _writer(rows.drop(column).limit(0), file_format).save(folder, mode="overwrite")
+            _writer(rows.drop(column).limit(0), receipt["format"]).save(folder, mode="overwrite")
+        if notes:
+            self._write_receipt(name, json.dumps(receipt | notes))
 
     def read(self, name: str) -> DataFrame:
         """Scan a finished table, as it is now. The scan is void once the table is written again."""
@@ -135,6 +139,11 @@ class TableStore:
             raise ValueError(f"A table name consists of letters, digits and underscores, unlike {name!r}")
         return self.folder.child(name)
 
+    def _write_receipt(self, name: str, line: str) -> None:
+        # By a rename, so that a stop leaves the old receipt or the new one.
+        self.folder.write_line(f"{name}/{_RECEIPT}.new", line)
+        self.folder.move_in(self.folder.child(f"{name}/{_RECEIPT}.new"), f"{name}/{_RECEIPT}")
+
     def _required_receipt(self, name: str) -> dict[str, Any]:
         receipt = self.receipt(name)
         if receipt is None:

@@ -1,75 +1,87 @@
 """Visits and distinct patients per clinic and day, while corrections move visits between them.
 
-A streaming aggregate can't take a row back. So a ledger enters each version of a visit with the sign
-+1, and again with -1 when a newer one arrives. Only the clinic days that a batch touches are recounted.
+A streaming aggregate can't take a row back. So keyed state remembers each visit's *place*: its clinic,
+day and patient. A newer record gives +1 for its place and -1 for the one before. An aggregate counts
+the visits of each place, to tell when a patient enters or leaves a clinic day. A batch thus reads the
+state of its own keys and the counts of the months that it touches, and no earlier visit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from snowloom.functions.times import utc_date
-from snowloom.operators.joins import split_by_keys
-from snowloom.operators.survivors import newest_per_key
+from snowloom.sources.merged import MergedTable
 from snowloom.sources.scratch import materialize
-from snowloom.sources.store import TableStore
-from snowloom.sources.versioned import BatchTable
-from snowloom.streaming.feed import FeedConsumer, LatestRows
+from snowloom.streaming.feed import FeedConsumer
+
+_PLACE = "clinic_name string, visit_day date, patient_id string"
 
 
 class ClinicDayCounter(FeedConsumer):
-    """Keeps visits and patients per clinic and day current; each visit counts by its newest record."""
+    """Keeps ``DailyClinicVisits`` current; each visit counts by its newest record."""
 
-    def __init__(self, store: TableStore) -> None:
-        super().__init__(store)
-        self._ledger = BatchTable(store, "VisitLedger", _standing_entries)
-        self._counts = LatestRows(store, "DailyClinicVisits", ["clinic_name", "visit_day"])
+    output_mode = "update"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """Reduce records to ledger entries. Inside a struct, a null clinic or day joins like any other."""
-        clinic_day = F.struct("clinic_name", utc_date("visit_date").alias("visit_day")).alias("clinic_day")
-        return feed.where("visit_id IS NOT NULL").select(
-            "visit_id", "record_id", clinic_day, "patient_id", F.lit(1).alias("sign")
-        )
+        """Sum the moves of each place twice: those of this batch under its ``batch_time``, and all under null."""
+        place = F.to_json(F.struct("clinic_name", utc_date("visit_date").alias("visit_day"), "patient_id"))
+        records = feed.where("visit_id IS NOT NULL").select("visit_id", "record_id", place.alias("place"))
+        moves = _moves(records).withColumn("batch_time", F.explode(F.array(F.current_timestamp(), F.lit(None))))
+        return moves.groupBy("place", "batch_time").agg(F.sum("visits").alias("visits"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Recount the clinic days that the batch's visits leave or enter, and enter them in the ledger."""
-        entries = touched = materialize(_standing_entries(batch), self.spark)
-        if self._ledger.unmerged.exists():
-            ledger = self._ledger.unmerged.read()
-            earlier, _ = split_by_keys(ledger, entries.select("visit_id"))
-            entries = materialize(_newer_with_reversals(entries, _standing_entries(earlier)))
-            touched, _ = split_by_keys(ledger.union(entries), entries.select("clinic_day").distinct())
-        # The counts go first: until the ledger has the batch, a restart derives the same entries again.
-        self._counts.update(_count_entries(touched), batch_id)
-        self._ledger.add(entries, batch_id)
+        """Add the changes to the counts of their clinic days, unless an attempt before a restart already has."""
+        changes = (
+            _with_patient_changes(batch)
+            .withColumn("place", F.from_json("place", _PLACE))
+            .groupBy("place.clinic_name", "place.visit_day")
+            .agg(F.sum("visits").alias("visits"), F.expr("sum(nvl2(place.patient_id, patients, 0)) AS patients"))
+        )
+        changes, counts = materialize(changes, self.spark), self._counts()
+        if not counts.exists():
+            counts.replace(changes, batch_id=batch_id)
+        elif counts.notes["batch_id"] < batch_id:
+            present = counts.read(counts.partitions_of(changes))
+            totals = present.union(changes).groupBy("clinic_name", "visit_day").sum().toDF(*changes.columns)
+            counts.rewrite(totals.where("visits > 0"), vacated=changes, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """The clinic days that have a visit."""
-        return self._counts.read().where("visits > 0")
+        return self._counts().read()
 
+    def _counts(self) -> MergedTable:
+        return MergedTable(self.store, "DailyClinicVisits", "visit_month", F.trunc("visit_day", "month"))
 
-def _standing_entries(ledger: DataFrame) -> DataFrame:
-    """The one entry of each visit that nothing has taken back."""
-    return newest_per_key(ledger.where("sign = 1"), ["visit_id"], "record_id")
 
+def _moves(records: DataFrame) -> DataFrame:
+    """+1 where each visit is now and -1 where it was, if a record is newer than the one that stands."""
 
-def _newer_with_reversals(arrived: DataFrame, standing: DataFrame) -> DataFrame:
-    """The arrived entries that are newer than the standing ones, and the reversals of those."""
-    reversals = standing.withColumn("sign", F.lit(-1))
-    return (
-        arrived.selectExpr("visit_id", "struct(*) AS arrived")
-        .join(reversals.selectExpr("visit_id", "struct(*) AS reversal"), "visit_id", "left")
-        .where("reversal IS NULL OR reversal.record_id < arrived.record_id")
-        .selectExpr("inline(array_compact(array(arrived, reversal)))")
-    )
+    def newest_nearby(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Before the shuffle, so that a flood of records for one visit doesn't meet in one task.
+        return (frame.sort_values("record_id").drop_duplicates("visit_id", keep="last") for frame in frames)
+
+    def move(_: tuple, frames: Iterator[pd.DataFrame], standing: GroupState) -> Iterator[pd.DataFrame]:
+        record_id, place = max(pair for frame in frames for pair in zip(frame["record_id"], frame["place"]))
+        if not standing.exists or standing.get[0] < record_id:
+            rows = [(place, 1), (standing.get[1], -1)] if standing.exists else [(place, 1)]
+            standing.update((record_id, place))
+            yield pd.DataFrame(rows, columns=["place", "visits"])
+
+    by_visit = records.mapInPandas(newest_nearby, records.schema).groupBy("visit_id")
+    moves, state = "place string, visits bigint", "record_id bigint, place string"
+    return by_visit.applyInPandasWithState(move, moves, state, "append", GroupStateTimeout.NoTimeout)
 
 
-def _count_entries(ledger: DataFrame) -> DataFrame:
-    return (
-        ledger.groupBy("clinic_day.clinic_name", "clinic_day.visit_day", "patient_id")
-        .agg(F.sum("sign").alias("visits"))
-        .groupBy("clinic_name", "visit_day")
-        .agg(F.sum("visits").alias("visits"), F.expr("count_if(visits > 0 AND patient_id IS NOT NULL) AS patients"))
+def _with_patient_changes(sums: DataFrame) -> DataFrame:
+    """Each place's change in ``visits``, and in ``patients``: +1 with its first visit, and -1 when its last leaves."""
+    places = sums.groupBy("place").agg(
+        F.expr("sum(visits) FILTER (WHERE batch_time IS NOT NULL) AS visits"),
+        F.expr("sum(visits) FILTER (WHERE batch_time IS NULL) AS total"),
     )
+    return places.withColumn("patients", F.expr("int(total > 0) - int(total - visits > 0)"))

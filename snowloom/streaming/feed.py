@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snowloom.operators.survivors import newest_per_key
-from snowloom.sources.scratch import scratch_scope
+from snowloom.sources.merged import MergedTable
+from snowloom.sources.scratch import materialize, scratch_scope
 from snowloom.sources.store import TableStore
 from snowloom.sources.tables import FEED_SCHEMA, with_visit_date
-from snowloom.sources.versioned import BatchTable
 
 FILES_PER_BATCH = 1000
 
@@ -56,7 +56,7 @@ def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
 
 
 class FeedConsumer(ABC):
-    """A stream that maintains tables in a store of its own."""
+    """A stream that maintains tables in a store, as their only writer."""
 
     output_mode = "append"
 
@@ -83,10 +83,12 @@ class FeedConsumer(ABC):
         the first start, by default to that of the session's shuffle partitions.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        # Tables that have been normalized anew haven't seen any record, so their stream starts over.
+        checkpoint = f"checkpoint_{self.store.run}" if self.store.run else "checkpoint"
         writer = (
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.store.folder.child("checkpoint"))
+            .option("checkpointLocation", self.store.folder.child(checkpoint))
             .trigger(**trigger)
             .foreachBatch(self._apply_in_scope)
         )
@@ -103,16 +105,16 @@ class FeedConsumer(ABC):
             self.apply(batch, batch_id)
 
 
-class LatestRows:
-    """The sink of a stream of updates: per key, the row of the latest batch that had one."""
+def upsert_batch(table: MergedTable, rows: DataFrame, key: Sequence[str], batch_id: int) -> None:
+    """The sink of a stream of updates: per key, keep the row of the latest batch that had one."""
+    rows = materialize(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table.store.spark)
+    table.merge(rows, lambda versions: newest_per_key(versions, key, "batch_id"))
 
-    def __init__(self, store: TableStore, name: str, key: Sequence[str]) -> None:
-        self._table = BatchTable(store, name, lambda rows: newest_per_key(rows, key, "batch_id"))
 
-    def update(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert the rows of one batch."""
-        self._table.add(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._table.read().drop("batch_id")
+def append_batch(store: TableStore, name: str, rows: DataFrame, batch_id: int) -> None:
+    """The sink of a stream of new rows. Each batch is a partition, so that a repeated one replaces itself."""
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if store.is_finished(name):
+        store.write_partitions(name, rows, "batch_id")
+    else:
+        store.write(name, rows, ["batch_id"])

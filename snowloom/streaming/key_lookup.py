@@ -13,8 +13,7 @@ from snowloom.plans.visits import GENERATED_KEYS, VISITS
 from snowloom.sources.scratch import materialize
 from snowloom.sources.store import TableStore
 from snowloom.sources.tables import FEED_SCHEMA
-from snowloom.sources.versioned import BatchTable
-from snowloom.streaming.feed import FeedConsumer, first_deliveries
+from snowloom.streaming.feed import FeedConsumer, append_batch, first_deliveries
 
 
 class KeyResolver(FeedConsumer):
@@ -23,8 +22,6 @@ class KeyResolver(FeedConsumer):
     def __init__(self, store: TableStore, tables: DimensionTables) -> None:
         super().__init__(store)
         self._tables = map_together(self.spark, lambda dim: materialize(one_key_per_member(tables[dim], dim)), tables)
-        self._resolved = BatchTable(store, "ResolvedRecords")
-        self._to_retry = BatchTable(store, "RecordsToRetry")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """Drop redeliveries."""
@@ -38,13 +35,15 @@ class KeyResolver(FeedConsumer):
         resolved = keyed.select("record_id", "visit_id", *GENERATED_KEYS, "unknown_members")
         to_retry = keyed.where("unknown_members > 0").selectExpr(*FEED_SCHEMA.names)
         run_together(
-            self.spark, lambda: self._resolved.add(resolved, batch_id), lambda: self._to_retry.add(to_retry, batch_id)
+            self.spark,
+            lambda: append_batch(self.store, "ResolvedRecords", resolved, batch_id),
+            lambda: append_batch(self.store, "RecordsToRetry", to_retry, batch_id),
         )
 
     def result(self) -> DataFrame:
         """Each record with its keys and the number of members that it names in vain."""
-        return self._resolved.read()
+        return self.store.read("ResolvedRecords").drop("batch_id")
 
     def records_to_retry(self) -> DataFrame:
         """The whole records with unknown members, to be fed again once the dimensions have them."""
-        return self._to_retry.read()
+        return self.store.read("RecordsToRetry").drop("batch_id")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from snowloom.functions.times import MICROS_PER_HOUR, as_utc, micros_between
 from snowloom.operators.status import activity
 from snowloom.plans.visits import PATIENT_STATUS
+from snowloom.sources.merged import BucketedTable, MergedTable
 from snowloom.sources.store import TableStore
-from snowloom.streaming.feed import FeedConsumer, LatestRows
+from snowloom.streaming.feed import FeedConsumer, upsert_batch
 
 
 class PatientStatusTracker(FeedConsumer):
@@ -20,7 +21,6 @@ class PatientStatusTracker(FeedConsumer):
     def __init__(self, store: TableStore, earlier_visits: DataFrame) -> None:
         super().__init__(store)
         self._earlier_visits = earlier_visits
-        self._statuses = LatestRows(store, "PatientStatus", ["patient_id"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """Aggregate the feed together with one row per earlier patient, which enters with the first batch."""
@@ -33,11 +33,14 @@ class PatientStatusTracker(FeedConsumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write the patients that the batch named."""
-        self._statuses.update(batch, batch_id)
+        upsert_batch(self._statuses(), batch, ["patient_id"], batch_id)
 
     def result(self) -> DataFrame:
         """Each patient's last visit and status."""
-        return self._statuses.read()
+        return self._statuses().read().drop("batch_id")
+
+    def _statuses(self) -> BucketedTable:
+        return BucketedTable(self.store, "PatientStatus", "patient_id")
 
 
 class FeedQualityMonitor(FeedConsumer):
@@ -57,7 +60,7 @@ class FeedQualityMonitor(FeedConsumer):
             "untimed_records": F.expr("visit_date IS NULL"),
             "late_records": micros_between("visit_date", as_utc("exported_at")) > late_after_hours * MICROS_PER_HOUR,
         }
-        self._blocks = LatestRows(store, "FeedQuality", ["export_day", "block"])
+        self._blocks = MergedTable(store, "FeedQuality", "export_month", F.trunc("export_day", "month"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """Count the deliveries and the records of each block of ids."""
@@ -71,10 +74,10 @@ class FeedQualityMonitor(FeedConsumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write the blocks that the batch changed."""
-        self._blocks.update(batch, batch_id)
+        upsert_batch(self._blocks, batch, ["export_day", "block"], batch_id)
 
     def result(self) -> DataFrame:
-        """The counts of each day. A filter on ``export_day`` reaches the files."""
+        """The counts of each day."""
         records, *faults = (F.sum(name).alias(name) for name in self._counted_if)
         redeliveries = F.expr("sum(deliveries - records) AS redeliveries")
         return self._blocks.read().groupBy("export_day").agg(records, redeliveries, *faults)

@@ -2,66 +2,36 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from snowloom.incremental.changes import VERSION, without_copies
-from snowloom.incremental.dimensions import extend_dimensions, newest_members
-from snowloom.incremental.facts import newest_fact_rows
-from snowloom.operators.dimensions import member_rows
-from snowloom.operators.survivors import newest_per_key
-from snowloom.parallel import map_together, run_together
-from snowloom.plans.layout import Dimension, Layout, NaturalDimension
+from snowloom.incremental.changes import SET_ASIDE, VERSION
+from snowloom.incremental.warehouse import merge_records
+from snowloom.plans.layout import Dimension, Layout
 from snowloom.plans.visits import VISITS
 from snowloom.sources.scratch import materialize
 from snowloom.sources.store import TableStore
-from snowloom.sources.versioned import BatchTable, VersionedTable
 from snowloom.streaming.feed import FeedConsumer
 
 
 class FeedNormalizer(FeedConsumer):
-    """Keeps all dimensions and the fact current; for every key the newest record wins.
-
-    Generated dimensions only grow, so an issued key never changes. The fact is written last and thus
-    never names a member that isn't there.
-    """
+    """Merges each batch into the tables that ``normalize`` wrote to the store, or into new ones."""
 
     def __init__(self, store: TableStore, layout: Layout = VISITS) -> None:
         super().__init__(store)
         self.layout = layout
-        self._natural = {
-            dimension: BatchTable(store, dimension.table, partial(newest_members, dimension=dimension))
-            for dimension in layout.natural
-        }
-        self._fact = BatchTable(store, layout.fact.table, lambda rows: newest_per_key(rows, [layout.fact.key], VERSION))
-        self._without_key = BatchTable(store, "RecordsWithoutKey", without_copies)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Extend and upsert the dimensions, set aside records without a key, then upsert the fact."""
-        records = materialize(batch, self.spark)
-
-        def upsert(dimension: NaturalDimension) -> None:
-            self._natural[dimension].add(newest_members(member_rows(records, dimension), dimension), batch_id)
-
-        extended, *_ = run_together(
-            self.spark,
-            lambda: extend_dimensions(self.store, self.layout.generated, records),
-            lambda: map_together(self.spark, upsert, self.layout.natural),
-            lambda: self._without_key.add(records.where(F.col(self.layout.fact.key).isNull()), batch_id),
-        )
-        self._fact.add(newest_fact_rows(records, self.layout, extended), batch_id)
+        """Merge the records, which changes nothing if they have been merged before."""
+        merge_records(self.store, self.layout, materialize(batch, self.spark))
 
     def result(self) -> DataFrame:
         """The fact, with the ``record_id`` that each row stems from."""
-        return self._fact.read()
+        return self.store.read(self.layout.fact.table).select(*self.layout.fact.columns, VERSION)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """The current members of a dimension."""
-        table = self._natural.get(dimension) or VersionedTable(self.store, dimension.table)
-        return table.read().select(*dimension.columns)
+        return self.store.read(dimension.table).select(*dimension.columns)
 
     def records_without_key(self) -> DataFrame:
         """The records that couldn't become a fact row, each once."""
-        return self._without_key.read()
+        return self.store.read(SET_ASIDE)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,9 +18,9 @@ from snowloom.operators.dimensions import build_dimension
 from snowloom.operators.facts import build_fact, denormalize, surviving_rows
 from snowloom.operators.frames import one_row_per_label, stack
 from snowloom.parallel import map_together, run_together
-from snowloom.plans.layout import Dimension, Fact, GeneratedDimension, Layout
+from snowloom.plans.layout import Dimension, Fact, GeneratedDimension, Layout, NaturalDimension
 from snowloom.sources.scratch import materialize, scratch_scope
-from snowloom.sources.store import TableStore
+from snowloom.sources.store import TableStore, UnfinishedTableError
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,23 @@ class Verification:
     missing_keys: DataFrame
 
 
+def last_seen_table(dimension: NaturalDimension) -> str:
+    """The name of the working table with each member's latest time in the full load."""
+    return f"{dimension.table}LastSeen"
+
+
+def require_mergeable(store: TableStore, tables: Sequence[Dimension | Fact]) -> None:
+    """Fail if an earlier load left some of these tables unfinished, or issued their keys under other rules."""
+    receipts = {table: store.receipt(table.table) for table in tables}
+    has_load = store.run or any(receipt for table, receipt in receipts.items() if isinstance(table, Fact))
+    for table, receipt in receipts.items():
+        if has_load and not receipt:
+            raise UnfinishedTableError(f"{store.folder.path} lacks the table {table.table}")
+        declaration = (receipt or {}).get("made_from", [repr(table)])[0]
+        if isinstance(table, GeneratedDimension) and declaration != repr(table):
+            raise ValueError(f"{table.table} was written under another declaration: {declaration}")
+
+
 class Snowflake:
     """The tables of ``layout`` in ``store``. ``source_version`` tells the inputs of different runs apart."""
 
@@ -70,9 +87,21 @@ class Snowflake:
             if self.layout.fact.table not in kept:
                 self.write_fact(flat)
 
-        run_together(self.spark, write_keys_then_fact, write_natural_dimensions)
+        run_together(self.spark, write_keys_then_fact, write_natural_dimensions, lambda: self._write_last_seen(flat))
         return kept
 
+    def require_whole(self, *sources: DataFrame) -> None:
+        """Fail unless the fact has every non-null key of the sources, and every non-null foreign key resolves."""
+        key = self.layout.fact.key
+        expected = stack(source.select(key) for source in sources).dropna()
+        missing, broken = run_together(
+            self.spark,
+            missing_keys(rows_per_key(expected, self.fact(), key)).count,
+            self.link_report().where("dangling_rows > 0").select("foreign_key", "dangling_rows").collect,
+        )
+        if missing or broken:
+            raise ValueError(f"The fact lacks {missing} keys, and these rows point nowhere: {dict(broken)}")
+
     def write_dimensions(self, flat: DataFrame, dimensions: Iterable[Dimension]) -> dict[Dimension, DataFrame]:
         """Write some of the dimensions side by side and return scans of them."""
         with scratch_scope(self.spark):
@@ -156,6 +185,15 @@ class Snowflake:
         findings = reports.write("KeyFindings", audit.findings(checks).withColumns(lists))
         return reports.write("KeyChecks", audit.summary(checks, findings)), findings
 
+    def _write_last_seen(self, flat: DataFrame) -> None:
+        """Keep the times behind each status, which later merges need in order to carry it on."""
+        working = self.store.working_store()
+        working.begin_run()
+        for dimension in self.layout.natural:
+            if dimension.status:
+                time = dimension.status.time
+                working.write(last_seen_table(dimension), flat.groupBy(dimension.key).agg(F.max(time).alias(time)))
+
     def _write(self, table: Dimension | Fact, rows: DataFrame) -> DataFrame:
         return self.store.write(table.table, rows, made_from=self._ingredients(table))
 

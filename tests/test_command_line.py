@@ -135,6 +135,17 @@ def test_a_parquet_export_keeps_its_types_and_is_only_resumed_while_it_is_unchan
     assert rows_of(store.read("FactOrder").drop("ordered_at")) == [(1, 7, 1, 1), (2, 8, 2, None)]
 
 
+def test_merge_continues_the_tables_of_any_layout(spark, tmp_path):
+    lines, store = pd.read_csv(io.StringIO(ORDER_LINES), dtype=str), TableStore(spark, tmp_path / "out")
+    lines.to_csv(tmp_path / "orders.csv", index=False)
+    lines[:1].assign(record_id=1, p_type="GOLD", o_orderdate="1999-01-01").to_parquet(tmp_path / "later.parquet")
+    main(["normalize", str(tmp_path / "orders.csv"), store.folder.path, "--layout", ORDER_LAYOUT])
+    main(["merge", str(tmp_path / "later.parquet"), store.folder.path, "--layout", ORDER_LAYOUT])
+    assert rows_of(store.read("FactOrder").select("o_orderkey", "product_id")) == [("1", 3), ("2", 2)]
+    statuses = store.read("DimCustomer").select("c_custkey", "customer_status")
+    assert rows_of(statuses) == [("7", "Inactive"), ("8", "Active")]
+
+
 def test_strict_times_stop_the_run_before_a_table_is_written(spark, tmp_path):
     export, output = tmp_path / "orders.csv", tmp_path / "out"
     export.write_text(ORDER_LINES)

@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from snowloom import VISITS, TableStore
+from snowloom import VISITS, Snowflake, TableStore
 from snowloom.incremental import duckdb_sql, facts, jobs
 from snowloom.plans.visits import PATIENT
-from snowloom.sources.versioned import VersionedTable
+from snowloom.sources.tables import read_visits
 from tests.support import assert_matches_sql, rows_of, run_sql, write_tables
 
 
-def table(spark, folder, name: str) -> VersionedTable:
-    return VersionedTable(TableStore(spark, folder), name)
+def files_of(table: Path) -> set[Path]:
+    return set(table.rglob("part-*"))
 
 
 def test_loading_the_same_feed_again_adds_no_member(spark, dirty_dir, tmp_path):
-    def steps():
-        return [table(spark, tmp_path, dimension.table).live_steps() for dimension in VISITS.generated]
-
-    first, steps_of_first = rows_of(jobs.extend_stored_dimensions(spark, dirty_dir, str(tmp_path))), steps()
+    first, files = rows_of(jobs.extend_stored_dimensions(spark, dirty_dir, str(tmp_path))), files_of(tmp_path)
     assert rows_of(jobs.extend_stored_dimensions(spark, dirty_dir, str(tmp_path))) == first
-    assert steps() == steps_of_first
+    assert files_of(tmp_path) == files
 
 
 def test_a_fact_merge_can_be_stopped_and_repeated(spark, dirty_dir, tmp_path, monkeypatch):
@@ -36,10 +34,10 @@ def test_a_fact_merge_can_be_stopped_and_repeated(spark, dirty_dir, tmp_path, mo
     merged = jobs.upsert_stored_fact(spark, dirty_dir, str(tmp_path))
     assert_matches_sql(merged, duckdb_sql.UPSERT_STORED_FACT, dirty_dir)
 
-    steps = table(spark, tmp_path, "FactVisit").live_steps()
+    rows, files = rows_of(merged.drop("outcome")), files_of(tmp_path / "FactVisit")
     repeated = jobs.upsert_stored_fact(spark, dirty_dir, str(tmp_path))
-    assert table(spark, tmp_path, "FactVisit").live_steps() == steps
-    assert rows_of(repeated.drop("outcome")) == rows_of(merged.drop("outcome"))
+    assert files_of(tmp_path / "FactVisit") == files
+    assert rows_of(repeated.drop("outcome")) == rows
     assert rows_of(repeated.select("outcome").distinct()) == [("kept",)]
     set_aside = TableStore(spark, tmp_path).read("RecordsWithoutKey").select("record_id")
     assert_matches_sql(set_aside, "SELECT DISTINCT record_id FROM visit_feed WHERE visit_id IS NULL", dirty_dir)
@@ -47,11 +45,31 @@ def test_a_fact_merge_can_be_stopped_and_repeated(spark, dirty_dir, tmp_path, mo
 
 def test_repeating_a_patient_merge_leaves_the_table_as_it_is(spark, dirty_dir, tmp_path):
     merged = rows_of(jobs.upsert_dim_patient(spark, dirty_dir, str(tmp_path)).select(*PATIENT.columns))
-    patients = table(spark, tmp_path, "DimPatient")
-    steps = patients.live_steps()
-    jobs.upsert_dim_patient(spark, dirty_dir, str(tmp_path))
-    assert patients.live_steps() == steps
-    assert rows_of(patients.read().select(*PATIENT.columns)) == merged
+    files = files_of(tmp_path / "DimPatient")
+    assert rows_of(jobs.upsert_dim_patient(spark, dirty_dir, str(tmp_path)).select(*PATIENT.columns)) == merged
+    assert files_of(tmp_path / "DimPatient") == files
+
+
+def test_a_patient_merge_continues_what_normalize_wrote(spark, dirty_dir, tmp_path):
+    Snowflake(VISITS, TableStore(spark, tmp_path, "csv")).normalize(read_visits(spark, dirty_dir))
+    merged = jobs.upsert_dim_patient(spark, dirty_dir, str(tmp_path))
+    assert_matches_sql(merged, duckdb_sql.UPSERT_DIM_PATIENT, dirty_dir)
+
+
+def test_a_small_merge_rewrites_one_bucket_and_keeps_what_was_set_aside(spark, tmp_path):
+    stored, fact = [{"visit_id": str(number)} for number in range(100)], tmp_path / "out" / "FactVisit"
+
+    def merge(record_id: int) -> set[Path]:
+        feed = [{"record_id": record_id, "visit_id": "7"}, {"record_id": -record_id}]
+        folder = write_tables(tmp_path / str(record_id), stored_fact=stored, visit_feed=feed)
+        jobs.upsert_stored_fact(spark, folder, str(fact.parent))
+        return files_of(fact)
+
+    first, second = merge(1), merge(2)
+    assert (len(first), len(second), len(first & second)) == (4, 4, 3)
+    published = rows_of(spark.read.parquet(str(fact)).select("visit_id", "record_id"))
+    assert published == sorted((str(number), 2 if number == 7 else None) for number in range(100))
+    assert rows_of(spark.read.parquet(str(fact.parent / "RecordsWithoutKey")).select("record_id")) == [(-2,), (-1,)]
 
 
 def test_a_late_record_moves_the_last_visit_but_overwrites_nothing(spark, tmp_path):
@@ -86,6 +104,8 @@ def test_a_refresh_empties_the_month_that_a_visit_leaves_and_spares_the_others(a
         (None, 1, 0, True),
     ]
     assert january and january == {file: file.stat().st_mtime_ns for file in output.rglob("visit_month=2024-01-01/*")}
+    in_files = any_size.read.parquet(str(output / "FactVisit")).selectExpr("visit_id", "month(visit_month)")
+    assert rows_of(in_files) == [("gets a time", 3), ("moves", 3), ("stays", 1)]
     assert not any(rewritten for *_, rewritten in rows_of(jobs.refresh_fact_months(any_size, folder, str(output))))
 
 

@@ -1,4 +1,4 @@
-"""CSV, folders of tables, tables that change in steps, and scratch space."""
+"""CSV, folders of tables, tables that merges change, and scratch space."""
 
 from __future__ import annotations
 
@@ -12,13 +12,13 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from snowloom.operators.survivors import newest_per_key
-from snowloom.sources import lines, versioned
+from snowloom.sources import lines, merged
 from snowloom.sources.csv import publish_csv_file, read_flat_csv
+from snowloom.sources.merged import BucketedTable, MergedTable
 from snowloom.sources.scratch import materialize, scratch_scope, shared_folder
 from snowloom.sources.store import TableStore, UnfinishedTableError
-from snowloom.sources.versioned import BatchTable, VersionedTable
 from tests.dirty_tables import AWKWARD_TEXTS
 from tests.support import AS_IF_LARGE, frame, in_order, new_session, rows_of
 
@@ -151,46 +151,58 @@ def test_someone_elses_table_is_never_replaced(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "Theirs"))) == [(1,)]
 
 
-def test_a_change_is_seen_whole_or_not_at_all(spark, tmp_path):
-    table = VersionedTable(TableStore(spark, tmp_path), "Numbers")
-    table.start_with(numbers(spark, 1))
-    table.start_with(numbers(spark, 9))
-    table.append(numbers(spark, 2))
-    with pytest.raises(JOB_FAILURE):
-        table.replace(failing(spark))
-    before = table.read()
-    table.replace(before.selectExpr("n * 10 AS n"))
-    assert rows_of(before) == [(1,), (2,)]
-    assert rows_of(VersionedTable(TableStore(spark, tmp_path), "Numbers").read()) == [(10,), (20,)]
+def parts(spark, *rows):
+    return frame(spark, rows, "n long, group int")
+
 
+def by_group(spark, folder, file_format="parquet") -> MergedTable:
+    return MergedTable(TableStore(spark, folder, file_format), "Parts", "part", F.col("group"))
 
-def test_replaced_partitions_may_become_empty_and_may_be_null(spark, tmp_path):
-    table, schema = VersionedTable(TableStore(spark, tmp_path), "Parts"), "n long, part int"
-    table.start_with(frame(spark, [(1, 1), (2, 2), (3, 3), (4, None)], schema), partition_by="part")
-    table.replace_partitions(frame(spark, [(5, 1)], schema), "part", [1, 2, None])
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_rewritten_partitions_may_become_empty_or_be_null_and_any_reader_sees_that(spark, tmp_path, file_format):
+    table = by_group(spark, tmp_path, file_format)
+    table.replace(parts(spark, (1, 1), (2, 2), (3, 3), (4, None)))
+    table.rewrite(parts(spark, (5, 1)), vacated=table.read([1, 2, None]))
     assert rows_of(table.read()) == [(3, 3), (5, 1)]
     for number in (6, 7):
-        table.replace_partitions(frame(spark, [(number, 2)], schema), "part", [2])
-    assert rows_of(table.read()) == [(3, 3), (5, 1), (7, 2)]
-
-
-def test_batches_are_taken_once_and_compacted_level_by_level(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "STEPS_PER_LEVEL", 2)
-    reader = BatchTable(TableStore(spark, tmp_path), "Numbers")
-    for batch_id, live_steps in [(0, 1), (1, 1), (1, 1), (2, 2), (3, 1), (3, 1), (4, 2), (5, 2)]:
-        BatchTable(TableStore(spark, tmp_path), "Numbers").add(numbers(spark, batch_id), batch_id)
-        assert len(reader.unmerged.live_steps()) == live_steps
-    assert rows_of(reader.read()) == list(zip(range(6)))
-
-
-def test_compaction_keeps_the_current_rows_and_leaves_the_first_load_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "STEPS_PER_LEVEL", 2)
-    table = BatchTable(TableStore(spark, tmp_path), "Upserted", lambda rows: newest_per_key(rows, ["key"], "n"))
-    table.unmerged.start_with(frame(spark, [("a", -1), ("b", -1)], "key string, n long"))
-    for batch_id in range(2):
-        table.add(frame(spark, [("a", batch_id)], "key string, n long"), batch_id)
-    assert rows_of(table.unmerged.read()) == [("a", -1), ("a", 1), ("b", -1)]
-    assert rows_of(table.read()) == [("a", 1), ("b", -1)]
+        table.rewrite(parts(spark, (number, 2)))
+    all_files = spark.read.schema("n long, group int").options(recursiveFileLookup=True, header=True)
+    assert rows_of(all_files.load(str(tmp_path / "Parts"), file_format)) == [(3, 3), (5, 1), (7, 2)]
+    assert table.store.working_store().read("PartsStaged").isEmpty()
+
+
+def test_a_change_that_fails_while_it_is_computed_leaves_the_table_as_it_was(spark, tmp_path):
+    by_group(spark, tmp_path).replace(parts(spark, (1, 1)))
+    with pytest.raises(JOB_FAILURE):
+        by_group(spark, tmp_path).replace(failing(spark).withColumn("group", F.lit(1)))
+    assert rows_of(by_group(spark, tmp_path).read()) == [(1, 1)]
+
+
+@pytest.mark.parametrize("change", [MergedTable.replace, MergedTable.rewrite])
+def test_a_change_that_stops_after_old_files_are_gone_is_finished_by_the_next_job(spark, tmp_path, monkeypatch, change):
+    def lose_a_partition(*_, **__):
+        numbers(spark).write.parquet(str(tmp_path / "Parts" / "part=1"), mode="overwrite")
+        raise InterruptedError
+
+    table = by_group(spark, tmp_path)
+    table.replace(parts(spark, (1, 1), (2, 2)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableStore, "write_partitions", lose_a_partition)
+        patch.setattr(MergedTable, "_write_whole", lose_a_partition)
+        change(table, table.read().withColumn("n", F.col("n") * 10), batch_id=7)
+    reopened = by_group(spark, tmp_path)
+    assert (rows_of(reopened.read()), reopened.notes["batch_id"]) == ([(10, 1), (20, 2)], 7)
+
+
+def test_a_growing_table_gets_more_buckets(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, tmp_path)
+    BucketedTable(store, "Numbers", "n").replace(numbers(spark, *range(200)))
+    monkeypatch.setattr(merged, "BYTES_PER_BUCKET", 200)
+    table = BucketedTable(store, "Numbers", "n")
+    table.merge(numbers(spark, 199, 200), lambda rows: rows.distinct())
+    assert table.notes["buckets"] > 2 * merged.MIN_BUCKETS
+    assert rows_of(table.read()) == list(zip(range(201)))
 
 
 def test_scratch_data_goes_to_the_shared_folder_and_only_it_is_removed(spark, tmp_path: Path):

@@ -9,8 +9,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from snowloom import VISITS, TableStore
-from snowloom.plans.visits import FLAT_COLUMNS
+from snowloom import VISITS, Snowflake, TableStore
+from snowloom.incremental.warehouse import merge_records
+from snowloom.plans.visits import FLAT_COLUMNS, PATIENT
+from snowloom.sources.store import UnfinishedTableError
 from snowloom.sources.tables import read_stored_dimensions
 from snowloom.streaming.clinic_days import ClinicDayCounter
 from snowloom.streaming.feed import FeedConsumer, read_feed_stream
@@ -50,9 +52,10 @@ def consume(spark, tmp_path, monkeypatch) -> Callable[..., FeedConsumer]:
 
 def time_of(record: Record) -> datetime | None:
     try:
-        return datetime.fromisoformat((record["visit_datetime"] or "").strip())
+        time = datetime.fromisoformat((record["visit_datetime"] or "").strip())
     except ValueError:
         return None
+    return time.replace(tzinfo=None) - (time.utcoffset() or timedelta())
 
 
 def newest_by(key: str) -> dict[str, Record]:
@@ -85,9 +88,9 @@ def test_the_normalizer_keeps_all_tables_at_their_newest_records(consume):
 
     for dimension in VISITS.natural:
         columns = (dimension.key, *dimension.attributes)
-        members = normalizer.dimension(dimension).dropna(subset=dimension.key).select(*columns)
+        members = normalizer.dimension(dimension).select(*columns)
         assert rows_of(members) == in_order(values_of(record, columns) for record in newest_by(dimension.key).values())
-    statuses = normalizer.dimension(VISITS.natural[0]).select("patient_id", "patient_status").dropna()
+    statuses = normalizer.dimension(VISITS.natural[0]).select("patient_id", "patient_status")
     assert rows_of(statuses) == [(patient, status) for patient, _, status in statuses_of(RECORDS)]
 
     def fact_row(record):
@@ -99,6 +102,49 @@ def test_the_normalizer_keeps_all_tables_at_their_newest_records(consume):
     assert rows_of(normalizer.records_without_key().select("record_id")) == set_aside
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_the_normalizer_continues_a_normalized_warehouse(spark, tmp_path, consume, file_format):
+    untimed = dict.fromkeys(FLAT_COLUMNS) | {"visit_id": "only exported", "patient_id": "untimed"}
+    earlier = [*dirty_visits(60, seed=12), untimed, dict.fromkeys(FLAT_COLUMNS)]
+    flat = input_frame(spark, "legacy_visits", earlier)
+    warehouse = Snowflake(VISITS, TableStore(spark, tmp_path / "out", file_format))
+    warehouse.normalize(flat)
+
+    def contents() -> dict:
+        return {table: rows_of(warehouse.store.read(table.table).select(*table.columns)) for table in VISITS.tables}
+
+    before = contents()
+    consume(FeedNormalizer)
+    after = contents()
+
+    for dimension in VISITS.generated:
+        assert after[dimension][: len(before[dimension])] == before[dimension]
+        assert [member[0] for member in after[dimension]] == list(range(1, len(after[dimension]) + 1))
+    for table in (*VISITS.natural, VISITS.fact):
+        fed = newest_by(table.key)
+        assert [row for row in after[table] if row[0] not in fed] == [row for row in before[table] if row[0] not in fed]
+        assert sorted(row[0] for row in after[table] if row[0] in fed) == sorted(fed)
+    statuses = [(patient, status) for patient, _, status in statuses_of(earlier + RECORDS)]
+    assert [(row[0], row[-1]) for row in after[PATIENT]] == [*statuses, (None, None)]
+
+    newest = input_frame(spark, "visit_feed", newest_by("visit_id").values())
+    warehouse.require_whole(flat, newest)
+    assert {counts[2:] for counts in rows_of(warehouse.verify(newest).key_checks)} == {(0, 0)}
+
+
+def test_a_warehouse_that_is_unfinished_or_keyed_otherwise_is_refused(spark, tmp_path):
+    records, store = input_frame(spark, "visit_feed", RECORDS[:5]), TableStore(spark, tmp_path)
+    warehouse = Snowflake(VISITS.with_content_keys(), store)
+    warehouse.normalize(records.limit(1))
+    with pytest.raises(ValueError, match="The fact lacks"):
+        warehouse.require_whole(records)
+    with pytest.raises(ValueError, match="another declaration"):
+        merge_records(store, VISITS, records)
+    store.begin_table("DimProvider")
+    with pytest.raises(UnfinishedTableError, match="DimProvider"):
+        merge_records(store, warehouse.layout, records)
+
+
 def test_a_patients_last_visit_never_moves_back(spark, consume):
     earlier = dirty_visits(60, seed=12)
     tracker = consume(PatientStatusTracker, input_frame(spark, "legacy_visits", earlier))
@@ -131,6 +177,24 @@ def test_a_corrected_visit_leaves_its_earlier_clinic_day(consume):
     assert rows_of(consume(ClinicDayCounter).result()) == expected
 
 
+def test_a_correction_needs_no_file_of_earlier_visits_or_other_months(spark, tmp_path):
+    def deliver(name: str, *records: Record) -> list[int]:
+        write_table(tmp_path / "feed" / name, "visit_feed", records)
+        query = ClinicDayCounter(TableStore(spark, tmp_path)).start(read_feed_stream(spark, str(tmp_path / "feed")))
+        query.awaitTermination()
+        return [state.numRowsUpdated for state in query.lastProgress.stateOperators]
+
+    days = ["2020-01-01"] * 200 + ["2024-05-05"]
+    deliver("history", *({"record_id": n, "visit_id": str(n), "visit_datetime": day} for n, day in enumerate(days)))
+    # Damaged on purpose: reading any of these files would fail the batch.
+    for file in (tmp_path / "feed" / "history", *tmp_path.rglob("visit_month=2020-01-01/part-*")):
+        file.write_bytes(b"unreadable")
+    # Two sums for each of two places, and one visit.
+    assert deliver("correction", {"record_id": 999, "visit_id": "200", "visit_datetime": "2024-06-06"}) == [4, 1]
+    counts = TableStore(spark, tmp_path).read("DailyClinicVisits").where("visit_month > '2020-01-01'")
+    assert rows_of(counts.selectExpr("string(visit_day)", "visits")) == [("2024-06-06", 1)]
+
+
 def test_the_quality_monitor_counts_each_record_once(consume):
     deliveries = Counter(record["exported_at"].date() for record in DELIVERIES)
 
