@@ -72,6 +72,7 @@ class _Element:
     in_main: bool = False
     classes: str = ""
     n_blocks: int = 0
+    has_headline: bool = False
 
 
 def text_lines(page: str) -> list[Line]:
@@ -130,6 +131,7 @@ class _Reader:
             _classify(element, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
         self.top = element
         self.open_tags[tag] += 1
+        element.box.has_headline |= tag == "h1"
         if tag == "h1" and element.standing != _FURNITURE and not self.has_headline:
             # Whatever holds the headline wraps the article, even if it is a form or is named after a sidebar.
             self.has_headline = True
@@ -150,7 +152,7 @@ class _Reader:
         lines, previous = [], None
         for text, block, after_skipped_text in self.blocks:
             gap = _gap(previous, block, after_skipped_text) if previous else 0
-            lines.append(Line(text, gap, block.article is not None, block.tag == "h1"))
+            lines.append(Line(text, gap, block.in_main or block.article is not None, block.tag == "h1"))
             previous = block
         return lines
 
@@ -190,11 +192,13 @@ def _classify(element: _Element, attributes: dict[str, str]) -> None:
 
 def _gap(one: _Element, other: _Element, after_skipped_text: bool) -> int:
     """How far apart the layout puts two consecutive blocks."""
+    if one.tag == "h1" and not after_skipped_text and (one.article or one.in_main or not other.article):
+        return 0  # A headline belongs to the text right below it.
     if one.article or other.article:
         return 0 if one.article is other.article else 2
     one, other = one.box, other.box
-    # Like boxes in a row that hold one block each are paragraphs or table cells.
+    # Like boxes in a row are paragraphs or table cells if they hold one block each, and sections below a headline.
     alike = one.parent.box is other.parent.box and one.classes == other.classes
-    if one is other or (alike and max(one.n_blocks, other.n_blocks) <= 1):
+    if one is other or (alike and (max(one.n_blocks, other.n_blocks) <= 1 or one.parent.box.has_headline)):
         return int(after_skipped_text)
     return 1 + after_skipped_text if one.parent.box is other or other.parent.box is one else 2

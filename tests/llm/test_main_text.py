@@ -36,6 +36,11 @@ LAYOUTS = {
     "opaque classes": f"""<div class="a1">{NOTE}</div><div class="a2">{MENU}</div><div class="a3"><div class="a4">
         {FIRST_HALF}{MENU}{SECOND_HALF}</div><div class="a5">{f'<div class="a6"><p>Kim</p><p>{COMMENT}</p></div>' * 9}
         </div></div><div class="a7"><p>{TEASER}</p></div><div class="a8">{NOTE}</div>""",
+    "sections below the headline": f"""<div class="a1">{NOTE}</div><div class="a2"><h1>{BLOCKS[0]}</h1>
+        <div class="a3">{FIRST_HALF.partition("</h1>")[2]}</div><div class="a3">{SECOND_HALF}</div>
+        <div class="a4"><div><p>{COMMENT}</p></div></div></div>""",
+    "a box for the headline": f"""<div class="a1">{FIRST_HALF.replace("</h1>", '</h1></div><div class="a2">')}
+        {SECOND_HALF}</div><div class="a3"><p>{COMMENT}</p><p>{COMMENT}</p></div>""",
     "layout table": f"""<table><tr><td>{MENU}<td>{FIRST_HALF}{SECOND_HALF}<td><p>{TEASER}<p>{NOTE}
         <tr><td colspan=3>{NOTE}</table>""",
     "a box per paragraph": f"<div>{MENU}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
