@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from snowloom.llm.arrays import Ragged, scramble, spans, struct_of
-from snowloom.llm.chunks import MEGABYTE, rewriting_udf, whole_text
+from snowloom.llm.chunks import rewriting_udf, whole_text
 
 SPACE_MARK = "▁"
-CHUNK_BYTES = MEGABYTE
+PARTS_PER_LATTICE = 250_000
 
 
 class PieceSampler:
@@ -46,11 +46,11 @@ class PieceSampler:
 
     def encode(self, text: Column | str, key: Column | str) -> Column:
         """The piece ids of one sampled segmentation of the whole text."""
-        return rewriting_udf(self._pieces.encode, "array<int>", CHUNK_BYTES)(whole_text(text), self._row_seed(key))
+        return rewriting_udf(self._pieces.encode, "array<int>")(whole_text(text), self._row_seed(key))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of piece ids. Null, control and unknown ids give nothing, and broken characters U+FFFD."""
-        return rewriting_udf(self._pieces.decode, "string", CHUNK_BYTES)(ids)
+        return rewriting_udf(self._pieces.decode, "string")(ids)
 
     def round_trip(self, text: Column | str, key: Column | str) -> Column:
         """A struct of the ``ids`` and the text ``decoded`` from them, made in one visit to Python."""
@@ -60,7 +60,7 @@ class PieceSampler:
             ids = pieces.encode(texts, seeds)
             return struct_of(ids=ids, decoded=pieces.decode(ids))
 
-        both = rewriting_udf(there_and_back, "ids array<int>, decoded string", CHUNK_BYTES)
+        both = rewriting_udf(there_and_back, "ids array<int>, decoded string")
         return both(whole_text(text), self._row_seed(key))
 
     def _row_seed(self, key: Column | str) -> Column:
@@ -135,27 +135,17 @@ class _Pieces:
         )
 
     def encode(self, texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        """Draw the pieces of all parts of all texts side by side, each part from its end backwards."""
+        """Sample the pieces of each text. Even a very long one has the lattice of only some parts built at a time."""
         texts = texts.cast(pa.binary())
         prefixed = pc.binary_join_element_wise(self.prefix, texts, b"")
         text = Ragged.of_bytes(pc.if_else(pc.equal(texts, b""), texts, prefixed))
-        piece_ending_at = np.full(len(text.values), -1, np.int32)
-        parts = self._cut_into_parts(text)
-        distinct = parts.to_binaries().dictionary_encode()
-        spelt = Ragged.of_bytes(distinct.dictionary)
-        lattice = self._filter_forward(spelt)
-
-        # Per part: its last open byte in the texts and in the lattice, and what turns a place into a counter.
-        place, end, left = parts.offsets[1:] - 1, spelt.offsets[1:][distinct.indices.to_numpy()] - 1, parts.lengths
-        parts_per_text = np.diff(np.searchsorted(parts.offsets, text.offsets))
-        counter = np.repeat(seeds.to_numpy() - text.offsets[:-1], parts_per_text)
-        while len(place):
-            edges = lattice.draw(end, (scramble((counter + place).view(np.uint64)) >> 11) * 2.0**-53)
-            piece_ending_at[place] = lattice.piece[edges]
-            length = lattice.length[edges]
-            more = np.flatnonzero(left > length)
-            place, end, left = ((values - length)[more] for values in (place, end, left))
-            counter = counter[more]
+        cuts, row_counters = self._cut_into_parts(text), seeds.to_numpy() - text.offsets[:-1]
+        piece_ending_at = np.empty(len(text.values), np.int32)
+        for first in range(0, len(cuts) - 1, PARTS_PER_LATTICE):
+            bounds = cuts[first : first + PARTS_PER_LATTICE + 1]
+            stretch, rows = slice(bounds[0], bounds[-1]), np.searchsorted(text.offsets, bounds[:-1], side="right") - 1
+            parts = Ragged(text.values[stretch], bounds - bounds[0])
+            piece_ending_at[stretch] = self._sample_backward(parts, row_counters[rows] + bounds[0])
         return Ragged(piece_ending_at, text.offsets).where(piece_ending_at >= 0).to_lists()
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -166,11 +156,11 @@ class _Pieces:
         texts = Ragged(spelt.values, spelt.offsets[ids.offsets]).to_binaries().to_pylist()
         return pa.array([text.removeprefix(self.prefix).decode(errors="replace") for text in texts], pa.string())
 
-    def _cut_into_parts(self, text: Ragged) -> Ragged:
+    def _cut_into_parts(self, text: Ragged) -> np.ndarray:
         is_cut = np.ones(len(text.values) + 1, bool)
         is_cut[1:-1] = ~self.joinable[text.values[:-1].astype(np.uint16) << 8 | text.values[1:]]
         is_cut[text.offsets] = True
-        return Ragged(text.values, np.flatnonzero(is_cut))
+        return np.flatnonzero(is_cut)
 
     def _find_edges(self, parts: Ragged) -> tuple[np.ndarray, ...]:
         """The first byte, length and id of every piece that occurs in a part, long pieces first."""
@@ -217,6 +207,23 @@ class _Pieces:
         first_edge[ends] = groups[:-1]
         return _Lattice(first_edge, piece, length, chance)
 
+    def _sample_backward(self, parts: Ragged, counters: np.ndarray) -> np.ndarray:
+        """The drawn piece that ends on each byte, or -1. A part's counter plus a place gives the number drawn there."""
+        distinct = parts.to_binaries().dictionary_encode()
+        spelt = Ragged.of_bytes(distinct.dictionary)
+        lattice = self._filter_forward(spelt)
+        piece_ending_at = np.full(len(parts.values), -1, np.int32)
+        # Per part: its last open byte, the same byte in the lattice, and the number of open bytes.
+        place, end, left = parts.offsets[1:] - 1, spelt.offsets[1:][distinct.indices.to_numpy()] - 1, parts.lengths
+        while len(place):
+            edges = lattice.draw(end, (scramble((counters + place).view(np.uint64)) >> 11) * 2.0**-53)
+            piece_ending_at[place] = lattice.piece[edges]
+            length = lattice.length[edges]
+            more = np.flatnonzero(left > length)
+            place, end, left = ((values - length)[more] for values in (place, end, left))
+            counters = counters[more]
+        return piece_ending_at
+
 
 def _log_probabilities(model: SentencePieceProcessor, plain: list[int]) -> np.ndarray:
     """The log probability of every id. A fallback byte is less likely than any plain piece."""

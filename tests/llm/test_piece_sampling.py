@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from snowloom.llm import piece_sampling
 from snowloom.llm.piece_sampling import PieceSampler
 from snowloom.llm.tokens import tokenizer_file
 from tests.llm.corpus import documents, odd_rows, prose
@@ -60,9 +61,10 @@ def test_odd_texts_come_back_from_both_decoders(spark, sampler, model_file):
         assert bool(pieces) == bool(text)
 
 
-def test_a_draw_depends_on_key_and_seed_but_not_on_neighbouring_rows(spark, sampler, model_file):
+def test_a_draw_depends_on_key_and_seed_but_not_on_neighbouring_rows(spark, sampler, model_file, monkeypatch):
     docs = frame(spark, [(key, prose(key % 3, 80)) for key in range(12)], "key long, text string")
     together = rows_of(docs.coalesce(1).select("key", sampler.encode("text", "key")))
+    monkeypatch.setattr(piece_sampling, "PARTS_PER_LATTICE", 33)
     assert rows_of(docs.repartition(7).select("key", sampler.round_trip("text", "key")["ids"])) == together
     assert len({pieces for _, pieces in together}) == len(together)
     assert not set(together) & set(rows_of(docs.select("key", PieceSampler(model_file, seed=1).encode("text", "key"))))
