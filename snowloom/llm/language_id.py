@@ -80,7 +80,7 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     text: str = "text",
-    min_score: float = 0.5,
+    min_score: float = 0.65,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of ``languages`` (by default any) with at least ``min_score``."""
