@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snowloom.llm.best_fit import pack_best_fit, write_sequences
 from snowloom.llm.chunks import whole_text
 from snowloom.llm.embedding_dedup import near_duplicate_vectors
+from snowloom.llm.fingerprints import sketch
 from snowloom.llm.jaccard_join import similar_documents
 from snowloom.llm.language_id import predict_language, train_language_model
 from snowloom.llm.line_dedup import drop_repeated_lines
@@ -61,6 +62,11 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's scaled sketch: an eighth of the hashes of its word 5-grams."""
+    return read_documents(spark, data_dir).select("doc_id", sketch("text").alias("sketch"))
+
+
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a PPM model and under word frequencies, learned from nine tenths."""
     docs = read_documents(spark, data_dir)
