@@ -16,7 +16,7 @@ from snowloom.llm.language_id import keep_identified, train_language_model
 from snowloom.llm.line_dedup import drop_repeated_lines
 from snowloom.llm.line_index import build_line_index
 from snowloom.llm.ordered_packing import pack_in_order
-from snowloom.sources.scratch import materialize
+from snowloom.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +56,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads what the one before wrote to the shared scratch folder."""
     docs = read_documents(spark, sf_dir)
     *filters, (_, last_stage) = STAGES
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in filters:
+        kept = f"{scratch_folder(spark, name)}/documents"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(kept)
+        docs = spark.read.parquet(kept)
     return last_stage(spark, docs, sf_dir)
