@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from snowloom.llm.arrays import Ragged, struct_of
 from snowloom.llm.chunks import summarizing_udf
-from snowloom.llm.links import TILE, collapse_copies, deal_into_tiles, link_groups, linked_pairs
+from snowloom.llm.links import TILE, collapse_copies, compare_in_tiles, deal_into_tiles, link_groups, linked_pairs
 from snowloom.operators.joins import lookup, with_group_aggregates
 from snowloom.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def near_duplicate_vectors(
 
     suspects = materialize(code_tiles.groupBy(*TILE).applyInArrow(screen, code_tiles.schema))
     tiles = lookup(suspects, copies.classes, ["id"], how="inner")
-    groups = link_groups(copies, tiles, partial(_linked, threshold=threshold))
+    groups = link_groups(copies, compare_in_tiles(tiles, partial(_linked, threshold=threshold)))
     kept = (F.col("id") == F.col("root")).alias("kept")
     return groups.select(F.col("id").alias(id), "n_links", F.col("root").alias("component_id"), kept)
 

@@ -3,6 +3,10 @@
 Documents that agree in a band of their signatures share a bucket, and only those are candidates. Each
 candidate's text then travels once to every tile in which it has a bucket mate, rather than once per
 band or per pair. There the similarity is computed exactly, on the full sets of n-grams.
+
+A crowd of near copies is first compared with its most central text. Jaccard distance obeys the triangle
+inequality, so all that lie within half the allowed distance of it are linked with each other. They form
+a core, whose links are counted in linear time, and which enters tiles only to meet texts outside it.
 """
 
 from __future__ import annotations
@@ -19,12 +23,13 @@ from pyspark.sql import functions as F
 from snowloom.llm.arrays import Ragged, offsets_of, scramble
 from snowloom.llm.chunks import MEGABYTE, summarizing_udf, whole_text
 from snowloom.llm.ids import id_filter
-from snowloom.llm.links import PANEL_ROWS, collapse_copies, deal_into_tiles, link_groups
+from snowloom.llm.links import PANEL_ROWS, collapse_copies, compare_in_tiles, deal_into_tiles, link_groups
 from snowloom.llm.words import SHINGLE_WORDS, hashed_shingles, numbered_shingles
-from snowloom.operators.joins import lookup, with_group_aggregates
+from snowloom.operators.joins import lookup, split_by_keys, with_group_aggregates
 from snowloom.sources.scratch import materialize
 
 NGRAMS_PER_PRODUCT = 2048
+ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -109,11 +114,17 @@ def _groups(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     # Short texts count as longer, so that a block is bounded in rows too.
     weight = F.greatest(F.octet_length("text"), F.lit(join.block_bytes // PANEL_ROWS))
     copies = collapse_copies(texts.select("id", "content", weight.alias("weight"), sign("text").alias("buckets")))
-    placed = _with_partner_blocks(_in_blocks(_candidates(copies.classes), join.block_bytes))
-    wanted = texts.join(id_filter(placed.select("id")), "id", "left_semi")
-    loaded = wanted.join(placed.withColumnRenamed("content", "chosen"), "id").where("content = chosen")
-    tiles = deal_into_tiles(loaded, "partners").drop("partners", "content", "chosen")
-    return link_groups(copies, tiles, partial(_comparison, threshold=join.threshold, width=join.ngram_words))
+    placed = _in_blocks(_with_cores(_candidates(copies.classes), texts, join), join.block_bytes)
+    tiles = deal_into_tiles(_with_texts(_with_partner_blocks(placed), texts), "partners").drop("partners")
+    compared = compare_in_tiles(tiles, partial(_comparison, threshold=join.threshold, width=join.ngram_words))
+    return link_groups(copies, compared.union(_links_within_cores(placed)))
+
+
+def _with_texts(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace the ``content`` of some written classes by its ``text``. Repeated input rows repeat a class."""
+    wanted = texts.join(id_filter(classes.select("id")), "id", "left_semi")
+    loaded = wanted.join(classes.withColumnRenamed("content", "chosen"), "id")
+    return loaded.where("content = chosen").drop("content", "chosen")
 
 
 def _band_hashes(texts: pa.Array, banding: Banding, width: int) -> pa.Array:
@@ -131,36 +142,84 @@ def _band_hashes(texts: pa.Array, banding: Banding, width: int) -> pa.Array:
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """The classes that share buckets, with those ``buckets`` and the least id in them, their ``anchor``."""
+    """The classes that share buckets: those ``buckets``, the ``mates`` in them, and their least id, the ``anchor``."""
     members = classes.select("id", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("size"))
-    shared = lookup(members, materialize(buckets.where("size > 1").drop("size")), ["bucket"], how="inner")
-    anchored = shared.groupBy("id").agg(F.min("least").alias("anchor"), F.collect_list("bucket").alias("buckets"))
-    return anchored.join(classes.drop("buckets"), "id")
+    shared = lookup(members, materialize(buckets.where("size > 1")), ["bucket"], how="inner")
+    anchored = shared.groupBy("id").agg(
+        F.collect_list("bucket").alias("buckets"), F.sum("size").alias("mates"), F.min("least").alias("anchor")
+    )
+    return materialize(anchored.join(classes.drop("buckets"), "id"))
+
+
+def _with_cores(candidates: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Add ``core``: a label that the members of one core share, or 0. Only anchors that overfill a block get one."""
+    crowds = candidates.groupBy("anchor").agg(F.sum("weight"), F.max(F.struct("mates", "id", "content")))
+    crowds = crowds.toDF("anchor", "weight", "centre").where(F.col("weight") > join.block_bytes)
+    centres = materialize(crowds.select("anchor", "centre.id", "centre.content"))
+    if centres.isEmpty():
+        return candidates.withColumn("core", F.lit(0).cast("long"))
+    centres = materialize(_with_texts(centres, texts).selectExpr("anchor", "text AS centre").distinct())
+    crowded, _ = split_by_keys(candidates.select("id", "content", "anchor"), centres.select("anchor"))
+    paired = lookup(_with_texts(crowded, texts), centres, ["anchor"], like=candidates, how="inner")
+    similarity = summarizing_udf(partial(_similarities, width=join.ngram_words), "double")("text", "centre")
+    close = paired.where(similarity > (1 + join.threshold) / 2 + ROUNDING_MARGIN)
+    cores = close.select("id", F.xxhash64("anchor").bitwiseOR(1).alias("core")).distinct()
+    return materialize(candidates.join(cores, "id", "left").fillna({"core": 0}))
+
+
+def _links_within_cores(placed: DataFrame) -> DataFrame:
+    members = placed.where("core <> 0").select("id", "copies", "core")
+    totals = F.min("id").alias("least"), F.sum("copies").alias("all_copies")
+    return with_group_aggregates(members, ["core"], *totals).selectExpr("id", "least", "all_copies - copies AS links")
 
 
 def _in_blocks(candidates: DataFrame, block_bytes: int) -> DataFrame:
     """Near copies mostly have one anchor, so its candidates form a block; several, if they weigh too much."""
-    weighed = with_group_aggregates(candidates, ["anchor"], F.ceil(F.sum("weight") / block_bytes).alias("n_blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), "n_blocks"))
-    return materialize(weighed.select("id", "content", "copies", "buckets", block.alias("block")))
+    n_blocks = F.ceil(F.sum("weight") / block_bytes).alias("n_blocks")
+    weighed = with_group_aggregates(candidates, ["anchor", "core"], n_blocks)
+    block = F.xxhash64("anchor", "core", F.pmod(F.xxhash64("id"), "n_blocks"))
+    return materialize(weighed.select("id", "content", "copies", "buckets", "core", block.alias("block")))
 
 
 def _with_partner_blocks(placed: DataFrame) -> DataFrame:
-    """Add ``partners``: a candidate's own block, and the others in which it has a bucket mate."""
-    members = placed.select("id", "block", F.explode("buckets").alias("bucket"))
-    spanning = members.groupBy("bucket").agg(F.collect_set("block").alias("blocks")).where("size(blocks) > 1")
-    reached = lookup(members, spanning, ["bucket"], how="inner").groupBy("id")
+    """The candidates with ``partners``: the blocks in which they have a bucket mate outside their core."""
+    members = placed.select("id", "core", "block", F.explode("buckets").alias("bucket"))
+    spanning = (
+        members.groupBy("bucket")
+        .agg(F.collect_set(F.struct("core", "block")).alias("met"))
+        .where("size(met) > 1")
+        .selectExpr("*", "explode(array_distinct(met.core)) AS core")
+        .selectExpr("bucket", "core", "filter(met, other -> core = 0 OR other.core <> core).block AS blocks")
+    )
+    reached = lookup(members, spanning, ["bucket", "core"], how="inner").groupBy("id")
     reached = reached.agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
-    partners = F.coalesce("blocks", F.array("block")).alias("partners")
-    return materialize(placed.join(reached, "id", "left").select("id", "content", "copies", "block", partners))
+    partners = F.coalesce("blocks", F.when(F.col("core") == 0, F.array("block"))).alias("partners")
+    partnered = placed.join(reached, "id", "left").select("id", "content", "copies", "block", partners)
+    return materialize(partnered.where("size(partners) > 0"))
+
+
+def _ngram_sets(texts: pa.Array, width: int) -> Ragged:
+    """The distinct n-grams of each text as ascending numbers."""
+    shingles = numbered_shingles(texts, width)
+    entries = np.sort(shingles.row_numbers() << 32 | shingles.values)
+    return Ragged(entries & 0xFFFFFFFF, shingles.offsets).where(np.diff(entries, prepend=-1) != 0)
+
+
+def _similarities(texts: pa.Array, others: pa.Array, width: int) -> pa.Array:
+    """The exact Jaccard similarity of each text with the one beside it, of which there are few different ones."""
+    others = others.dictionary_encode()
+    sets = _ngram_sets(pa.concat_arrays([texts, others.dictionary]), width)
+    holders, partners = sets.row_numbers(), others.indices.to_numpy().astype(np.int64) + len(texts)
+    own = slice(sets.offsets[len(texts)])
+    is_common = np.isin(partners[holders[own]] << 32 | sets.values[own], (holders << 32 | sets.values)[own.stop :])
+    common = np.bincount(holders[own], is_common)
+    return pa.array(common / (sets.lengths[: len(texts)] + sets.lengths[partners] - common))
 
 
 def _comparison(tile: pa.Table, threshold: float, width: int) -> Callable[[slice, slice], np.ndarray]:
     """Exact Jaccard similarities. Intersections are products of 0/1 matrices over the n-grams that texts share."""
-    shingles = numbered_shingles(tile["text"].combine_chunks(), width)
-    entries = np.sort(shingles.row_numbers() << 32 | shingles.values)
-    sets = Ragged(entries & 0xFFFFFFFF, shingles.offsets).where(np.diff(entries, prepend=-1) != 0)
+    sets = _ngram_sets(tile["text"].combine_chunks(), width)
     holders, sizes = sets.row_numbers(), sets.lengths
     is_shared = np.bincount(sets.values) > 1
 

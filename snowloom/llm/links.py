@@ -71,8 +71,8 @@ def linked_pairs(tile: pa.Table, comparison: Comparison) -> Iterator[tuple[np.nd
             yield rows + top, columns + left
 
 
-def link_groups(copies: Copies, tiles: DataFrame, comparison: Comparison) -> DataFrame:
-    """Per ``id``: its ``n_rows``, its ``n_links`` to other ids, and the least id that links lead to, its ``root``."""
+def compare_in_tiles(tiles: DataFrame, comparison: Comparison) -> DataFrame:
+    """Per tile and linked ``id``: the ``least`` id connected with it there, and its ``links``, copies included."""
 
     def summarize(tile: pa.Table) -> pa.Table:
         tile = tile.take(np.unique(tile["id"].to_numpy(), return_index=True)[1]).sort_by("block")
@@ -86,7 +86,12 @@ def link_groups(copies: Copies, tiles: DataFrame, comparison: Comparison) -> Dat
         np.minimum.at(least, roots, ids)
         return pa.table({"id": ids, "least": least[roots], "links": links}).filter(links > 0)
 
-    found = materialize(tiles.groupBy(*TILE).applyInArrow(summarize, "id bigint, least bigint, links bigint"))
+    return tiles.groupBy(*TILE).applyInArrow(summarize, "id bigint, least bigint, links bigint")
+
+
+def link_groups(copies: Copies, found: DataFrame) -> DataFrame:
+    """Add up what tiles found. Per ``id``: its ``n_rows``, ``n_links``, and the least id they lead to, its ``root``."""
+    found = materialize(found)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     linked = links.join(least_connected(found.select("id", "least")).toDF("id", "root"), "id", "left")
     classes = copies.classes.join(linked, "id", "left").selectExpr(

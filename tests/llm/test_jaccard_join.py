@@ -6,13 +6,14 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from snowloom.llm import ids, links
 from snowloom.llm.jaccard_join import Banding, JaccardJoin, drop_near_duplicates, similar_documents
 from snowloom.llm.jobs import find_similar_documents
 from tests.llm.corpus import ODD_TEXTS, documents, groups_by_brute_force, prose
 from tests.llm.test_fingerprints import shingles
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, frame, rows_of
 
 
 def edited(text: str, n_edits: int, seed: int) -> str:
@@ -53,6 +54,15 @@ def test_small_blocks_and_panels_and_no_broadcast_change_nothing(large, mixed_ro
     assert rows_of(found) == by_brute_force(mixed_rows)
 
 
+def test_the_links_of_a_large_crowd_of_close_copies_are_counted_without_comparing_its_pairs(spark):
+    size, base = 50_000, prose("base", 150)
+    crowd = spark.range(size).select("id", F.concat_ws(" ", F.lit(base), "id")).toDF("doc_id", "text")
+    outsiders = [(-1, " ".join(base.split()[:125])), (-2, " ".join(base.split()[:90]))]
+    found = similar_documents(crowd.union(frame(spark, outsiders, "doc_id long, text string")))
+    found = found.groupBy("class_id", "n_links").count()
+    assert rows_of(found) == [(-2, 0, 1), (-1, size, size + 1)]
+
+
 def test_pairs_right_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     rows = []
     for pair in range(200):
