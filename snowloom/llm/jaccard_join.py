@@ -4,55 +4,38 @@ Documents that agree in a band of their signatures share a bucket, and only thos
 candidate's text then travels once to every tile in which it has a bucket mate, rather than once per
 band or per pair. There the similarity is computed exactly, on the full sets of n-grams.
 
-A crowd of near copies is first compared with its most central text. Jaccard distance obeys the triangle
-inequality, so all that lie within half the allowed distance of it are linked with each other. They form
-a core, whose links are counted in linear time, and which enters tiles only to meet texts outside it.
+Two exact steps keep large buckets from costing the square of their size:
+
+- Texts that merely share a passage each have too many n-grams of their own to be linked with any of
+  the others. One count of n-grams finds them, and they leave the large buckets.
+- A crowd of near copies is compared with its most central text. Jaccard distance obeys the triangle
+  inequality, so all within half the allowed distance of it are linked with each other. They form a
+  core, whose links are only counted, and which enters tiles only to meet texts outside it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.llm.arrays import Ragged, offsets_of, scramble
 from snowloom.llm.chunks import MEGABYTE, summarizing_udf, whole_text
+from snowloom.llm.fingerprints import sketch
 from snowloom.llm.ids import id_filter
 from snowloom.llm.links import PANEL_ROWS, collapse_copies, compare_in_tiles, deal_into_tiles, link_groups
-from snowloom.llm.words import SHINGLE_WORDS, hashed_shingles, numbered_shingles
+from snowloom.llm.minhash import Banding, band_hashes
+from snowloom.llm.ngram_sets import similarities, tile_comparison
+from snowloom.llm.words import SHINGLE_WORDS
 from snowloom.operators.joins import lookup, split_by_keys, with_group_aggregates
 from snowloom.sources.scratch import materialize
 
-NGRAMS_PER_PRODUCT = 2048
+# A bucket that fits into one block is cheaper to compare than to thin out, which takes another scan.
+LARGE_BUCKET = PANEL_ROWS
 ROUNDING_MARGIN = 1e-9
 
 
-@dataclass(frozen=True)
-class Banding:
-    """A signature of ``bands`` times ``rows`` minimum hashes."""
-
-    bands: int
-    rows: int
-
-    @classmethod
-    def for_recall(cls, threshold: float, recall: float, max_hashes: int) -> Banding:
-        """The longest, and so most selective, bands that reach the recall at the threshold; as few as do."""
-        for rows in range(max_hashes, 0, -1):
-            for bands in range(1, max_hashes // rows + 1):
-                if cls(bands, rows).recall(threshold) >= recall:
-                    return cls(bands, rows)
-        raise ValueError(f"{max_hashes} hashes can't reach a recall of {recall} at a similarity of {threshold}")
-
-    def recall(self, similarity: float) -> float:
-        """The chance that two documents of this similarity agree in at least one band."""
-        return 1 - (1 - similarity**self.rows) ** self.bands
-
-
 @dataclass(frozen=True)
 class JaccardJoin:
     """The settings of a join.
@@ -110,13 +93,13 @@ def _texts(docs: DataFrame, id: str, text: str) -> DataFrame:
 
 def _groups(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     banding = Banding.for_recall(join.threshold, join.recall, join.max_hashes)
-    sign = summarizing_udf(partial(_band_hashes, banding=banding, width=join.ngram_words), "array<bigint>")
+    sign = summarizing_udf(partial(band_hashes, banding=banding, width=join.ngram_words), "array<bigint>")
     # Short texts count as longer, so that a block is bounded in rows too.
     weight = F.greatest(F.octet_length("text"), F.lit(join.block_bytes // PANEL_ROWS))
     copies = collapse_copies(texts.select("id", "content", weight.alias("weight"), sign("text").alias("buckets")))
-    placed = _in_blocks(_with_cores(_candidates(copies.classes), texts, join), join.block_bytes)
+    placed = _in_blocks(_with_cores(_candidates(copies.classes, texts, join), texts, join), join.block_bytes)
     tiles = deal_into_tiles(_with_texts(_with_partner_blocks(placed), texts), "partners").drop("partners")
-    compared = compare_in_tiles(tiles, partial(_comparison, threshold=join.threshold, width=join.ngram_words))
+    compared = compare_in_tiles(tiles, partial(tile_comparison, threshold=join.threshold, width=join.ngram_words))
     return link_groups(copies, compared.union(_links_within_cores(placed)))
 
 
@@ -127,31 +110,42 @@ def _with_texts(classes: DataFrame, texts: DataFrame) -> DataFrame:
     return loaded.where("content = chosen").drop("content", "chosen")
 
 
-def _band_hashes(texts: pa.Array, banding: Banding, width: int) -> pa.Array:
-    """One hash per band of each text's signature; none for a text without n-grams."""
-    shingles = hashed_shingles(texts, width)
-    values, filled = (shingles.values >> 32).astype(np.uint32), shingles.lengths > 0
-    starts = shingles.offsets[:-1][filled]
-    # The values are random already, so multiplying by a random odd number permutes them well enough.
-    factors = scramble(np.arange(1, banding.bands * banding.rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    signature = np.stack([np.minimum.reduceat(values * factor, starts) for factor in factors])
-    hashes = scramble(np.arange(banding.bands, dtype=np.uint64))[:, None]
-    for row in signature.reshape(banding.rows, banding.bands, len(starts)):
-        hashes = scramble(hashes + row)
-    return Ragged(hashes.T.ravel().view(np.int64), offsets_of(filled * banding.bands)).to_lists()
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """Each ``id`` in each ``bucket`` that has others too, with the bucket's ``size`` and ``least`` id."""
+    buckets = members.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("size"))
+    return materialize(lookup(members, materialize(buckets.where("size > 1")), ["bucket"], how="inner"))
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
+def _candidates(classes: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """The classes that share buckets: those ``buckets``, the ``mates`` in them, and their least id, the ``anchor``."""
-    members = classes.select("id", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("size"))
-    shared = lookup(members, materialize(buckets.where("size > 1")), ["bucket"], how="inner")
+    shared = _shared_buckets(classes.select("id", F.explode("buckets").alias("bucket")))
+    is_large = F.col("size") > LARGE_BUCKET
+    crowded = materialize(classes.select("id", "content").join(shared.where(is_large), "id", "left_semi"))
+    if not crowded.isEmpty():
+        loners = _loners(_with_texts(crowded, texts), join).withColumn("is_loner", F.lit(True))
+        staying = shared.join(loners, "id", "left").where(~is_large | F.isnull("is_loner"))
+        shared = _shared_buckets(materialize(staying.select("id", "bucket")))
     anchored = shared.groupBy("id").agg(
         F.collect_list("bucket").alias("buckets"), F.sum("size").alias("mates"), F.min("least").alias("anchor")
     )
     return materialize(anchored.join(classes.drop("buckets"), "id"))
 
 
+def _loners(texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The ids of the texts that share too few n-grams with all the others together to be linked with any one."""
+    hashed = texts.select("id", sketch("text", scale=1, shingle_words=join.ngram_words).alias("ngrams"))
+    return (
+        hashed.select("id", F.size("ngrams").alias("size"), F.explode_outer("ngrams").alias("ngram"))
+        .groupBy("ngram")
+        .agg(F.min("id").alias("id"), F.max("id").alias("last_id"), F.max("size").alias("size"))
+        .where("id = last_id")
+        .groupBy("id")
+        .agg((1 - F.count("*") / F.max("size")).alias("shared"))
+        .where(F.col("shared") < join.threshold - ROUNDING_MARGIN)
+        .select("id")
+    )
+
+
 def _with_cores(candidates: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """Add ``core``: a label that the members of one core share, or 0. Only anchors that overfill a block get one."""
     crowds = candidates.groupBy("anchor").agg(F.sum("weight"), F.max(F.struct("mates", "id", "content")))
@@ -162,7 +156,7 @@ def _with_cores(candidates: DataFrame, texts: DataFrame, join: JaccardJoin) -> D
     centres = materialize(_with_texts(centres, texts).selectExpr("anchor", "text AS centre").distinct())
     crowded, _ = split_by_keys(candidates.select("id", "content", "anchor"), centres.select("anchor"))
     paired = lookup(_with_texts(crowded, texts), centres, ["anchor"], like=candidates, how="inner")
-    similarity = summarizing_udf(partial(_similarities, width=join.ngram_words), "double")("text", "centre")
+    similarity = summarizing_udf(partial(similarities, width=join.ngram_words), "double")("text", "centre")
     close = paired.where(similarity > (1 + join.threshold) / 2 + ROUNDING_MARGIN)
     cores = close.select("id", F.xxhash64("anchor").bitwiseOR(1).alias("core")).distinct()
     return materialize(candidates.join(cores, "id", "left").fillna({"core": 0}))
@@ -197,48 +191,3 @@ def _with_partner_blocks(placed: DataFrame) -> DataFrame:
     partners = F.coalesce("blocks", F.when(F.col("core") == 0, F.array("block"))).alias("partners")
     partnered = placed.join(reached, "id", "left").select("id", "content", "copies", "block", partners)
     return materialize(partnered.where("size(partners) > 0"))
-
-
-def _ngram_sets(texts: pa.Array, width: int) -> Ragged:
-    """The distinct n-grams of each text as ascending numbers."""
-    shingles = numbered_shingles(texts, width)
-    entries = np.sort(shingles.row_numbers() << 32 | shingles.values)
-    return Ragged(entries & 0xFFFFFFFF, shingles.offsets).where(np.diff(entries, prepend=-1) != 0)
-
-
-def _similarities(texts: pa.Array, others: pa.Array, width: int) -> pa.Array:
-    """The exact Jaccard similarity of each text with the one beside it, of which there are few different ones."""
-    others = others.dictionary_encode()
-    sets = _ngram_sets(pa.concat_arrays([texts, others.dictionary]), width)
-    holders, partners = sets.row_numbers(), others.indices.to_numpy().astype(np.int64) + len(texts)
-    own = slice(sets.offsets[len(texts)])
-    is_common = np.isin(partners[holders[own]] << 32 | sets.values[own], (holders << 32 | sets.values)[own.stop :])
-    common = np.bincount(holders[own], is_common)
-    return pa.array(common / (sets.lengths[: len(texts)] + sets.lengths[partners] - common))
-
-
-def _comparison(tile: pa.Table, threshold: float, width: int) -> Callable[[slice, slice], np.ndarray]:
-    """Exact Jaccard similarities. Intersections are products of 0/1 matrices over the n-grams that texts share."""
-    sets = _ngram_sets(tile["text"].combine_chunks(), width)
-    holders, sizes = sets.row_numbers(), sets.lengths
-    is_shared = np.bincount(sets.values) > 1
-
-    def compare(one: slice, other: slice) -> np.ndarray:
-        sides = [slice(sets.offsets[rows.start], sets.offsets[rows.stop]) for rows in (one, other)]
-        on_both = is_shared.copy()
-        for side in sides:
-            on_both &= np.bincount(sets.values[side], minlength=len(on_both)) > 0
-        columns, n_columns = np.where(on_both, np.cumsum(on_both) - 1, -1)[sets.values], int(on_both.sum())
-
-        def incidence(rows: slice, side: slice, first: int) -> np.ndarray:
-            matrix = np.zeros((rows.stop - rows.start, min(NGRAMS_PER_PRODUCT, n_columns - first)), np.float32)
-            inside = (columns[side] >= first) & (columns[side] < first + NGRAMS_PER_PRODUCT)
-            matrix[holders[side][inside] - rows.start, columns[side][inside] - first] = 1
-            return matrix
-
-        common = np.zeros((one.stop - one.start, other.stop - other.start))
-        for first in range(0, n_columns, NGRAMS_PER_PRODUCT):
-            common += incidence(one, sides[0], first) @ incidence(other, sides[1], first).T
-        return common / (sizes[one, None] + sizes[None, other] - common) >= threshold
-
-    return compare

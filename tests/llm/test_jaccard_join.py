@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from snowloom.llm import ids, links
+from snowloom.llm import ids, jaccard_join, links
 from snowloom.llm.jaccard_join import Banding, JaccardJoin, drop_near_duplicates, similar_documents
 from snowloom.llm.jobs import find_similar_documents
 from tests.llm.corpus import ODD_TEXTS, documents, groups_by_brute_force, prose
@@ -38,6 +38,7 @@ def mixed_rows() -> list[tuple[int, str | None]]:
     texts = [base] * 60 + [edited(base, 1 + seed % 4, seed) for seed in range(90)] + [base.upper()]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 8)]
     texts += [f"{passage} {prose(seed, 5 + seed)}" for seed in range(30)]
+    texts += [passage, *(f"{passage} {prose(seed, 19 + seed % 3)}" for seed in range(200))]
     texts += [*ODD_TEXTS, "X", prose("long", 60_000), edited(prose("long", 60_000), 500, 0)]
     random.Random(0).shuffle(texts)
     return list(enumerate(texts, -20))
@@ -47,8 +48,9 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, mixed_rows):
     assert rows_of(similar_documents(documents(spark, mixed_rows))) == by_brute_force(mixed_rows)
 
 
-def test_small_blocks_and_panels_and_no_broadcast_change_nothing(large, mixed_rows, monkeypatch):
+def test_the_ways_for_large_buckets_and_many_blocks_change_nothing(large, mixed_rows, monkeypatch):
     monkeypatch.setattr(links, "PANEL_ROWS", 7)
+    monkeypatch.setattr(jaccard_join, "LARGE_BUCKET", 5)
     monkeypatch.setattr(ids, "MAX_BROADCAST_IDS", 0)
     found = similar_documents(documents(large, mixed_rows), join=JaccardJoin(block_bytes=15_000))
     assert rows_of(found) == by_brute_force(mixed_rows)
@@ -63,6 +65,13 @@ def test_the_links_of_a_large_crowd_of_close_copies_are_counted_without_comparin
     assert rows_of(found) == [(-2, 0, 1), (-1, size, size + 1)]
 
 
+def test_one_pair_is_found_among_many_texts_that_only_share_a_long_passage(spark):
+    own_words = F.expr("array_join(transform(sequence(1, 40), n -> concat(greatest(id, 1), 'x', n)), ' ')")
+    texts = spark.range(50_000).select("id", F.concat_ws(" ", F.lit(prose("passage", 120)), own_words, "id"))
+    found = similar_documents(texts.toDF("doc_id", "text"))
+    assert rows_of(found.where("n_links > 0")) == [(0, 1, 0, True), (1, 1, 0, False)]
+
+
 def test_pairs_right_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     rows = []
     for pair in range(200):
