@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snowloom.functions.columns import computed_once
 from snowloom.llm.arrays import struct_of
 from snowloom.llm.chunks import MEGABYTE, rewriting_udf, whole_text
 from snowloom.llm.line_index import (
@@ -50,17 +51,18 @@ def drop_repeated_lines(
     """
     if min_documents < index.min_documents:
         raise ValueError(f"The index only knows lines of at least {index.min_documents} documents")
-    surplus = f"surplus_{uuid4().hex}"
+    key, surplus, result = (f"working_{uuid4().hex}" for _ in range(3))
     if index.n_lines <= broadcast_lines:
         cleaned = _clean_by_broadcast(index, min_documents)(whole_text(text), holder_id(id))
     else:
         row_key = F.xxhash64(holder_id(id), whole_text(text))
         texts = docs.select(whole_text(text), holder_id(id), row_key).toDF("text", "holder", "row")
-        hits, key = _probe_at_shards(texts, index, min_documents), f"{surplus}_key"
+        hits = _probe_at_shards(texts, index, min_documents)
         docs = lookup(docs.withColumn(key, row_key), hits.toDF(key, surplus), [key]).drop(key)
         cleaned = _clean_by_list(index.min_chars)(whole_text(text), surplus)
-    fields = {text: cleaned["text"], "n_lines": cleaned["n_lines"], "n_dropped": cleaned["n_dropped"]}
-    return docs.withColumns(fields).drop(surplus)
+    fields = {text: "text", "n_lines": "n_lines", "n_dropped": "n_dropped"}
+    docs = docs.withColumn(result, computed_once(cleaned))
+    return docs.withColumns({name: F.col(result)[field] for name, field in fields.items()}).drop(surplus, result)
 
 
 def _clean(texts: pa.Array, min_chars: int, is_surplus: Callable[[list[bytes], np.ndarray], np.ndarray]) -> pa.Array:

@@ -74,6 +74,6 @@ def test_an_index_cannot_answer_for_lines_it_left_out(spark):
 def test_the_job_matches_its_sql_and_shuffles_no_text(spark):
     result = deduplicate_lines(spark, data_dir("sf0.01"))
     assert_matches_sql(result, DEDUPLICATE_LINES, data_dir("sf0.01"))
-    plan = final_plan(result)
+    plan = final_plan(result.where("n_dropped > 0"))
     assert "Exchange" not in plan
     assert plan.count("ArrowEvalPython") == 1
