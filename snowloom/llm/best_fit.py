@@ -51,7 +51,7 @@ def pack_best_fit(
     sharded = rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(n_shards)))
     dtype = "<u2" if max(vocabulary.size, length) <= 1 << 16 else "<u4"
     pack = partial(_pack_pool, length=length, padding_id=vocabulary.end_id, dtype=dtype)
-    return pack_pools(sharded, vocabulary, pack, SEQUENCE_SCHEMA)
+    return pack_pools(sharded, n_shards, vocabulary, pack, SEQUENCE_SCHEMA)
 
 
 def write_sequences(sequences: DataFrame, path: str) -> DataFrame:

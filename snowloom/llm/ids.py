@@ -21,6 +21,11 @@ def id_filter(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
+def deal_shards(rows: DataFrame, shard: str, n_shards: int) -> DataFrame:
+    """Deal shards, numbered from 0 as int, to partitions in turn. Hashing would give some partitions several."""
+    return rows.repartitionById(min(n_shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), shard)
+
+
 @dataclass(frozen=True)
 class IdRanges:
     """Consecutive ranges of ids, each named by its number and starting at an id that exists.

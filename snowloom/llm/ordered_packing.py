@@ -66,7 +66,7 @@ def pack_in_order(
     ranges = IdRanges.of(rows, "id", docs_per_shard)
     anywhere = F.pmod(F.xxhash64("text"), F.lit(len(ranges)))
     sharded = rows.withColumn("shard", F.when(F.isnull("id"), anywhere).otherwise(ranges.number_of(F.col("id"))))
-    pieces = pack_pools(sharded, vocabulary, partial(_pack_pool, windows=windows), PIECE_SCHEMA)
+    pieces = pack_pools(sharded, len(ranges), vocabulary, partial(_pack_pool, windows=windows), PIECE_SCHEMA)
     return pieces.withColumnRenamed("id", id)
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from snowloom.llm.arrays import Ragged, offsets_of
-from snowloom.llm.chunks import MEGABYTE
+from snowloom.llm.chunks import MEGABYTE, in_chunks
+from snowloom.llm.ids import deal_shards
 
 POOL_BYTES = 8 * MEGABYTE
 REMEMBERED_BYTES = 40 * MEGABYTE
@@ -136,7 +137,7 @@ class Encoder:
 
 
 def pack_pools(
-    sharded: DataFrame, vocabulary: Vocabulary, pack: Callable[[Pool], pa.RecordBatch], schema: str
+    sharded: DataFrame, n_shards: int, vocabulary: Vocabulary, pack: Callable[[Pool], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Shuffle rows of ``shard``, ``id`` and ``text`` once, and pack each shard's documents in the order of their ids.
 
@@ -148,8 +149,9 @@ def pack_pools(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core.
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for shard, documents in groupby(rows, itemgetter(0)):
+        chunks = in_chunks(batch.columns for batch in batches)
+        rows = (row for chunk in chunks for row in zip(*(column.to_pylist() for column in chunk)))
+        for shard, documents in groupby(rows, itemgetter(2)):
             if "encoder" not in per_worker.value:
                 per_worker.value["encoder"] = Encoder(vocabulary)
             encoder, next_id = per_worker.value["encoder"], shard << SHARD_SHIFT
@@ -158,13 +160,13 @@ def pack_pools(
                 next_id = packed["sequence_id"][-1].as_py() + 1
                 yield packed
 
-    rows = sharded.selectExpr("shard", "bigint(id) AS id", "binary(text) AS text")
-    return rows.repartition("shard").sortWithinPartitions("shard", "id", "text").mapInArrow(pack_partition, schema)
+    dealt = deal_shards(sharded.selectExpr("binary(text) text", "bigint(id) id", "int(shard) shard"), "shard", n_shards)
+    return dealt.sortWithinPartitions("shard", "id", "text").mapInArrow(pack_partition, schema)
 
 
-def _pools(documents: Iterator[tuple[int, int, bytes]]) -> Iterator[tuple[list[int], list[bytes]]]:
+def _pools(documents: Iterator[tuple[bytes, int, int]]) -> Iterator[tuple[list[int], list[bytes]]]:
     ids, texts, size = [], [], 0
-    for _, id, text in documents:
+    for text, id, _ in documents:
         ids.append(id)
         texts.append(text)
         size += len(text) + 1
