@@ -20,8 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowloom.llm.arrays import Ragged, struct_of
-from snowloom.llm.chunks import summarizing_udf
-from snowloom.llm.links import TILE, collapse_copies, compare_in_tiles, deal_into_tiles, link_groups, linked_pairs
+from snowloom.llm.chunks import MEGABYTE, summarizing_udf
+from snowloom.llm.links import (
+    PANEL_ROWS,
+    TILE,
+    collapse_copies,
+    compare_in_tiles,
+    deal_into_tiles,
+    link_groups,
+    linked_pairs,
+)
 from snowloom.operators.joins import lookup, with_group_aggregates
 from snowloom.sources.scratch import materialize
 
@@ -33,7 +41,11 @@ ROUNDING_MARGIN = 1e-5
 
 
 def near_duplicate_vectors(
-    rows: DataFrame, id: str = "vec_id", vector: str = "embedding", threshold: float = 0.9, block_rows: int = 8192
+    rows: DataFrame,
+    id: str = "vec_id",
+    vector: str = "embedding",
+    threshold: float = 0.9,
+    block_bytes: int = 4 * MEGABYTE,
 ) -> DataFrame:
     """One row per integer id: ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -43,13 +55,13 @@ def near_duplicate_vectors(
     vectors of different lengths. Rows without an id are left out, and rows that share an id count once,
     with their least usable vector. Other columns are ignored, and an empty table gives no rows.
 
-    A tile holds two blocks of about ``block_rows`` vectors, and codes are shuffled once per block.
-    So choose it as large as a task's memory allows; it changes no result.
+    A tile holds two blocks of up to about ``block_bytes`` of codes, and codes are shuffled once per block.
+    So choose it as large as memory allows: at worst a task needs 80 times as much. It changes no result.
     """
     vectors = rows.select(F.col(id).cast("long"), F.col(vector).cast("array<double>")).toDF("id", "vector")
     copies = collapse_copies(vectors.select("id", F.when(_is_usable("vector"), F.col("vector")).alias("content")))
     quantise = summarizing_udf(_quantise, "codes binary, scale double, error double")
-    coded = _in_blocks(copies.classes.select("id", quantise("content").alias("q")).select("id", "q.*"), block_rows)
+    coded = _in_blocks(copies.classes.select("id", quantise("content").alias("q")).select("id", "q.*"), block_bytes)
     partners = F.sequence("first_block", F.col("first_block") + F.col("n_blocks") - 1)
     code_tiles = deal_into_tiles(coded, partners).drop("first_block", "n_blocks")
 
@@ -72,10 +84,16 @@ def _is_usable(vector: str) -> Column:
     return F.forall(vector, lambda part: F.abs(part) < math.inf) & F.exists(vector, lambda part: part != 0)
 
 
-def _in_blocks(coded: DataFrame, block_rows: int) -> DataFrame:
-    """Deal the vectors of each length into ``n_blocks`` blocks of their own, numbered from ``first_block``."""
+def _in_blocks(coded: DataFrame, block_bytes: int) -> DataFrame:
+    """Deal the vectors of each length into ``n_blocks`` blocks of their own, numbered from ``first_block``.
+
+    These are as few as fit into memory, but enough for two tiles per shuffle partition if there are that many panels.
+    """
+    partitions = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for_all_tasks = F.least(F.count("*") / PANEL_ROWS, F.lit(2 * math.sqrt(partitions)))
+    n_blocks = F.ceil(F.greatest(F.sum(F.octet_length("codes")) / block_bytes, for_all_tasks))
     coded = coded.withColumn("first_block", F.shiftleft(F.octet_length("codes").cast("long"), 32))
-    counted = with_group_aggregates(coded, ["first_block"], F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+    counted = with_group_aggregates(coded, ["first_block"], n_blocks.alias("n_blocks"))
     return counted.withColumn("block", F.col("first_block") + F.pmod(F.xxhash64("id"), "n_blocks"))
 
 

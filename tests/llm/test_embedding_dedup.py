@@ -57,7 +57,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, vectors):
 
 def test_small_blocks_and_panels_change_nothing(large, vectors, monkeypatch):
     monkeypatch.setattr(links, "PANEL_ROWS", 16)
-    found = near_duplicate_vectors(documents(large, enumerate(vectors), SCHEMA), block_rows=40)
+    found = near_duplicate_vectors(documents(large, enumerate(vectors), SCHEMA), block_bytes=640)
     assert rows_of(found) == by_brute_force(vectors)
 
 
