@@ -19,7 +19,7 @@ from snowloom.llm.arrays import Ragged, offsets_of
 from snowloom.llm.chunks import MEGABYTE, in_chunks
 from snowloom.llm.ids import deal_shards
 
-POOL_BYTES = 8 * MEGABYTE
+POOL_BYTES = 4 * MEGABYTE
 REMEMBERED_BYTES = 40 * MEGABYTE
 WORDS_PER_CALL = 200
 # A sequence id is its shard's number, shifted by this many bits, plus its number within the shard.
@@ -159,6 +159,8 @@ def pack_pools(
                 packed = pack(Pool(pa.array(ids, pa.int64()), *encoder.encode(pa.array(texts, pa.binary())), next_id))
                 next_id = packed["sequence_id"][-1].as_py() + 1
                 yield packed
+                # The remembered words move to larger buffers with each pool, and Arrow would keep the old ones.
+                pa.default_memory_pool().release_unused()
 
     dealt = deal_shards(sharded.selectExpr("binary(text) text", "bigint(id) id", "int(shard) shard"), "shard", n_shards)
     return dealt.sortWithinPartitions("shard", "id", "text").mapInArrow(pack_partition, schema)
