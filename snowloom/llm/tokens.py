@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from snowloom.llm.arrays import Ragged, offsets_of
+from snowloom.llm.arrays import Ragged
 from snowloom.llm.chunks import MEGABYTE, in_chunks
 from snowloom.llm.ids import deal_shards
 
@@ -32,6 +33,7 @@ _STARTS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 _IS_SMALL_LETTER = (_BYTES >= ord("a")) & (_BYTES <= ord("z"))
 _ENDS_CLAUSE = np.isin(_BYTES, list(b".,"))
 _ENDS_SENTENCE = np.isin(_BYTES, list(b".!?"))
+_SEPARATOR = "\0"
 _PROBE = " One  line, it's 12345 \"long\".\n\nAnother!\n\tÜber alles? x\r\n  -  ΟΔΟΣ 語   end. \n"
 
 
@@ -54,6 +56,13 @@ class Vocabulary:
         definition = Path(path).read_text(encoding="utf-8")
         return cls(definition, max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1), end_id)
 
+    def tokenizer(self) -> Tokenizer:
+        """A new tokenizer that neither truncates nor pads, whatever its file says."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
 
 @dataclass(frozen=True)
 class Pool:
@@ -73,14 +82,14 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = vocabulary.end_id
+        self._vocabulary, self._plain, self._separating = vocabulary, None, vocabulary.tokenizer()
+        expected = self._separating.encode(_PROBE, add_special_tokens=False).ids
+        added = self._separating.get_added_tokens_decoder().values()
+        self._separating.add_tokens([_SEPARATOR])
+        self._by_words = not any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added)
+        self._forget()
+        self._by_words &= self.encode(pa.array([_PROBE]))[0].values[:-1].tolist() == expected
         self._forget()
-        self._by_words = True
-        probed, _ = self.encode(pa.array([_PROBE]))
-        self._by_words = probed.values[:-1].tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The ids of each text followed by the end id, and the places among them where sentences or lines end."""
@@ -90,7 +99,7 @@ class Encoder:
         ids = Ragged.of_lists(self._ids_of(distinct.dictionary).take(distinct.indices))
         first_words = np.searchsorted(words.offsets, text.offsets)
         bounds = ids.offsets[first_words]
-        tokens = Ragged(np.insert(ids.values, bounds[1:], self._end_id), bounds + np.arange(len(bounds)))
+        tokens = Ragged(np.insert(ids.values, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds)))
 
         opens_sentence = np.zeros(len(words.offsets), bool)
         inner = words.offsets[1:-1]
@@ -127,10 +136,17 @@ class Encoder:
         return self._ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Many words are much faster as one text. That works unless one of them holds the separator itself."""
         spellings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return Ragged(np.array(encoding.ids, np.int32), offsets_of(lengths)).to_lists()
+        if self._by_words:
+            (joined,) = self._separating.encode_batch_fast([_SEPARATOR.join(spellings)], add_special_tokens=False)
+            ids = np.array(joined.ids, np.int32)
+            separates = ids == self._separating.token_to_id(_SEPARATOR)
+            if separates.sum() == len(words) - 1:
+                return Ragged(ids, np.r_[0, np.flatnonzero(separates), len(ids)]).where(~separates).to_lists()
+        self._plain = self._plain or self._vocabulary.tokenizer()
+        encodings = self._plain.encode_batch_fast(spellings, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
