@@ -104,10 +104,9 @@ def _groups(texts: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _with_texts(classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Replace the ``content`` of some written classes by its ``text``. Repeated input rows repeat a class."""
+    """Replace the ``content`` of some written classes by its ``text``, once however often its row is repeated."""
     wanted = texts.join(id_filter(classes.select("id")), "id", "left_semi")
-    loaded = wanted.join(classes.withColumnRenamed("content", "chosen"), "id")
-    return loaded.where("content = chosen").drop("content", "chosen")
+    return wanted.dropDuplicates(["id", "content"]).join(classes, ["id", "content"]).drop("content")
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -153,12 +152,12 @@ def _with_cores(candidates: DataFrame, texts: DataFrame, join: JaccardJoin) -> D
     centres = materialize(crowds.select("anchor", "centre.id", "centre.content"))
     if centres.isEmpty():
         return candidates.withColumn("core", F.lit(0).cast("long"))
-    centres = materialize(_with_texts(centres, texts).selectExpr("anchor", "text AS centre").distinct())
+    centres = materialize(_with_texts(centres, texts).selectExpr("anchor", "text AS centre"))
     crowded, _ = split_by_keys(candidates.select("id", "content", "anchor"), centres.select("anchor"))
     paired = lookup(_with_texts(crowded, texts), centres, ["anchor"], like=candidates, how="inner")
     similarity = summarizing_udf(partial(similarities, width=join.ngram_words), "double")("text", "centre")
     close = paired.where(similarity > (1 + join.threshold) / 2 + ROUNDING_MARGIN)
-    cores = close.select("id", F.xxhash64("anchor").bitwiseOR(1).alias("core")).distinct()
+    cores = close.select("id", F.xxhash64("anchor").bitwiseOR(1).alias("core"))
     return materialize(candidates.join(cores, "id", "left").fillna({"core": 0}))
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from snowloom.llm.arrays import Ragged
 from snowloom.llm.words import numbered_shingles
 
-NGRAMS_PER_PRODUCT = 2048
+CELLS_PER_MATRIX = 1 << 21
 
 
 def _ngram_sets(texts: pa.Array, width: int) -> Ragged:
@@ -43,15 +43,16 @@ def tile_comparison(tile: pa.Table, threshold: float, width: int) -> Callable[[s
         for side in sides:
             on_both &= np.bincount(sets.values[side], minlength=len(on_both)) > 0
         columns, n_columns = np.where(on_both, np.cumsum(on_both) - 1, -1)[sets.values], int(on_both.sum())
+        step = CELLS_PER_MATRIX // max(one.stop - one.start, other.stop - other.start)
 
         def incidence(rows: slice, side: slice, first: int) -> np.ndarray:
-            matrix = np.zeros((rows.stop - rows.start, min(NGRAMS_PER_PRODUCT, n_columns - first)), np.float32)
-            inside = (columns[side] >= first) & (columns[side] < first + NGRAMS_PER_PRODUCT)
+            matrix = np.zeros((rows.stop - rows.start, min(step, n_columns - first)), np.float32)
+            inside = (columns[side] >= first) & (columns[side] < first + step)
             matrix[holders[side][inside] - rows.start, columns[side][inside] - first] = 1
             return matrix
 
         common = np.zeros((one.stop - one.start, other.stop - other.start))
-        for first in range(0, n_columns, NGRAMS_PER_PRODUCT):
+        for first in range(0, n_columns, step):
             common += incidence(one, sides[0], first) @ incidence(other, sides[1], first).T
         return common / (sizes[one, None] + sizes[None, other] - common) >= threshold
 
