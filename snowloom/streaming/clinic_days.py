@@ -43,7 +43,8 @@ class ClinicDayCounter(FeedConsumer):
             .groupBy("place.clinic_name", "place.visit_day")
             .agg(F.sum("visits").alias("visits"), F.expr("sum(nvl2(place.patient_id, patients, 0)) AS patients"))
         )
-        changes, counts = materialize(changes, self.spark), self._counts()
+        changes = materialize(changes, self.spark)
+        counts = MergedTable(self.store, "DailyClinicVisits", "visit_month", F.trunc("visit_day", "month"))
         if not counts.exists():
             counts.replace(changes, batch_id=batch_id)
         elif counts.notes["batch_id"] < batch_id:
@@ -53,10 +54,7 @@ class ClinicDayCounter(FeedConsumer):
 
     def result(self) -> DataFrame:
         """The clinic days that have a visit."""
-        return self._counts().read()
-
-    def _counts(self) -> MergedTable:
-        return MergedTable(self.store, "DailyClinicVisits", "visit_month", F.trunc("visit_day", "month"))
+        return self.store.read("DailyClinicVisits").drop("visit_month")
 
 
 def _moves(records: DataFrame) -> DataFrame:

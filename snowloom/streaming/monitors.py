@@ -33,14 +33,11 @@ class PatientStatusTracker(FeedConsumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write the patients that the batch named."""
-        upsert_batch(self._statuses(), batch, ["patient_id"], batch_id)
+        upsert_batch(BucketedTable(self.store, "PatientStatus", "patient_id"), batch, ["patient_id"], batch_id)
 
     def result(self) -> DataFrame:
         """Each patient's last visit and status."""
-        return self._statuses().read().drop("batch_id")
-
-    def _statuses(self) -> BucketedTable:
-        return BucketedTable(self.store, "PatientStatus", "patient_id")
+        return self.store.read("PatientStatus").drop("batch_id", "bucket")
 
 
 class FeedQualityMonitor(FeedConsumer):
@@ -60,7 +57,6 @@ class FeedQualityMonitor(FeedConsumer):
             "untimed_records": F.expr("visit_date IS NULL"),
             "late_records": micros_between("visit_date", as_utc("exported_at")) > late_after_hours * MICROS_PER_HOUR,
         }
-        self._blocks = MergedTable(store, "FeedQuality", "export_month", F.trunc("export_day", "month"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """Count the deliveries and the records of each block of ids."""
@@ -74,10 +70,11 @@ class FeedQualityMonitor(FeedConsumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write the blocks that the batch changed."""
-        upsert_batch(self._blocks, batch, ["export_day", "block"], batch_id)
+        blocks = MergedTable(self.store, "FeedQuality", "export_month", F.trunc("export_day", "month"))
+        upsert_batch(blocks, batch, ["export_day", "block"], batch_id)
 
     def result(self) -> DataFrame:
         """The counts of each day."""
         records, *faults = (F.sum(name).alias(name) for name in self._counted_if)
         redeliveries = F.expr("sum(deliveries - records) AS redeliveries")
-        return self._blocks.read().groupBy("export_day").agg(records, redeliveries, *faults)
+        return self.store.read("FeedQuality").groupBy("export_day").agg(records, redeliveries, *faults)
