@@ -7,6 +7,7 @@ and dives to zero where it ends. The text between the two points is kept.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,17 +15,41 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from snowloom.llm.chunks import rewriting_udf, whole_text
-from snowloom.llm.markup import Line, text_lines
+from snowloom.llm.markup import Element
+from snowloom.llm.page_lines import Line, text_lines
+
+
+@dataclass(frozen=True)
+class _Stretch:
+    """The lines from the foot of a surge to its dive, their most ``signs``, and the ``box`` with most of their text."""
+
+    foot: int
+    dive: int
+    lines: list[Line]
+    length: int
+    signs: int
+    box: Element
+
+    @classmethod
+    def of(cls, column: list[Line | None], foot: int, dive: int) -> _Stretch:
+        lines, per_box = list(filter(None, column[foot:dive])), Counter()
+        for line in lines:
+            per_box[line.box] += len(line.text)
+        return cls(foot, dive, lines, per_box.total(), max(line.signs for line in lines), max(per_box, key=per_box.get))
+
+    def continues(self, box: Element) -> bool:
+        """Whether it has text in that box, or the headline right above it."""
+        return any(line.box is box or (line.is_headline and line.box is box.outer_box) for line in self.lines)
 
 
 @dataclass(frozen=True)
 class LineBlocks:
     """The settings of the method.
 
-    ``window`` lines make a block. A block of ``surge`` characters starts a stretch of text; on a page
-    without one, the fullest block does. Stretches with less than ``min_share`` of the weight of the
-    heaviest are teasers or comments. A stretch's weight is its length, times ``emphasis`` if it has the
-    headline, and again if the page marks it as an article.
+    ``window`` lines make a block. A block of ``surge`` characters, or with the headline, starts a stretch
+    of text; on a page without one, the fullest block does. A stretch's weight is its length, times
+    ``emphasis`` for each sign that it is the article. The text runs from the first surge to the last dive
+    in the box of the heaviest stretch. Stretches elsewhere need ``min_share`` of its weight.
     """
 
     window: int = 3
@@ -42,12 +67,19 @@ class LineBlocks:
         for line in text_lines(page):
             # One change of layout only thins a block out; two leave a whole window blank.
             column += [*[None] * (line.gap * (self.window - 1)), line]
-        lengths = [len(line.text) if line else 0 for line in column]
-        stretches = [list(filter(None, column[start:dive])) for start, dive in self._surges_and_dives(lengths)]
-        weights = [self._weight(stretch) for stretch in stretches]
-        least = self.min_share * max(weights, default=0)
-        kept = (stretch for stretch, weight in zip(stretches, weights) if weight >= least)
-        return "\n".join(line.text for stretch in kept for line in stretch)
+        lengths = [max(len(line.text), self.surge * line.is_headline) if line else 0 for line in column]
+        stretches = [_Stretch.of(column, foot, dive) for foot, dive in self._surges_and_dives(lengths)]
+        if not stretches:
+            return ""
+        core = max(stretches, key=self._weight)
+        body = [stretch for stretch in stretches if stretch.continues(core.box)]
+        kept = set(range(body[0].foot, body[-1].dive))
+        for stretch in stretches:
+            # A headline with a byline has all the signs, but the text is still to come.
+            is_peer = stretch.signs >= core.signs or core.length < self.surge
+            if is_peer and self._weight(stretch) >= self.min_share * self._weight(core):
+                kept.update(range(stretch.foot, stretch.dive))
+        return "\n".join(line.text for place, line in enumerate(column) if line and place in kept)
 
     def _surges_and_dives(self, lengths: list[int]) -> Iterator[tuple[int, int]]:
         """The foot of each surge, which keeps short opening lines, and the dive that follows it."""
@@ -62,9 +94,8 @@ class LineBlocks:
             elif block >= threshold:
                 surged = True
 
-    def _weight(self, stretch: list[Line]) -> float:
-        signs = any(line.is_headline for line in stretch) + any(line.in_article for line in stretch)
-        return sum(len(line.text) for line in stretch) * self.emphasis**signs
+    def _weight(self, stretch: _Stretch) -> float:
+        return stretch.length * self.emphasis**stretch.signs
 
 
 def main_text(html: Column | str, method: LineBlocks = LineBlocks()) -> Column:

@@ -1,4 +1,4 @@
-"""Strip the markup of a page, leaving one line per block of text and blank lines where its layout changes.
+"""Strip the markup of a page, leaving its blocks of text and what their elements say about them.
 
 The line breaks of the source mean nothing, as most pages are minified. One scan handles a page, in
 time linear in its length however broken or deeply nested it is.
@@ -20,14 +20,15 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # Tags by what they do to text: boxes lay out a page, and every block starts a new line.
 _BOXES = set("body main article section div center td th nav aside header footer form dialog".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _LISTS_AND_TABLES = set("ul ol li dl dt dd menu table caption thead tbody tfoot tr".split())
 _PASSAGES = set("p pre blockquote address figure figcaption details summary fieldset br hr".split())
-_BLOCKS = _BOXES | _HEADINGS | _LISTS_AND_TABLES | _PASSAGES
+_BLOCKS = _BOXES | HEADINGS | _LISTS_AND_TABLES | _PASSAGES
 _WITHOUT_END = set("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY = {"p": _BLOCKS - {"br"}, "li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("dt", "dd"), {"dt", "dd"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
@@ -43,40 +44,67 @@ _FURNITURE_WORDS = set(
 )
 _HEADER_WORDS = set("head header masthead logo brand".split())
 _ARTICLE_WORDS = set("article post entry story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Classes like "has-sidebar" or "tag-cookies" describe an element without saying what it is.
 _DESCRIPTIONS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
-_CONTENT, _SUSPECT, _FURNITURE = range(3)
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element, with the nearest ``block`` and ``box`` and the outermost ``article`` that it is or lies in.
 
-@dataclass(frozen=True)
-class Line:
-    """A block of text. ``gap`` counts the changes of layout before it: 0, 1, or 2 for two and more."""
+    ``suspect`` is the nearest one that is named or tagged like furniture, but might wrap the article all the same.
+    """
 
-    text: str
-    gap: int
-    in_article: bool
-    is_headline: bool
-
-
-@dataclass(eq=False)
-class _Element:
     tag: str
-    parent: _Element | None = None
-    block: _Element | None = None
-    box: _Element | None = None
-    article: _Element | None = None
-    standing: int = _CONTENT
+    parent: Element | None = None
+    block: Element | None = None
+    box: Element | None = None
+    article: Element | None = None
+    suspect: Element | None = None
+    in_furniture: bool = False
     in_link: bool = False
     in_main: bool = False
     classes: str = ""
+    heads_page: bool = False
+    named_content: bool = False
     n_blocks: int = 0
-    has_headline: bool = False
+
+    @property
+    def outer_box(self) -> Element:
+        """The box around this element; for the page, the page itself."""
+        return self.parent.box
+
+    @property
+    def is_marked(self) -> bool:
+        """Whether tags declare it part of an article or of the main content."""
+        return self.in_main or self.article is not None
+
+    def child(self, tag: str) -> Element:
+        """A new element inside this one."""
+        inner = Element(tag, self, self.block, self.box, self.article, self.suspect)
+        inner.in_furniture, inner.in_link, inner.in_main = self.in_furniture, self.in_link, self.in_main
+        if tag in _BLOCKS:
+            inner.block = inner
+        if tag in _BOXES:
+            inner.box = inner
+        return inner
 
 
-def text_lines(page: str) -> list[Line]:
-    """The blocks of a page in order, without hidden text, link lists and what the markup declares furniture."""
+@dataclass(eq=False, slots=True)
+class TextBlock:
+    """The text of one block, whether text was left out right before it, and how many menus precede it."""
+
+    text: str
+    element: Element
+    is_link: bool
+    after_skipped_text: bool
+    menus_before: int
+
+
+def text_blocks(page: str) -> list[TextBlock]:
+    """The blocks of a page in order, without hidden text, link lists and what tags and roles declare furniture."""
     page = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", page.removeprefix("\N{BYTE ORDER MARK}"))
     reader, position = _Reader(), 0
     for match in _MARKUP.finditer(page):
@@ -88,32 +116,35 @@ def text_lines(page: str) -> list[Line]:
         elif match["tag"]:
             reader.open(match["tag"].lower(), match["attributes"])
     reader.add_text(page[position:])
-    return reader.lines()
+    reader.end_block()
+    return reader.blocks
 
 
 class _Reader:
     """Follows the open elements of one page and gathers its text."""
 
     def __init__(self) -> None:
-        self.top = _Element("")
+        self.top = Element("body")
         self.top.block = self.top.box = self.top.parent = self.top
         self.open_tags: Counter[str] = Counter()
         self.fragments: list[str] = []
         self.link_lengths: list[int] = []
-        self.blocks: list[tuple[str, _Element, bool]] = []
-        self.skipped_text = self.has_headline = False
+        self.blocks: list[TextBlock] = []
+        self.skipped_text, self.menus = False, 0
 
     def add_text(self, raw: str) -> None:
-        if self.top.standing != _CONTENT:
+        top, suspect = self.top, self.top.suspect
+        if top.in_furniture or (suspect and suspect.block is top.block and suspect is not top.block):
             self.skipped_text = True
+            self.menus += top.in_link
             return
         self.fragments.append(text := html.unescape(raw))
-        if self.top.in_link:
+        if top.in_link:
             self.link_lengths.append(len(text.strip()))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
-            self._end_line()
+            self.end_block()
             while tag in _ENDED_BY.get(self.top.block.tag, ()):
                 self.close(self.top.block.tag)
             self.top.box.n_blocks += 1
@@ -121,55 +152,39 @@ class _Reader:
             self.close("a")
         if tag in _WITHOUT_END:
             return
-        outer = self.top
-        element = _Element(
-            tag, outer, outer.block, outer.box, outer.article, outer.standing, outer.in_link, outer.in_main
-        )
-        element.block = element if tag in _BLOCKS else outer.block
-        element.box = element if tag in _BOXES else outer.box
-        if tag not in ("html", "body"):
-            _classify(element, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
-        self.top = element
+        self.top = self.top.child(tag)
+        named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        # Within code, classes such as "comment" only colour the syntax.
+        is_code = tag == "span" and (self.open_tags["pre"] or self.open_tags["code"])
+        if tag not in ("html", "body") and not is_code:
+            _classify(self.top, named)
         self.open_tags[tag] += 1
-        element.box.has_headline |= tag == "h1"
-        if tag == "h1" and element.standing != _FURNITURE and not self.has_headline:
-            # Whatever holds the headline wraps the article, even if it is a form or is named after a sidebar.
-            self.has_headline = True
-            while element.standing == _SUSPECT:
-                element.standing, element = _CONTENT, element.parent
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self._end_line()
+            self.end_block()
         while self.open_tags[tag] and (tag in _BLOCKS or self.top.tag not in _BLOCKS):
             closed, self.top = self.top, self.top.parent
             self.open_tags[closed.tag] -= 1
             if closed.tag == tag:
                 return
 
-    def lines(self) -> list[Line]:
-        self._end_line()
-        lines, previous = [], None
-        for text, block, after_skipped_text in self.blocks:
-            gap = _gap(previous, block, after_skipped_text) if previous else 0
-            lines.append(Line(text, gap, block.in_main or block.article is not None, block.tag == "h1"))
-            previous = block
-        return lines
-
-    def _end_line(self) -> None:
+    def end_block(self) -> None:
         if not self.fragments:
             return
         text, block = " ".join("".join(self.fragments).split()), self.top.block
-        may_be_link = block.tag in _HEADINGS or (block.tag == "p" and len(self.link_lengths) == 1)
-        if 3 * sum(self.link_lengths) > 2 * len(text) and not may_be_link:
+        is_link = 3 * sum(self.link_lengths) > 2 * len(text)
+        may_be_link = block.tag in HEADINGS or (block.tag == "p" and len(self.link_lengths) == 1)
+        if is_link and not may_be_link:
             self.skipped_text = True
+            self.menus += 1
         elif text:
-            self.blocks.append((text, block, self.skipped_text))
+            self.blocks.append(TextBlock(text, block, is_link, self.skipped_text, self.menus))
             self.skipped_text = False
         self.fragments, self.link_lengths = [], []
 
 
-def _classify(element: _Element, attributes: dict[str, str]) -> None:
+def _classify(element: Element, attributes: dict[str, str]) -> None:
     """Note what an element's tag and attributes say about the text inside it."""
     tag, role = element.tag, attributes.get("role")
     element.classes = attributes.get("class", "")
@@ -177,28 +192,16 @@ def _classify(element: _Element, attributes: dict[str, str]) -> None:
     # The ids of headings and anchors repeat their text, so only those of boxes and lists count.
     names = f"{element.classes} {attributes.get('id', '')}" if tag in _BOXES or tag in ("ul", "ol") else element.classes
     words = {word.lower() for word in _NAME_PART.findall(_DESCRIPTIONS.sub("", names))}
-    is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    is_header = tag == "header" or words & _HEADER_WORDS
-    heads_page = is_header and not (element.article or element.in_main or words & _ARTICLE_WORDS)
-    if element.standing == _FURNITURE or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_hidden or heads_page:
-        element.standing = _FURNITURE
+    element.named_content = bool(words & _CONTENT_WORDS)
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    is_header = tag == "header" or words & (_HEADER_WORDS - {"head", "header"} if tag in HEADINGS else _HEADER_WORDS)
+    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_hidden:
+        element.in_furniture = True
+    elif is_header and not (element.is_marked or words & _ARTICLE_WORDS):
+        element.suspect, element.heads_page = element, True
     elif tag == "main" or role == "main":
-        element.standing, element.in_main = _CONTENT, True
+        element.suspect, element.in_main = None, True
     elif tag == "form" or words & _FURNITURE_WORDS or (tag == "article" and element.article):
-        element.standing = _SUSPECT  # An article within an article is a comment on it.
+        element.suspect = element  # An article within an article is a comment on it.
     elif tag == "article" or attributes.get("itemprop") == "articleBody":
         element.article = element.article or element
-
-
-def _gap(one: _Element, other: _Element, after_skipped_text: bool) -> int:
-    """How far apart the layout puts two consecutive blocks."""
-    if one.tag == "h1" and not after_skipped_text and (one.article or one.in_main or not other.article):
-        return 0  # A headline belongs to the text right below it.
-    if one.article or other.article:
-        return 0 if one.article is other.article else 2
-    one, other = one.box, other.box
-    # Like boxes in a row are paragraphs or table cells if they hold one block each, and sections below a headline.
-    alike = one.parent.box is other.parent.box and one.classes == other.classes
-    if one is other or (alike and (max(one.n_blocks, other.n_blocks) <= 1 or one.parent.box.has_headline)):
-        return int(after_skipped_text)
-    return 1 + after_skipped_text if one.parent.box is other or other.parent.box is one else 2
