@@ -18,6 +18,7 @@ JOBS = (
     jobs.find_similar_documents,
     jobs.find_similar_embeddings,
     jobs.score_documents,
+    jobs.score_repetitiveness,
     jobs.sample_pieces,
     jobs.pack_documents,
     jobs.write_token_matrices,

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snowloom.llm.adaptive_matching import adaptive_bits
 from snowloom.llm.best_fit import pack_best_fit, write_sequences
 from snowloom.llm.chunks import whole_text
 from snowloom.llm.embedding_dedup import near_duplicate_vectors
@@ -81,6 +82,12 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", _in_fold(0, 10).alias("held_out"), *figures, bits_per_byte.alias("bits_per_byte"))
 
 
+def score_repetitiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bits per byte under a PPM model that learns only from the document itself."""
+    bits_per_byte = adaptive_bits("text") / (F.octet_length(whole_text("text")) + 1)
+    return read_documents(spark, data_dir).select("doc_id", bits_per_byte.alias("bits_per_byte"))
+
+
 def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's links and class, where a link is a Jaccard similarity of word 5-grams of at least 0.8."""
     return similar_documents(read_documents(spark, data_dir))

@@ -39,13 +39,19 @@ class PpmModel:
     fold_case: bool = False
 
 
-def train_ppm(docs: DataFrame, text: str = "text", order: int = MAX_ORDER, fold_case: bool = False) -> PpmModel:
-    """Count every byte, and the end, of all texts in its context. ``fold_case`` reads A-Z as a-z."""
+def check_order(order: int) -> None:
+    """Refuse a length of context that the models don't support."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 1 and {MAX_ORDER}")
 
+
+def train_ppm(docs: DataFrame, text: str = "text", order: int = MAX_ORDER, fold_case: bool = False) -> PpmModel:
+    """Count every byte, and the end, of all texts in its context. ``fold_case`` reads A-Z as a-z."""
+    check_order(order)
+
     def count(texts: pa.Array) -> pa.Table:
-        return pa.table(list(np.unique(_grams(texts, order, fold_case).values, return_counts=True)), ["item", "count"])
+        grams = text_grams(texts, order, fold_case).values
+        return pa.table(list(np.unique(grams, return_counts=True)), ["item", "count"])
 
     return PpmModel(count_items(docs.select(whole_text(text)), count, "bigint"), order, fold_case)
 
@@ -68,7 +74,7 @@ def score_by_ppm(
 
     def score_frequent(texts: pa.Array) -> pa.Array:
         known, bits = shared.value
-        grams = _grams(texts, order, fold_case)
+        grams = text_grams(texts, order, fold_case)
         places = known.get_indexer(grams.values)
         sums = np.add.reduceat(bits[places], grams.offsets[:-1])
         return struct_of(n_bytes=grams.lengths - 1, bits=sums, rare=grams.where(places < 0).to_lists())
@@ -78,7 +84,7 @@ def score_by_ppm(
     return sums.withColumn("score", F.col("bits") * -math.log10(2))
 
 
-def _grams(texts: pa.Array, order: int, fold_case: bool) -> Ragged:
+def text_grams(texts: pa.Array, order: int, fold_case: bool) -> Ragged:
     """One gram for each byte of a text and one for its end. A mark stands before and after the text."""
     mark, texts = bytes([NO_BYTE]), (pc.ascii_lower(texts) if fold_case else texts).cast(pa.binary())
     marked = Ragged.of_bytes(pc.binary_join_element_wise(mark * order, texts, mark, b""))

@@ -14,6 +14,7 @@ from tests.support import data_dir
     [
         ("sample_pieces", "sample_pieces", "lossless"),
         ("fingerprint_documents", "fingerprint_documents", "sketch"),
+        ("score_repetitiveness", "score_repetitiveness", "bits_per_byte"),
         ("write_token_matrices", "sequences", "n_tokens"),
     ],
 )
