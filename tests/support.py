@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 from typing import Any
@@ -12,6 +12,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,7 +35,7 @@ SCHEMAS = {
 }
 
 LOCAL_SESSION = {
-    "spark.master": "local[*]",
+    "spark.master": "local[*,2]",
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
@@ -74,6 +75,19 @@ def input_frame(spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any]
     return tables.with_visit_date(made) if "visit_datetime" in made.columns else made
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task that reads them breaks off halfway."""
+
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.slice(0, len(batch) // 2)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("A failure that is made up for the test")
+            yield batch.slice(len(batch) // 2)
+
+    return rows.mapInArrow(deliver, rows.schema)
+
+
 def write_table(path: Path, name: str, rows: Iterable[Mapping[str, Any]]) -> None:
     """Write rows with the schema of the input table ``name``; columns that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
