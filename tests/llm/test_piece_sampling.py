@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -33,6 +35,30 @@ def segmentations(model: SentencePieceProcessor, text: str) -> list[tuple[int, .
     return [(head, *tail) for head, rest in heads if not model.is_unknown(head) for tail in segmentations(model, rest)]
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A made-up model with byte fallback, as the protocol buffer that SentencePiece reads."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(spelling: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, spelling.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, byte, with_byte_fallback = 1, 2, 6, b"\x98\x02\x01"
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces += [piece(spelling, score, normal) for spelling, score in scores.items()]
+    return b"".join(pieces) + field(2, with_byte_fallback)
+
+
+def assert_draws_follow(weights: dict[tuple, float], spark: SparkSession, sampler: PieceSampler, text: str) -> None:
+    n_draws = 40_000
+    counts = Counter(path for (path,) in rows_of(spark.range(n_draws).select(sampler.encode(F.lit(text), "id"))))
+    assert set(counts) <= set(weights)
+    for path, weight in weights.items():
+        expected = n_draws * weight / sum(weights.values())
+        assert abs(counts[path] - expected) <= 5 * math.sqrt(expected) + 1
+
+
 @pytest.mark.parametrize("alpha", [0.0, 0.2])
 def test_draws_follow_the_distribution_over_all_segmentations(spark, model_file, alpha):
     model = SentencePieceProcessor(model_file=model_file)
@@ -42,13 +68,17 @@ def test_draws_follow_the_distribution_over_all_segmentations(spark, model_file,
         path: math.prod((1 / (piece - first_plain + 1) / harmonic) ** alpha for piece in path)
         for path in segmentations(model, "▁then▁é")
     }
-    n_draws = 40_000
-    drawn = spark.range(n_draws).select(PieceSampler(model_file, alpha).encode(F.lit("then é"), "id"))
-    counts = Counter(path for (path,) in rows_of(drawn))
-    assert set(counts) <= set(weights)
-    for path, weight in weights.items():
-        expected = n_draws * weight / sum(weights.values())
-        assert abs(counts[path] - expected) <= 5 * math.sqrt(expected) + 1
+    assert_draws_follow(weights, spark, PieceSampler(model_file, alpha), "then é")
+
+
+def test_a_unigram_model_is_sampled_by_its_own_scores(spark, tmp_path):
+    file = tmp_path / "unigram.model"
+    file.write_bytes(unigram_model({"▁": -2.5, "a": -2.1, "b": -2.2, "ab": -3.3, "ba": -5.9, "▁a": -3.6, "▁aba": -6.2}))
+    model = SentencePieceProcessor(model_file=str(file))
+    weights = {path: math.exp(0.7 * sum(map(model.get_score, path))) for path in segmentations(model, "▁abab▁ba")}
+    assert_draws_follow(weights, spark, PieceSampler(file, alpha=0.7), "abab ba")
+    likeliest = spark.range(20).select(PieceSampler(file, alpha=500).encode(F.lit("abab é ba"), "id"))
+    assert set(rows_of(likeliest)) == {(tuple(model.encode("abab é ba")),)}
 
 
 def test_odd_texts_come_back_from_both_decoders(spark, sampler, model_file):
