@@ -3,7 +3,7 @@
 A unit vector x is rounded to x', a scale times its codes, with a known error e = |x - x'|. By the
 Cauchy-Schwarz inequality, x.y <= x'.y' + (1 + e_x)(1 + e_y) - 1. A first pass multiplies tiles of
 codes and rules out every pair whose bound is below the threshold. Full vectors then travel only to
-the tiles in which they have a pair left, and only those pairs are computed in double precision.
+the smaller tiles in which they have a pair left, and only those pairs are computed in double precision.
 
 No pair is missed, at the price of work that grows with the square of the number of distinct vectors.
 """
@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.llm.arrays import Ragged, struct_of
-from snowloom.llm.chunks import MEGABYTE, summarizing_udf
+from snowloom.llm.arrays import Ragged, offsets_of, struct_of
+from snowloom.llm.chunks import MEGABYTE, in_chunks, summarizing_udf
 from snowloom.llm.links import (
     PANEL_ROWS,
     TILE,
@@ -38,6 +38,8 @@ MAX_CODE = 127
 FLOAT32_DIMENSIONS = 2**24 // MAX_CODE**2
 # Far more than the few float32 roundings in applying scales and errors can lose.
 ROUNDING_MARGIN = 1e-5
+# A full vector takes this many times the memory of its codes.
+BYTES_PER_DOUBLE = 8
 
 
 def near_duplicate_vectors(
@@ -45,7 +47,7 @@ def near_duplicate_vectors(
     id: str = "vec_id",
     vector: str = "embedding",
     threshold: float = 0.9,
-    block_bytes: int = 4 * MEGABYTE,
+    block_bytes: int = 32 * MEGABYTE,
 ) -> DataFrame:
     """One row per integer id: ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -55,25 +57,21 @@ def near_duplicate_vectors(
     vectors of different lengths. Rows without an id are left out, and rows that share an id count once,
     with their least usable vector. Other columns are ignored, and an empty table gives no rows.
 
-    A tile holds two blocks of up to about ``block_bytes`` of codes, and codes are shuffled once per block.
-    So choose it as large as memory allows: at worst a task needs 80 times as much. It changes no result.
+    A tile holds two blocks of up to about ``block_bytes`` of codes, or of full vectors. Codes are shuffled
+    once per block, so choose it as large as memory allows: a task may need 12 times as much. It changes no result.
     """
     vectors = rows.select(F.col(id).cast("long"), F.col(vector).cast("array<double>")).toDF("id", "vector")
     copies = collapse_copies(vectors.select("id", F.when(_is_usable("vector"), F.col("vector")).alias("content")))
     quantise = summarizing_udf(_quantise, "codes binary, scale double, error double")
     coded = _in_blocks(copies.classes.select("id", quantise("content").alias("q")).select("id", "q.*"), block_bytes)
     partners = F.sequence("first_block", F.col("first_block") + F.col("n_blocks") - 1)
-    code_tiles = deal_into_tiles(coded, partners).drop("first_block", "n_blocks")
+    code_tiles = deal_into_tiles(coded, partners).drop("first_block", "n_blocks").groupBy(*TILE)
 
     def screen(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("block")
-        has_pair = np.zeros(len(tile), bool)
-        for one, other in linked_pairs(tile, partial(_possibly_linked, threshold=threshold)):
-            has_pair[one] = has_pair[other] = True
-        return tile.filter(has_pair)
-
-    suspects = materialize(code_tiles.groupBy(*TILE).applyInArrow(screen, code_tiles.schema))
-    tiles = lookup(suspects, copies.classes, ["id"], how="inner")
+        return _suspects(tile.sort_by("block"), threshold)
+
+    suspects = materialize(code_tiles.applyInArrow(screen, "id bigint, block bigint, partners array<bigint>"))
+    tiles = deal_into_tiles(lookup(suspects, copies.classes, ["id"], how="inner"), "partners").drop("partners")
     groups = link_groups(copies, compare_in_tiles(tiles, partial(_linked, threshold=threshold)))
     kept = (F.col("id") == F.col("root")).alias("kept")
     return groups.select(F.col("id").alias(id), "n_links", F.col("root").alias("component_id"), kept)
@@ -87,14 +85,32 @@ def _is_usable(vector: str) -> Column:
 def _in_blocks(coded: DataFrame, block_bytes: int) -> DataFrame:
     """Deal the vectors of each length into ``n_blocks`` blocks of their own, numbered from ``first_block``.
 
-    These are as few as fit into memory, but enough for two tiles per shuffle partition if there are that many panels.
+    These are as few as fit into memory, but enough for two tiles per shuffle partition if there are that many
+    panels. Each is divided further, so that the full vectors of one ``small_block`` fit as well.
     """
     partitions = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for_all_tasks = F.least(F.count("*") / PANEL_ROWS, F.lit(2 * math.sqrt(partitions)))
-    n_blocks = F.ceil(F.greatest(F.sum(F.octet_length("codes")) / block_bytes, for_all_tasks))
+    for_memory = F.sum(F.octet_length("codes")) / block_bytes
+    n_blocks = F.ceil(F.greatest(for_memory, for_all_tasks))
+    n_small_blocks = n_blocks * F.ceil(for_memory * BYTES_PER_DOUBLE / n_blocks)
     coded = coded.withColumn("first_block", F.shiftleft(F.octet_length("codes").cast("long"), 32))
-    counted = with_group_aggregates(coded, ["first_block"], n_blocks.alias("n_blocks"))
-    return counted.withColumn("block", F.col("first_block") + F.pmod(F.xxhash64("id"), "n_blocks"))
+    counted = with_group_aggregates(coded, ["first_block"], n_blocks.alias("n_blocks"), n_small_blocks.alias("n_small"))
+
+    def one_of(count: str) -> Column:
+        return F.col("first_block") + F.pmod(F.xxhash64("id"), count)
+
+    return counted.withColumns({"block": one_of("n_blocks"), "small_block": one_of("n_small")}).drop("n_small")
+
+
+def _suspects(tile: pa.Table, threshold: float) -> pa.Table:
+    """Each ``id`` that may have a link in a tile of codes, its small ``block``, and those of its ``partners``."""
+    small_blocks, homes = np.unique(tile["small_block"].to_numpy(), return_inverse=True)
+    meets = np.zeros((len(tile), len(small_blocks)), bool)
+    for one, other in linked_pairs(tile, partial(_possibly_linked, threshold=threshold)):
+        meets[one, homes[other]] = meets[other, homes[one]] = True
+    partners = Ragged(small_blocks[np.nonzero(meets)[1]], offsets_of(meets.sum(axis=1)))
+    suspects = pa.table({"id": tile["id"], "block": tile["small_block"], "partners": partners.to_lists()})
+    return suspects.filter(partners.lengths > 0)
 
 
 def _unit_vectors(vectors: pa.Array) -> Ragged:
@@ -120,19 +136,25 @@ def _possibly_linked(tile: pa.Table, threshold: float) -> Callable[[slice, slice
     scale, spread = tile["scale"].to_numpy().astype(np.float32), (1 + tile["error"].to_numpy()).astype(np.float32)
     # BLAS has no integer product, so the exact integer sums are formed in floating point.
     exact = np.float32 if codes.shape[1] <= FLOAT32_DIMENSIONS else np.float64
+    needed = 1 + threshold - ROUNDING_MARGIN
 
     def compare(one: slice, other: slice) -> np.ndarray:
-        bound = codes[one].astype(exact) @ codes[other].astype(exact).T
-        bound *= np.outer(scale[one], scale[other])
-        bound += np.outer(spread[one], spread[other])
-        return bound >= 1 + threshold - ROUNDING_MARGIN
+        products = codes[one].astype(exact) @ codes[other].astype(exact).T
+        products *= scale[other]
+        # Most rows fall short even if their best product is given the worst error.
+        rows = np.flatnonzero(products.max(axis=1) * scale[one] + spread[one] * spread[other].max() >= needed)
+        possible = np.zeros(products.shape, bool)
+        possible[rows] = products[rows] * scale[one][rows, None] + np.outer(spread[one][rows], spread[other]) >= needed
+        return possible
 
     return compare
 
 
 def _linked(tile: pa.Table, threshold: float) -> Callable[[slice, slice], np.ndarray]:
-    screen = _possibly_linked(tile, threshold)
-    unit = _unit_vectors(tile["content"].combine_chunks()).values.reshape(len(tile), -1)
+    vectors = tile["content"].combine_chunks()
+    coded = pa.concat_arrays([_quantise(chunk) for (chunk,) in in_chunks([[vectors]])])
+    screen = _possibly_linked(pa.Table.from_struct_array(coded), threshold)
+    unit = _unit_vectors(vectors).values.reshape(len(tile), -1)
 
     def compare(one: slice, other: slice) -> np.ndarray:
         linked = screen(one, other)
