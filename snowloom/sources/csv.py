@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from snowloom.functions.columns import quoted
-from snowloom.sources.files import Folder, first_bytes
+from snowloom.sources.files import Folder, describe_starts
 
 # RFC 4180 quoting, nothing trimmed, and times in UTC with their microseconds.
 _DIALECT = {
@@ -61,12 +61,16 @@ def read_flat_csv(
 
 def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
     files = defaultdict(list)
-    for file, start in first_bytes(spark, path, MAX_HEADER_BYTES):
-        found = re.search(rb"\r\n?|\n", start)
-        files[found[0].decode() if found else "\n"].append(file)
+    for file, line_end in describe_starts(spark, path, MAX_HEADER_BYTES, _first_line_end).items():
+        files[line_end].append(file)
     return files if len(files) > 1 else {next(iter(files), "\n"): [path]}
 
 
+def _first_line_end(start: bytes) -> str:
+    found = re.search(rb"\r\n?|\n", start)
+    return found[0].decode() if found else "\n"
+
+
 def _by_name(delivered: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
     if not delivered.columns:
         return delivered.sparkSession.range(0).selectExpr(*(f"string(NULL) AS {quoted(name)}" for name in columns))

@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+OPEN_FILES = 32
+
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of each file that Spark would read there."""
     return spark.read.format("binaryFile").load(path).drop("content")
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> Iterator[tuple[str, bytes]]:
-    """Each file that Spark would read there, and up to ``count`` bytes from its start, decompressed."""
+def describe_starts(spark: SparkSession, path: str, count: int, describe: Callable[[bytes], str]) -> dict[str, str]:
+    """Each file that Spark would read there, and a description of up to ``count`` bytes from its start, decompressed.
+
+    Opening a file is mostly waiting, above all on an object store, so several are open at a time.
+    """
     hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
     as_path, as_uri = hadoop.fs.Path, spark._jvm.java.net.URI
     codecs = hadoop.io.compress.CompressionCodecFactory(settings)
-    for uri in spark.read.text(path).inputFiles():
+
+    def look_into(uri: str) -> tuple[str, str]:
         file = as_path(as_uri(uri))
         codec, stored = codecs.getCodec(file), file.getFileSystem(settings).open(file)
         with closing(codec.createInputStream(stored) if codec else stored) as stream:
-            yield file.toString(), bytes(stream.readNBytes(count))
+            return file.toString(), describe(bytes(stream.readNBytes(count)))
+
+    with ThreadPoolExecutor(OPEN_FILES) as pool:
+        return dict(pool.map(look_into, spark.read.text(path).inputFiles()))
 
 
 class Folder:
