@@ -72,8 +72,9 @@ def test_draws_follow_the_distribution_over_all_segmentations(spark, model_file,
 
 
 def test_a_unigram_model_is_sampled_by_its_own_scores(spark, tmp_path):
+    scores = {"▁": -2.5, "a": -2.1, "b": -2.2, "ab": -3.3, "ba": -5.9, "▁a": -3.6, "▁aba": -6.2}
     file = tmp_path / "unigram.model"
-    file.write_bytes(unigram_model({"▁": -2.5, "a": -2.1, "b": -2.2, "ab": -3.3, "ba": -5.9, "▁a": -3.6, "▁aba": -6.2}))
+    file.write_bytes(unigram_model(scores))
     model = SentencePieceProcessor(model_file=str(file))
     weights = {path: math.exp(0.7 * sum(map(model.get_score, path))) for path in segmentations(model, "▁abab▁ba")}
     assert_draws_follow(weights, spark, PieceSampler(file, alpha=0.7), "abab ba")
