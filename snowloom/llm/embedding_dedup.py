@@ -60,7 +60,10 @@ def near_duplicate_vectors(
     A tile holds two blocks of up to about ``block_bytes`` of codes, or of full vectors. Codes are shuffled
     once per block, so choose it as large as memory allows: a task may need 12 times as much. It changes no result.
     """
-    vectors = rows.select(F.col(id).cast("long"), F.col(vector).cast("array<double>")).toDF("id", "vector")
+    vectors = rows.select(F.col(id).cast("long"), vector).toDF("id", "vector")
+    # Floats travel at half the size, and become doubles, without loss, where they are multiplied.
+    if dict(vectors.dtypes)["vector"] != "array<float>":
+        vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
     copies = collapse_copies(vectors.select("id", F.when(_is_usable("vector"), F.col("vector")).alias("content")))
     quantise = summarizing_udf(_quantise, "codes binary, scale double, error double")
     coded = _in_blocks(copies.classes.select("id", quantise("content").alias("q")).select("id", "q.*"), block_bytes)
@@ -118,7 +121,7 @@ def _unit_vectors(vectors: pa.Array) -> Ragged:
     starts, lengths = parts.offsets[:-1], parts.lengths
     # Scaling by a power of two is exact, and keeps the squares of huge and tiny parts finite.
     _, exponents = np.frexp(np.maximum.reduceat(np.abs(parts.values), starts))
-    values = np.ldexp(parts.values, -np.repeat(exponents, lengths))
+    values = np.ldexp(parts.values.astype(np.float64, copy=False), -np.repeat(exponents, lengths))
     return Ragged(values / np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths), parts.offsets)
 
 

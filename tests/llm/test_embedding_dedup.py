@@ -72,6 +72,14 @@ def test_pairs_far_closer_to_the_threshold_than_the_rounding_error_fall_on_the_r
     assert [n_links for _, n_links, _, _ in rows_of(found)] == [1, 1, 0, 0] * 30
 
 
+def test_vectors_of_floats_are_compared_in_double_precision(spark):
+    random = np.random.default_rng(2)
+    pairs = [(vector, at_cosine(random, vector, 0.9)) for vector in random.normal(size=(60, 64))]
+    vectors = np.array(pairs, np.float32).reshape(120, 64).tolist()
+    found = near_duplicate_vectors(documents(spark, enumerate(vectors), "vec_id long, embedding array<float>"))
+    assert rows_of(found) == by_brute_force(vectors)
+
+
 def test_repeated_and_missing_ids_and_an_empty_table(spark):
     rows = documents(spark, [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, None), (2, [1.0, 0.1]), (None, [1.0, 0.0])], SCHEMA)
     assert rows_of(near_duplicate_vectors(rows)) == [(1, 1, 1, True), (2, 1, 1, False)]
