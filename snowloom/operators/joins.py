@@ -8,6 +8,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from snowloom.functions.columns import quoted, quoted_list
 from snowloom.sources.scratch import is_small, materialize, reusable
@@ -103,7 +104,7 @@ def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     cell, partitions = [*on, "_left", "_right"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_share = f"pmod(xxhash64({quoted_list(rows.columns)}), nvl({own}_shares, 1)) AS {own}"
+        own_share = f"pmod(xxhash64({_hashable_columns(rows)}), nvl({own}_shares, 1)) AS {own}"
         other_shares = f"explode(sequence(0L, nvl({other}_shares, 1) - 1)) AS {other}"
         dealt = lookup(rows, crowded, on).selectExpr(*map(quoted, rows.columns), own_share, other_shares)
         return dealt.repartition(partitions, *cell)
@@ -114,7 +115,7 @@ def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
 def _join_large_tables(rows: DataFrame, lookups: Sequence[Lookup], like: DataFrame, how: JoinType) -> DataFrame:
     salts = {} if is_small(rows) else _salts_of_hot_keys(like, [tuple(on) for _, on in lookups])
     # The partition number spreads exact copies too, and unlike a random number it is the same on a retry.
-    joined = rows.selectExpr("*", "hash(spark_partition_id(), *) AS _spread") if salts else rows
+    joined = rows.selectExpr("*", f"hash(spark_partition_id(), {_hashable_columns(rows)}) _spread") if salts else rows
     for table, on in lookups:
         if tuple(on) in salts:
             joined = _salted_join(joined, table, on, salts[tuple(on)], how)
@@ -123,6 +124,19 @@ def _join_large_tables(rows: DataFrame, lookups: Sequence[Lookup], like: DataFra
     return joined.drop("_spread")
 
 
+def _hashable_columns(rows: DataFrame) -> str:
+    """The columns that may spread rows over tasks. Spark refuses to hash maps and variants."""
+
+    def is_hashable(kind: DataType) -> bool:
+        if isinstance(kind, StructType):
+            return all(is_hashable(field.dataType) for field in kind)
+        if isinstance(kind, ArrayType):
+            return is_hashable(kind.elementType)
+        return not isinstance(kind, MapType | VariantType)
+
+    return quoted_list(field.name for field in rows.schema if is_hashable(field.dataType))
+
+
 def _key_hash(on: Sequence[str]) -> str:
     # As text, so that an int key and the bigint that it joins with have the same hash.
     return f"xxhash64(string(struct({quoted_list(on)})))"

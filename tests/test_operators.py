@@ -106,6 +106,14 @@ def test_copies_of_a_hot_key_are_joined_by_several_tasks(large, hot_key):
     assert max(count for *_, count in tasks) < 500_000
 
 
+def test_maps_and_variants_pass_through_split_joins(large):
+    extras = "map('a', id) AS tags", "array(struct(parse_json('1'))) AS raw"
+    rows = large.range(3000).selectExpr("7L AS key", "id", *extras)
+    table = large.range(10).selectExpr("id AS key", "-id AS negated")
+    for joined in (lookup(rows, table, ["key"]), pair_up(rows, table, ["key"])):
+        assert joined.where("tags.a = id AND negated = -7").count() == 3000
+
+
 def test_the_pairs_of_a_crowded_key_are_all_formed_and_by_many_tasks(any_size):
     sizes = {"crowded": (1500, 1500), "lopsided": (600, 2), "plain": (2, 3), "alone": (900, 0), None: (300, 300)}
     left, right = (
