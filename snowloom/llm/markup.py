@@ -27,6 +27,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _BOXES = set("body main article section div center td th nav aside header footer form dialog".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _LISTS_AND_TABLES = set("ul ol li dl dt dd menu table caption thead tbody tfoot tr".split())
+_ITEMS = {"li", "dt", "dd", "td", "th"}
 _PASSAGES = set("p pre blockquote address figure figcaption details summary fieldset br hr".split())
 _BLOCKS = _BOXES | HEADINGS | _LISTS_AND_TABLES | _PASSAGES
 _WITHOUT_END = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,19 +36,32 @@ _ENDED_BY |= dict.fromkeys(("dt", "dd"), {"dt", "dd"}) | dict.fromkeys(("td", "t
 
 # What surrounds an article: by tag, by ARIA role, and by the words that classes and ids commonly have.
 _FURNITURE_TAGS = set("nav aside footer menu dialog button select label object video audio canvas".split())
-_FURNITURE_ROLES = set("navigation menu menubar banner contentinfo complementary search dialog alertdialog".split())
+_FURNITURE_ROLES = set(
+    "navigation menu menubar toolbar banner contentinfo complementary search dialog alertdialog alert comment".split()
+)
 _FURNITURE_WORDS = set(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar foot footer copyright
-    side sidebar aside widget related recommended share sharing social notice cookie cookies consent gdpr banner
-    popup modal ad ads advert adverts advertisement advertising sponsor sponsored promo newsletter subscribe
-    signup login comment comments reply replies discussion""".split()
+    """nav navbar navigation menu toc breadcrumb breadcrumbs pagination pager headerlink toolbar topbar foot footer
+    copyright side sidebar aside widget related recommended bio tags share sharing social notice disclaimer cookie
+    cookies consent gdpr banner popup modal ad ads adsbygoogle advert adverts advertisement advertising advertorial
+    sponsor sponsored promo newsletter subscribe subscription signup login comment comments reply replies
+    discussion""".split()
 )
 _HEADER_WORDS = set("head header masthead logo brand".split())
 _ARTICLE_WORDS = set("article post entry story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Classes like "has-sidebar" or "tag-cookies" describe an element without saying what it is.
-_DESCRIPTIONS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
+_DESCRIPTION = re.compile(r"(?:has|no|with|layout|tag|category)[-_].*|.*[-_](?:enabled|disabled|layout)")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names like "sitefooter" or "commentlist" join a place or a shape to the telling word.
+_PLACE_OR_SHAPE = re.compile("^(?:site|page|main|sub|top|left|right|user)|(?:bar|box|list|slot|unit|area|links|form)$")
+_HIDING_CLASSES = set("hidden d-none sr-only visually-hidden screen-reader-text".split())
+# Subheadings that announce comments, teasers or adverts.
+_FURNITURE_TITLE = re.compile(
+    r"""[\W\d]*+(?:(?:readers?'?\s|user\s)?comments|kommentare|commentaires|comentarios
+      | (?<=\d\s)(?:comment|reply|replies|responses?) | leave\sa\s(?:comment|reply)
+      | related(?:\s(?:articles|posts|stories))? | share(?:\sthis)? | advertisement)[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 @dataclass(eq=False, slots=True)
@@ -66,6 +80,7 @@ class Element:
     in_furniture: bool = False
     in_link: bool = False
     in_main: bool = False
+    id: str = ""
     classes: str = ""
     heads_page: bool = False
     named_content: bool = False
@@ -94,13 +109,14 @@ class Element:
 
 @dataclass(eq=False, slots=True)
 class TextBlock:
-    """The text of one block, whether text was left out right before it, and how many menus precede it."""
+    """The text of one block, whether text was left out right before it, and the menus before and right after it."""
 
     text: str
     element: Element
     is_link: bool
     after_skipped_text: bool
     menus_before: int
+    before_menu: bool = False
 
 
 def text_blocks(page: str) -> list[TextBlock]:
@@ -117,7 +133,7 @@ def text_blocks(page: str) -> list[TextBlock]:
             reader.open(match["tag"].lower(), match["attributes"])
     reader.add_text(page[position:])
     reader.end_block()
-    return reader.blocks
+    return [] if reader.has_empty_article() else reader.blocks
 
 
 class _Reader:
@@ -131,9 +147,16 @@ class _Reader:
         self.link_lengths: list[int] = []
         self.blocks: list[TextBlock] = []
         self.skipped_text, self.menus = False, 0
+        self.has_marks = self.has_marked_text = False
+
+    def has_empty_article(self) -> bool:
+        """Whether tags mark a place for the article, but no text is there and no heading points elsewhere."""
+        headings = (block for block in self.blocks if block.element.tag in HEADINGS and not block.element.suspect)
+        return self.has_marks and not self.has_marked_text and not any(headings)
 
     def add_text(self, raw: str) -> None:
         top, suspect = self.top, self.top.suspect
+        self.has_marked_text = self.has_marked_text or (top.is_marked and not raw.isspace())
         if top.in_furniture or (suspect and suspect.block is top.block and suspect is not top.block):
             self.skipped_text = True
             self.menus += top.in_link
@@ -147,6 +170,8 @@ class _Reader:
             self.end_block()
             while tag in _ENDED_BY.get(self.top.block.tag, ()):
                 self.close(self.top.block.tag)
+            if tag in HEADINGS and self.top.tag.startswith("below ") and f"below {tag}" <= self.top.tag:
+                self.close(self.top.tag)
             self.top.box.n_blocks += 1
         elif tag == "a":
             self.close("a")
@@ -158,6 +183,7 @@ class _Reader:
         is_code = tag == "span" and (self.open_tags["pre"] or self.open_tags["code"])
         if tag not in ("html", "body") and not is_code:
             _classify(self.top, named)
+        self.has_marks |= self.top.is_marked and not (self.top.suspect or self.top.in_furniture)
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -167,15 +193,36 @@ class _Reader:
             closed, self.top = self.top, self.top.parent
             self.open_tags[closed.tag] -= 1
             if closed.tag == tag:
+                if tag in HEADINGS and tag != "h1" and self.blocks and self.blocks[-1].element is closed:
+                    self.follow_subheading(self.blocks[-1])
                 return
 
+    def follow_subheading(self, heading: TextBlock) -> None:
+        """Suspect what follows a title like "3 comments", and clear a section whose id merely spells its title."""
+        section, words = self.top, heading.text.lower().split()
+        if _FURNITURE_TITLE.fullmatch(heading.text):
+            # An element of no tag's name, which ends with the one around it, or at the next heading of this rank.
+            self.open(f"below {heading.element.tag}", "")
+            self.top.suspect = heading.element.suspect = self.top
+        elif section.suspect is section and section.is_marked and len(words) > 1 and section.id == "-".join(words):
+            if not _name_words(section.classes) & _FURNITURE_WORDS:
+                section.suspect = heading.element.suspect = section.parent.suspect
+
     def end_block(self) -> None:
         if not self.fragments:
             return
         text, block = " ".join("".join(self.fragments).split()), self.top.block
         is_link = 3 * sum(self.link_lengths) > 2 * len(text)
-        may_be_link = block.tag in HEADINGS or (block.tag == "p" and len(self.link_lengths) == 1)
+        # In an article, one linked item among others is text, and only a run of them a menu.
+        follows_text = self.blocks and not self.skipped_text
+        follows_link = follows_text and self.blocks[-1].is_link and self.blocks[-1].element.tag in _ITEMS
+        is_lone_item = block.article and block.tag in _ITEMS and follows_text and not follows_link
+        may_be_link = block.tag in HEADINGS or ((block.tag == "p" or is_lone_item) and len(self.link_lengths) == 1)
         if is_link and not may_be_link:
+            if follows_link:
+                self.blocks.pop()
+            if follows_text:
+                self.blocks[-1].before_menu = True
             self.skipped_text = True
             self.menus += 1
         elif text:
@@ -184,24 +231,45 @@ class _Reader:
         self.fragments, self.link_lengths = [], []
 
 
+def _name_words(names: str) -> set[str]:
+    """The words in some classes and ids that say what an element is."""
+    telling = (name for name in names.split() if not _DESCRIPTION.fullmatch(name))
+    words = {word.lower() for name in telling for word in _NAME_PART.findall(name)}
+    return words | _FURNITURE_WORDS.intersection(_PLACE_OR_SHAPE.sub("", word) for word in words)
+
+
 def _classify(element: Element, attributes: dict[str, str]) -> None:
     """Note what an element's tag and attributes say about the text inside it."""
-    tag, role = element.tag, attributes.get("role")
-    element.classes = attributes.get("class", "")
+    tag, role = element.tag, attributes.get("role", "").lower()
+    element.id, element.classes = attributes.get("id", ""), attributes.get("class", "")
     element.in_link |= tag == "a" and "href" in attributes
     # The ids of headings and anchors repeat their text, so only those of boxes and lists count.
-    names = f"{element.classes} {attributes.get('id', '')}" if tag in _BOXES or tag in ("ul", "ol") else element.classes
-    words = {word.lower() for word in _NAME_PART.findall(_DESCRIPTIONS.sub("", names))}
+    is_container = tag in _BOXES or tag in ("ul", "ol")
+    other_names = f"{element.id} {attributes.get('itemprop', '')}" if is_container else ""
+    words = _name_words(f"{element.classes} {other_names}") if attributes else set()
     element.named_content = bool(words & _CONTENT_WORDS)
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
     is_header = tag == "header" or words & (_HEADER_WORDS - {"head", "header"} if tag in HEADINGS else _HEADER_WORDS)
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_hidden:
+    is_attribution = tag == "footer" and element.parent.tag == "blockquote"
+    if (tag in _FURNITURE_TAGS and not is_attribution) or role in _FURNITURE_ROLES or is_hidden:
         element.in_furniture = True
     elif is_header and not (element.is_marked or words & _ARTICLE_WORDS):
         element.suspect, element.heads_page = element, True
     elif tag == "main" or role == "main":
         element.suspect, element.in_main = None, True
-    elif tag == "form" or words & _FURNITURE_WORDS or (tag == "article" and element.article):
+    elif tag == "form" or words & _FURNITURE_WORDS or _is_labelled_furniture(attributes):
+        element.suspect = element
+    elif tag == "article" and element.article:
         element.suspect = element  # An article within an article is a comment on it.
     elif tag == "article" or attributes.get("itemprop") == "articleBody":
         element.article = element.article or element
+
+
+def _is_labelled_furniture(attributes: dict[str, str]) -> bool:
+    """Whether attributes for screen readers, style sheets or advert scripts set an element apart from the text."""
+    return bool(attributes) and bool(
+        attributes.get("aria-hidden") == "true"
+        or _FURNITURE_TITLE.fullmatch(attributes.get("aria-label", ""))
+        or _HIDING_CLASSES.intersection(attributes.get("class", "").split())
+        or attributes.keys() & {"data-ad", "data-ad-slot", "data-ad-unit"}
+    )

@@ -33,7 +33,7 @@ class Line:
 def text_lines(page: str) -> list[Line]:
     """The lines of a page in order, without what its markup declares to be something else than the article."""
     blocks = text_blocks(page)
-    headline = _headline(blocks)
+    headline = _headline(blocks) or _lesser_headline(blocks)
     blocks = _without_furniture(blocks, headline)
     posts, lines = _posts(blocks, headline), []
     for previous, block in pairwise([None, *blocks]):
@@ -67,6 +67,19 @@ def _headline(blocks: list[TextBlock]) -> TextBlock | None:
     return max(reversed(candidates), key=rank, default=None)
 
 
+def _lesser_headline(blocks: list[TextBlock]) -> TextBlock | None:
+    """On a page without other signs, the only second-level heading, if it opens one of the fullest boxes."""
+    plain = [block for block in blocks if not block.element.suspect]
+    headings = [block for block in plain if block.element.tag == "h2"]
+    if len(headings) != 1 or any(_signs(block.element, None) for block in plain):
+        return None
+    home, per_box = headings[0].element.box, Counter()
+    for block in plain:
+        per_box[block.element.box] += len(block.text)
+    opener = next(block for block in plain if _lies_in(block, home) or block.element.box is home)
+    return opener if opener is headings[0] and 2 * per_box[home] >= max(per_box.values()) else None
+
+
 def _opens_with_tagline(blocks: list[TextBlock]) -> bool:
     """Whether only a site's name and one more line stand above the first menu, and a subheading right below it."""
     if len(blocks) < 3 or blocks[1].menus_before or not blocks[2].menus_before:
@@ -89,25 +102,48 @@ def _without_furniture(blocks: list[TextBlock], headline: TextBlock | None) -> l
     """Leave out suspect boxes, and all that lies outside the headline's article or the declared main content."""
     articles = {block.element.article for block in blocks} - {None}
     # Whatever holds the headline, or the only article, wraps it, even if it is a form or named after a sidebar.
-    wrapper = headline.element if headline else articles.pop() if len(articles) == 1 else None
+    wrapper = headline.element if headline else articles.pop() if len(articles) == 1 else _page_form(blocks)
     cleared: set[Element | None] = {None}
     while wrapper not in cleared:
         cleared.add(wrapper)
         wrapper = wrapper.parent
     article = headline.element.article if headline else None
     has_main = any(block.element.in_main and block.element.suspect in cleared for block in blocks)
-    kept, skipped = [], False
-    for block in blocks:
+    kept, skipped, home = [], False, None
+    for block, below in pairwise([*blocks, None]):
         element = block.element
+        if block is headline:
+            home = element.box
+        elif element.suspect and element.suspect.heads_page and element.suspect.outer_box is home:
+            cleared.add(element.suspect)  # Below the headline, a header heads a section or a table.
         is_inside = element.article is article if article else element.in_main or not has_main
         is_imprint = block.text.startswith("©") and not element.is_marked and (skipped or block.after_skipped_text)
-        is_kept = block is headline or (element.suspect in cleared and is_inside and not is_imprint)
+        is_furniture = element.suspect not in cleared or is_imprint or _titles_menu(block, below)
+        is_kept = block is headline or (is_inside and not is_furniture)
         if is_kept:
             kept.append(replace(block, after_skipped_text=True) if skipped and block is not headline else block)
         skipped = not is_kept
     return kept
 
 
+def _titles_menu(block: TextBlock, below: TextBlock | None) -> bool:
+    """Whether a block is the subheading of a section that holds nothing but links."""
+    element = block.element
+    if not block.before_menu or element.tag not in HEADINGS:
+        return False
+    if below is None or not _lies_in(below, element.box):
+        return True
+    return below.element.tag in HEADINGS and below.element.tag <= element.tag
+
+
+def _page_form(blocks: list[TextBlock]) -> Element | None:
+    """The form around a whole page, furniture and all, where no text lies outside it."""
+    if not all(block.element.suspect for block in blocks):
+        return None
+    outer_suspects = (block.element.suspect.parent.suspect for block in blocks)
+    return next((outer for outer in outer_suspects if outer and outer.tag == "form" and not outer.parent.suspect), None)
+
+
 def _posts(blocks: list[TextBlock], headline: TextBlock | None) -> dict[TextBlock, Element]:
     """The post of each block in a thread: of like boxes that each open with a byline or a link, as comments do."""
     openers = {}

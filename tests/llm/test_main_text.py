@@ -25,6 +25,7 @@ SECOND_HALF = "".join(f"<p>{block}</p>" for block in BLOCKS[4:])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(8)) + "</ul>"
 NOTE, TEASER, COMMENT = prose("note", 25), prose("teaser", 40), prose("comment", 70)
 SOUP = "<p> </p> <div> </div> <a\thref=x> </a> <h1> <form> <td> <tr> <li> <b> < > & x é".split(" ")
+SOUP += ["<article>", "</article>", "<h2>", "</h2>", "<h2>Comments</h2>", "<li><a href=x>x</a>", "<div class=ad>"]
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1>{NOTE}</header><nav>{MENU}</nav><main><article>{FIRST_HALF}

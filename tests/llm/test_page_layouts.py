@@ -51,6 +51,37 @@ PAGES = {
     "coloured code": ("<article>{a}<pre><span class=hljs-comment>#note</span></pre></article>", "a #note"),
     "hidden by style": ("<div>{a}<p style='VISIBILITY: hidden'>x</p><p style='DISPLAY : none'>y</p></div>", "a"),
     "imprint below links": ("{menu}{h1}{a}<hr><p><a href=x>Terms</a> <a href=y>Help</a><p>&copy; Site", "Title a"),
+    "empty article": ("<div>{menu}</div><article></article><div class=x>{note}</div>", ""),
+    "picture as article": ("<article><img src=x></article><div><h2>Title</h2>{a}</div>", "Title a"),
+    "titled comments": ("<div><h2>Title</h2><p>Hi</div><div><h3>Comments (9)</h3>" + "{comment}" * 9, "Title Hi"),
+    "comments in the same box": ("{menu}<div>{h1}{a}<h3>2 Replies</h3>{comment}<h4>Kim</h4>{comment}</div>", "Title a"),
+    "header of a section": ("<div>{h1}{a}<div class=section-header><h2>Two</h2></div>{b}</div>", "Title a Two b"),
+    "header of a table": ("<div>{h1}{a}<table><tr class=header><th>x<tr><td>y</table>{b}</div>", "Title a x y b"),
+    "wrapper named after the layout": ("<div class=layout-sidebar><div>{a}</div><div class=sidebar>{teaser}", "a"),
+    "body named after a feature": ("<article>{h1}<div class='text ads-enabled'>{a}</div></article>", "Title a"),
+    "page in a form": ("<form>{menu}<div>{a}{b}</div><div class=footer>{note}</div></form>", "a b"),
+    "nothing but a form": ("<form>{note}<input></form>", ""),
+    "lesser headline": ("<div class=x><h2>Title</h2>{b}</div><div class=y><h3>About</h3>{teaser}</div>", "Title b"),
+    "lesser heading aside": ("<div class=x>{c}{d}</div><div class=y><h2>About</h2>{teaser}</div>", "c d"),
+}
+
+# What stands between two paragraphs of an article, and the lines that it adds.
+INSERTS = {
+    "<ins class=adsbygoogle>Buy</ins><div class=adslot>{teaser}</div><div id=adbox>{teaser}</div>": [],
+    "<div aria-label=Advertisement>{teaser}</div><div data-ad-slot=3>{teaser}</div>": [],
+    "<div id=commentlist>{comment}</div><div class=cookiebar>{note}</div><div class=sitefooter>{note}</div>": [],
+    "<div itemprop=comment>{comment}</div><div ROLE=Alert>{note}</div><div class=author-bio>{teaser}</div>": [],
+    "<div aria-hidden=true>{note}</div><p class=hidden>x<p class=overflow-hidden>y<i class=sr-only>z</i>": ["y"],
+    "<section><h2>Related articles</h2>{teaser}</section>": [],
+    "<h2>Advertisement</h2>{teaser}<h2>Two</h2>": ["Two"],
+    "<h2>Comments on the law</h2>": ["Comments on the law"],
+    "<div><h3>More</h3>{menu}</div>": [],
+    "<h3>Sources</h3>{menu}": ["Sources"],
+    "<ul><li>x<li><a href=y>y</a><li>z</ul>": ["x", "y", "z"],
+    "<table><tr><td><a href=x>x</a><td>y</table>": ["x", "y"],
+    "<blockquote>x<footer>Kim</footer></blockquote>": ["x", "Kim"],
+    "<h2>Two<a class=headerlink href=#two>¶</a></h2>": ["Two"],
+    "<section id=social-policy><h2>Social policy</h2><p>x</section>": ["Social policy", "x"],
 }
 
 TOPS = [
@@ -71,7 +102,13 @@ BOTTOMS = [
 @pytest.mark.parametrize("name", PAGES)
 def test_the_whole_article_and_nothing_else(name):
     template, expected = PAGES[name]
-    assert extract(template.format(**PARTS)).split("\n") == [TEXTS.get(word, word) for word in expected.split()]
+    assert extract(template.format(**PARTS)) == "\n".join(TEXTS.get(word, word) for word in expected.split())
+
+
+@pytest.mark.parametrize("insert", INSERTS)
+def test_what_stands_within_an_article(insert):
+    page = f"<article>{{h1}}{{a}}{insert}{{b}}</article>".format(**PARTS)
+    assert extract(page).split("\n") == ["Title", TEXTS["a"], *INSERTS[insert], TEXTS["b"]]
 
 
 @pytest.mark.parametrize("paragraphs", [[prose("short", 20)], ["Hi", *TEXTS.values(), "Bye"]], ids=["short", "long"])
