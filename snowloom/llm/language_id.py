@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowloom.llm.arrays import Ragged, offsets_of, spans, struct_of
@@ -19,6 +20,7 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MAX_LANGUAGES = 1000
 EXCERPT_BYTES = 1024
+MODEL_SCHEMA = "languages array<string>, window int, weights binary"
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,20 @@ def train_language_model(
     return LanguageModel(tuple(languages), network, training.window)
 
 
+def write_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Keep a model in a new folder, as one Parquet row, to apply it later to corpora without labels."""
+    weights = BytesIO()
+    np.savez(weights, **(vars(model.network) if model.network else {}))
+    row = {"languages": list(model.languages), "window": model.window, "weights": weights.getvalue()}
+    spark.createDataFrame([row], MODEL_SCHEMA).coalesce(1).write.parquet(path)
+
+
+def read_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``write_language_model`` has kept in a folder."""
+    languages, window, weights = spark.read.schema(MODEL_SCHEMA).parquet(path).first()
+    return LanguageModel(tuple(languages), ByteNetwork(**np.load(BytesIO(weights))) if languages else None, window)
+
+
 def predict_language(text: Column | str, model: LanguageModel) -> Column:
     """A struct of the ``language`` of the whole text and its probability, the ``score``.
 

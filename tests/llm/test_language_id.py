@@ -7,7 +7,14 @@ import pytest
 
 from snowloom.llm.byte_network import ByteNetwork, Training
 from snowloom.llm.jobs import identify_languages, read_documents
-from snowloom.llm.language_id import LanguageModel, keep_identified, predict_language, train_language_model
+from snowloom.llm.language_id import (
+    LanguageModel,
+    keep_identified,
+    predict_language,
+    read_language_model,
+    train_language_model,
+    write_language_model,
+)
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
 from tests.support import data_dir, rows_of
 
@@ -71,6 +78,14 @@ def test_training_ignores_ids_order_and_partitioning(spark, model):
     assert np.array_equal(again.network.kernel, model.network.kernel)
 
 
+def test_a_written_model_predicts_the_same(spark, model, tmp_path):
+    for name, written in {"trained": model, "untrained": LanguageModel((), None, 128)}.items():
+        write_language_model(spark, written, str(tmp_path / name))
+        read = read_language_model(spark, str(tmp_path / name))
+        texts = [(key, text) for key, text, _ in LABELLED]
+        assert predictions(spark, read, texts) == predictions(spark, written, texts)
+
+
 def test_a_small_sample_keeps_a_rare_language(spark):
     rows = [(key, prose(key, 40, language), language) for key, language in enumerate(["en"] * 2000 + ["ru"] * 5)]
     trained = train_language_model(documents(spark, rows, SCHEMA), max_examples=20, training=BRIEF)
