@@ -50,7 +50,7 @@ _HEADER_WORDS = set("head header masthead logo brand".split())
 _ARTICLE_WORDS = set("article post entry story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Classes like "has-sidebar" or "tag-cookies" describe an element without saying what it is.
-_DESCRIPTION = re.compile(r"(?:has|no|with|layout|tag|category)[-_].*|.*[-_](?:enabled|disabled|layout)")
+_DESCRIPTION = re.compile(r"(?:has|no|with|layout|tag|category)[-_](?!_).*|.*[-_](?:enabled|disabled|layout)")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names like "sitefooter" or "commentlist" join a place or a shape to the telling word.
 _PLACE_OR_SHAPE = re.compile("^(?:site|page|main|sub|top|left|right|user)|(?:bar|box|list|slot|unit|area|links|form)$")

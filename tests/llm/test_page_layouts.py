@@ -72,6 +72,7 @@ INSERTS = {
     "<div id=commentlist>{comment}</div><div class=cookiebar>{note}</div><div class=sitefooter>{note}</div>": [],
     "<div itemprop=comment>{comment}</div><div ROLE=Alert>{note}</div><div class=author-bio>{teaser}</div>": [],
     "<div aria-hidden=true>{note}</div><p class=hidden>x<p class=overflow-hidden>y<i class=sr-only>z</i>": ["y"],
+    "<div class=layout__sidebar>{teaser}</div>": [],
     "<section><h2>Related articles</h2>{teaser}</section>": [],
     "<h2>Advertisement</h2>{teaser}<h2>Two</h2>": ["Two"],
     "<h2>Comments on the law</h2>": ["Comments on the law"],
