@@ -24,10 +24,7 @@ from snowloom.sources.scratch import materialize
 LINES_PER_SHARD = 1 << 16
 MAX_COUNT = 2**32 - 1
 NO_ID = -(2**63)
-SHARD_SCHEMA = (
-    "shard bigint, occurrences bigint, level_words array<bigint>, words binary, "
-    "fingerprints binary, counts binary, keepers binary"
-)
+SHARD_SCHEMA = "shard long, level_words array<long>, words binary, fingerprints binary, counts binary, keepers binary"
 
 
 @dataclass(frozen=True)
@@ -125,7 +122,6 @@ def _build_shard(lines: pa.Table) -> pa.Table:
     by_slot = np.argsort(perfect_hash.slots(hashes))
     row = {
         "shard": lines["shard"][0].as_py(),
-        "occurrences": int(counts.sum()),
         "level_words": perfect_hash.level_words,
         "words": perfect_hash.words.tobytes(),
         "fingerprints": hashes[by_slot, 1].astype("<u8").tobytes(),
