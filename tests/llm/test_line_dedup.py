@@ -65,6 +65,12 @@ def test_repeated_and_missing_ids_and_empty_tables(spark, broadcast_lines):
     assert cleaned(docs.limit(0), docs) == []
 
 
+def test_a_flood_of_one_row_keeps_its_map_column(large):
+    docs = large.range(3000).selectExpr("bigint(id = 0) AS doc_id", f"'{LINE}' AS text", "map('a', 1) AS tags")
+    cleaned = drop_repeated_lines(docs, build_line_index(docs), broadcast_lines=-1)
+    assert rows_of(cleaned.groupBy("doc_id", "text", "tags.a").count()) == [(0, "", 1, 2999), (1, LINE, 1, 1)]
+
+
 def test_an_index_cannot_answer_for_lines_it_left_out(spark):
     docs = documents(spark, [])
     with pytest.raises(ValueError, match="at least 5"):

@@ -3,18 +3,51 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snowloom.llm.best_fit import pack_best_fit
+from snowloom.llm.byte_network import Training
+from snowloom.llm.embedding_dedup import near_duplicate_vectors
+from snowloom.llm.fingerprints import containment_in_corpus, sketch
 from snowloom.llm.jaccard_join import similar_documents
 from snowloom.llm.jobs import byte_vocabulary, word_vocabulary
+from snowloom.llm.language_id import keep_identified, train_language_model
 from snowloom.llm.line_dedup import drop_repeated_lines
 from snowloom.llm.line_index import build_line_index
+from snowloom.llm.main_text import main_text
 from snowloom.llm.ordered_packing import pack_in_order
 from snowloom.llm.partial_matching import score_by_ppm, train_ppm
+from snowloom.llm.piece_sampling import PieceSampler
+from snowloom.llm.tokens import tokenizer_file
 from tests.llm.corpus import documents, prose
 from tests.support import failing_once, rows_of
 
+
+def sampled_pieces(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", PieceSampler(tokenizer_file("piece_bpe_32k.model")).encode("text", "doc_id"))
+
+
+def contained_in_first_five(docs: DataFrame) -> DataFrame:
+    sketched = docs.withColumn("sketch", sketch("text"))
+    return containment_in_corpus(sketched, sketched.where("doc_id < 5"))
+
+
+def with_odd_label(docs: DataFrame) -> DataFrame:
+    model = train_language_model(docs.withColumn("lang", F.expr("doc_id % 2")), training=Training(steps=100))
+    return keep_identified(docs, model, min_score=0.5, languages=["1"])
+
+
+def similar_directions(docs: DataFrame) -> DataFrame:
+    return near_duplicate_vectors(docs.selectExpr("doc_id AS vec_id", "array(sin(doc_id), cos(doc_id)) AS embedding"))
+
+
 OPERATORS = {
+    "piece sampling": sampled_pieces,
+    "main text": lambda docs: docs.select("doc_id", main_text("text")),
+    "fingerprints": contained_in_first_five,
+    "language filter": with_odd_label,
+    "embedding dedup": similar_directions,
     "line dedup": lambda docs: drop_repeated_lines(docs, build_line_index(docs)),
     "jaccard join": similar_documents,
     "scoring": lambda docs: score_by_ppm(docs, train_ppm(docs)),
@@ -26,4 +59,4 @@ OPERATORS = {
 @pytest.mark.parametrize("name", OPERATORS)
 def test_the_result_is_that_of_an_undisturbed_run(spark, name):
     docs = documents(spark, [(key, f"{prose(key % 10, 200)}\n{prose(key, 5)}") for key in range(40)])
-    assert rows_of(OPERATORS[name](failing_once(docs))) == rows_of(OPERATORS[name](docs))
+    assert rows_of(OPERATORS[name](failing_once(docs))) == rows_of(OPERATORS[name](docs)) != []
