@@ -83,45 +83,41 @@ class KeyAudit:
         listed = stack(self._unpack(pairs, map(_mismatch_of_pair, served)) for pairs, served in parts)
         return listed.where("dimension IS NOT NULL").distinct()
 
-    @property
-    def _is_crowded(self) -> Column:
-        return F.col(self._key).isNotNull() & (F.greatest("fact_rows", "source_rows") > MAX_PAIRED_ROWS)
-
     @cached_property
-    def _totals(self) -> Row:
-        partners = F.when(F.col(self._key).isNull(), 1).otherwise(F.greatest("source_rows", F.lit(1)))
-        return self._key_rows.agg(
-            F.zeroifnull(F.sum(F.col("fact_rows") * partners)).alias("pairs"),
-            F.count_if(self._is_crowded).alias("crowded_keys"),
-        ).first()
+    def _pair_counts(self) -> DataFrame:
+        """The ``_pairs`` of each crowded key, and under null those of all other keys, from the key columns alone."""
+        key = F.col(self._key)
+        partners = F.when(key.isNull(), 1).otherwise(F.greatest("source_rows", F.lit(1)))
+        crowded_key = F.when(F.greatest("fact_rows", "source_rows") > MAX_PAIRED_ROWS, key).alias(self._key)
+        pairs = F.sum(F.col("fact_rows") * partners).alias("_pairs")
+        return materialize(self._key_rows.groupBy(crowded_key).agg(pairs))
 
     @cached_property
-    def _split_sides(self) -> list[tuple[DataFrame, DataFrame]]:
-        crowded_keys = materialize(self._key_rows.where(self._is_crowded).select(self._key))
-        return [split_by_keys(side, crowded_keys) for side in (self._fact, self._source)]
-
-    def _sides(self, crowded: bool) -> list[DataFrame]:
-        """The fact rows and the source rows of either the crowded or the other keys."""
-        return [of_crowded if crowded else of_others for of_crowded, of_others in self._split_sides]
+    def _totals(self) -> Row:
+        pairs = F.zeroifnull(F.sum("_pairs")).alias("pairs")
+        return self._pair_counts.agg(pairs, F.count(self._key).alias("crowded_keys")).first()
 
     def _pairs_by_use(self, uses: Mapping[Use, Sequence[GeneratedDimension]]) -> list[tuple[DataFrame, list[Use]]]:
         """All pairs, in parts that each serve some of the uses. A row stands for ``_pairs`` equal pairs.
 
-        The pairs of ordinary keys serve all uses at once. Those of crowded keys are formed for each use
-        from only the columns of its dimensions, in which the most rows are equal.
+        The pairs of ordinary keys serve all uses at once. The rows of crowded keys are read and merged once,
+        and then paired for each use from only the columns of its dimensions, in which the most rows are equal.
         """
-        fact, source = self._sides(crowded=False) if self._totals.crowded_keys else (self._fact, self._source)
-        ordinary = self._with_members(fact.join(source, self._key), self._tables).withColumn("_pairs", F.lit(1))
         if not self._totals.crowded_keys:
-            return [(ordinary, list(uses))]
-        crowded = map_together(self._fact.sparkSession, lambda use: self._pairs_of_crowded(uses[use]), uses)
-        return [(ordinary, list(uses)), *((pairs, [use]) for use, pairs in crowded.items())]
-
-    def _pairs_of_crowded(self, dimensions: Sequence[GeneratedDimension]) -> DataFrame:
-        fact, source = self._sides(crowded=True)
-        stored = fact.groupBy(self._key, *(dim.key for dim in dimensions)).agg(F.count("*").alias("_fact_rows"))
+            return [(self._ordinary_pairs(self._fact, self._source), list(uses))]
+        crowded_keys = self._pair_counts.select(self._key)
+        crowded, ordinary = zip(*(split_by_keys(side, crowded_keys) for side in (self._fact, self._source)))
+        merged = [materialize(side.groupBy(*side.columns).agg(F.count("*").alias("_rows"))) for side in crowded]
+        per_use = map_together(self._fact.sparkSession, lambda use: self._crowded_pairs(*merged, uses[use]), uses)
+        return [(self._ordinary_pairs(*ordinary), list(uses)), *((pairs, [use]) for use, pairs in per_use.items())]
+
+    def _ordinary_pairs(self, fact: DataFrame, source: DataFrame) -> DataFrame:
+        return self._with_members(fact.join(source, self._key), self._tables).withColumn("_pairs", F.lit(1))
+
+    def _crowded_pairs(self, fact: DataFrame, source: DataFrame, dimensions: Sequence[GeneratedDimension]) -> DataFrame:
+        stored = fact.groupBy(self._key, *(dim.key for dim in dimensions)).agg(F.sum("_rows").alias("_fact_rows"))
         compared = dict.fromkeys([self._key, *_source_columns(dimensions)])
-        named = source.groupBy(*compared).agg(F.count("*").alias("_source_rows"))
+        named = source.groupBy(*compared).agg(F.sum("_rows").alias("_source_rows"))
         pairs = pair_up(self._with_members(stored, dimensions), named, [self._key])
         return pairs.withColumn("_pairs", F.col("_fact_rows") * F.col("_source_rows"))
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 import pytest
 
 from snowloom import VISITS, TableStore
@@ -52,6 +54,23 @@ def test_a_finding_shows_both_sides_however_many_rows_its_visit_has(spark, copie
     assert rows_of(findings) == [("v", "location", (5,), ("North", "1"), ("North", "2"), copies**2, 0)]
 
 
+# The keys alone, the rows of crowded keys, and the other rows; without broadcasts also a sample for hot keys.
+@pytest.mark.parametrize(("session", "scans"), [("spark", 3), ("large", 4)])
+def test_crowded_visits_cost_no_further_scan_per_check(request, dirty_dir, session, scans):
+    spark = request.getfixturevalue(session)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    visits = read_visits(spark, dirty_dir).selectExpr("*", "explode(sequence(0, 20))")
+    source, tables = visits.mapInArrow(counted, visits.schema), read_stored_dimensions(spark, dirty_dir)
+    assert rows_of(KeyAudit(read_stored_fact(spark, dirty_dir), source, tables, "visit_id").findings(VISITS.checks))
+    assert rows_read.value == scans * visits.count()
+
+
 def test_counting_alone_agrees_with_the_listed_findings(spark, dirty_dir):
     tables = read_stored_dimensions(spark, dirty_dir)
     audit = KeyAudit(read_stored_fact(spark, dirty_dir), read_visits(spark, dirty_dir), tables, "visit_id")
