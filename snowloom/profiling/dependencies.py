@@ -1,18 +1,23 @@
 """Measure how far the value of one column (the determinant) fixes that of another (the dependent).
 
-Values are compared as exact text, and all rows count.
+Values are compared as exact text, and all rows count. Determinant values are measured shard by shard.
+Those with too many rows for one task get the same figures from aggregations that all tasks share.
+The flat table is read several times, so write it first if it is costly to compute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.functions.columns import name_array, text_array
+from snowloom.functions.columns import name_array, quoted, text_array
 from snowloom.operators.frames import stack
-from snowloom.operators.joins import lookup, with_group_aggregates
+from snowloom.operators.screening import split_off_repeats
+from snowloom.profiling.key_groups import Codes, KeyGroups
 from snowloom.sources.scratch import materialize
 
 
@@ -59,20 +64,58 @@ def agreements(flat: DataFrame, determinants: Sequence[str], dependents: Sequenc
     forming pairs. Two rows of the same ``grain`` are no pair: versions of one fact row agree in nearly
     everything, and would make any column a key.
     """
-    rows = flat.select(grain, text_array(determinants), text_array(dependents)).toDF("grain", "keys", "values")
-    rows = materialize(rows.where("grain IS NOT NULL").distinct())
-    rows = _per_determinant(with_group_aggregates(rows, ["grain"], (F.count("*") > 1).alias("has_versions")))
-    # A determinant value with a single grain has no pair, and needn't be taken apart by dependent.
-    grains = rows.groupBy("determinant", "key").agg((F.min("grain") != F.max("grain")).alias("has_pairs"))
-    rows = lookup(rows, materialize(grains.where("has_pairs")), ["determinant", "key"], how="inner")
+
+    def sum_in_shard(determinant: str, codes: Codes) -> pa.Table:
+        keys, grains = codes(determinant), codes("_grain")
+        sums = [_sum_agreement(keys, grains, codes(dependent)) for dependent in dependents]
+        return _per_dependent(sums, key_values=pa.int64(), shares=pa.float64())
+
+    texts = (f"string({quoted(name)}) AS {quoted(name)}" for name in dict.fromkeys([*determinants, *dependents]))
+    rows = flat.selectExpr(f"{quoted(grain)} AS _grain", *texts).where("_grain IS NOT NULL")
+    versions, alone = split_off_repeats(rows, ["_grain"])
+    # A row that is alone with its grain is neither a copy nor a version, and can go without the grain.
+    groups = KeyGroups(stack([materialize(versions.distinct()), alone.drop("_grain")]), determinants)
+    sums = [groups.summarize([*dependents, "_grain"], sum_in_shard, "dependent int, key_values long, shares double")]
+    crowded = groups.crowded_rows(F.col("_grain"), text_array(dependents).alias("values"))
+    if crowded is not None:
+        sums.append(_agreement_of_crowds(crowded))
     return (
-        stack([_count_pairs(rows, sign=1), _count_pairs(rows.where("has_versions"), "grain", sign=-1)])
+        stack(sums)
+        .where("key_values > 0")
+        .groupBy("determinant", "dependent")
+        .agg(F.sum("key_values").alias("key_values"), (F.sum("shares") / F.sum("key_values")).alias("agreement"))
+        .transform(_with_names, determinants, dependents)
+    )
+
+
+def _sum_agreement(keys: np.ndarray, grains: np.ndarray, values: np.ndarray) -> tuple[int, float]:
+    """How many keys have pairs of values from different grains, and the sum of their shares of equal pairs."""
+    n_keys = keys.max() + 1
+    filled = np.flatnonzero(values >= 0)
+    versions = filled[grains[filled] >= 0]
+    keyed_grains, groups = np.unique(grains[versions] * n_keys + keys[versions], return_inverse=True)
+    in_keys = _pairs_per_group(keys[filled], values[filled], n_keys)
+    in_grains = _pairs_per_group(groups, values[versions], len(keyed_grains))
+    owners = keyed_grains % n_keys
+    pairs, agreeing = (total - np.bincount(owners, within, n_keys) for total, within in zip(in_keys, in_grains))
+    return np.count_nonzero(pairs), np.sum(agreeing[pairs > 0] / pairs[pairs > 0])
+
+
+def _pairs_per_group(groups: np.ndarray, values: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ordered pairs of rows in each group, and those with equal values."""
+    sizes = np.bincount(groups, minlength=n_groups)
+    cells, counts = np.unique(values * n_groups + groups, return_counts=True)
+    return sizes * (sizes - 1), np.bincount(cells % n_groups, counts * (counts - 1), n_groups)
+
+
+def _agreement_of_crowds(rows: DataFrame) -> DataFrame:
+    """A row per key and dependent that has pairs, with the share of the equal ones."""
+    return (
+        stack([_count_pairs(rows, sign=1), _count_pairs(rows.where("_grain IS NOT NULL"), "_grain", sign=-1)])
         .groupBy("determinant", "key", "dependent")
         .agg(F.sum("pairs").alias("pairs"), F.sum("agreeing").alias("agreeing"))
         .where("pairs > 0")
-        .groupBy("determinant", "dependent")
-        .agg(F.count("*").alias("key_values"), F.expr("avg(agreeing / pairs) AS agreement"))
-        .transform(_with_names, determinants, dependents)
+        .selectExpr("determinant", "dependent", "1L AS key_values", "agreeing / pairs AS shares")
     )
 
 
@@ -90,6 +133,11 @@ def _count_pairs(rows: DataFrame, *within: str, sign: int) -> DataFrame:
     )
 
 
+def _per_dependent(figures: Sequence[tuple], **types: pa.DataType) -> pa.Table:
+    schema = pa.schema({"dependent": pa.int32(), **types})
+    return pa.Table.from_pylist([dict(zip(schema.names, (place, *row))) for place, row in enumerate(figures)], schema)
+
+
 def _per_determinant(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("posexplode(keys) AS (determinant, key)", "* EXCEPT (keys)").where("key IS NOT NULL")
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime, timezone
 from pathlib import Path
 from typing import Any
@@ -88,6 +89,28 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(deliver, rows.schema)
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame | None]) -> int:
+    """The size of the shuffle files that a job writes, with those for all rows that it returns."""
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs():
+            for file in Path(folder.getPath()).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[file] = file.stat().st_size
+        return found
+
+    earlier, rows = sizes(), job()
+    if rows is not None:
+        rows.write.format("noop").save(mode="append")
+    return sum(size for file, size in sizes().items() if file not in earlier)
+
+
+def noise(seed: str, count: int, prefix: str = "text") -> list[str]:
+    """SQL for columns of made-up text that hardly compresses, and is equal where ``seed`` is."""
+    return [f"md5(concat({seed}, ' {prefix} {place}')) AS {prefix}_{place}" for place in range(count)]
+
+
 def write_table(path: Path, name: str, rows: Iterable[Mapping[str, Any]]) -> None:
     """Write rows with the schema of the input table ``name``; columns that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
