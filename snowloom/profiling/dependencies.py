@@ -24,38 +24,54 @@ from snowloom.sources.scratch import materialize
 def violations(flat: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> DataFrame:
     """Per pair of different columns: the ``key_values``, and the ``violating_values`` that have several dependents.
 
-    Only rows with both columns filled count. The dependency ``holds`` if no value violates it. One
-    aggregation gives each determinant value its *verdicts*: per dependent, whether its least and greatest
-    values differ. Few patterns of verdicts occur, so they are counted before they are taken apart.
+    Only rows with both columns filled count. The dependency ``holds`` if no value violates it.
     """
-    values = [f"value_{index}" for index in range(len(dependents))]
-    rows = flat.select(text_array(determinants), *dependents).toDF("keys", *values)
-    least, greatest = (F.array(*(bound(name).cast("string") for name in values)) for bound in (F.min, F.max))
-    # The lambda also keeps Spark from fusing a wide aggregate into one method, which runs three times slower.
-    verdicts = F.zip_with(least, greatest, lambda one, other: one != other).alias("verdicts")
-    counted = (
-        _per_determinant(rows)
-        .groupBy("key", "determinant")
-        .agg(verdicts)
-        .groupBy("determinant", "verdicts")
-        .agg(F.count("*").alias("keys"))
-        .selectExpr("determinant", "keys", "posexplode(verdicts) AS (dependent, differs)")
-    )
+
+    def count_in_shard(determinant: str, codes: Codes) -> pa.Table:
+        keys = codes(determinant)
+        counts = [_count_violations(keys, codes(dependent)) for dependent in dependents]
+        return _per_dependent(counts, key_values=pa.int64(), violating_values=pa.int64())
+
+    groups = KeyGroups(flat, determinants)
+    counts = [groups.summarize(dependents, count_in_shard, "dependent int, key_values long, violating_values long")]
+    values = {f"value_{place}": F.expr(quoted(name)) for place, name in enumerate(dependents)}
+    crowded = groups.crowded_rows(*(value.alias(name) for name, value in values.items()))
+    if crowded is not None:
+        counts.append(_violations_of_crowds(crowded, list(values)))
     every_pair = flat.sparkSession.range(len(determinants), numPartitions=1).selectExpr(
         "int(id) AS determinant", f"explode(sequence(0, {len(dependents) - 1})) AS dependent"
     )
     return (
-        stack([counted, every_pair])
+        stack([*counts, every_pair])
         .groupBy("determinant", "dependent")
-        .agg(
-            F.expr("sum(if(differs IS NULL, 0, keys)) AS key_values"),
-            F.expr("sum(if(differs, keys, 0)) AS violating_values"),
-        )
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("key_values", "violating_values")))
         .transform(_with_names, determinants, dependents)
         .withColumn("holds", F.col("violating_values") == 0)
     )
 
 
+def _count_violations(keys: np.ndarray, values: np.ndarray) -> tuple[int, int]:
+    """How many keys have a value, and how many have several."""
+    any_value = np.full(keys.max() + 1, -1)
+    keys, values = keys[values >= 0], values[values >= 0]
+    any_value[keys] = values
+    return np.count_nonzero(any_value >= 0), np.count_nonzero(np.bincount(keys[values != any_value[keys]]))
+
+
+def _violations_of_crowds(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """A row per key and dependent. The key violates the dependency if its least and greatest values differ."""
+    least, greatest = (F.array(*(bound(name).cast("string") for name in values)) for bound in (F.min, F.max))
+    # The lambda also keeps Spark from fusing a wide aggregate into one method, which runs three times slower.
+    verdicts = F.zip_with(least, greatest, lambda one, other: one != other).alias("verdicts")
+    return (
+        rows.groupBy("key", "determinant")
+        .agg(verdicts)
+        .selectExpr("determinant", "posexplode(verdicts) AS (dependent, differs)")
+        .where("differs IS NOT NULL")
+        .selectExpr("determinant", "dependent", "1L AS key_values", "if(differs, 1L, 0L) AS violating_values")
+    )
+
+
 def agreements(flat: DataFrame, determinants: Sequence[str], dependents: Sequence[str], grain: str) -> DataFrame:
     """Per pair of different columns: the chance that two rows of one determinant value agree in the dependent.
 
@@ -138,10 +154,6 @@ def _per_dependent(figures: Sequence[tuple], **types: pa.DataType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, (place, *row))) for place, row in enumerate(figures)], schema)
 
 
-def _per_determinant(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("posexplode(keys) AS (determinant, key)", "* EXCEPT (keys)").where("key IS NOT NULL")
-
-
 def _with_names(pairs: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> DataFrame:
     return (
         pairs.withColumn("determinant", name_array(determinants)[F.col("determinant")])

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from snowloom.profiling import key_groups
-from snowloom.profiling.dependencies import agreements
+from snowloom.profiling.dependencies import agreements, violations
 from snowloom.sources.scratch import materialize
 from tests.support import frame, noise, rows_of, shuffled_bytes
 
@@ -70,3 +70,16 @@ def test_agreements_equal_those_of_all_pairs_of_rows(dealt_sales):
 def test_agreements_of_six_keys_shuffle_less_than_the_rows_twice(spark, wide):
     once = shuffled_bytes(spark, lambda: wide.repartition("id"))
     assert shuffled_bytes(spark, lambda: agreements(wide, WIDE_KEYS, wide.columns[1:], "id")) < 2 * once
+
+
+def test_violations_equal_those_of_sets_of_values(dealt_sales):
+    expected = []
+    for key, column in PAIRS:
+        several = [len({value for _, value in rows}) > 1 for rows in groups_of(sales(), key, column)]
+        expected.append((key, column, len(several), sum(several), not any(several)))
+    assert rows_of(violations(dealt_sales, KEYS, COLUMNS)) == expected
+
+
+def test_violations_of_six_keys_shuffle_less_than_the_rows_twice(spark, wide):
+    once = shuffled_bytes(spark, lambda: wide.repartition("id"))
+    assert shuffled_bytes(spark, lambda: violations(wide, WIDE_KEYS, wide.columns)) < 2 * once
