@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from snowloom.functions.columns import quoted
-from snowloom.operators.joins import lookup_all, split_by_size
+from snowloom.operators.joins import lookup_all, lookup_side_by_side, split_by_size
 from snowloom.operators.keys import content_key
-from snowloom.operators.survivors import first_per_key
+from snowloom.operators.survivors import first_of_wide_rows, first_per_key
 from snowloom.plans.layout import Dimension, GeneratedDimension, Layout
 
 DimensionTables = Mapping[GeneratedDimension, DataFrame]
@@ -39,18 +39,18 @@ def surviving_rows(flat: DataFrame, layout: Layout, tables: DimensionTables) ->
     rows = flat.selectExpr(*map(quoted, dict.fromkeys((*sources, *fact.survivor_order))))
     order = list(dict.fromkeys((*fact.survivor_order, *fact.attributes)))
     if all(set(dimension.attributes) <= set(fact.survivor_order) for dimension in layout.generated):
-        # No generated key can break a tie, so the wide rows are shuffled once and only survivors are looked up.
-        survivors = first_per_key(rows, [fact.key], [name for name in order if name in rows.columns])
+        # No generated key can break a tie, so only survivors are looked up.
+        survivors = first_of_wide_rows(rows, [fact.key], [name for name in order if name in rows.columns])
         return with_generated_keys(survivors.selectExpr(*map(quoted, sources)), layout, tables, like=flat)
     # Keys are resolved first, so that the shuffle by the fact's key moves numbers instead of texts.
     return first_per_key(with_generated_keys(rows, layout, tables), [fact.key], order)
 
 
-def denormalize(fact: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataFrame:
+def denormalize(fact: DataFrame, tables: Mapping[Dimension, DataFrame], key: str | None = None) -> DataFrame:
     """The fact with the attributes of all dimensions that it reaches, directly or through others.
 
     Where a dimension repeats a column that is already there, such as the patient of a policy, the
-    value nearer to the fact stays.
+    value nearer to the fact stays. Naming the ``key`` of which the fact has one row saves most of the shuffling.
     """
     wide, waiting = fact, dict(tables)
     while reached := [dimension for dimension in waiting if dimension.key in wide.columns]:
@@ -59,5 +59,5 @@ def denormalize(fact: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataF
             added = [name for name in dimension.columns if name not in present]
             present.update(added)
             lookups.append((waiting.pop(dimension).select(dimension.key, *added), [dimension.key]))
-        wide = lookup_all(wide, lookups)
+        wide = lookup_side_by_side(wide, lookups, key) if key and wide is fact else lookup_all(wide, lookups)
     return wide

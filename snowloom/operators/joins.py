@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from snowloom.functions.columns import quoted, quoted_list
+from snowloom.functions.columns import all_filled, quoted, quoted_list
 from snowloom.sources.scratch import is_small, materialize, reusable
 
 Lookup = tuple[DataFrame, Sequence[str]]
@@ -54,6 +54,28 @@ def lookup_all(
     return rows
 
 
+def lookup_side_by_side(rows: DataFrame, lookups: Sequence[Lookup], row_key: str) -> DataFrame:
+    """A left ``lookup_all`` for written rows that have each ``row_key`` once, null being one key.
+
+    In a chain of joins, each shuffle carries all that the earlier ones have added. Here a large table
+    only meets the keys that point to it, and what is found joins the rows by their own key. So the rows
+    and every added value are shuffled once, however many tables there are.
+    """
+    small, large = split_by_size(lookups)
+    if len(large) < 2 or is_small(rows):
+        return lookup_all(rows, lookups)
+    salts, joined = _salts_of_hot_keys(rows, [tuple(on) for _, on in large]), rows
+    for table, on in large:
+        pointers = rows.select(F.col(row_key).alias("_row"), *on).where(all_filled(on))
+        if tuple(on) in salts:
+            found = _salted_join(pointers.withColumn("_spread", F.hash("_row")), table, on, salts[tuple(on)], "inner")
+        else:
+            found = pointers.join(table, list(on))
+        joined = joined.join(found.drop("_spread", *on), F.col(row_key).eqNullSafe(F.col("_row")), "left").drop("_row")
+        joined = joined.select(*on, *(name for name in joined.columns if name not in on))
+    return lookup_all(joined, small)
+
+
 def split_by_size(lookups: Sequence[Lookup]) -> tuple[list[Lookup], list[Lookup]]:
     """The lookups whose tables are within Spark's broadcast limit, and the others."""
     small, large = [], []

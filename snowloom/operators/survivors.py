@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowloom.functions.columns import quoted, quoted_list
+from snowloom.operators.screening import split_off_repeats
+from snowloom.sources.scratch import is_small
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int, place: str) -> DataFrame:
@@ -33,6 +35,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return top_per_key(rows, key, ascending(order or key), 1, "_place").drop("_place")
 
 
+def first_of_wide_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``first_per_key`` that reads the rows twice, so that those that are alone with their key aren't shuffled."""
+    if is_small(rows):
+        return first_per_key(rows, key, order)
+    rivals, alone = split_off_repeats(rows, key)
+    return first_per_key(rivals, key, order).unionByName(alone)
+
+
 def least_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The key and the least combination of ``columns`` that occurs with it. Null is a key too."""
     return first_per_key(rows.selectExpr(*map(quoted, (*key, *columns))), key, columns)

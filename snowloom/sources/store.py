@@ -158,7 +158,11 @@ class TableStore:
 
 
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    return csv_writer(rows) if file_format == "csv" else rows.write.format("parquet")
+    if file_format == "csv":
+        return csv_writer(rows)
+    # Spark's default codec leaves ids as large as they are. A codec that the session names is kept.
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.format("parquet").option("compression", codec)
 
 
 def output_store(spark: SparkSession, output_dir: str | None, file_format: str = "parquet") -> TableStore:

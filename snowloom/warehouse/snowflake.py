@@ -121,7 +121,7 @@ class Snowflake:
 
     def wide_table(self) -> DataFrame:
         """The fact joined to all dimensions, from the written tables alone."""
-        return denormalize(self.fact(), self.dimensions(self.layout.dimensions))
+        return denormalize(self.fact(), self.dimensions(self.layout.dimensions), self.layout.fact.key)
 
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of every table, as read back."""
