@@ -38,6 +38,15 @@ def open_for_merging(
     What ``normalize`` wrote is put into buckets and given the columns that merges need. A folder in which
     that would reissue keys or lose rows is refused, and left as it is.
     """
+    opened, loaded = open_with_full_load(store, tables, keyed_by)
+    map_together(store.spark, lambda declared: opened[declared].replace(loaded[declared]), loaded)
+    return list(opened.values())
+
+
+def open_with_full_load(
+    store: TableStore, tables: Sequence[NaturalDimension | Fact], keyed_by: Sequence[GeneratedDimension] = ()
+) -> tuple[dict[NaturalDimension | Fact, BucketedTable], dict[NaturalDimension | Fact, DataFrame]]:
+    """Like ``open_for_merging``, but the rows that are yet to be put into buckets are left to the caller."""
     opened = {declared: BucketedTable(store, declared.table, declared.key) for declared in tables}
     require_mergeable(store, [*keyed_by, *tables])
     normalized = [declared for declared, table in opened.items() if table.exists() and not table.is_partitioned()]
@@ -45,14 +54,13 @@ def open_for_merging(
         if tuple(opened[declared].read().columns) != declared.columns:
             raise ValueError(f"{declared.table} in {store.folder.path} has other columns than declared")
 
-    def adopt(declared: NaturalDimension | Fact) -> None:
+    def full_load(declared: NaturalDimension | Fact) -> DataFrame:
         rows = opened[declared].read()
         if isinstance(declared, NaturalDimension) and declared.status:
             rows = rows.join(store.working_store().read(last_seen_table(declared)), declared.key, "left")
-        opened[declared].replace(unversioned(rows))
+        return unversioned(rows)
 
-    map_together(store.spark, adopt, normalized)
-    return list(opened.values())
+    return opened, {declared: full_load(declared) for declared in normalized}
 
 
 def set_aside(store: TableStore, records: DataFrame, key: str) -> None:

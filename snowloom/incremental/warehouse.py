@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from snowloom.incremental.changes import VERSION, open_for_merging, set_aside
+from snowloom.incremental.changes import VERSION, open_with_full_load, set_aside
 from snowloom.incremental.dimensions import extend_dimensions, newest_members
 from snowloom.incremental.facts import newest_fact_rows
 from snowloom.operators.survivors import newest_per_key
 from snowloom.parallel import map_together, run_together
-from snowloom.plans.layout import Layout, NaturalDimension
+from snowloom.plans.layout import Fact, Layout, NaturalDimension
+from snowloom.sources.merged import Combine
 from snowloom.sources.scratch import materialize, scratch_scope
 from snowloom.sources.store import TableStore
 
@@ -24,12 +25,17 @@ def merge_records(store: TableStore, layout: Layout, records: DataFrame) -> None
     last and thus never names a member that isn't there. Records without a fact key are set aside.
     """
     spark, fact = store.spark, layout.fact
-    declared = [*layout.natural, fact]
-    tables = dict(zip(declared, open_for_merging(store, declared, layout.generated)))
+    tables, loaded = open_with_full_load(store, [*layout.natural, fact], layout.generated)
+
+    def merge(declared: NaturalDimension | Fact, changes: DataFrame, combine: Combine) -> None:
+        if declared in loaded:
+            tables[declared].replace_by_merge(loaded[declared], changes, combine)
+        else:
+            tables[declared].merge(changes, combine)
 
     def upsert(dimension: NaturalDimension) -> None:
         newest = partial(newest_members, dimension=dimension)
-        tables[dimension].merge(newest(records.dropna(subset=dimension.key)), newest)
+        merge(dimension, newest(records.dropna(subset=dimension.key)), newest)
 
     def key_fact_rows() -> DataFrame:
         return materialize(newest_fact_rows(records, layout, extend_dimensions(store, layout.generated, records)))
@@ -41,4 +47,4 @@ def merge_records(store: TableStore, layout: Layout, records: DataFrame) -> None
             lambda: map_together(spark, upsert, layout.natural),
             lambda: set_aside(store, records, fact.key),
         )
-        tables[fact].merge(fact_rows, lambda rows: newest_per_key(rows, [fact.key], VERSION))
+        merge(fact, fact_rows, lambda rows: newest_per_key(rows, [fact.key], VERSION))

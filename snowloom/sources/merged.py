@@ -15,11 +15,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.sources.scratch import input_bytes
+from snowloom.operators.screening import split_off_matches
+from snowloom.sources.scratch import input_bytes, is_small
 from snowloom.sources.store import Partition, TableStore
 
 MIN_BUCKETS = 4
 BYTES_PER_BUCKET = 128 * 2**20
+MAX_FILES_PER_PARTITION = 32
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def in_partitions(column: str, partitions: Collection[Partition]) -> Column:
@@ -66,7 +70,8 @@ class MergedTable:
         if self.exists():
             self._stage(rows.withColumn(self.column, self._rule), notes, whole=True)
         else:
-            self._write_whole(rows.withColumn(self.column, self._rule), self.store.file_format, notes)
+            content = rows.withColumn(self.column, self._rule).hint("rebalance", self.column)
+            self._write_whole(content, self.store.file_format, notes)
 
     def rewrite(self, rows: DataFrame, vacated: DataFrame | None = None, **notes: Any) -> None:
         """Make the rows the content of their partitions. Those of the ``vacated`` rows become empty otherwise."""
@@ -76,12 +81,15 @@ class MergedTable:
             content = content.unionByName(marks, allowMissingColumns=True)
         self._stage(content, notes, whole=False)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Let ``combine`` reduce written changes, together with the rows of their partitions, to the current rows."""
         if not self.exists():
             self.replace(combine(changes))
         elif touched := self.partitions_of(changes):
-            self.rewrite(combine(self.read(touched).unionByName(changes)))
+            self.rewrite(self._combined(self.read(touched), changes, combine))
+
+    def _combined(self, present: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
+        return combine(present.unionByName(changes))
 
     def _stage(self, content: DataFrame, notes: dict[str, Any], whole: bool) -> None:
         pending = {"whole": whole, "format": self.notes["format"], "notes": notes}
@@ -98,22 +106,32 @@ class MergedTable:
             left_empty = content.groupBy(self.column).agg(F.every(F.isnotnull("_vacated")).alias("_is_empty"))
             emptied = [value for value, _ in left_empty.where("_is_empty").collect()]
             content = content.where("_vacated IS NULL").drop("_vacated")
+        content = self._in_few_files(content)
         if pending["whole"]:
             self._write_whole(content, pending["format"], pending["notes"])
         else:
-            content = content.hint("rebalance", self.column)
             self.store.write_partitions(self.name, content, self.column, emptied, **pending["notes"])
         self._staging.write(self._staged, self.store.spark.range(0))
 
+    def _in_few_files(self, content: DataFrame) -> DataFrame:
+        """Gather written rows by partition, if they are few or a copy as they lie would leave too many files."""
+        if not is_small(content):
+            files = content.select(self.column, F.spark_partition_id()).distinct().groupBy(self.column).count()
+            if files.where(F.col("count") > MAX_FILES_PER_PARTITION).isEmpty():
+                return content
+        # Adaptive execution splits a large partition among tasks.
+        return content.hint("rebalance", self.column)
+
     def _write_whole(self, content: DataFrame, file_format: str, notes: dict[str, Any]) -> None:
-        # Few files per partition; adaptive execution splits a large partition among tasks.
-        content = content.hint("rebalance", self.column)
         in_format = TableStore(self.store.spark, self.store.folder.path, file_format)
         in_format.write(self.name, content, [self.column], partitioned_by=self.column, **notes)
 
 
 class BucketedTable(MergedTable):
-    """A merged table whose partitions are hash buckets of its ``key``. It gets more of them as it grows."""
+    """A merged table whose partitions are hash buckets of its ``key``. It gets more of them as it grows.
+
+    A merge must combine key by key and leave a current row as it is. Rows that no change concerns are only copied.
+    """
 
     def __init__(self, store: TableStore, name: str, key: str) -> None:
         self.key = key
@@ -125,9 +143,22 @@ class BucketedTable(MergedTable):
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the whole content, in as many buckets as the size of their input calls for."""
-        buckets = max(MIN_BUCKETS, math.ceil(input_bytes(rows) / BYTES_PER_BUCKET))
+        self._replace(rows, input_bytes(rows), notes)
+
+    def replace_by_merge(self, rows: DataFrame, changes: DataFrame, combine: Combine) -> None:
+        """``replace`` and then ``merge``, with one write for both."""
+        self._replace(self._combined(rows, changes, combine), input_bytes(rows) + input_bytes(changes), {})
+
+    def _replace(self, rows: DataFrame, size: int, notes: dict[str, Any]) -> None:
+        buckets = max(MIN_BUCKETS, math.ceil(size / BYTES_PER_BUCKET))
         self._rule = self._bucket(buckets)
         super().replace(rows, buckets=buckets, **notes)
 
+    def _combined(self, present: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
+        if is_small(present):
+            return super()._combined(present, changes, combine)
+        concerned, others = split_off_matches(present, changes.select(self.key))
+        return combine(concerned.unionByName(changes)).unionByName(others)
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
