@@ -7,8 +7,10 @@ from datetime import timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.operators.joins import with_group_aggregates
+from snowloom.operators.joins import lookup
+from snowloom.operators.screening import with_possible_match
 from snowloom.plans.layout import ACTIVE, INACTIVE, StatusRule
+from snowloom.sources.scratch import is_small, materialize, reusable
 
 
 def status_of(last_seen: Column, rule: StatusRule) -> Column:
@@ -28,5 +30,19 @@ def activity(rows: DataFrame, key: str, rule: StatusRule, last_seen: str) -> Dat
 
 
 def with_status(rows: DataFrame, key: str, rule: StatusRule) -> DataFrame:
-    """Add to every row the status of its key; null where the key is."""
-    return with_group_aggregates(rows, [key], status_of(F.max(rule.time), rule))
+    """Add to every row the status of its key; null where the key is.
+
+    If the keys are too many to broadcast, those of each status are summed up in a filter. A key has one
+    status and passes that filter, so only the few rows that pass several are shuffled to look theirs up.
+    """
+    rows = reusable(rows)
+    statuses = reusable(rows.where(F.col(key).isNotNull()).groupBy(key).agg(status_of(F.max(rule.time), rule)))
+    if is_small(statuses):
+        return lookup(rows, statuses, [key])
+    flags = {f"_may_be_{place}": status for place, status in enumerate(dict.fromkeys([ACTIVE, INACTIVE, rule.untimed]))}
+    for flag, status in flags.items():
+        rows = with_possible_match(rows, statuses.where(F.col(rule.column).eqNullSafe(status)).select(key), flag)
+    is_open = F.col(key).isNotNull() & (sum(F.col(flag).cast("int") for flag in flags) > 1)
+    only_status = F.when(F.col(key).isNotNull(), F.coalesce(*(F.when(F.col(flag), flags[flag]) for flag in flags)))
+    settled = rows.where(~is_open).withColumn(rule.column, only_status).drop(*flags)
+    return lookup(rows.where(is_open).drop(*flags), statuses, [key]).unionByName(settled)

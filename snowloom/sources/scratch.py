@@ -14,12 +14,15 @@ from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snowloom.sources.files import Folder
 
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
+# The scans that ``materialize`` has returned, which gain nothing from being written again.
+_written: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,7 +65,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    scan = spark.read.schema(rows.schema).parquet(path)
+    _written.add(scan)
+    return scan
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -73,7 +78,9 @@ def is_small(rows: DataFrame) -> bool:
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare derived rows for being read several times: written once, unless their input is small."""
-    return rows if input_bytes(rows) <= _broadcast_limit(rows.sparkSession) else materialize(rows)
+    if input_bytes(rows) <= _broadcast_limit(rows.sparkSession) or rows in _written:
+        return rows
+    return materialize(rows)
 
 
 def input_bytes(rows: DataFrame) -> int:
