@@ -22,6 +22,13 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses Python workers, which would else keep it for good."""
+    pa.default_memory_pool().release_unused()
+    # This one shares its allocator with numpy.
+    pa.system_memory_pool().release_unused()
+
+
 def in_chunks(batches: Iterable[Sequence[pa.Array]], size: int = MEGABYTE) -> Iterator[list[pa.Array]]:
     """Cut batches of columns into chunks whose first column holds about ``size`` bytes or list items."""
     for columns in batches:
@@ -36,7 +43,9 @@ def summarizing_udf(function: Callable[..., pa.Array], returns: str, size: int =
     """A column function with small results. Spark runs several of these in one Python worker."""
 
     def summarize(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*chunk) for chunk in in_chunks([columns], size)])
+        summaries = pa.concat_arrays([function(*chunk) for chunk in in_chunks([columns], size)])
+        release_memory()
+        return summaries
 
     return F.arrow_udf(summarize, returns)
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowloom.llm.chunks import MEGABYTE, in_chunks
+from snowloom.llm.chunks import MEGABYTE, in_chunks, release_memory
 from snowloom.operators.joins import lookup
 from snowloom.sources.scratch import materialize
 
@@ -25,22 +26,34 @@ def count_items(texts: DataFrame, count: Callable[[pa.Array], pa.Table], item_ty
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for (chunk,) in in_chunks((batch.columns for batch in batches), 2 * MEGABYTE):
+        for (chunk,) in in_chunks((batch.columns for batch in batches), MEGABYTE):
             held.append(count(chunk))
             if sum(map(len, held)) > HELD_COUNTS:
                 held = [_add_up(held)]
                 if len(held[0]) > HELD_COUNTS // 2:
                     yield from held.pop().to_batches()
         if held:
-            yield from _add_up(held).to_batches()
+            held = [_add_up(held)]
+            yield from held.pop().to_batches()
+        release_memory()
 
     partial = texts.mapInArrow(count_partition, f"item {item_type}, count bigint")
     return materialize(partial.groupBy("item").agg(F.sum("count").alias("count")))
 
 
 def _add_up(counts: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(counts).group_by("item", use_threads=False).aggregate([("count", "sum")])
-    return pa.table({"item": sums["item"], "count": sums["count_sum"]})
+    release_memory()
+    table = pa.concat_tables(counts)
+    if not pa.types.is_integer(table["item"].type) or not len(table):
+        sums = table.group_by("item", use_threads=False).aggregate([("count", "sum")])
+        return pa.table({"item": sums["item"], "count": sums["count_sum"]})
+    # Sorting numbers takes far less memory than a hash table of them.
+    items = np.concatenate(table["item"].chunks)
+    order = np.argsort(items, kind="stable")
+    items = items[order]
+    starts = np.flatnonzero(np.append(True, items[1:] != items[:-1]))
+    items = items[starts]
+    return pa.table({"item": items, "count": np.add.reduceat(np.concatenate(table["count"].chunks)[order], starts)})
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowloom.llm.arrays import NO_BYTE, Ragged, offsets_of, spans, struct_of
-from snowloom.llm.chunks import summarizing_udf, whole_text
+from snowloom.llm.chunks import MEGABYTE, release_memory, summarizing_udf, whole_text
 from snowloom.llm.context_trie import Level, code_lengths, grow, low_bytes
 from snowloom.llm.frequencies import count_items, most_frequent, sum_per_text
 from snowloom.sources.scratch import materialize
@@ -26,6 +26,8 @@ from snowloom.sources.scratch import materialize
 MAX_ORDER = 5
 TRUNK_DEPTH = 3
 GRAMS_PER_SHARD = 200_000
+# Scoring holds several 8-byte numbers for each byte of a chunk.
+CHUNK_BYTES = MEGABYTE // 4
 # Code lengths are multiples of this, which makes their sums exact in any order.
 BIT_FRACTION = 2.0**-24
 
@@ -79,7 +81,8 @@ def score_by_ppm(
         sums = np.add.reduceat(bits[places], grams.offsets[:-1])
         return struct_of(n_bytes=grams.lengths - 1, bits=sums, rare=grams.where(places < 0).to_lists())
 
-    first_pass = summarizing_udf(score_frequent, "n_bytes bigint, bits double, rare array<bigint>")(whole_text(text))
+    fields = "n_bytes bigint, bits double, rare array<bigint>"
+    first_pass = summarizing_udf(score_frequent, fields, CHUNK_BYTES)(whole_text(text))
     sums = sum_per_text(docs, id, first_pass, lambda rare: _code_lengths(model, trunk, materialize(rare)))
     return sums.withColumn("score", F.col("bits") * -math.log10(2))
 
@@ -108,6 +111,7 @@ def _code_lengths(model: PpmModel, trunk: list[Level], asked: DataFrame) -> Data
     shard = F.pmod(F.xxhash64(branch), F.lit(n_shards))
 
     def measure(counts: pa.Table, wanted: pa.Table) -> pa.Table:
+        release_memory()
         levels = grow(trunk, counts["gram"].to_numpy(), counts["times"].to_numpy(), order)
         bits = code_lengths(levels, wanted["gram"].to_numpy())
         return pa.table({"item": wanted["gram"], "bits": np.ceil(bits / BIT_FRACTION) * BIT_FRACTION})

@@ -55,9 +55,12 @@ def score_by_frequency(
 
     def score_frequent(texts: pa.Array) -> pa.Array:
         vocabulary, tokens = _tokens(texts)
-        places = pc.index_in(vocabulary, shared.value["item"].cast(vocabulary.type))
-        gains = pc.fill_null(shared.value["gain"].take(places), 0.0).to_numpy()
-        rare = tokens.where(places.is_null().to_numpy(zero_copy_only=False)[tokens.values])
+        # This way round, the hash table holds the chunk's few words instead of all frequent ones.
+        places = pc.fill_null(pc.index_in(shared.value["item"].cast(vocabulary.type), vocabulary), -1).to_numpy()
+        found = np.flatnonzero(places >= 0)
+        gains, is_rare = np.zeros(len(vocabulary)), np.ones(len(vocabulary), bool)
+        gains[places[found]], is_rare[places[found]] = shared.value["gain"].to_numpy()[found], False
+        rare = tokens.where(is_rare[tokens.values])
         return struct_of(
             n_tokens=tokens.lengths,
             n_known=tokens.lengths - rare.lengths,
@@ -66,7 +69,7 @@ def score_by_frequency(
         )
 
     fields = "n_tokens bigint, n_known bigint, gain double, rare array<string>"
-    first_pass = summarizing_udf(score_frequent, fields, 4 * MEGABYTE)(whole_text(text))
+    first_pass = summarizing_udf(score_frequent, fields, 2 * MEGABYTE)(whole_text(text))
     sums = sum_per_text(docs, id, first_pass, lambda _: known.select("item", "gain", F.lit(1).alias("n_known")))
     return sums.select(
         id,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -123,3 +125,27 @@ def test_the_job_learns_from_nine_tenths_of_the_sample_documents(spark):
         for key, text in texts.items()
     ]
     assert rows_of(score_documents(spark, data_dir("sf0.001")).drop("bits_per_byte")) == approximately(expected)
+
+
+ADDING_UP = """
+import re
+from pathlib import Path
+import numpy as np
+import pyarrow as pa
+from snowloom.llm.frequencies import _add_up
+
+def megabytes(name):
+    return int(re.search(name + r":\\s+(\\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+
+counts = [pa.table({"item": np.arange(300_000) + 100_000 * n, "count": np.full(300_000, 2)}) for n in range(5)]
+before = megabytes("VmRSS")
+sums = _add_up(counts)
+print(len(sums), sums["count"].to_numpy().sum(), megabytes("VmHWM") - before)
+"""
+
+
+def test_adding_up_a_tasks_counts_takes_little_more_than_twice_their_memory():
+    report = subprocess.run([sys.executable, "-c", ADDING_UP], capture_output=True, text=True, check=True)
+    items, total, megabytes = map(int, report.stdout.split())
+    assert (items, total) == (700_000, 3_000_000)
+    assert megabytes < 60
