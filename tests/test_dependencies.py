@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+import sys
 from collections import defaultdict
 from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark import cloudpickle
 
-from snowloom.profiling import key_groups
+from snowloom.profiling import dependencies, key_groups
 from snowloom.profiling.dependencies import agreements, violations
 from snowloom.sources.scratch import materialize
 from tests.support import frame, noise, rows_of, shuffled_bytes
@@ -83,3 +86,10 @@ def test_violations_equal_those_of_sets_of_values(dealt_sales):
 def test_violations_of_six_keys_shuffle_less_than_the_rows_twice(spark, wide):
     once = shuffled_bytes(spark, lambda: wide.repartition("id"))
     assert shuffled_bytes(spark, lambda: violations(wide, WIDE_KEYS, wide.columns)) < 2 * once
+
+
+def test_what_tasks_run_can_be_loaded_without_the_library(monkeypatch):
+    shipped = cloudpickle.dumps([key_groups._blocks, dependencies._sum_agreement])
+    for name in [name for name in sys.modules if name.startswith("snowloom")]:
+        monkeypatch.setitem(sys.modules, name, None)
+    assert [function.__name__ for function in pickle.loads(shipped)] == ["_blocks", "_sum_agreement"]
